@@ -1,0 +1,43 @@
+"""The stored result of a job that works through videos."""
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+logger = logging.getLogger("framemill")
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """Outputs and problems of a job, which one write stored together in `log`.
+
+    The log has at least one row for every video that the job was given. Rows that stand for an
+    output are those in which the column `output_column` is set.
+    """
+
+    log: DataFrame
+    output_column: str
+
+    @property
+    def rows(self) -> DataFrame:
+        """One row per segment or frame that was made."""
+        is_output = F.col(self.output_column).isNotNull() & F.col("error").isNull()
+        return self.log.where(is_output).drop("error")
+
+    @property
+    def problems(self) -> DataFrame:
+        """One row, with an `error`, per video that didn't open and per write that failed."""
+        return self.log.where(F.col("error").isNotNull())
+
+    @property
+    def videos(self) -> DataFrame:
+        """The listing of the videos worked on, whether or not they gave any output."""
+        return self.log.select("path", "modificationTime", "length").distinct()
+
+    def reported(self, location: str) -> "Outcome":
+        """Warn if there were problems, pointing to the table at `location` that holds them."""
+        if count := self.problems.count():
+            logger.warning("%d videos or files failed; see column error of %s", count, location)
+        return self
