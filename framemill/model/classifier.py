@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framemill.functions.images import is_whole_jpeg
 from framemill.model.features import FEATURE_COUNT, with_features
 from framemill.operators.balance import spread_if_small
 from framemill.sinks.tables import Table
@@ -38,16 +39,15 @@ def training_report(spark: SparkSession, model_dir: str) -> Table:
 def train(
     images: DataFrame, verdicts: DataFrame, model_dir: str, holdout_from: datetime
 ) -> DataFrame:
-    """Train on the labelled images older than `holdout_from`, and test on the later ones.
+    """Train on the whole, labelled images older than `holdout_from`, and test on the later ones.
 
     Splitting by time keeps near-identical neighbouring frames on one side. The model and its
     report are saved in `model_dir`. Returns `path`, `label`, `predicted` and `confidence` of the
     held-out images.
     """
     spark = images.sparkSession
-    labelled = images.select("path", "modificationTime", "content").join(
-        settled_labels(verdicts), "path"
-    )
+    whole = images.select("path", "modificationTime", "content").where(is_whole_jpeg("content"))
+    labelled = whole.join(settled_labels(verdicts), "path")
     spread = spread_if_small(labelled, "path", source=images)
     examples = materialize(with_features(spread), "examples")
     is_held_out = F.col("modificationTime") >= F.lit(holdout_from)

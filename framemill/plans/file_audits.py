@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framemill.media import jpeg
+from framemill.functions.images import ends_like_jpeg, starts_like_jpeg
+from framemill.media.jpeg import picture_size
 from framemill.operators.contents import holds_content
 from framemill.operators.probe import probe_videos
 from framemill.operators.rowwise import expand_rows
@@ -100,13 +101,13 @@ def image_integrity(images: DataFrame) -> DataFrame:
         F.when(size.isNull(), "no_content")
         .when(size == 0, "empty")
         .when(size != F.col("length"), "size_mismatch")
-        .when(~F.startswith("content", F.lit(jpeg.START_OF_IMAGE)), "not_jpeg")
-        .when(~F.endswith("content", F.lit(jpeg.END_OF_IMAGE)), "cut_short")
+        .when(~starts_like_jpeg("content"), "not_jpeg")
+        .when(~ends_like_jpeg("content"), "cut_short")
         .otherwise("ok")
     )
 
     def measure(image: bytes | None) -> Iterator[dict]:
-        width, height = (image and jpeg.picture_size(image)) or (None, None)
+        width, height = (image and picture_size(image)) or (None, None)
         yield {"width": width, "height": height}
 
     judged = images.select("path", status.alias("status"), "content")

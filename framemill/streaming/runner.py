@@ -48,14 +48,19 @@ class StreamRun:
         A stream that has never had input is given one empty batch, so that its tables exist.
         """
         spark = stream.sparkSession
+        begun_before = self._begun_batches(spark)
 
         def on_batch(rows: DataFrame, number: int) -> None:
+            if str(number) in begun_before:
+                # `handle` may find its writes done and read nothing, yet the stream's own state
+                # only advances when the batch is computed.
+                rows.write.format("noop").mode("append").save()
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             origin = hashlib.sha256(f"{query_id or self.checkpoint}".encode()).hexdigest()[:16]
             handle(Batch(rows, number, f"{origin}_{number}"))
 
         self._run(spark, stream.writeStream.outputMode(mode).foreachBatch(on_batch))
-        if not child_names(spark, f"{self.checkpoint}/offsets"):
+        if not self._begun_batches(spark):
             handle(Batch(spark.createDataFrame([], stream.schema), 0, "no_input"))
 
     def append_parquet(self, stream: DataFrame, target: str) -> DataFrame:
@@ -65,6 +70,9 @@ class StreamRun:
         self._run(spark, sink)
         return spark.read.schema(stream.schema).parquet(escape_glob(target))
 
+    def _begun_batches(self, spark: SparkSession) -> list[str]:
+        return child_names(spark, f"{self.checkpoint}/offsets")
+
     def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         with _state_defaults(spark):
