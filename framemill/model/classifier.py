@@ -15,7 +15,8 @@ from framemill.functions.images import is_whole_jpeg
 from framemill.model.features import FEATURE_COUNT, with_features
 from framemill.operators.balance import spread_if_small
 from framemill.sinks.tables import Table
-from framemill.storage.locations import materialize, qualified
+from framemill.storage.locations import qualified
+from framemill.storage.scratch import materialize
 
 logger = logging.getLogger("framemill")
 

@@ -15,6 +15,7 @@ from framemill.functions.hashes import content_hash
 from framemill.functions.names import video_id
 from framemill.operators.balance import spread_by_bytes
 from framemill.operators.rowwise import expand_rows
+from framemill.session import io_threads
 from framemill.storage import files
 
 
@@ -42,23 +43,26 @@ def with_video_id(videos: DataFrame) -> DataFrame:
     return videos.withColumn("video_id", video_id("path", "modificationTime", arrival_id))
 
 
-def load_files(listing: DataFrame) -> DataFrame:
-    """Add the `content` of each listed file, and refresh its `length`.
+def with_content(rows: DataFrame) -> DataFrame:
+    """Add the `content` of each listed file, and refresh its `length`; other rows have it already.
 
     Unlike a folder scan this lists nothing, so it scales to billions of images. A file that is
-    gone has null content and length; any other failure fails the task, for Spark to retry.
+    gone or forbidden has null content and length.
     """
+    if holds_content(rows):
+        return rows
 
     def load(path: str) -> Iterator[dict]:
         try:
             content = files.read_bytes(path)
-        except FileNotFoundError:
+        except files.UNAVAILABLE:
             yield {}
         else:
             yield {"length": len(content), "content": content}
 
-    spread = spread_by_bytes(listing, F.col("length"), "path")
-    return expand_rows(spread, load, ["path"], "length bigint, content binary")
+    spread = spread_by_bytes(rows, F.col("length"), *rows.columns)
+    outputs = "length bigint, content binary"
+    return expand_rows(spread, load, ["path"], outputs, threads=io_threads(rows.sparkSession))
 
 
 def with_content_hash(rows: DataFrame) -> DataFrame:
@@ -82,6 +86,6 @@ def _file_hash(path: str) -> str | None:
     try:
         for chunk in files.read_chunks(path):
             digest.update(chunk)
-    except (FileNotFoundError, PermissionError):
+    except files.UNAVAILABLE:
         return None
     return digest.hexdigest()

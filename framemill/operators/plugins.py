@@ -15,7 +15,7 @@ from framemill.operators.rowwise import describe, expand_rows
 from framemill.operators.segments import plan_segments
 from framemill.sinks.files import make_files, write_files
 from framemill.storage.files import mounted
-from framemill.storage.locations import materialize, scratch_folder
+from framemill.storage.scratch import materialize, scratch_folder
 
 
 def cut_segments_with(cutter: Cutter, videos: DataFrame, folder: str, seconds: int) -> DataFrame:

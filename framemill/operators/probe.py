@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from framemill.media.container import UnreadableVideo, read_header
 from framemill.operators.contents import open_source, source_column
 from framemill.operators.rowwise import describe, expand_rows
-from framemill.storage.files import FILE_ERRORS
+from framemill.storage.files import UNAVAILABLE
 
-OPEN_ERRORS = (UnreadableVideo, *FILE_ERRORS)
+OPEN_ERRORS = (UnreadableVideo, *UNAVAILABLE)
 
 
 def probe_videos(videos: DataFrame, source: str | None = None) -> DataFrame:

@@ -1,6 +1,9 @@
 """The one bridge between DataFrames and the Python helpers that work on a single file."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,12 +21,15 @@ def expand_rows(
     inputs: Sequence[Column | str],
     outputs: str,
     drop: Sequence[str] = (),
+    threads: int = 1,
 ) -> DataFrame:
     """Call `work(*inputs)` on each row, and emit the row once for each dict that it yields.
 
     The dicts fill the columns declared in `outputs`; a missing key is null. All other columns,
     less those in `drop`, stay in Arrow form. Results leave the task in batches bounded by bytes,
     so a row may expand to any size. Works on batch and streaming DataFrames, without a shuffle.
+
+    More `threads` help where `work` mostly waits for a store and yields little per row.
     """
     added = StructType.fromDDL(outputs)
     added_type = pa.struct(to_arrow_schema(added))
@@ -40,8 +46,8 @@ def expand_rows(
             arguments = [column.to_pylist() for column in batch.columns[len(carried_names) :]]
             carried_bytes = batch.select(carried_names).nbytes // max(len(batch), 1)
             parents, results, size = [], [], 0
-            for parent, values in enumerate(zip(*arguments, strict=True)):
-                for result in work(*values):
+            for parent, yielded in enumerate(_calls(work, zip(*arguments, strict=True), threads)):
+                for result in yielded:
                     parents.append(parent)
                     results.append(result)
                     size += carried_bytes + sum(map(_size, result.values()))
@@ -61,6 +67,22 @@ def describe(error: BaseException) -> str:
     return f"{type(error).__name__}: {error}"
 
 
+def _calls(
+    work: Callable[..., Iterable[dict]], arguments: Iterable[tuple], threads: int
+) -> Iterator[Iterable[dict]]:
+    """The results of each call in order, with at most `threads` calls under way."""
+    if threads == 1:
+        yield from starmap(work, arguments)
+        return
+    with ThreadPoolExecutor(threads) as pool:
+        under_way = deque()
+        for values in arguments:
+            under_way.append(pool.submit(lambda values: list(work(*values)), values))
+            if len(under_way) == threads:
+                yield under_way.popleft().result()
+        yield from (call.result() for call in under_way)
+
+
 def _size(value: object) -> int:
     if isinstance(value, bytes):
         return len(value)

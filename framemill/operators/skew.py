@@ -7,41 +7,43 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType
 
 from framemill.operators.balance import estimated_bytes
 
-ROWS_PER_SALT = 100_000
+# Keys are counted by hash bucket, which bounds both the shuffle of the counts and their broadcast.
+KEY_BUCKETS = 1 << 17
 
-# Bounds the broadcast list of salted keys. Any other key holds under 1/10,000 of the rows, and
-# is joined unsalted.
-MAX_SALTED_KEYS = 10_000
+# A salt takes at least this many rows, and more where the table would need too many salts.
+ROWS_PER_SALT = 10_000
+MAX_SALTS = KEY_BUCKETS // 8
 
 
 def join_lookup(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Inner or left join of `many` with `one`, which has at most one row per `key`.
 
     If a side is within the session's broadcast limit, this is a plain join. Beyond it, each
-    frequent key is salted in proportion to its count, and only its row of `one` is replicated.
-    The salt is the input partition, which also separates exact copies and null keys.
+    crowded bucket of keys is salted in proportion to its rows, and only that bucket's part of
+    `one` is replicated.
     """
     if _is_small(one) or _is_small(many):
         return many.join(one, key, how)
 
-    salt_counts = F.broadcast(
-        many.groupBy(key)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), key)
-        .limit(MAX_SALTED_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    partition = F.spark_partition_id()
-    salt = F.when(F.col(key).isNull(), partition).otherwise(partition % salts)
-    salted = many.join(salt_counts, key, "left").withColumn("_salt", salt)
-    replicated = one.join(salt_counts, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return salted.join(replicated, [key, "_salt"], how).drop("_salts", "_salt")
+    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).alias("_bucket")
+    counts = many.groupBy(bucket).count()
+    rows_per_salt = counts.agg(F.greatest(F.sum("count") / MAX_SALTS, F.lit(ROWS_PER_SALT)))
+    salts = (F.col("count") / rows_per_salt.scalar()).cast("int").alias("_salts")
+    crowded = F.broadcast(counts.select("_bucket", salts).where("_salts > 1"))
+
+    # The input partition tells exact copies apart, and is the same when a lost task is run again.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *_plain_columns(many)), "_salts")
+    salted = many.select("*", bucket).join(crowded, "_bucket", "left")
+    salted = salted.withColumn("_salt", F.when(F.isnull("_salts"), 0).otherwise(salt))
+    every_salt = F.sequence(F.lit(0), F.coalesce(F.col("_salts") - 1, F.lit(0)))
+    replicated = one.select("*", bucket).join(crowded, "_bucket", "left")
+    replicated = replicated.withColumn("_salt", F.explode(every_salt))
+    joined = salted.join(replicated, ["_bucket", key, "_salt"], how)
+    return joined.drop("_bucket", "_salts", "_salt")
 
 
 def sum_before(
@@ -93,6 +95,15 @@ def _add(left: Column, right: Column) -> Column:
     return F.zeroifnull(left) + F.zeroifnull(right)
 
 
+def _plain_columns(rows: DataFrame) -> list[str]:
+    """The columns that are cheap to hash."""
+    return [
+        field.name
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and field.dataType != BinaryType()
+    ]
+
+
 def _is_small(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit

@@ -23,7 +23,7 @@ from framemill.operators.probe import OPEN_ERRORS
 from framemill.operators.rowwise import describe, expand_rows
 from framemill.operators.skew import join_lookup
 from framemill.storage.files import BULK_READ_BYTES, open_bytes
-from framemill.storage.locations import materialize
+from framemill.storage.scratch import materialize
 
 LARGE_FILE_BYTES = 128 << 20
 SLICE_BYTES = 16 << 20

@@ -15,6 +15,7 @@ from framemill.plans.split import split_videos
 from framemill.sinks.tables import Table
 from framemill.sources.folders import scan_folder
 from framemill.storage.locations import qualified
+from framemill.storage.scratch import scratch_scope
 
 IMAGE_FOLDER = "images"
 
@@ -34,6 +35,7 @@ def extract_folder(
     return extract_frames(clips, output_dir, image_format, fail_on_unreadable, codec)
 
 
+@scratch_scope()
 def extract_frames(
     clips: DataFrame,
     output_dir: str,
@@ -124,6 +126,7 @@ def extract_frame_lists(videos: DataFrame, output_dir: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def extract_to_table(videos: DataFrame, table: Table, codec: Codec | None = None) -> Outcome:
     """Replace `table` by all frames of the videos, image bytes included, with no files between."""
     log = table.replace(frame_table_rows(videos, codec))

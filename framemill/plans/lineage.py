@@ -7,7 +7,7 @@ from framemill.functions.names import segment_name_parts
 from framemill.functions.paths import file_name, to_uri, without_colons
 from framemill.operators.skew import join_lookup, sum_before
 from framemill.operators.slices import slice_videos
-from framemill.storage.locations import materialize
+from framemill.storage.scratch import materialize
 
 _TIMELINE_BLOCK_SECONDS = 1024
 

@@ -3,14 +3,13 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framemill.functions.names import frame_number
 from framemill.functions.paths import to_local_path, to_uri
 from framemill.operators.contents import with_content_hash
 from framemill.operators.quality import LAYER_RULES, Rules, count_failures
-from framemill.operators.skew import max_before
 from framemill.plans.lineage import image_claims
 
 _GAP_BLOCK_FRAMES = 4096
@@ -27,20 +26,32 @@ def frames_per_video(manifest: DataFrame) -> DataFrame:
 
 
 def missing_frame_runs(manifest: DataFrame) -> DataFrame:
-    """Per video, each run of frame numbers below its greatest that no image name has."""
-    number = F.col("number")
-    recorded = manifest.select("path", frame_number("img_path").alias("number")).dropna().distinct()
-    blocked = recorded.withColumn("block", F.floor(number / _GAP_BLOCK_FRAMES))
-    expected = F.coalesce(F.col("max_before") + 1, F.lit(0))
+    """Per video, each run of frame numbers below its greatest that no image name has.
+
+    Numbers are gathered in blocks of bounded size. Gaps within a block are found there, and those
+    between blocks from the blocks' ends, so no task sorts all frames of a long video.
+    """
+    blocks = (
+        manifest.select("path", frame_number("img_path").alias("number"))
+        .groupBy(F.floor(F.col("number") / _GAP_BLOCK_FRAMES), "path")
+        .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+        .where(F.array_size("numbers") > 0)
+    )
+    numbers = F.col("numbers")
+    neighbours = F.transform(numbers, lambda number, at: F.struct(F.get(numbers, at - 1), number))
+    within = blocks.select("path", F.inline(neighbours).alias("below", "above"))
+    ends = blocks.select("path", numbers[0].alias("first"), F.array_max(numbers).alias("last"))
+    last_before = F.lag("last", default=-1).over(Window.partitionBy("path").orderBy("first"))
+    between = ends.select("path", last_before.alias("below"), F.col("first").alias("above"))
     return (
-        max_before(blocked, "number", ["path"], ["block"], ["number"])
-        .where(number > expected)
-        .select(
+        within.union(between)
+        .selectExpr(
             "path",
-            expected.alias("first_missing"),
-            (number - 1).alias("last_missing"),
-            (number - expected).alias("missing_count"),
+            "below + 1 AS first_missing",
+            "above - 1 AS last_missing",
+            "above - below - 1 AS missing_count",
         )
+        .where("missing_count > 0")
     )
 
 

@@ -14,7 +14,7 @@ from framemill.settings import VIDEO_EXTENSIONS
 from framemill.sinks.checked import CheckedTable
 from framemill.sinks.tables import Table
 from framemill.sources.store import FRAME_FOLDER, is_input_file, read_table
-from framemill.storage.locations import scratch_folder
+from framemill.storage.scratch import scratch_folder
 
 
 def unreadable_video_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from framemill.plans import extract
 from framemill.settings import VIDEO_EXTENSIONS
 from framemill.sinks.tables import Table
 from framemill.sources.store import is_input_file, read_table
-from framemill.storage.locations import scratch_folder
+from framemill.storage.scratch import scratch_folder
 
 _CLIP = ["path", "modificationTime", "length", "content_hash"]
 _IMAGE = ["frame_index", "file_name", "image_length", "output_paths"]

@@ -8,7 +8,7 @@ from framemill.functions.paths import has_extension
 from framemill.model.classifier import classify, train
 from framemill.sinks.tables import Table
 from framemill.sources.store import read_table
-from framemill.storage.locations import scratch_folder
+from framemill.storage.scratch import scratch_folder
 
 HOLDOUT_FROM = datetime(2024, 5, 1, tzinfo=UTC)
 

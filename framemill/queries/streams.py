@@ -7,7 +7,7 @@ from framemill.queries import sql_parts as sql
 from framemill.settings import VIDEO_EXTENSIONS
 from framemill.sinks.tables import Table
 from framemill.sources.store import is_input_file, stream_table
-from framemill.storage.locations import scratch_folder
+from framemill.storage.scratch import scratch_folder
 from framemill.streaming import monitors
 from framemill.streaming.ingest import ingest_files
 from framemill.streaming.runner import StreamRun

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framemill.operators.rowwise import describe, expand_rows
+from framemill.session import io_threads
 from framemill.storage import files
 from framemill.storage.locations import qualified
 
@@ -21,6 +22,7 @@ def make_files(
     inputs: Sequence[str],
     drop: Sequence[str] = (),
     reported: tuple[type[Exception], ...] = files.FILE_ERRORS,
+    threads: int = 1,
 ) -> DataFrame:
     """Have `write(target, *inputs)` make each row's file at `rel_path` under `folder`.
 
@@ -46,12 +48,13 @@ def make_files(
 
     error = F.col("error") if "error" in rows.columns else F.lit(None).cast("string")
     outputs = "action string, file_length bigint, error string"
-    return expand_rows(rows, make, ["rel_path", error, *inputs], outputs, drop)
+    return expand_rows(rows, make, ["rel_path", error, *inputs], outputs, drop, threads)
 
 
 def write_files(rows: DataFrame, folder: str, content: str = "content") -> DataFrame:
     """`make_files` for rows that hold their file's bytes; the `content` column is dropped."""
-    return make_files(rows, folder, _write_content, [content], drop=[content])
+    threads = io_threads(rows.sparkSession)
+    return make_files(rows, folder, _write_content, [content], drop=[content], threads=threads)
 
 
 def _write_content(target: str, content: bytes | None) -> None:

@@ -8,8 +8,9 @@ counts once its marker exists::
     <location>/000002-upsert-<token>-<attempt>/keys   the keys whose earlier rows they supersede
     <location>/_done/000002-upsert-<token>-<attempt>  the marker
 
-Nothing is ever renamed, rewritten or deleted, so a merge costs only the rows it changes, and a
-DataFrame that was read earlier stays a stable snapshot. A table has one writer at a time.
+The current rows are one anti-join over those folders. Nothing is ever renamed, rewritten or
+deleted, so a merge writes only the rows it changes, and a DataFrame that was read earlier stays a
+stable snapshot. A table has one writer at a time.
 """
 
 import uuid
@@ -18,8 +19,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
+from framemill.sinks.parquet import holds_media, parquet_options
 from framemill.storage.locations import child_names, create_marker, escape_glob, qualified
 
 
@@ -81,69 +82,90 @@ class Table:
         return self._write("upsert", rows, token, keys)
 
     def compact(self) -> None:
-        """Store the current rows as one write; the folders of earlier writes may then be purged."""
+        """Store the current rows as one write, which makes reading them a plain scan again."""
         self.replace(self.read())
 
+    def publish(self) -> None:
+        """Make the catalog show the current rows under the table's name. Each write does this."""
+        comment = self.comment.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name} COMMENT '{comment}' AS {self._current_rows_sql()}"
+        )
+
     def writes(self) -> list[Write]:
         """All finished writes, oldest first."""
         markers = (name.split("-") for name in child_names(self.spark, f"{self.location}/_done"))
         return sorted(Write(int(number), *rest) for number, *rest in markers)
 
+    def live_writes(self) -> list[Write]:
+        """The writes that make up the current rows: the last 'replace' and all after it."""
+        writes = self.writes()
+        if not writes:
+            raise FileNotFoundError(f"no table has been written at {self.location}")
+        return writes[max(write.number for write in writes if write.mode == "replace") :]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and abandoned writes, for the store's retention job to purge."""
+        live = self.live_writes()
+        names = set(child_names(self.spark, self.location)) - {write.name for write in live}
+        return [
+            f"{self.location}/{name}"
+            for name in sorted(names)
+            if (number := name.partition("-")[0]).isdigit() and int(number) <= live[-1].number
+        ]
+
     def folder(self, write: Write, part: str = "rows") -> str:
         return f"{self.location}/{write.name}/{part}"
 
+    def written(self, write: Write, part: str = "rows") -> DataFrame:
+        """The 'rows' that one write added, or the 'keys' that an upsert superseded."""
+        return self.spark.read.parquet(escape_glob(self.folder(write, part))).drop("_write")
+
     def _write(
         self, mode: str, rows: DataFrame, token: str | None, keys: DataFrame | None = None
     ) -> DataFrame:
+        token = token or uuid.uuid4().hex
+        if not token.replace("_", "").isalnum():
+            raise ValueError(f"a token has only letters, digits and underscores; got {token!r}")
         writes = self.writes()
-        reader = self.spark.read.schema(rows.schema)
-        for write in writes:
-            if write.token == token:
-                return reader.parquet(escape_glob(self.folder(write)))
-
-        write = Write(
-            number=len(writes),
-            mode=mode if writes else "replace",
-            token=token or uuid.uuid4().hex,
-            attempt=uuid.uuid4().hex[:8],
-        )
-        self._store(rows, write, "rows")
-        stored = reader.parquet(escape_glob(self.folder(write)))
-        if write.mode == "upsert":
-            superseded = stored if keys is None else keys
-            self._store(superseded.select(*self.key).distinct(), write, "keys")
-        create_marker(self.spark, f"{self.location}/_done/{write.name}")
+        if done := [write for write in writes if write.token == token]:
+            stored = self.written(done[0])
+        else:
+            write = Write(len(writes), mode if writes else "replace", token, uuid.uuid4().hex[:8])
+            stored = self._store_rows(rows, write)
+            if write.mode == "upsert":
+                self._store(self._superseded(stored, keys), write, "keys")
+            create_marker(self.spark, f"{self.location}/_done/{write.name}")
         if self.name:
-            self._publish()
+            self.publish()
         return stored
 
-    def _store(self, rows: DataFrame, write: Write, part: str) -> None:
-        writer = rows.withColumn("_write", F.lit(write.number)).write
-        if any(isinstance(field.dataType, BinaryType) for field in rows.schema):
-            # Media is compressed already; compressing it again only costs time.
-            writer = writer.option("compression", "uncompressed")
-        writer.parquet(self.folder(write, part))
+    def _superseded(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+        keys = (rows if keys is None else keys).select(*self.key).distinct()
+        if not holds_media(rows):
+            return keys
+        # Leaving out the keys that are new usually keeps the rest small enough for Spark to
+        # broadcast, so that readers need not shuffle the media.
+        return self.read().select(*self.key).distinct().join(keys, self.key, "left_semi")
 
-    def _publish(self) -> None:
-        comment = self.comment.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} COMMENT '{comment}' AS {self._current_rows_sql()}"
-        )
+    def _store_rows(self, rows: DataFrame, write: Write) -> DataFrame:
+        self._store(rows, write, "rows")
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(self.folder(write)))
+
+    def _store(self, rows: DataFrame, write: Write, part: str) -> None:
+        numbered = rows.withColumn("_write", F.lit(write.number))
+        numbered.write.options(**parquet_options(rows)).parquet(self.folder(write, part))
 
     def _current_rows_sql(self) -> str:
-        writes = self.writes()
-        if not writes:
-            raise FileNotFoundError(f"no table has been written at {self.location}")
-        live = writes[max(write.number for write in writes if write.mode == "replace") :]
+        live = self.live_writes()
         query = f"SELECT * EXCEPT (_write) FROM {self._relation(live, 'rows')} AS stored"
         upserts = [write for write in live if write.mode == "upsert"]
         if not upserts:
             return query
-        later = self._relation(upserts, "keys")
-        key = self.key or self.spark.sql(f"SELECT * EXCEPT (_write) FROM {later}").columns
+        key = self.key or self.written(upserts[0], "keys").columns
         same_key = " AND ".join(f"stored.`{column}` = later.`{column}`" for column in key)
         return (
-            f"{query} LEFT ANTI JOIN {later} AS later"
+            f"{query} LEFT ANTI JOIN {self._relation(upserts, 'keys')} AS later"
             f" ON {same_key} AND stored._write < later._write"
         )
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framemill.functions.paths import as_folder, is_hidden, lies_under, relative_path
+from framemill.operators.balance import TASK_BYTES, core_count, estimated_bytes
+from framemill.session import defaults, listing_defaults
 from framemill.sources.schemas import FILE_CONTENT
 from framemill.storage.locations import as_pattern, encoded, escape_glob, qualified
 
@@ -14,6 +16,9 @@ from framemill.storage.locations import as_pattern, encoded, escape_glob, qualif
 # is just that. No file is as old as this.
 ANY_FILE_AGE = "1000000d"
 
+# Spark gives a task at most 32 files, however small. Up to this many such tasks are merged.
+_MERGED_TASKS = 128
+
 
 def scan_folder(
     spark: SparkSession,
@@ -28,7 +33,11 @@ def scan_folder(
     """
     folder = qualified(spark, folder)
     reader = spark.read.format("binaryFile").options(**_options(extension))
-    return _select(reader.load(escape_glob(folder)), folder, recursive, with_content)
+    with defaults(spark, listing_defaults(spark)):
+        found = _select(reader.load(escape_glob(folder)), folder, recursive, with_content)
+    by_bytes = estimated_bytes(found) // TASK_BYTES if with_content else 0
+    by_files = found.rdd.getNumPartitions() // _MERGED_TASKS
+    return found.coalesce(max(core_count(found), by_bytes, by_files))
 
 
 def stream_folder(

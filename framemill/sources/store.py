@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from framemill.functions.paths import has_extension, is_hidden
 from framemill.sources.folders import ANY_FILE_AGE
 from framemill.sources.schemas import TABLE_SCHEMAS
-from framemill.storage.locations import as_pattern, escape_glob
+from framemill.storage.locations import as_pattern, escape_glob, exists
 
 # The store's folders, as the tables spell them.
 RAW_FOLDER = "dbfs:/footage/raw/"
@@ -24,7 +24,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
+    location = f"{data_dir}/{name}.parquet"
+    if not exists(spark, location):
+        raise FileNotFoundError(f"there is no table at {location}")
+    return stream_parquet(spark, location, TABLE_SCHEMAS[name])
 
 
 def stream_parquet(

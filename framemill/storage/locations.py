@@ -1,23 +1,19 @@
 """Locations on shared storage, resolved through the session's Hadoop configuration."""
 
 import re
-import tempfile
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as a full URI without final slash, which means the same on every machine."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def encoded(spark: SparkSession, location: str) -> str:
     """The location with percent-escapes, as Spark spells it in the `_metadata` column."""
-    return _resolve(spark, location)[1].toUri().toString()
+    return hadoop_path(spark, location)[1].toUri().toString()
 
 
 def escape_glob(location: str) -> str:
@@ -34,9 +30,14 @@ def as_pattern(location: str) -> str:
     return parent + slash + "{" + name.replace(",", "\\,") + "}"
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names in a small bookkeeping folder; none if it doesn't exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
@@ -44,31 +45,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, which appears at once on any store."""
-    file_system, path = _resolve(spark, location)
-    file_system.create(path, False).close()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location in the cluster's shared folder.
-
-    Only a session that runs on a single machine may do without that setting.
-    """
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        root = tempfile.gettempdir()
-    return qualified(spark, f"{root}/framemill-{purpose}-{uuid.uuid4().hex}")
+    create_text(spark, location, "")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once, into the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    location = scratch_folder(spark, purpose)
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(escape_glob(location))
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file; it must not exist yet."""
+    file_system, path = hadoop_path(spark, location)
+    output = file_system.create(path, False)
+    try:
+        output.write(text.encode())
+    finally:
+        output.close()
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+def hadoop_path(spark: SparkSession, location: str) -> tuple:
+    """Hadoop's `FileSystem` and `Path` objects for a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

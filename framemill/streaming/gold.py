@@ -1,18 +1,24 @@
-"""Building gold from images that other runs have written and recorded in a frame manifest."""
+"""Building gold from images that other runs have written and recorded in a frame manifest.
+
+The stream of images may be a listing, as `stream_folder` gives. That is the cheaper form: only
+paths are joined, and each file is then read by the task that stores it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framemill.operators.contents import with_content_hash
+from framemill.operators.contents import with_content, with_content_hash
 from framemill.operators.skew import join_lookup
 from framemill.plans.lineage import image_claims
 from framemill.plans.medallion import Lakehouse
 from framemill.sinks.tables import Table
+from framemill.storage.scratch import materialize, scratch_scope
 from framemill.streaming.runner import Batch, StreamRun
 
 _CLAIM = ["path", "source_path"]
 
 
+@scratch_scope()
 def load_gold(images: DataFrame, manifest: DataFrame, lake: Lakehouse, run: StreamRun) -> DataFrame:
     """Append each arriving image to gold, hashed, once per source version that claims it.
 
@@ -20,10 +26,10 @@ def load_gold(images: DataFrame, manifest: DataFrame, lake: Lakehouse, run: Stre
     good. Where that can happen, use `LateMetadataJoin`.
     """
     claims = image_claims(manifest.select("path", "modificationTime", "length", "img_path"))
-    sources = claims.drop("img_path").distinct()
+    sources = materialize(claims.drop("img_path").distinct(), "sources")
 
     def append(batch: Batch) -> None:
-        lake.gold.append(join_lookup(sources, with_content_hash(batch.rows), "path"), batch.token)
+        lake.gold.append(_loaded(join_lookup(sources, batch.rows, "path")), batch.token)
 
     run.for_each_batch(images, append)
     return lake.gold.read()
@@ -45,12 +51,11 @@ class LateMetadataJoin:
     def run(self, images: DataFrame, manifest: DataFrame, run: StreamRun) -> None:
         """Follow both streams as one, so that a row on either side starts a batch."""
         claims = image_claims(manifest).select(*_CLAIM, "recorded_at")
-        both = with_content_hash(images).unionByName(claims, allowMissingColumns=True)
-        run.for_each_batch(both, self._match)
+        run.for_each_batch(images.unionByName(claims, allowMissingColumns=True), self._match)
 
     def pending(self) -> DataFrame:
         """The images, with their bytes, that no manifest row has named so far."""
-        return self._unclaimed.read().join(self._claimed_paths(), "path", "left_anti")
+        return _unclaimed(self._unclaimed.read(), self._claims.read())
 
     def status(self) -> DataFrame:
         """Gold's rows as 'matched' and the waiting images as 'pending', without bytes."""
@@ -61,36 +66,49 @@ class LateMetadataJoin:
         )
 
     def _match(self, batch: Batch) -> None:
-        is_claim = F.isnotnull("source_path")
-        new_images = batch.rows.where(~is_claim).drop("source_path", "recorded_at")
-        new_images = new_images.withColumn("batch_number", F.lit(batch.number))
+        is_claim, is_first = F.isnotnull("source_path"), batch.number == 0
+        images = batch.rows.where(~is_claim).drop("source_path", "recorded_at")
+        images = images.withColumn("batch_number", F.lit(batch.number))
         new_claims = self._claims.append(_earliest(batch.rows.where(is_claim)), batch.token)
-        self._unclaimed.append(
-            new_images.join(self._claimed_paths(), "path", "left_anti"), batch.token
-        )
+        claims = new_claims if is_first else self._claims_on(images, new_claims)
 
-        claims = self._claims.read()
-        matched = join_lookup(_earliest(claims), new_images, "path")
-        if batch.number > 0:
-            renewed = _earliest(claims.join(new_claims, _CLAIM, "left_semi"))
-            earlier = self._earlier_images(new_claims, batch.number, new_images.columns)
-            matched = matched.unionByName(join_lookup(renewed, earlier, "path"))
+        self._unclaimed.append(_loaded(_unclaimed(images, claims)), batch.token)
+        matched = _loaded(join_lookup(claims, images, "path"))
+        if not is_first:
+            earlier = self._earlier_images(new_claims, batch.number)
+            matched = matched.unionByName(join_lookup(claims, earlier, "path"))
         self.gold.upsert(matched.withColumnRenamed("recorded_at", "first_recorded_at"), batch.token)
 
-    def _earlier_images(self, claims: DataFrame, before: int, columns: list[str]) -> DataFrame:
+    def _claims_on(self, images: DataFrame, new_claims: DataFrame) -> DataFrame:
+        """Of all claims so far, those that name one of the `images` or that were just made again.
+
+        They are picked out before they are grouped, so a small batch shuffles no others.
+        """
+        stored = self._claims.read()
+        on_images = join_lookup(stored, images.select("path"), "path")
+        made_again = stored.join(new_claims, _CLAIM, "left_semi")
+        return materialize(_earliest(on_images.unionByName(made_again)), "claims")
+
+    def _earlier_images(self, claims: DataFrame, before: int) -> DataFrame:
         """The claimed images that came in earlier batches.
 
         Paths alone tell which batches those were, so bytes are read only from their files.
         """
-        stored = self._unclaimed.read().select(*columns).union(self.gold.read().select(*columns))
+        waited = self._unclaimed.read()
+        stored = waited.union(self.gold.read().select(*waited.columns))
         claimed = claims.select("path").distinct()
         index = stored.select("path", "batch_number").where(F.col("batch_number") < before)
-        batches = index.distinct().join(claimed, "path").select("batch_number").distinct()
+        batches = join_lookup(index, claimed, "path").select("batch_number").distinct()
         candidates = stored.where(F.col("batch_number").isin([row[0] for row in batches.collect()]))
         return join_lookup(candidates, claimed, "path").dropDuplicates(["path"])
 
-    def _claimed_paths(self) -> DataFrame:
-        return self._claims.read().select("path").distinct()
+
+def _loaded(images: DataFrame) -> DataFrame:
+    return with_content_hash(with_content(images))
+
+
+def _unclaimed(images: DataFrame, claims: DataFrame) -> DataFrame:
+    return images.join(claims.select("path").distinct(), "path", "left_anti")
 
 
 def _earliest(claims: DataFrame) -> DataFrame:

@@ -1,15 +1,17 @@
 """Running a stream from its checkpoint."""
 
-import contextlib
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from framemill.session import defaults, listing_defaults
+from framemill.sinks.parquet import parquet_options
 from framemill.storage.locations import child_names, escape_glob
+from framemill.storage.scratch import scratch_scope
 
 # No notice may be dropped for being late, so state is never expired. It is therefore kept on disk
 # rather than on the heap, unless the session says otherwise.
@@ -18,6 +20,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -49,6 +52,7 @@ class StreamRun:
         """
         spark = stream.sparkSession
         begun_before = self._begun_batches(spark)
+        handle = scratch_scope()(handle)
 
         def on_batch(rows: DataFrame, number: int) -> None:
             if str(number) in begun_before:
@@ -64,9 +68,9 @@ class StreamRun:
             handle(Batch(spark.createDataFrame([], stream.schema), 0, "no_input"))
 
     def append_parquet(self, stream: DataFrame, target: str) -> DataFrame:
-        """Append to an uncompressed Parquet table through Spark's exactly-once file sink."""
+        """Append to a Parquet table through Spark's exactly-once file sink."""
         spark = stream.sparkSession
-        sink = stream.writeStream.format("parquet").options(path=target, compression="uncompressed")
+        sink = stream.writeStream.format("parquet").options(path=target, **parquet_options(stream))
         self._run(spark, sink)
         return spark.read.schema(stream.schema).parquet(escape_glob(target))
 
@@ -75,19 +79,6 @@ class StreamRun:
 
     def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _state_defaults(spark):
-            query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        query.awaitTermination()
-
-
-@contextlib.contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so these need not outlast that."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        with defaults(spark, _STATE_DEFAULTS | listing_defaults(spark)):
+            writer.start().awaitTermination()
