@@ -13,8 +13,8 @@ from framemill import queries, settings
 from framemill.media.tools import FfmpegCutter, OpenCvCodec
 from framemill.plans.extract import extract_folder, split_and_extract
 from framemill.plans.medallion import Lakehouse
-from framemill.plans.outcome import Outcome
 from framemill.plans.split import split_folder
+from framemill.sinks.outputs import Outcome
 from framemill.sources.folders import scan_folder
 from framemill.streaming.ingest import ingest_folder
 

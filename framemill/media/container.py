@@ -54,15 +54,14 @@ class Header:
 
     def samples(self) -> Samples:
         """Expand the tables. Samples that outnumber the file's bytes can't be in it."""
-        index = np.arange(min(self.sample_count, self.file_size))
-        sizes = self.sizes[: len(index)].astype(np.int64)
-        run = np.searchsorted(self.time_runs[:, 0].cumsum(), index, side="right")
-        deltas = self.time_runs[run, 1]
-        chunk_ends = self.chunk_samples.cumsum()
-        chunk = np.searchsorted(chunk_ends, index, side="right")
-        bytes_before = sizes.cumsum() - sizes
-        within_chunk = bytes_before - bytes_before[(chunk_ends - self.chunk_samples)[chunk]]
-        return Samples(deltas.cumsum() - deltas, self.chunk_offsets[chunk] + within_chunk, sizes)
+        count = min(self.sample_count, self.file_size)
+        sizes = self.sizes[:count].astype(np.int64)
+        run_starts = np.minimum(_totals_before(self.time_runs[:, 0]), count)
+        ticks = _totals_before(self.time_runs[:, 1].repeat(np.diff(run_starts)))[:-1]
+        chunk_starts = np.minimum(_totals_before(self.chunk_samples), count)
+        bytes_before = _totals_before(sizes)
+        chunk_shifts = self.chunk_offsets - bytes_before[chunk_starts[:-1]]
+        return Samples(ticks, chunk_shifts.repeat(np.diff(chunk_starts)) + bytes_before[:-1], sizes)
 
 
 def read_header(video: bytes | FileBytes | None) -> Header:
@@ -227,6 +226,11 @@ def _samples_per_chunk(body: bytes, chunk_count: int) -> np.ndarray:
     return runs[:, 1].repeat(run_lengths)
 
 
+def _totals_before(values: np.ndarray) -> np.ndarray:
+    """The total of the values before each one, and last the total of all."""
+    return np.concatenate(([0], values.cumsum()))
+
+
 def _box(kind: bytes, *parts: bytes) -> bytes:
     body = b"".join(parts)
     return struct.pack(">I4s", 8 + len(body), kind) + body

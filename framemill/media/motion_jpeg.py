@@ -10,8 +10,8 @@ from dataclasses import dataclass
 import numpy as np
 
 from framemill.media import jpeg
-from framemill.media.container import read_header, segment_chunks, whole_images
-from framemill.storage.files import BULK_READ_BYTES, open_bytes, write_chunks
+from framemill.media.container import Header, Samples, read_header, segment_chunks, whole_images
+from framemill.storage.files import BULK_READ_BYTES, FileBytes, open_bytes, write_chunks
 
 # Fixed-length Huffman codes: a DC size is its own 4-bit code, and an AC symbol (zero run and size)
 # is coded by its place in this list, in 8 bits.
@@ -28,18 +28,29 @@ _HUFFMAN_TABLES = struct.pack(
 class SampleCopyCutter:
     """Copies the first track's samples, which is a valid cut where each one is a key frame."""
 
+    def __init__(self) -> None:
+        # A task's segments come video by video, so each index is read once and not per segment.
+        self._last_index: dict[tuple[str, int], tuple[Header, Samples]] = {}
+
     def cut(self, source: str, start_s: int, end_s: int, target: str) -> None:
         with open_bytes(source) as video:
-            header = read_header(video)
-            ticks, offsets, sizes = header.samples()
-            inside = (ticks >= start_s * header.timescale) & (ticks < end_s * header.timescale)
-            inside &= offsets + sizes <= len(video)
-            ticks, offsets, sizes = (column[inside].tolist() for column in (ticks, offsets, sizes))
+            header, index = self._index(source, video)
+            bounds = [start_s * header.timescale, end_s * header.timescale]
+            inside = np.arange(*np.searchsorted(index.ticks, bounds))
+            inside = inside[index.offsets[inside] + index.sizes[inside] <= len(video)]
+            ticks, offsets, sizes = (column[inside].tolist() for column in index)
             samples = (video[at : at + size] for at, size in zip(offsets, sizes, strict=True))
             span = (start_s, min(end_s, header.duration))
             chunks = segment_chunks(header.style, header.timescale, span, ticks, sizes, samples)
             write_chunks(target, chunks)
 
+    def _index(self, source: str, video: FileBytes) -> tuple[Header, Samples]:
+        key = source, len(video)
+        if key not in self._last_index:
+            header = read_header(video)
+            self._last_index = {key: (header, header.samples())}
+        return self._last_index[key]
+
 
 @dataclass(frozen=True)
 class GreyJpegCodec:
@@ -47,10 +58,11 @@ class GreyJpegCodec:
 
     step: int = 8
 
-    def decode(self, source: str) -> Iterator[np.ndarray]:
+    def decode(self, source: str, first_index: int = 0) -> Iterator[np.ndarray]:
         with open_bytes(source, BULK_READ_BYTES) as video:
             _, offsets, sizes = read_header(video).samples()
-            yield from map(jpeg.decode_grey, whole_images(video, offsets.tolist(), sizes.tolist()))
+            images = whole_images(video, offsets[first_index:], sizes[first_index:])
+            yield from map(jpeg.decode_grey, images)
 
     def encode(self, pixels: np.ndarray) -> bytes:
         height, width = pixels.shape

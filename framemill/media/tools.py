@@ -1,25 +1,35 @@
 """Plug-in points for codecs other than Motion JPEG, with adapters for two common tools.
 
 A tool is pickled and sent to the tasks. It is given operating-system paths wherever the store is
-mounted, and full URIs otherwise. Whatever it raises is reported for that video or segment alone.
+mounted, and full URIs otherwise. Whatever it raises is reported for that video or segment alone,
+except `ToolMissing`.
 """
 
+import shutil
 import subprocess
 from collections.abc import Iterator
 from dataclasses import dataclass
+from types import ModuleType
 from typing import Protocol
 
 import numpy as np
 
 
+class ToolMissing(RuntimeError):
+    """The tool is not installed on this executor. No video is to blame, so the job fails."""
+
+
 class Cutter(Protocol):
     def cut(self, source: str, start_s: int, end_s: int, target: str) -> None:
         """Write the seconds [start_s, end_s) of the video `source` to the new file `target`."""
 
 
 class Codec(Protocol):
-    def decode(self, source: str) -> Iterator[np.ndarray]:
-        """The pixels of each frame of the video `source`, up to the first unreadable one."""
+    def decode(self, source: str, first_index: int = 0) -> Iterator[np.ndarray]:
+        """The pixels of each frame of `source` from `first_index` up to the first unreadable one.
+
+        The caller may stop early, so frames should be decoded only as they are asked for.
+        """
 
     def encode(self, pixels: np.ndarray) -> bytes:
         """The pixels as a JPEG file."""
@@ -33,6 +43,8 @@ class FfmpegCutter:
     timeout_s: float = 3600
 
     def cut(self, source: str, start_s: int, end_s: int, target: str) -> None:
+        if not shutil.which(self.executable):
+            raise ToolMissing(f"{self.executable} must be installed on every executor")
         command = [self.executable, "-nostdin", "-loglevel", "error"]
         command += ["-ss", str(start_s), "-i", source, "-t", str(end_s - start_s)]
         command += ["-codec", "copy", target]
@@ -44,23 +56,44 @@ class FfmpegCutter:
 
 @dataclass(frozen=True)
 class OpenCvCodec:
-    """Decodes whatever OpenCV can. Needs the `opencv` extra on every executor."""
+    """Decodes whatever OpenCV can. Needs the `opencv` extra on every executor.
 
-    quality: int = 95
+    OpenCV finds a frame by its time, which is exact only at a constant frame rate. Split long
+    videos of varying rate first, so that each clip is decoded from its start.
+    """
 
-    def decode(self, source: str) -> Iterator[np.ndarray]:
-        import cv2
+    quality: int = 95
 
+    def decode(self, source: str, first_index: int = 0) -> Iterator[np.ndarray]:
+        cv2 = _opencv()
         capture = cv2.VideoCapture(source)
         try:
             if not capture.isOpened():
                 raise OSError("OpenCV finds no video stream that it can decode")
+            if first_index and not capture.set(cv2.CAP_PROP_POS_FRAMES, first_index):
+                raise OSError(f"OpenCV can't seek to frame {first_index}")
             while (pixels := capture.read()[1]) is not None:
                 yield pixels
         finally:
             capture.release()
 
     def encode(self, pixels: np.ndarray) -> bytes:
-        import cv2
-
+        cv2 = _opencv()
         return cv2.imencode(".jpg", pixels, [cv2.IMWRITE_JPEG_QUALITY, self.quality])[1].tobytes()
+
+
+def decode_grey_with_opencv(image: bytes) -> np.ndarray:
+    """`jpeg.decode_grey` in native code, which camera-sized pictures call for."""
+    cv2 = _opencv()
+    pixels = cv2.imdecode(np.frombuffer(image, np.uint8), cv2.IMREAD_GRAYSCALE)
+    if pixels is None:
+        raise ValueError("OpenCV can't decode the image")
+    return pixels
+
+
+def _opencv() -> ModuleType:
+    try:
+        import cv2
+    except ImportError as error:
+        raise ToolMissing("OpenCV must be installed on every executor") from error
+    return cv2

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framemill.functions.images import is_whole_jpeg
-from framemill.model.features import FEATURE_COUNT, with_features
+from framemill.media.jpeg import decode_grey
+from framemill.model.features import FEATURE_COUNT, Decoder, with_features
 from framemill.operators.balance import spread_if_small
 from framemill.sinks.tables import Table
 from framemill.storage.locations import qualified
@@ -38,7 +39,11 @@ def training_report(spark: SparkSession, model_dir: str) -> Table:
 
 
 def train(
-    images: DataFrame, verdicts: DataFrame, model_dir: str, holdout_from: datetime
+    images: DataFrame,
+    verdicts: DataFrame,
+    model_dir: str,
+    holdout_from: datetime,
+    decode: Decoder = decode_grey,
 ) -> DataFrame:
     """Train on the whole, labelled images older than `holdout_from`, and test on the later ones.
 
@@ -50,7 +55,7 @@ def train(
     whole = images.select("path", "modificationTime", "content").where(is_whole_jpeg("content"))
     labelled = whole.join(settled_labels(verdicts), "path")
     spread = spread_if_small(labelled, "path", source=images)
-    examples = materialize(with_features(spread), "examples")
+    examples = materialize(with_features(spread, decode), "examples")
     is_held_out = F.col("modificationTime") >= F.lit(holdout_from)
     training = examples.where(~is_held_out & F.isnotnull("features"))
 
@@ -70,7 +75,9 @@ def train(
     return tested
 
 
-def classify(images: DataFrame, model_dir: str, predictions: Table) -> DataFrame:
+def classify(
+    images: DataFrame, model_dir: str, predictions: Table, decode: Decoder = decode_grey
+) -> DataFrame:
     """Replace `predictions` by each image's `predicted` label and `confidence`.
 
     Both are null for an image that can't be decoded, or if there was nothing to train on.
@@ -78,7 +85,7 @@ def classify(images: DataFrame, model_dir: str, predictions: Table) -> DataFrame
     spark = images.sparkSession
     name = training_report(spark, model_dir).read().first().model
     model = PipelineModel.load(qualified(spark, f"{model_dir}/{name}")) if name else None
-    described = with_features(spread_if_small(images.select("path", "content"), "path"))
+    described = with_features(spread_if_small(images.select("path", "content"), "path"), decode)
     return predictions.replace(_predict(model, described))
 
 

@@ -5,21 +5,32 @@ anywhere in the picture. So the features are the strongest contrasts at several
 depend neither on the patch's position nor on the picture's size or exposure.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from framemill.media.jpeg import UndecodableImage, decode_grey, is_whole
+from framemill.media.jpeg import is_whole
 from framemill.operators.rowwise import expand_rows
 
 PATCH_SIZES = (1, 2, 4, 8)
 FEATURE_COUNT = 1 + 2 * len(PATCH_SIZES)
 
+# Turns a JPEG file into rows of grey pixels, or raises a `ValueError`.
+Decoder = Callable[[bytes], np.ndarray]
 
-def with_features(images: DataFrame) -> DataFrame:
+
+def with_features(images: DataFrame, decode: Decoder) -> DataFrame:
     """Replace `content` by `features`, which is null for an image that can't be decoded."""
-    return expand_rows(images, _describe, ["content"], "features array<double>", drop=["content"])
+
+    def measure(image: bytes | None) -> Iterator[dict]:
+        try:
+            pixels = decode(image) if image and is_whole(image) else None
+        except ValueError:
+            pixels = None
+        yield {} if pixels is None else {"features": contrast_features(pixels)}
+
+    return expand_rows(images, measure, ["content"], "features array<double>", drop=["content"])
 
 
 def contrast_features(pixels: np.ndarray) -> list[float]:
@@ -33,11 +44,3 @@ def contrast_features(pixels: np.ndarray) -> list[float]:
             patches = (patches[:, half:] + patches[:, :-half]) / 4
         features += [patches.max(), patches.min()]
     return [float(feature) for feature in features]
-
-
-def _describe(image: bytes | None) -> Iterator[dict]:
-    try:
-        pixels = decode_grey(image) if image and is_whole(image) else None
-    except UndecodableImage:
-        pixels = None
-    yield {} if pixels is None else {"features": contrast_features(pixels)}

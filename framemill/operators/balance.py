@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 TASK_BYTES = 128 << 20
 
+# Beyond this, tasks grow instead: a shuffle into millions of them is mostly bookkeeping.
+MAX_TASKS_PER_CORE = 32
+
 # Opening a file costs about as much as reading this many bytes of it.
 OPEN_COST_BYTES = 32 << 10
 
@@ -20,27 +23,38 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's own limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
 def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def fills_cluster(rows: DataFrame) -> bool:
+    """Whether the rows are at least one task's worth per core, as a stream is taken to be."""
+    return rows.isStreaming or estimated_bytes(rows) > core_count(rows) * TASK_BYTES
+
+
 def spread_if_small(rows: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
-    """Deal the rows out to all cores if their `source` is less than one task's worth per core.
+    """Deal the rows out to all cores, unless their `source` fills the cluster.
 
-    Such an input leaves cores idle or waiting on its longest video, and is cheap to shuffle. A
-    larger one keeps the cluster busy as it is, and its media bytes stay where they were read.
+    A smaller input leaves cores idle, and is cheap to shuffle. A larger one keeps the cluster busy
+    as it is, and its media bytes stay where they were read.
     """
-    source = rows if source is None else source
-    cores = core_count(rows)
-    if source.isStreaming or estimated_bytes(source) > cores * TASK_BYTES:
+    if fills_cluster(rows if source is None else source):
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(core_count(rows), *keys)
 
 
-def spread_by_bytes(rows: DataFrame, file_bytes: Column, *keys: str) -> DataFrame:
-    """Repartition rows that point to files, so that a task reads about `TASK_BYTES` of them.
+def spread_by_bytes(rows: DataFrame, work_bytes: Column, *keys: str) -> DataFrame:
+    """Repartition rows that each stand for `work_bytes`, so that a task gets about `TASK_BYTES`.
 
-    This totals `file_bytes` first, so `rows` should be cheap to compute twice.
+    This totals `work_bytes` first, so `rows` should be cheap to compute twice.
     """
-    total = rows.agg(F.sum(F.greatest(file_bytes, F.lit(0)) + OPEN_COST_BYTES)).first()[0]
-    return rows.repartition(max(core_count(rows), math.ceil((total or 0) / TASK_BYTES)), *keys)
+    total = rows.agg(F.sum(F.greatest(work_bytes, F.lit(0)) + OPEN_COST_BYTES)).first()[0]
+    cores = core_count(rows)
+    tasks = min(math.ceil((total or 0) / TASK_BYTES), cores * MAX_TASKS_PER_CORE)
+    return rows.repartition(max(tasks, cores), *keys)

@@ -1,32 +1,26 @@
 """Videos as rows of frames, and those rows as image files."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framemill.functions.hashes import content_hash
 from framemill.functions.names import frame_name, output_path
-from framemill.operators.contents import holds_content
-from framemill.operators.rowwise import expand_rows
-from framemill.operators.slices import read_ranges, slice_videos
+from framemill.operators.slices import slice_videos
 from framemill.settings import DEFAULT_IMAGE_FORMAT
 from framemill.sinks.files import write_files
 
 
-def read_frames(videos: DataFrame) -> DataFrame:
+def read_frames(videos: DataFrame, hashed: bool = False) -> DataFrame:
     """One row per frame of each Motion-JPEG video, without the video's own bytes.
 
-    Adds the video's `video_id` and `frame_count`, and the frame's `frame_index`, `time_s` and
-    `image`. A video without frames keeps one row, whose `frame_index` is null and whose `error` is
-    set if the video doesn't open.
+    Adds the video's `video_id`, `frame_count` and, if `hashed`, `content_hash`, and the frame's
+    `frame_index`, `time_s` and `image`. A video without frames keeps one row, whose `frame_index`
+    is null and whose `error` is set if the video doesn't open.
     """
-    slices = slice_videos(videos)
-    if not holds_content(videos):
-        inputs = ["path", "images", "offsets", "sizes"]
-        slices = expand_rows(slices, _fetch_images, inputs, "images array<binary>", drop=inputs[1:])
+    slices = slice_videos(videos, hashed=hashed)
     return slices.select("*", F.posexplode_outer("images").alias("position", "image")).select(
         *videos.drop("content").columns,
+        *(["content_hash"] if hashed else []),
         "video_id",
         "frame_count",
         (F.col("first_index") + F.col("position")).alias("frame_index"),
@@ -58,9 +52,3 @@ def require_readable(frames: DataFrame) -> DataFrame:
     """Fail the job, naming the video, on meeting one that doesn't open."""
     message = F.concat(F.lit("cannot open "), "path", F.lit(": "), "error")
     return frames.where(F.assert_true(F.col("error").isNull(), message).isNull())
-
-
-def _fetch_images(
-    path: str, images: list[bytes] | None, offsets: list[int] | None, sizes: list[int] | None
-) -> Iterator[dict]:
-    yield {"images": list(read_ranges(path, offsets, sizes)) if offsets else images}

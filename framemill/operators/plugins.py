@@ -1,15 +1,20 @@
-"""Cutting and decoding through tools that the user supplies, for videos of any codec."""
+"""Cutting and decoding through tools that the user supplies, for videos of any codec.
 
+Spark plans the pieces from each video's header and deals them out; a tool only ever sees one piece.
+"""
+
+import contextlib
 from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framemill.functions.names import output_path
 from framemill.functions.paths import extension
-from framemill.media.tools import Codec, Cutter
-from framemill.operators.balance import spread_by_bytes
-from framemill.operators.contents import holds_content, with_video_id
+from framemill.media.tools import Codec, Cutter, ToolMissing
+from framemill.operators.balance import spread_by_bytes, spread_if_small
+from framemill.operators.contents import holds_content, with_content_hash, with_video_id
 from framemill.operators.probe import probe_videos
 from framemill.operators.rowwise import describe, expand_rows
 from framemill.operators.segments import plan_segments
@@ -17,71 +22,107 @@ from framemill.sinks.files import make_files, write_files
 from framemill.storage.files import mounted
 from framemill.storage.scratch import materialize, scratch_folder
 
+# A longer video is decoded in stretches of this many frames, or a little over two minutes at 30 a
+# second. A decoder has to start each stretch from the key frame before it.
+STRETCH_FRAMES = 4096
+
+
+class ToolFailure(ValueError):
+    """A tool could not handle one piece of one video."""
+
 
 def cut_segments_with(cutter: Cutter, videos: DataFrame, folder: str, seconds: int) -> DataFrame:
     """Cut each video through `cutter`, which is called once per segment, on any executor.
 
     Gives the columns of `write_segments`; `frame_count` is null, as only the tool knows it.
     """
-    probed = materialize(probe_videos(_as_files(videos), source="file"), "durations")
-    segments = plan_segments(probed, [seconds]).withColumns(
+    segments = plan_segments(_probed_files(videos), [seconds]).withColumns(
         {
             "frame_count": F.lit(None).cast("int"),
             "rel_path": output_path("video_id", F.col("start_s"), "file_name"),
         }
     )
-    segment_bytes = F.col("length") * seconds / F.greatest("duration_in_secs", F.lit(seconds))
+    segment_bytes = F.col("length") / F.greatest(F.col("duration_in_secs") / seconds, F.lit(1))
+    key = ["video_id", "start_s"]
 
     def cut(target: str, source: str, start_s: int, end_s: int) -> None:
-        cutter.cut(mounted(source), start_s, end_s, mounted(target))
+        with _blaming_the_video():
+            cutter.cut(mounted(source), start_s, end_s, mounted(target))
 
     return make_files(
-        spread_by_bytes(segments, segment_bytes, "video_id", "start_s"),
+        spread_by_bytes(segments, segment_bytes, *key).sortWithinPartitions(*key),
         folder,
         cut,
         ["file", "start_s", "end_s"],
-        drop=["file", "video_id", "segment_seconds"],
-        reported=(Exception,),
+        drop=["file", "video_id", "sample_count", "segment_seconds"],
     )
 
 
-def read_frames_with(codec: Codec, videos: DataFrame) -> DataFrame:
-    """`read_frames` through `codec`; `time_s` is null.
+def read_frames_with(codec: Codec, videos: DataFrame, hashed: bool = False) -> DataFrame:
+    """`read_frames` through `codec`, which is called once per stretch; `time_s` is null.
 
-    A frame may depend on all frames before it, so one task decodes a whole video: split long ones
-    first. If the codec fails midway, the earlier frames stay and one more row has the `error`.
+    A video's last stretch is open-ended, so no frame is lost if its header lists too few or can't
+    be read. If the codec fails within a stretch, the frames so far stay, one more row has the
+    `error`, and the other stretches go on.
     """
 
-    def transcode(source: str | None, staging_error: str | None) -> Iterator[dict]:
+    def transcode(source: str | None, first_index: int, limit: int | None) -> Iterator[dict]:
         index = None
         try:
-            for index, pixels in enumerate(codec.decode(mounted(source)) if source else ()):
-                yield {"frame_index": index, "image": codec.encode(pixels)}
-        except ImportError:
-            raise
-        except Exception as error:
+            if source is None:
+                raise ToolFailure("the video has no content")
+            with _blaming_the_video():
+                stretch = islice(codec.decode(mounted(source), first_index), limit)
+                for index, pixels in enumerate(stretch, first_index):
+                    yield {"frame_index": index, "image": codec.encode(pixels)}
+        except ToolFailure as error:
             yield {"error": describe(error)}
         else:
-            if index is None:
-                yield {"error": staging_error}
+            if index is None and first_index == 0:
+                yield {}
+
+    last_index = F.greatest(F.col("sample_count") - 1, F.lit(0))
+    stretches = _probed_files(with_content_hash(videos) if hashed else videos).withColumn(
+        "first_index", F.explode(F.sequence(F.lit(0), last_index, F.lit(STRETCH_FRAMES)))
+    )
+    limit = F.when(last_index - F.col("first_index") >= STRETCH_FRAMES, STRETCH_FRAMES)
+    stretch_bytes = F.col("length") / (F.floor(last_index / STRETCH_FRAMES) + 1)
+    return expand_rows(
+        spread_by_bytes(stretches, stretch_bytes, "video_id", "first_index"),
+        transcode,
+        ["file", "first_index", limit],
+        "frame_index int, time_s double, image binary, error string",
+        drop=["file", "duration_in_secs", "sample_count", "first_index"],
+    )
+
 
-    listing = materialize(_as_files(videos), "listing")
-    outputs = "frame_index int, time_s double, image binary, error string"
-    spread = spread_by_bytes(listing, F.col("length"), "video_id")
-    return expand_rows(spread, transcode, ["file", "error"], outputs, drop=["file"])
+@contextlib.contextmanager
+def _blaming_the_video() -> Iterator[None]:
+    try:
+        yield
+    except (ToolMissing, ImportError):
+        raise
+    except Exception as error:
+        raise ToolFailure(describe(error)) from error
 
 
-def _as_files(videos: DataFrame) -> DataFrame:
-    """Add `video_id`, and the `file` that a tool can open or else an `error`.
+def _probed_files(videos: DataFrame) -> DataFrame:
+    """The rows of `probe_videos`, with `video_id` and a `file` that a tool can open.
 
     Videos held in rows are written to the cluster's shared folder for this.
     """
     videos = with_video_id(videos)
-    if not holds_content(videos):
-        return videos.withColumns({"file": F.col("path"), "error": F.lit(None).cast("string")})
+    if holds_content(videos):
+        listing = _written_out(videos)
+    else:
+        listing = videos.withColumn("file", F.col("path"))
+    return materialize(probe_videos(listing, source="file"), "headers")
+
+
+def _written_out(videos: DataFrame) -> DataFrame:
     folder = scratch_folder(videos.sparkSession, "videos")
-    name = F.concat(F.lit("video"), extension("path"))
-    placed = videos.withColumn("rel_path", output_path("video_id", F.lit(0), name))
-    file = F.when(F.col("error").isNull(), F.concat(F.lit(f"{folder}/"), "rel_path"))
+    rel_path = F.concat(F.left("video_id", F.lit(2)), F.lit("/"), "video_id", extension("path"))
+    placed = spread_if_small(videos, "video_id").withColumn("rel_path", rel_path)
+    file = F.when(F.isnull("error"), F.concat(F.lit(f"{folder}/"), "rel_path"))
     written = write_files(placed, folder).withColumn("file", file)
     return written.drop("rel_path", "action", "file_length")

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from framemill.media.container import UnreadableVideo, read_header
 from framemill.operators.contents import open_source, source_column
 from framemill.operators.rowwise import describe, expand_rows
+from framemill.session import io_threads
 from framemill.storage.files import UNAVAILABLE
 
 OPEN_ERRORS = (UnreadableVideo, *UNAVAILABLE)
 
 
 def probe_videos(videos: DataFrame, source: str | None = None) -> DataFrame:
-    """Replace `content` by `duration_in_secs`, or by an `error` if the video doesn't open.
+    """Replace `content` by `duration_in_secs` and `sample_count`, or by the `error` in opening it.
 
     This works for any codec, and reads only the header of a listed file. `source` names the column
     of bytes or locations, if it is neither `content` nor `path`.
@@ -26,7 +27,9 @@ def probe_videos(videos: DataFrame, source: str | None = None) -> DataFrame:
         except OPEN_ERRORS as error:
             yield {"error": describe(error)}
         else:
-            yield {"duration_in_secs": header.duration}
+            yield {"duration_in_secs": header.duration, "sample_count": header.sample_count}
 
-    outputs = "duration_in_secs double, error string"
-    return expand_rows(videos, probe, [source or source_column(videos)], outputs, drop=["content"])
+    source = source or source_column(videos)
+    threads = 1 if source == "content" else io_threads(videos.sparkSession)
+    outputs = "duration_in_secs double, sample_count int, error string"
+    return expand_rows(videos, probe, [source], outputs, drop=["content"], threads=threads)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType
 
-from framemill.operators.balance import estimated_bytes
+from framemill.operators.balance import can_broadcast
 
 # Keys are counted by hash bucket, which bounds both the shuffle of the counts and their broadcast.
 KEY_BUCKETS = 1 << 17
@@ -26,7 +26,7 @@ def join_lookup(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -
     crowded bucket of keys is salted in proportion to its rows, and only that bucket's part of
     `one` is replicated.
     """
-    if _is_small(one) or _is_small(many):
+    if can_broadcast(one) or can_broadcast(many):
         return many.join(one, key, how)
 
     bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).alias("_bucket")
@@ -102,8 +102,3 @@ def _plain_columns(rows: DataFrame) -> list[str]:
         for field in rows.schema
         if isinstance(field.dataType, AtomicType) and field.dataType != BinaryType()
     ]
-
-
-def _is_small(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit

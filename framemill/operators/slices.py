@@ -8,6 +8,8 @@ is read: its slices carry byte ranges instead of images, tasks check them in par
 earliest broken sample is joined back. No bytes of a large file are ever shuffled.
 """
 
+import errno
+import hashlib
 import itertools
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -16,13 +18,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framemill.media.container import Header, read_header, whole_images
-from framemill.operators.balance import spread_by_bytes, spread_if_small
-from framemill.operators.contents import holds_content, open_source, with_video_id
+from framemill.media.container import Header, UnreadableVideo, read_header, whole_images
+from framemill.operators.balance import fills_cluster, spread_by_bytes, spread_if_small
+from framemill.operators.contents import holds_content, with_content_hash, with_video_id
 from framemill.operators.probe import OPEN_ERRORS
 from framemill.operators.rowwise import describe, expand_rows
 from framemill.operators.skew import join_lookup
-from framemill.storage.files import BULK_READ_BYTES, open_bytes
+from framemill.storage.files import BULK_READ_BYTES, UNAVAILABLE, open_bytes, read_bytes
 from framemill.storage.scratch import materialize
 
 LARGE_FILE_BYTES = 128 << 20
@@ -36,30 +38,26 @@ SLICE_SCHEMA = """
 """
 _SLICE_KEY = ("video_id", "slice_number")
 
+# The usual share of a video file that its header takes up.
+_HEADER_SHARE = 0.001
 
-def slice_videos(videos: DataFrame, seconds: int | None = None, images: bool = True) -> DataFrame:
+
+def slice_videos(
+    videos: DataFrame, seconds: int | None = None, images: bool = True, hashed: bool = False
+) -> DataFrame:
     """One row per slice, and at least one per video, with the video's columns but `content`.
 
     With `seconds`, slice n holds the frames from second n * seconds on, possibly none. Without,
     slices are bounded in frames and bytes.
 
-    `duration_in_secs`, `sample_count` and `frame_count` describe the whole video. The slice's
-    frames start at `first_index` and are shown at `ticks` / `timescale`. Their bytes are in
-    `images`, unless that is turned off, or else in the file at `offsets` with `sizes`. A video
-    that doesn't open gives one row with only an `error`.
+    `duration_in_secs`, `sample_count`, `frame_count` and, if `hashed`, `content_hash` describe the
+    whole video. The slice's frames start at `first_index` and are shown at `ticks` / `timescale`.
+    Their bytes are in `images`, unless that is turned off. A large file's slices of `seconds` may
+    be of any size, so they hold only the frames' `offsets` and `sizes`, for `read_ranges`. A video
+    that doesn't open gives one row with an `error`.
     """
-    videos = with_video_id(videos)
-    slice_whole = partial(_slice_whole, seconds=seconds, keep_images=images)
-    if holds_content(videos):
-        slices = expand_rows(videos, slice_whole, ["content"], SLICE_SCHEMA, drop=["content"])
-        return spread_if_small(slices, *_SLICE_KEY, source=videos) if images else slices
-
-    listing = materialize(videos, "listing")
-    is_small = F.coalesce(F.col("length").between(0, LARGE_FILE_BYTES), F.lit(False))
-    small = spread_by_bytes(listing.where(is_small), F.col("length"), "video_id")
-    slices = expand_rows(small, slice_whole, ["path"], SLICE_SCHEMA)
-    large = listing.where(~is_small)
-    return slices if large.isEmpty() else slices.unionByName(_slice_large_files(large, seconds))
+    slicer = _slice_rows if holds_content(videos) else _slice_files
+    return slicer(with_video_id(videos), seconds, images, hashed)
 
 
 def is_first_slice() -> Column:
@@ -70,59 +68,108 @@ def is_first_slice() -> Column:
 def read_ranges(path: str, offsets: Sequence[int], sizes: Sequence[int]) -> Iterator[bytes]:
     """The images of a slice that carries byte ranges."""
     missing = len(sizes)
-    with open_bytes(path, min(sum(sizes), BULK_READ_BYTES)) as video:
-        for image in whole_images(video, offsets, sizes):
-            missing -= 1
-            yield image
+    for image in _whole_images_at(path, offsets, sizes):
+        missing -= 1
+        yield image
     if missing:
-        raise OSError(f"{path} changed while it was being read")
+        raise OSError(errno.ESTALE, "the video changed while it was being read", path)
 
 
-def _slice_large_files(listing: DataFrame, seconds: int | None) -> DataFrame:
-    header_bytes = F.col("length") / 1000
-    indexed = expand_rows(
-        spread_by_bytes(listing, header_bytes, "video_id"),
-        partial(_slice_header, seconds=seconds),
+def _slice_rows(videos: DataFrame, seconds: int | None, images: bool, hashed: bool) -> DataFrame:
+    def sliced(rows: DataFrame) -> DataFrame:
+        work = partial(_slice_content, seconds=seconds, keep_images=images)
+        rows = with_content_hash(rows) if hashed else rows
+        return expand_rows(rows, work, ["content"], SLICE_SCHEMA, drop=["content"])
+
+    if not images:
+        return sliced(videos)
+    if not fills_cluster(videos):
+        return spread_if_small(sliced(videos), *_SLICE_KEY, source=videos)
+
+    # Only the long videos are shuffled. Their scan skips all row groups without one.
+    is_long = F.col("length") > LARGE_FILE_BYTES
+    long, short = videos.where(is_long), videos.where(~is_long | F.isnull("length"))
+    if not videos.isStreaming and long.isEmpty():
+        return sliced(videos)
+    return sliced(short).union(sliced(long).hint("rebalance", *_SLICE_KEY))
+
+
+def _slice_files(videos: DataFrame, seconds: int | None, images: bool, hashed: bool) -> DataFrame:
+    listing = materialize(videos, "listing")
+    is_small = F.coalesce(F.col("length").between(1, LARGE_FILE_BYTES), F.lit(False))
+    small, large = listing.where(is_small), listing.where(~is_small)
+    slices = expand_rows(
+        spread_by_bytes(small, F.col("length"), "video_id"),
+        partial(_slice_small_file, seconds=seconds, keep_images=images, hashed=hashed),
         ["path"],
-        SLICE_SCHEMA,
+        SLICE_SCHEMA + (", content_hash string" if hashed else ""),
     )
-    indexed = materialize(indexed, "slices")
+    if large.isEmpty():
+        return slices
 
-    ranges = spread_by_bytes(indexed.where("error IS NULL"), F.col("slice_bytes"), *_SLICE_KEY)
-    inputs = ["path", "first_index", "offsets", "sizes"]
-    broken = expand_rows(
-        ranges.select("video_id", *inputs), _find_broken, inputs, "broken_index int", drop=inputs
+    ranges = _slice_large_files(with_content_hash(large) if hashed else large, seconds)
+    if images and not seconds:
+        inputs = ["path", "offsets", "sizes"]
+        ranges = expand_rows(ranges, _fetch_images, inputs, "images array<binary>")
+    return slices.unionByName(ranges)
+
+
+def _slice_large_files(listing: DataFrame, seconds: int | None) -> DataFrame:
+    headers = spread_by_bytes(
+        materialize(listing, "listing"), F.col("length") * _HEADER_SHARE, "video_id"
     )
-    stops = broken.groupBy("video_id").agg(F.min("broken_index").alias("broken_index"))
+    indexed = expand_rows(headers, partial(_slice_header, seconds=seconds), ["path"], SLICE_SCHEMA)
+    indexed = materialize(indexed, "slices")
 
     frame_count = F.least("frame_count", "broken_index")
     usable = F.greatest(frame_count - F.col("first_index"), F.lit(0))
     trimmed = (
-        join_lookup(indexed, materialize(stops, "stops"), "video_id", "left")
+        join_lookup(indexed, _first_broken_samples(indexed), "video_id", "left")
         .withColumns({name: F.slice(name, 1, usable) for name in ("ticks", "offsets", "sizes")})
         .withColumn("frame_count", frame_count)
         .drop("broken_index")
     )
     if not seconds:
-        trimmed = trimmed.where((usable > 0) | is_first_slice())
+        trimmed = trimmed.where((F.array_size("ticks") > 0) | is_first_slice())
     return spread_by_bytes(trimmed, F.col("slice_bytes"), *_SLICE_KEY)
 
 
-def _slice_whole(
-    source: bytes | str | None, seconds: int | None, keep_images: bool
-) -> Iterator[dict]:
+def _first_broken_samples(indexed: DataFrame) -> DataFrame:
+    """`video_id` and `broken_index` of the videos whose frames stop early."""
+    ranges = spread_by_bytes(indexed.where("error IS NULL"), F.col("slice_bytes"), *_SLICE_KEY)
+    inputs = ["path", "first_index", "offsets", "sizes"]
+    broken = expand_rows(
+        ranges.select("video_id", *inputs), _find_broken, inputs, "broken_index int", drop=inputs
+    )
+    stops = broken.groupBy("video_id").agg(F.min("broken_index").alias("broken_index"))
+    return materialize(stops, "stops")
+
+
+def _slice_content(content: bytes | None, seconds: int | None, keep_images: bool) -> Iterator[dict]:
     try:
-        with open_source(source, BULK_READ_BYTES) as video:
-            header = read_header(video)
-            ticks, offsets, sizes = header.samples()
-            images = list(whole_images(video, offsets.tolist(), sizes.tolist()))
-    except OPEN_ERRORS as error:
+        header = read_header(content)
+    except UnreadableVideo as error:
         yield {"error": describe(error)}
         return
+    ticks, offsets, sizes = header.samples()
+    images = list(whole_images(content, offsets.tolist(), sizes.tolist()))
     for frames, row in _divide(header, ticks[: len(images)], sizes[: len(images)], seconds):
         yield row | {"images": images[frames]} if keep_images else row
 
 
+def _slice_small_file(
+    path: str, seconds: int | None, keep_images: bool, hashed: bool
+) -> Iterator[dict]:
+    try:
+        content = read_bytes(path)
+    except UNAVAILABLE as error:
+        yield {"error": describe(error)}
+        return
+    video = {"content_hash": hashlib.sha512(content).hexdigest()} if hashed else {}
+    for row in _slice_content(content, seconds, keep_images):
+        yield video | row
+
+
 def _slice_header(path: str, seconds: int | None) -> Iterator[dict]:
     try:
         with open_bytes(path) as video:
@@ -138,6 +185,7 @@ def _slice_header(path: str, seconds: int | None) -> Iterator[dict]:
 def _divide(
     header: Header, ticks: np.ndarray, sizes: np.ndarray, seconds: int | None
 ) -> Iterator[tuple[slice, dict]]:
+    """For each slice of a video: which of its frames it holds, and its row without them."""
     if seconds:
         starts = np.arange(header.duration // seconds + 2, dtype=np.int64) * seconds
         bounds = np.searchsorted(ticks, starts * header.timescale).tolist()
@@ -164,7 +212,15 @@ def _divide(
 def _find_broken(
     path: str, first_index: int, offsets: list[int], sizes: list[int]
 ) -> Iterator[dict]:
-    with open_bytes(path, min(sum(sizes), BULK_READ_BYTES)) as video:
-        whole = sum(1 for _ in whole_images(video, offsets, sizes))
+    whole = sum(1 for _ in _whole_images_at(path, offsets, sizes))
     if whole < len(sizes):
         yield {"broken_index": first_index + whole}
+
+
+def _fetch_images(path: str, offsets: list[int] | None, sizes: list[int] | None) -> Iterator[dict]:
+    yield {"images": list(read_ranges(path, offsets, sizes)) if offsets else None}
+
+
+def _whole_images_at(path: str, offsets: Sequence[int], sizes: Sequence[int]) -> Iterator[bytes]:
+    with open_bytes(path, min(sum(sizes), BULK_READ_BYTES)) as video:
+        yield from whole_images(video, offsets, sizes)

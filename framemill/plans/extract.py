@@ -7,18 +7,23 @@ from framemill import settings
 from framemill.functions.hashes import content_hash
 from framemill.functions.names import frame_name, output_path
 from framemill.media.tools import Codec, Cutter
-from framemill.operators.contents import with_content_hash, with_video_id
+from framemill.operators.balance import spread_by_bytes
+from framemill.operators.contents import with_video_id
 from framemill.operators.frames import read_frames, require_readable, write_frames
 from framemill.operators.plugins import read_frames_with
-from framemill.plans.outcome import Outcome
 from framemill.plans.split import split_videos
-from framemill.sinks.tables import Table
+from framemill.sinks.outputs import Outcome, OutputTable
 from framemill.sources.folders import scan_folder
 from framemill.storage.locations import qualified
 from framemill.storage.scratch import scratch_scope
 
 IMAGE_FOLDER = "images"
 
+_VIDEO = ["path", "modificationTime", "length"]
+
+# About what the name and the path of one image take up in a list.
+_LISTED_IMAGE_BYTES = 256
+
 
 def extract_folder(
     spark: SparkSession,
@@ -30,6 +35,7 @@ def extract_folder(
     codec: Codec | None = None,
 ) -> Outcome:
     """`extract_frames` for the files of a folder tree."""
+    settings.check_image_format(image_format)
     settings.check_video_extension(extension)
     clips = scan_folder(spark, input_dir, extension)
     return extract_frames(clips, output_dir, image_format, fail_on_unreadable, codec)
@@ -50,15 +56,13 @@ def extract_frames(
     recorded as problems, and so are clips that don't open unless `fail_on_unreadable` is set.
     Without a `codec` the clips must be Motion JPEG, and images keep the frames' bytes.
 
-    A hash has to be taken in one pass over the whole clip. Turn `hash_clips` off for unsplit
-    recordings, which leaves `content_hash` null.
+    Clips that bring no `content_hash` are hashed, which takes one pass over each whole clip. Turn
+    `hash_clips` off for unsplit recordings, which leaves it null.
     """
     settings.check_image_format(image_format)
-    if hash_clips:
-        clips = with_content_hash(clips)
-    else:
-        clips = clips.withColumn("content_hash", F.lit(None).cast("string"))
-    frames = _frames(clips, codec)
+    frames = _frames(clips, codec, hashed=hash_clips and "content_hash" not in clips.columns)
+    if "content_hash" not in frames.columns:
+        frames = frames.withColumn("content_hash", F.lit(None).cast("string"))
     if fail_on_unreadable:
         frames = require_readable(frames)
     written = (
@@ -67,8 +71,7 @@ def extract_frames(
         .withColumnRenamed("file_length", "image_length")
         .drop("rel_path")
     )
-    manifest = frame_manifest(clips.sparkSession, output_dir)
-    return Outcome(manifest.upsert(written), "output_paths").reported(manifest.location)
+    return frame_manifest(clips.sparkSession, output_dir).upsert(written)
 
 
 def split_and_extract(
@@ -81,18 +84,20 @@ def split_and_extract(
     """Run both stages. Each frame's row also has its `source_path`, `start_s` and `end_s`.
 
     The second stage opens the segment files that the first one recorded, so the output folder is
-    never listed.
+    never listed. The outcome holds the problems of both.
     """
     output_dir = qualified(videos.sparkSession, output_dir)
-    segments = split_videos(videos, output_dir, seconds, cutter).rows.select(
+    split = split_videos(videos, output_dir, seconds, cutter)
+    origin = [F.col("path").alias("source_path"), "start_s", "end_s"]
+    segments = split.rows.select(
         F.concat(F.lit(f"{output_dir}/"), "output_paths").alias("path"),
         "modificationTime",
         F.col("file_length").alias("length"),
-        F.col("path").alias("source_path"),
-        "start_s",
-        "end_s",
+        *origin,
     )
-    return extract_frames(segments, output_dir, codec=codec, hash_clips=False)
+    extraction = extract_frames(segments, output_dir, codec=codec, hash_clips=False)
+    uncut = split.problems.select(*_VIDEO, *origin, "error")
+    return Outcome(extraction.log.unionByName(uncut, allowMissingColumns=True), "output_paths")
 
 
 def extract_frame_lists(videos: DataFrame, output_dir: str) -> DataFrame:
@@ -104,33 +109,28 @@ def extract_frame_lists(videos: DataFrame, output_dir: str) -> DataFrame:
     """
     log = extract_frames(videos, output_dir, hash_clips=False).log
     failed, is_frame = F.col("error").isNotNull(), F.col("frame_index").isNotNull()
-    counted = (
-        with_video_id(log)
-        .groupBy("path", "modificationTime", "length", "video_id")
-        .agg(
-            F.count("frame_index").alias("frame_count"),
-            F.collect_list(F.when(failed, F.col("frame_index"))).alias("unwritten"),
-            F.bool_and(is_frame | ~failed).alias("opens"),
-        )
+    version = [name for name in (*_VIDEO, "arrival_id") if name in log.columns]
+    counted = log.groupBy(*version).agg(
+        F.count("frame_index").alias("frame_count"),
+        F.collect_list(F.when(failed, F.col("frame_index"))).alias("unwritten"),
+        F.bool_and(is_frame | ~failed).alias("opens"),
     )
+    spread = spread_by_bytes(counted, F.col("frame_count") * _LISTED_IMAGE_BYTES, *version)
+
     every_index = F.slice(F.sequence(F.lit(0), "frame_count"), 1, F.col("frame_count"))
-    indexes = F.when(F.col("opens"), F.array_except(every_index, "unwritten"))
-    return counted.select(
-        "path",
-        "modificationTime",
-        "length",
-        F.transform(indexes, lambda n: frame_name("path", n)).alias("file_names"),
-        F.transform(indexes, lambda n: output_path("video_id", n, frame_name("path", n))).alias(
-            "img_path"
-        ),
+    img_path = F.zip_with("indexes", "file_names", lambda n, name: output_path("video_id", n, name))
+    return (
+        with_video_id(spread)
+        .withColumn("indexes", F.when(F.col("opens"), F.array_except(every_index, "unwritten")))
+        .withColumn("file_names", F.transform("indexes", lambda n: frame_name("path", n)))
+        .select(*_VIDEO, "file_names", img_path.alias("img_path"))
     )
 
 
 @scratch_scope()
-def extract_to_table(videos: DataFrame, table: Table, codec: Codec | None = None) -> Outcome:
-    """Replace `table` by all frames of the videos, image bytes included, with no files between."""
-    log = table.replace(frame_table_rows(videos, codec))
-    return Outcome(log, "frame_index").reported(table.location)
+def extract_to_table(videos: DataFrame, location: str, codec: Codec | None = None) -> Outcome:
+    """Replace the frame table at `location` by all frames of the videos, with no files between."""
+    return frame_table(videos.sparkSession, location).replace(frame_table_rows(videos, codec))
 
 
 def frame_table_rows(videos: DataFrame, codec: Codec | None = None) -> DataFrame:
@@ -142,12 +142,28 @@ def frame_table_rows(videos: DataFrame, codec: Codec | None = None) -> DataFrame
     return _frames(videos, codec).drop("video_id").withColumns(measures)
 
 
-def frame_manifest(spark: SparkSession, output_dir: str) -> Table:
+def frame_table(spark: SparkSession, location: str) -> OutputTable:
+    """A table of frames that holds their bytes."""
+    return OutputTable(spark, location, "frame_index")
+
+
+def frame_manifest(spark: SparkSession, output_dir: str) -> OutputTable:
     """The table that records the images of an output folder."""
-    return Table(spark, f"{output_dir}/_manifests/frames", key=["path"])
+    return OutputTable(spark, f"{output_dir}/_manifests/frames", "output_paths")
+
+
+def outdated_images(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The image files of video versions that have since been replaced, for retention to purge.
+
+    They are found in the manifest, since the folder may hold far too many files to list.
+    """
+    manifest = frame_manifest(spark, output_dir)
+    columns = ["path", "modificationTime", "frame_index", "image_length", "output_paths"]
+    displaced = manifest.superseded().select(*columns)
+    return displaced.join(manifest.read(), "output_paths", "left_anti").select(*columns).distinct()
 
 
-def _frames(videos: DataFrame, codec: Codec | None) -> DataFrame:
+def _frames(videos: DataFrame, codec: Codec | None, hashed: bool = False) -> DataFrame:
     if codec is None:
-        return read_frames(videos).drop("frame_count")
-    return read_frames_with(codec, videos)
+        return read_frames(videos, hashed).drop("frame_count")
+    return read_frames_with(codec, videos, hashed)

@@ -6,7 +6,6 @@ from framemill.media.motion_jpeg import GreyJpegCodec
 from framemill.media.tools import Codec
 from framemill.plans import extract
 from framemill.settings import VIDEO_EXTENSIONS
-from framemill.sinks.tables import Table
 from framemill.sources.store import is_input_file, read_table
 from framemill.storage.scratch import scratch_folder
 
@@ -49,5 +48,5 @@ def frame_paths_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
 def frames_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every frame of the raw videos in a table, and return it without the bytes."""
     videos = read_table(spark, data_dir, "raw_videos").where(is_input_file(*VIDEO_EXTENSIONS))
-    outcome = extract.extract_to_table(videos, Table(spark, scratch_folder(spark, "frames")))
+    outcome = extract.extract_to_table(videos, scratch_folder(spark, "frames"))
     return outcome.rows.select("path", "frame_index", "time_s", "image_length", "image_hash")

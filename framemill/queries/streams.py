@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from framemill.functions.paths import has_extension
 from framemill.queries import sql_parts as sql
 from framemill.settings import VIDEO_EXTENSIONS
-from framemill.sinks.tables import Table
 from framemill.sources.store import is_input_file, stream_table
 from framemill.storage.scratch import scratch_folder
 from framemill.streaming import monitors
@@ -31,8 +30,7 @@ def stream_split_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_extract_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each arriving clip's frames to a table, and return it without the bytes."""
     clips = stream_table(spark, data_dir, "video_clips").where(is_input_file(*VIDEO_EXTENSIONS))
-    target, run = _target_and_run(spark)
-    return extract_arriving_clips(clips, Table(spark, target), run).rows.select(
+    return extract_arriving_clips(clips, *_target_and_run(spark)).rows.select(
         "path", "modificationTime", "frame_index", "image_length", "image_hash"
     )
 

@@ -21,14 +21,16 @@ def make_files(
     write: Callable[..., None],
     inputs: Sequence[str],
     drop: Sequence[str] = (),
-    reported: tuple[type[Exception], ...] = files.FILE_ERRORS,
     threads: int = 1,
 ) -> DataFrame:
     """Have `write(target, *inputs)` make each row's file at `rel_path` under `folder`.
 
     Adds `action` and `file_length`. The action is 'kept' where the file was there before the job,
-    and `write` is then not called; else it is 'written'. A `reported` exception sets the row's
-    `error` instead and leaves no file. Rows whose `rel_path` is null pass through.
+    and `write` is then not called; else it is 'written'. Rows whose `rel_path` is null pass through.
+
+    If the store refuses the path, or `write` raises a `ValueError`, the row gets an `error` instead
+    and no file is left. An outage of the store fails the task, so that Spark tries it again and no
+    sound video goes on record as done with files missing.
     """
     folder = qualified(rows.sparkSession, folder)
     job_start_ns = time.time_ns()
@@ -41,7 +43,9 @@ def make_files(
             action, length = files.publish(
                 files.below(folder, rel_path), lambda draft: write(draft, *values), job_start_ns
             )
-        except reported as error:
+        except (OSError, ValueError) as error:
+            if files.is_outage(error):
+                raise
             yield {"error": describe(error)}
         else:
             yield {"action": action, "file_length": length}
@@ -59,5 +63,5 @@ def write_files(rows: DataFrame, folder: str, content: str = "content") -> DataF
 
 def _write_content(target: str, content: bytes | None) -> None:
     if content is None:
-        raise OSError("there is no content to write")
+        raise ValueError("there is no content to write")
     files.write_chunks(target, [content])

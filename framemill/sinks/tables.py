@@ -65,7 +65,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.spark.sql(self._current_rows_sql())
+        return self.spark.sql(self._rows_sql())
+
+    def superseded(self) -> DataFrame:
+        """The rows that upserts have displaced since the table was last replaced or compacted."""
+        return self.spark.sql(self._rows_sql(current=False))
 
     def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         return self._write("replace", rows, token)
@@ -89,7 +93,7 @@ class Table:
         """Make the catalog show the current rows under the table's name. Each write does this."""
         comment = self.comment.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} COMMENT '{comment}' AS {self._current_rows_sql()}"
+            f"CREATE OR REPLACE VIEW {self.name} COMMENT '{comment}' AS {self._rows_sql()}"
         )
 
     def writes(self) -> list[Write]:
@@ -134,13 +138,13 @@ class Table:
             write = Write(len(writes), mode if writes else "replace", token, uuid.uuid4().hex[:8])
             stored = self._store_rows(rows, write)
             if write.mode == "upsert":
-                self._store(self._superseded(stored, keys), write, "keys")
+                self._store(self._keys_to_store(stored, keys), write, "keys")
             create_marker(self.spark, f"{self.location}/_done/{write.name}")
         if self.name:
             self.publish()
         return stored
 
-    def _superseded(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    def _keys_to_store(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
         keys = (rows if keys is None else keys).select(*self.key).distinct()
         if not holds_media(rows):
             return keys
@@ -156,16 +160,17 @@ class Table:
         numbered = rows.withColumn("_write", F.lit(write.number))
         numbered.write.options(**parquet_options(rows)).parquet(self.folder(write, part))
 
-    def _current_rows_sql(self) -> str:
+    def _rows_sql(self, current: bool = True) -> str:
         live = self.live_writes()
         query = f"SELECT * EXCEPT (_write) FROM {self._relation(live, 'rows')} AS stored"
         upserts = [write for write in live if write.mode == "upsert"]
         if not upserts:
-            return query
+            return query if current else f"{query} WHERE false"
         key = self.key or self.written(upserts[0], "keys").columns
         same_key = " AND ".join(f"stored.`{column}` = later.`{column}`" for column in key)
+        join = "LEFT ANTI JOIN" if current else "LEFT SEMI JOIN"
         return (
-            f"{query} LEFT ANTI JOIN {self._relation(upserts, 'keys')} AS later"
+            f"{query} {join} {self._relation(upserts, 'keys')} AS later"
             f" ON {same_key} AND stored._write < later._write"
         )
 

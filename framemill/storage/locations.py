@@ -40,7 +40,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    # Joined in the JVM, since a call per name takes seconds once a stream has run for weeks.
+    statuses = file_system.listStatus(path)
+    children = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(children).mkString("\0")
+    return [child.rpartition("/")[2] for child in joined.split("\0") if child]
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -60,5 +64,9 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple:
     """Hadoop's `FileSystem` and `Path` objects for a location."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

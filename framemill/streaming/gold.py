@@ -4,9 +4,10 @@ The stream of images may be a listing, as `stream_folder` gives. That is the che
 paths are joined, and each file is then read by the task that stores it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from framemill.operators.balance import can_broadcast
 from framemill.operators.contents import with_content, with_content_hash
 from framemill.operators.skew import join_lookup
 from framemill.plans.lineage import image_claims
@@ -29,7 +30,13 @@ def load_gold(images: DataFrame, manifest: DataFrame, lake: Lakehouse, run: Stre
     sources = materialize(claims.drop("img_path").distinct(), "sources")
 
     def append(batch: Batch) -> None:
-        lake.gold.append(_loaded(join_lookup(sources, batch.rows, "path")), batch.token)
+        wanted = sources
+        if not can_broadcast(sources):
+            # Matching paths first leaves a side no longer than the batch. Unless the batch is
+            # huge, Spark broadcasts that, and neither the manifest nor the images are shuffled.
+            paths = materialize(batch.rows.select("path"), "paths")
+            wanted = materialize(join_lookup(sources, paths, "path"), "sources")
+        lake.gold.append(_loaded(join_lookup(wanted, batch.rows, "path")), batch.token)
 
     run.for_each_batch(images, append)
     return lake.gold.read()
@@ -41,11 +48,14 @@ class LateMetadataJoin:
     A stream-stream join would hold every image's bytes in state, or drop late rows. Here both
     sides wait in tables instead, so no delay matters and waiting images can be listed. Gold gets
     one row per image and source video, with the earliest time at which that claim was recorded.
+
+    The table `mentions` tells in which batch each image came and each claim was made. All matching
+    is done on it, and bytes are touched only to be stored.
     """
 
     def __init__(self, lake: Lakehouse):
         self.gold = lake.table("gold", key=_CLAIM)
-        self._claims = Table(lake.spark, f"{lake.root}/claims")
+        self._mentions = Table(lake.spark, f"{lake.root}/mentions")
         self._unclaimed = Table(lake.spark, f"{lake.root}/unclaimed")
 
     def run(self, images: DataFrame, manifest: DataFrame, run: StreamRun) -> None:
@@ -55,7 +65,7 @@ class LateMetadataJoin:
 
     def pending(self) -> DataFrame:
         """The images, with their bytes, that no manifest row has named so far."""
-        return _unclaimed(self._unclaimed.read(), self._claims.read())
+        return _unclaimed(self._unclaimed.read(), self._mentions.read().where(_is_claim()))
 
     def status(self) -> DataFrame:
         """Gold's rows as 'matched' and the waiting images as 'pending', without bytes."""
@@ -66,41 +76,48 @@ class LateMetadataJoin:
         )
 
     def _match(self, batch: Batch) -> None:
-        is_claim, is_first = F.isnotnull("source_path"), batch.number == 0
-        images = batch.rows.where(~is_claim).drop("source_path", "recorded_at")
-        images = images.withColumn("batch_number", F.lit(batch.number))
-        new_claims = self._claims.append(_earliest(batch.rows.where(is_claim)), batch.token)
-        claims = new_claims if is_first else self._claims_on(images, new_claims)
+        numbered = {"batch_number": F.lit(batch.number)}
+        mentions = self._mentions.append(_earliest(batch.rows).withColumns(numbered), batch.token)
+        new_claims = mentions.where(_is_claim()).drop("batch_number")
+        new_paths = mentions.where(~_is_claim()).select("path")
+        claims = self._claims_on(new_paths, new_claims) if batch.number else new_claims
+
+        images = batch.rows.where(~_is_claim()).drop("source_path", "recorded_at")
+        images = images.withColumns(numbered)
+        waiting = materialize(_unclaimed(new_paths, claims), "waiting")
+        self._unclaimed.append(_loaded(images.join(waiting, "path", "left_semi")), batch.token)
 
-        self._unclaimed.append(_loaded(_unclaimed(images, claims)), batch.token)
         matched = _loaded(join_lookup(claims, images, "path"))
-        if not is_first:
+        if batch.number:
             earlier = self._earlier_images(new_claims, batch.number)
             matched = matched.unionByName(join_lookup(claims, earlier, "path"))
         self.gold.upsert(matched.withColumnRenamed("recorded_at", "first_recorded_at"), batch.token)
 
-    def _claims_on(self, images: DataFrame, new_claims: DataFrame) -> DataFrame:
-        """Of all claims so far, those that name one of the `images` or that were just made again.
+    def _claims_on(self, paths: DataFrame, new_claims: DataFrame) -> DataFrame:
+        """Of all claims so far, those that name one of the `paths` or that were just made again.
 
         They are picked out before they are grouped, so a small batch shuffles no others.
         """
-        stored = self._claims.read()
-        on_images = join_lookup(stored, images.select("path"), "path")
+        stored = self._mentions.read().where(_is_claim())
+        on_paths = join_lookup(stored, paths, "path")
         made_again = stored.join(new_claims, _CLAIM, "left_semi")
-        return materialize(_earliest(on_images.unionByName(made_again)), "claims")
+        return materialize(_earliest(on_paths.unionByName(made_again)), "claims")
 
     def _earlier_images(self, claims: DataFrame, before: int) -> DataFrame:
-        """The claimed images that came in earlier batches.
+        """The claimed images that came in earlier batches, read only from those batches' files."""
+        arrivals = self._mentions.read().where(~_is_claim() & (F.col("batch_number") < before))
+        claimed = arrivals.join(claims.select("path").distinct(), "path", "left_semi")
+        claimed = materialize(claimed.select("path", "batch_number"), "claimed")
+        batches = [row.batch_number for row in claimed.select("batch_number").distinct().collect()]
 
-        Paths alone tell which batches those were, so bytes are read only from their files.
-        """
         waited = self._unclaimed.read()
         stored = waited.union(self.gold.read().select(*waited.columns))
-        claimed = claims.select("path").distinct()
-        index = stored.select("path", "batch_number").where(F.col("batch_number") < before)
-        batches = join_lookup(index, claimed, "path").select("batch_number").distinct()
-        candidates = stored.where(F.col("batch_number").isin([row[0] for row in batches.collect()]))
-        return join_lookup(candidates, claimed, "path").dropDuplicates(["path"])
+        candidates = stored.where(F.col("batch_number").isin(batches))
+        return join_lookup(candidates, claimed.select("path"), "path").dropDuplicates(["path"])
+
+
+def _is_claim() -> Column:
+    return F.isnotnull("source_path")
 
 
 def _loaded(images: DataFrame) -> DataFrame:
@@ -111,5 +128,5 @@ def _unclaimed(images: DataFrame, claims: DataFrame) -> DataFrame:
     return images.join(claims.select("path").distinct(), "path", "left_anti")
 
 
-def _earliest(claims: DataFrame) -> DataFrame:
-    return claims.groupBy(*_CLAIM).agg(F.min("recorded_at").alias("recorded_at"))
+def _earliest(mentions: DataFrame) -> DataFrame:
+    return mentions.groupBy(*_CLAIM).agg(F.min("recorded_at").alias("recorded_at"))

@@ -7,6 +7,7 @@ from framemill.operators.contents import with_content_hash
 from framemill.operators.versions import first_per_path
 from framemill.sinks.tables import Table
 from framemill.sources.folders import stream_folder
+from framemill.storage.scratch import materialize
 from framemill.streaming.runner import Batch, StreamRun
 
 
@@ -46,9 +47,12 @@ def ingest_notices(notices: DataFrame, target: str, run: StreamRun, run_number:
     def merge(batch: Batch) -> None:
         first = first_per_path(batch.rows).withColumn("run_number", F.lit(run_number))
         if table.exists():
-            stored = table.read().select(F.col("path").alias("_path"), precedence.alias("_stored"))
+            # Picking out the batch's paths first spares a shuffle of the table in every batch.
+            paths = materialize(batch.rows.select("path").distinct(), "paths")
+            stored = table.read().join(paths, "path", "left_semi")
+            rivals = stored.select(F.col("path").alias("_path"), precedence.alias("_stored"))
             is_settled = (F.col("path") == F.col("_path")) & (F.col("_stored") <= precedence)
-            first = first.join(stored, is_settled, "left_anti")
+            first = first.join(rivals, is_settled, "left_anti")
         table.upsert(with_content_hash(first), batch.token)
 
     run.for_each_batch(notices, merge)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from framemill import settings
 from framemill.media.tools import Codec, Cutter
-from framemill.plans.extract import frame_table_rows
-from framemill.plans.outcome import Outcome
+from framemill.operators.contents import holds_content
+from framemill.plans.extract import frame_table, frame_table_rows
 from framemill.plans.split import segment_log
-from framemill.sinks.tables import Table
+from framemill.sinks.outputs import Outcome, OutputTable
 from framemill.streaming.repeats import drop_repeats
 from framemill.streaming.runner import Batch, StreamRun
 
@@ -25,24 +25,27 @@ def split_uploads(
     Uploads are told apart by `arrival_id`, so two versions of one path both keep their files.
     """
     settings.check_segment_seconds(seconds)
-    manifest = Table(uploads.sparkSession, f"{output_dir}/_manifests/upload_segments")
+    location = f"{output_dir}/_manifests/upload_segments"
+    manifest = OutputTable(uploads.sparkSession, location, "output_paths")
 
     def split(batch: Batch) -> None:
-        log = manifest.append(segment_log(batch.rows, output_dir, seconds, cutter), batch.token)
-        Outcome(log, "output_paths").reported(manifest.location)
+        manifest.append(segment_log(batch.rows, output_dir, seconds, cutter), batch.token)
 
     run.for_each_batch(drop_repeats(uploads, F.col("arrival_id")), split)
-    return Outcome(manifest.read(), "output_paths")
+    return manifest.outcome()
 
 
 def extract_arriving_clips(
-    clips: DataFrame, table: Table, run: StreamRun, codec: Codec | None = None
+    clips: DataFrame, location: str, run: StreamRun, codec: Codec | None = None
 ) -> Outcome:
-    """Append the frames of each arriving clip to `table`, with their bytes and hash."""
-
-    def extract(batch: Batch) -> None:
-        log = table.append(frame_table_rows(batch.rows, codec), batch.token)
-        Outcome(log, "frame_index").reported(table.location)
-
-    run.for_each_batch(clips, extract)
-    return Outcome(table.read(), "frame_index")
+    """Append each arriving clip's frames, with bytes and hash, to the frame table at `location`."""
+    table = frame_table(clips.sparkSession, location)
+    if holds_content(clips) and codec is None:
+        frames = frame_table_rows(clips)
+        run.for_each_batch(frames, lambda batch: table.append(batch.rows, batch.token))
+    else:
+        # Opening files takes planning steps, which only a batch can run.
+        run.for_each_batch(
+            clips, lambda batch: table.append(frame_table_rows(batch.rows, codec), batch.token)
+        )
+    return table.outcome()

@@ -16,7 +16,6 @@ from framemill.plans.extract import (
 )
 from framemill.plans.segment_folder import SegmentFolder
 from framemill.plans.split import segment_manifest, split_folder, split_videos
-from framemill.sinks.tables import Table
 from framemill.sources.folders import scan_folder
 from tests.support.awkward_store import VIDEOS
 from tests.support.footage import frames_of, images, open_video, sha512, spans, video
@@ -177,7 +176,7 @@ def test_frame_lists_name_the_written_files_in_order(spark, tmp_path):
 
 def test_the_frame_table_holds_images_but_no_video_bytes(spark, tmp_path):
     videos = rows_of(spark, sound=video(images(2)), bad=b"junk")
-    outcome = extract_to_table(videos, Table(spark, str(tmp_path)))
+    outcome = extract_to_table(videos, str(tmp_path))
     assert "content" not in outcome.log.columns
     assert bag(outcome.rows, "frame_index", "image") == bag(list(enumerate(images(2))))
     assert bag(outcome.problems, "path") == bag([("bad.mp4",)])

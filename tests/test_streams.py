@@ -113,7 +113,7 @@ def test_uploads_are_split_once_each(spark, tmp_path, awkward_store, run):
 
 
 def test_frames_of_arriving_clips_are_appended_once(spark, tmp_path, awkward_store, run):
-    inbox, table = Inbox(spark, tmp_path, "video_clips"), Table(spark, str(tmp_path / "frames"))
+    inbox, table = Inbox(spark, tmp_path, "video_clips"), str(tmp_path / "frames")
     clips = inbox.stream().where(is_input_file(*VIDEO_EXTENSIONS))
 
     outcome = run_with_stops(lambda: extract_arriving_clips(clips, table, run), awkward_store, inbox)
