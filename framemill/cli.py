@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framemill import queries, settings
 from framemill.media.tools import FfmpegCutter, OpenCvCodec
-from framemill.plans.extract import extract_folder, split_and_extract
+from framemill.plans.extract import extract_folder, outdated_images, split_and_extract
 from framemill.plans.medallion import Lakehouse
+from framemill.plans.segment_folder import SegmentFolder
 from framemill.plans.split import split_folder
 from framemill.sinks.outputs import Outcome
 from framemill.sources.folders import scan_folder
@@ -20,7 +21,7 @@ from framemill.streaming.ingest import ingest_folder
 
 _OPTIONS = {
     "input_dir": {"help": "folder to read"},
-    "output_dir": {"help": "folder to write to"},
+    "output_dir": {"help": "folder that holds the job's files and tables"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "data_dir": {"help": "folder that holds the store's Parquet tables"},
     "--seconds": {
@@ -50,6 +51,7 @@ _OPTIONS = {
     },
     "--database": {"help": "catalog database in which the tables appear"},
     "--every": {"help": "keep running, and look for new files this often, such as '1 minute'"},
+    "--output-dir": {"help": "where the query keeps its files and tables; reuse it to resume"},
     "--save": {"help": "new folder to write the result to as Parquet, instead of showing it"},
 }
 
@@ -62,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.run(spark, arguments)
 
 
-def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made queries by name."""
     modules = [
         importlib.import_module(f"{queries.__name__}.{module.name}")
@@ -78,12 +80,23 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def writes_output(query: Callable[..., DataFrame]) -> bool:
+    return "output_dir" in inspect.signature(query).parameters
+
+
 def _split(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut the videos of a folder tree into segment files."""
     folders = (args.input_dir, args.output_dir)
     _summarise(split_folder(spark, *folders, args.seconds, args.extension, args.cutter))
 
 
+def _resplit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut only the videos of a folder tree that are new or have been written again."""
+    folder = SegmentFolder(spark, args.output_dir, args.seconds, args.cutter)
+    segments = folder.apply(scan_folder(spark, args.input_dir, args.extension))
+    segments.groupBy("action").count().orderBy("action").show()
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write every frame of the clips of a folder tree as an image file."""
     options = (args.image_format, args.extension, args.fail_on_unreadable, args.codec)
@@ -108,6 +121,16 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     _summarise(lake.update(scan_folder(spark, args.input_dir, args.extension, recursive=False)))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store bronze, silver and gold in one piece each, so that they read fast after updates."""
+    Lakehouse(spark, args.output_dir, args.database).compact()
+
+
+def _outdated(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the image files of videos that have since been replaced."""
+    _present(outdated_images(spark, args.output_dir), args.save)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy each file that arrives in a folder tree into a table, once."""
     table = ingest_folder(spark, args.input_dir, args.output_dir, args.checkpoint, args.every)
@@ -116,9 +139,16 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on the store's tables."""
-    result = available_queries()[args.name](spark, args.data_dir)
-    if args.save:
-        result.write.parquet(args.save)
+    query = available_queries()[args.name]
+    if args.output_dir and not writes_output(query):
+        raise SystemExit(f"{args.name} writes nothing; use --save to keep its result")
+    options = {"output_dir": args.output_dir} if args.output_dir else {}
+    _present(query(spark, args.data_dir, **options), args.save)
+
+
+def _present(result: DataFrame, save: str | None) -> None:
+    if save:
+        result.write.parquet(save)
     else:
         result.show(truncate=False)
 
@@ -134,12 +164,15 @@ def _parser() -> argparse.ArgumentParser:
     videos = ["input_dir", "output_dir", "--extension"]
     commands = {
         "split": (_split, [*videos, "--seconds", "--ffmpeg"]),
+        "resplit": (_resplit, [*videos, "--seconds", "--ffmpeg"]),
         "extract": (_extract, [*videos, "--image-format", "--fail-on-unreadable", "--opencv"]),
         "split-and-extract": (_split_and_extract, [*videos, "--seconds", "--ffmpeg", "--opencv"]),
         "refresh": (_refresh, [*videos, "--database", "--opencv"]),
         "update": (_update, [*videos, "--database", "--opencv"]),
+        "compact": (_compact, ["output_dir", "--database"]),
+        "outdated": (_outdated, ["output_dir", "--save"]),
         "ingest": (_ingest, ["input_dir", "output_dir", "checkpoint", "--every"]),
-        "query": (_query, ["name", "data_dir", "--save"]),
+        "query": (_query, ["name", "data_dir", "--output-dir", "--save"]),
     }
     names = sorted(available_queries())
     options = _OPTIONS | {"name": {"choices": names, "metavar": "name", "help": ", ".join(names)}}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 TASK_BYTES = 128 << 20
 
 # Beyond this, tasks grow instead: a shuffle into millions of them is mostly bookkeeping.
-MAX_TASKS_PER_CORE = 32
+MAX_TASKS = 100_000
 
 # Opening a file costs about as much as reading this many bytes of it.
 OPEN_COST_BYTES = 32 << 10
@@ -55,6 +55,5 @@ def spread_by_bytes(rows: DataFrame, work_bytes: Column, *keys: str) -> DataFram
     This totals `work_bytes` first, so `rows` should be cheap to compute twice.
     """
     total = rows.agg(F.sum(F.greatest(work_bytes, F.lit(0)) + OPEN_COST_BYTES)).first()[0]
-    cores = core_count(rows)
-    tasks = min(math.ceil((total or 0) / TASK_BYTES), cores * MAX_TASKS_PER_CORE)
-    return rows.repartition(max(tasks, cores), *keys)
+    tasks = min(math.ceil((total or 0) / TASK_BYTES), MAX_TASKS)
+    return rows.repartition(max(tasks, core_count(rows)), *keys)

@@ -17,7 +17,9 @@ from framemill.sources.store import FRAME_FOLDER, is_input_file, read_table
 from framemill.storage.scratch import scratch_folder
 
 
-def unreadable_video_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreadable_video_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store and return the raw videos and clips that don't open or whose frames stop early."""
     tables = [
         read_table(spark, data_dir, name).withColumn("source_table", F.lit(name))
@@ -27,7 +29,7 @@ def unreadable_video_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = file_audits.unreadable_videos(videos).select(
         "source_table", "path", "problem", "sample_count", "frame_count", "error"
     )
-    return Table(spark, scratch_folder(spark, "video-errors")).replace(report)
+    return Table(spark, output_dir or scratch_folder(spark, "video-errors")).replace(report)
 
 
 def clip_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,8 +187,10 @@ EXPECTATION_REPORT_SQL = " UNION ALL ".join(
 )
 
 
-def expectation_flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def expectation_flagged_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every image with the gold rules that it breaks, recording the failures per rule."""
-    table = CheckedTable(spark, scratch_folder(spark, "flagged-images"), LAYER_RULES["gold"])
+    table = CheckedTable(spark, output_dir or scratch_folder(spark, "flagged"), LAYER_RULES["gold"])
     flagged = table.replace(with_content_hash(read_table(spark, data_dir, "frame_images")))
     return flagged.drop("content")

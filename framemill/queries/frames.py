@@ -13,40 +13,44 @@ _CLIP = ["path", "modificationTime", "length", "content_hash"]
 _IMAGE = ["frame_index", "file_name", "image_length", "output_paths"]
 
 
-def extract_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every frame of the .mp4 clips as a JPEG file, and return the frame manifest."""
     clips = read_table(spark, data_dir, "video_clips").where(is_input_file(".mp4"))
-    outcome = extract.extract_frames(clips, scratch_folder(spark, "extract"))
+    outcome = extract.extract_frames(clips, output_dir or scratch_folder(spark, "extract"))
     return outcome.rows.select(*_CLIP, *_IMAGE)
 
 
 def extract_frames_any_codec(
-    spark: SparkSession, data_dir: str, codec: Codec | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, codec: Codec | None = None
 ) -> DataFrame:
     """Decode every frame of all clips through a plug-in `codec`, and write each as a new JPEG."""
     clips = read_table(spark, data_dir, "video_clips").where(is_input_file(*VIDEO_EXTENSIONS))
-    output_dir = scratch_folder(spark, "extract")
+    output_dir = output_dir or scratch_folder(spark, "extract")
     outcome = extract.extract_frames(clips, output_dir, codec=codec or GreyJpegCodec())
     return outcome.rows.select(*_CLIP, *_IMAGE)
 
 
-def split_then_extract_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_then_extract_frames(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Cut the raw .mov videos into 10-second files, then write those files' frames as images."""
     videos = read_table(spark, data_dir, "raw_videos").where(is_input_file(".mov"))
-    outcome = extract.split_and_extract(videos, scratch_folder(spark, "both-stages"), seconds=10)
-    return outcome.rows.select(
+    output_dir = output_dir or scratch_folder(spark, "both-stages")
+    return extract.split_and_extract(videos, output_dir, seconds=10).rows.select(
         "source_path", "start_s", "end_s", "frame_index", "file_name", "image_hash"
     )
 
 
-def frame_paths_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
+def frame_paths_per_video(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Extract frames from the unsplit .mp4 videos, and list each video's image files."""
     videos = read_table(spark, data_dir, "raw_videos").where(is_input_file(".mp4"))
-    return extract.extract_frame_lists(videos, scratch_folder(spark, "extract"))
+    return extract.extract_frame_lists(videos, output_dir or scratch_folder(spark, "extract"))
 
 
-def frames_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def frames_to_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every frame of the raw videos in a table, and return it without the bytes."""
     videos = read_table(spark, data_dir, "raw_videos").where(is_input_file(*VIDEO_EXTENSIONS))
-    outcome = extract.extract_to_table(videos, scratch_folder(spark, "frames"))
+    outcome = extract.extract_to_table(videos, output_dir or scratch_folder(spark, "frames"))
     return outcome.rows.select("path", "frame_index", "time_s", "image_length", "image_hash")

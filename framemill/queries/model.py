@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from framemill.functions.paths import has_extension
-from framemill.model.classifier import classify, train
+from framemill.model.classifier import classify, train, training_report
 from framemill.sinks.tables import Table
 from framemill.sources.store import read_table
 from framemill.storage.scratch import scratch_folder
@@ -14,23 +14,29 @@ HOLDOUT_FROM = datetime(2024, 5, 1, tzinfo=UTC)
 
 
 def train_frame_classifier(
-    spark: SparkSession, data_dir: str, holdout_from: datetime = HOLDOUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    holdout_from: datetime = HOLDOUT_FROM,
 ) -> DataFrame:
     """Train and save a model, and return its predictions for the held-out later footage."""
     verdicts = read_table(spark, data_dir, "frame_labels")
-    tested = train(_images(spark, data_dir), verdicts, scratch_folder(spark, "model"), holdout_from)
+    model_dir = output_dir or scratch_folder(spark, "model")
+    tested = train(_images(spark, data_dir), verdicts, model_dir, holdout_from)
     return tested.select("path", "label", "predicted")
 
 
 def classify_frame_images(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store and return a prediction for every image; a model is trained if none is given."""
-    images = _images(spark, data_dir)
-    if model_dir is None:
-        model_dir = scratch_folder(spark, "model")
-        train(images, read_table(spark, data_dir, "frame_labels"), model_dir, HOLDOUT_FROM)
-    return classify(images, model_dir, Table(spark, scratch_folder(spark, "predictions")))
+    """Store and return a prediction for every image.
+
+    The model is the one that was saved in `output_dir`; if there is none, it is trained first.
+    """
+    model_dir = output_dir or scratch_folder(spark, "model")
+    if not training_report(spark, model_dir).exists():
+        train_frame_classifier(spark, data_dir, model_dir)
+    return classify(_images(spark, data_dir), model_dir, Table(spark, f"{model_dir}/predictions"))
 
 
 def _images(spark: SparkSession, data_dir: str) -> DataFrame:

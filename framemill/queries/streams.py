@@ -13,32 +13,40 @@ from framemill.streaming.runner import StreamRun
 from framemill.streaming.videos import extract_arriving_clips, split_uploads
 
 
-def stream_ingest_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_images(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Copy each arriving file of the image folder into a table once; return it without bytes."""
     files = stream_table(spark, data_dir, "frame_images").where(is_input_file())
-    return ingest_files(files, *_target_and_run(spark)).drop("content")
+    return ingest_files(files, *_target_and_run(spark, output_dir)).drop("content")
 
 
-def stream_split_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_split_videos(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Cut each upload into 20-second files as it arrives, and return the segment manifest."""
     uploads = stream_table(spark, data_dir, "video_uploads").where(is_input_file(*VIDEO_EXTENSIONS))
-    return split_uploads(uploads, *_target_and_run(spark), seconds=20).rows.select(
+    return split_uploads(uploads, *_target_and_run(spark, output_dir), seconds=20).rows.select(
         "arrival_id", "path", "duration_in_secs", "start_s", "end_s", "frame_count"
     )
 
 
-def stream_extract_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_extract_frames(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append each arriving clip's frames to a table, and return it without the bytes."""
     clips = stream_table(spark, data_dir, "video_clips").where(is_input_file(*VIDEO_EXTENSIONS))
-    return extract_arriving_clips(clips, *_target_and_run(spark)).rows.select(
+    return extract_arriving_clips(clips, *_target_and_run(spark, output_dir)).rows.select(
         "path", "modificationTime", "frame_index", "image_length", "image_hash"
     )
 
 
-def stream_video_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_video_arrivals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each .mov video that arrives in the archive, once, as its first notice described it."""
     notices = stream_table(spark, data_dir, "video_arrivals").where(is_input_file(".mov"))
-    first = monitors.track_first_arrivals(notices, *_target_and_run(spark))
+    first = monitors.track_first_arrivals(notices, *_target_and_run(spark, output_dir))
     return first.select("path", "modificationTime", "length")
 
 
@@ -49,9 +57,12 @@ QUALIFY row_number() OVER (PARTITION BY path ORDER BY arrived_at, arrival_id) =
 """
 
 
-def stream_overwritten_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overwritten_videos(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The archive videos written more than once, which a once-per-path stream would miss."""
-    return monitors.track_overwrites(_video_notices(spark, data_dir), *_target_and_run(spark))
+    notices = _video_notices(spark, data_dir)
+    return monitors.track_overwrites(notices, *_target_and_run(spark, output_dir))
 
 
 STREAM_OVERWRITTEN_VIDEOS_SQL = f"""
@@ -63,9 +74,12 @@ GROUP BY path HAVING version_count > 1
 """
 
 
-def stream_arrival_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrival_volume(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Video writes, bytes and late announcements per day and format."""
-    return monitors.track_volume(_video_notices(spark, data_dir), *_target_and_run(spark))
+    notices = _video_notices(spark, data_dir)
+    return monitors.track_volume(notices, *_target_and_run(spark, output_dir))
 
 
 STREAM_ARRIVAL_VOLUME_SQL = f"""
@@ -78,10 +92,12 @@ GROUP BY write_day, extension
 """
 
 
-def stream_expectation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_expectation_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Passing and failing image notices per day and gold rule."""
     notices = stream_table(spark, data_dir, "image_arrivals")
-    return monitors.track_rules(notices, *_target_and_run(spark))
+    return monitors.track_rules(notices, *_target_and_run(spark, output_dir))
 
 
 STREAM_EXPECTATION_COUNTS_SQL = f"""
@@ -101,6 +117,6 @@ def _video_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return notices.where(has_extension("path", *VIDEO_EXTENSIONS))
 
 
-def _target_and_run(spark: SparkSession) -> tuple[str, StreamRun]:
-    folder = scratch_folder(spark, "stream")
+def _target_and_run(spark: SparkSession, output_dir: str | None) -> tuple[str, StreamRun]:
+    folder = output_dir or scratch_folder(spark, "stream")
     return f"{folder}/target", StreamRun(f"{folder}/checkpoint")

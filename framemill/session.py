@@ -1,6 +1,7 @@
 """Session settings that the jobs read, and defaults that they supply where the session has none."""
 
 import contextlib
+import tempfile
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,18 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for intermediate results.
+
+    Only a session that runs on a single machine may do without that setting.
+    """
+    if folder := spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir():
+        return folder
+    if not is_single_machine(spark):
+        raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors share")
+    return tempfile.gettempdir()
+
+
 def io_threads(spark: SparkSession) -> int:
     """How many small files a task reads or writes at once.
 

@@ -1,30 +1,21 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import contextlib
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framemill.session import SHARED_FOLDER, is_single_machine
+from framemill.session import shared_folder
 from framemill.storage.locations import escape_glob, hadoop_path, qualified
 
 _cleanup: ContextVar[contextlib.ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused location in the cluster's shared folder.
-
-    Only a session that runs on a single machine may do without that setting.
-    """
-    root = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_single_machine(spark):
-            raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors share")
-        root = tempfile.gettempdir()
-    location = qualified(spark, f"{root}/framemill-{purpose}-{uuid.uuid4().hex}")
+    """A new, unused location in the cluster's shared folder."""
+    location = qualified(spark, f"{shared_folder(spark)}/framemill-{purpose}-{uuid.uuid4().hex}")
     if cleanup := _cleanup.get():
         file_system, own_folder = hadoop_path(spark, location)
         cleanup.callback(file_system.delete, own_folder, True)

@@ -17,6 +17,7 @@ FREE_COLUMNS = {
     "extract_frames": ["output_paths"],
     "frame_paths_per_video": ["img_path"],
     "silver_frame_table": ["img_path"],
+    "outdated_image_files": ["output_paths"],
     "export_image_files": ["error"],
     "unreadable_video_report": ["error"],
 }
@@ -114,6 +115,13 @@ def medallion_incremental_update(store):
         yield row["path"], row["modificationTime"], n, len(image), sha512(image), run_number
 
 
+def outdated_image_files(store):
+    raw = {row["path"]: row for row in inputs(store, "raw_videos", ".mov", RAW_FOLDER)}
+    current = _merged(raw, inputs(store, "video_uploads", ".mov", RAW_FOLDER))
+    for row, n, _, image in frames(row for path, row in raw.items() if current[path] is not row):
+        yield row["path"], row["modificationTime"], n, len(image)
+
+
 def gold_image_stream(store):
     claims = _claims(store)
     for row in inputs(store, "frame_images", ".jpg"):

@@ -6,10 +6,10 @@ from datetime import timedelta
 
 import pytest
 
-from framemill.cli import available_queries
+from framemill.cli import available_queries, writes_output
 from framemill.queries import archive, frames
 from tests.support import brute_force
-from tests.support.rows import bag, collected, read_rows, run_sql
+from tests.support.rows import bag, collected, files_in, read_rows, run_sql
 
 QUERIES = available_queries()
 STATEMENTS = {
@@ -44,6 +44,20 @@ def test_query_equals_its_brute_force_version(spark, store, name):
     assert bag(result) == bag(list(getattr(brute_force, name)(store)))
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if writes_output(QUERIES[name])])
+def test_running_a_query_again_on_its_output_changes_no_row_and_no_media_file(
+    spark, awkward_store, tmp_path, name
+):
+    def run():
+        result = QUERIES[name](spark, awkward_store, str(tmp_path))
+        if "action" in result.columns:
+            result = result.where("action <> 'removed'").drop("action")
+        media = (".jpg", *brute_force.ANY_VIDEO)
+        return bag(result), {k: v for k, v in files_in(tmp_path).items() if k.endswith(media)}
+
+    assert run() == run()
+
+
 def test_size_percentiles_are_real_lengths_of_about_the_right_rank(spark, store):
     groups = defaultdict(list)
     for row in brute_force.inputs(store, "video_catalog", brute_force.ANY_VIDEO):

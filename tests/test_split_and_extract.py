@@ -12,6 +12,7 @@ from framemill.plans.extract import (
     extract_frame_lists,
     extract_frames,
     extract_to_table,
+    outdated_images,
     split_and_extract,
 )
 from framemill.plans.segment_folder import SegmentFolder
@@ -131,6 +132,32 @@ def test_a_failed_write_is_reported_and_left_out(spark, tmp_path, caplog, job):
     assert "1 videos or files failed" in caplog.text
 
 
+def test_the_stored_manifest_leaves_failed_writes_out_but_keeps_the_report(spark, tmp_path):
+    videos = rows_of(spark, **{"sound": video(images(1)), "x" * 250: video(images(1))})
+    split_videos(videos, str(tmp_path))
+    manifest = segment_manifest(spark, str(tmp_path))
+    assert bag(manifest.read(), "path") == bag([("sound.mp4",)])
+    assert manifest.outcome().problems.count() == 1
+
+
+def test_both_stages_report_a_video_that_could_not_be_cut(spark, tmp_path):
+    outcome = split_and_extract(rows_of(spark, a=video(images(2)), bad=b"junk"), str(tmp_path))
+    assert bag(outcome.rows, "source_path") == bag([("a.mp4",)] * 2)
+    assert bag(outcome.problems, "source_path") == bag([("bad.mp4",)])
+
+
+def test_only_the_images_of_replaced_versions_are_outdated(spark, tmp_path):
+    videos = rows_of(spark, a=video(images(2, "old")), b=video(images(1)))
+    extract_frames(videos, str(tmp_path))
+    assert outdated_images(spark, str(tmp_path)).isEmpty()
+    extract_frames(videos, str(tmp_path))
+    rewritten = frame(spark, "raw_videos", [file_row("a.mp4", video(images(1, "new")), hours=1)])
+    extract_frames(rewritten, str(tmp_path))
+
+    outdated = [row["output_paths"] for row in collected(outdated_images(spark, str(tmp_path)))]
+    assert sorted((tmp_path / name).read_bytes() for name in outdated) == images(2, "old")
+
+
 def test_extraction_fails_on_request_and_names_the_clip(spark, tmp_path):
     folder = make_folder(tmp_path / "in", {"sound.mp4": video(images(2)), "bad.mp4": b"junk"})
     with pytest.raises(Exception, match="cannot open .*bad.mp4"):

@@ -12,6 +12,7 @@ from framemill.plans.medallion import Lakehouse
 from framemill.queries import streams
 from framemill.settings import VIDEO_EXTENSIONS
 from framemill.sinks.tables import Table
+from framemill.sources.folders import stream_folder
 from framemill.sources.schemas import TABLE_SCHEMAS
 from framemill.sources.store import is_input_file, read_table, stream_parquet
 from framemill.streaming import monitors
@@ -20,6 +21,7 @@ from framemill.streaming.ingest import ingest_notices
 from framemill.streaming.runner import StreamRun
 from framemill.streaming.videos import extract_arriving_clips, split_uploads
 from tests.support import brute_force
+from tests.support.footage import images, video
 from tests.support.rows import (
     arrow_table,
     at,
@@ -27,6 +29,8 @@ from tests.support.rows import (
     claim,
     file_row,
     files_in,
+    frame,
+    make_folder,
     notice,
     read_rows,
     run_sql,
@@ -137,6 +141,25 @@ def test_gold_gets_each_image_once_per_source(spark, tmp_path, awkward_store, ru
     assert bag(logged) == bag(lake.gold.rule_counts())
 
 
+def test_gold_loads_the_images_that_arrive_in_a_real_folder(spark, tmp_path, run):
+    folder = make_folder(tmp_path / "images", {"a.jpg": b"a", "orphan.jpg": b"orphan"})
+    claims = [claim("v.mp4", f"file:{folder}/{name}") for name in ("a.jpg", "sub/b.jpg")]
+    manifest, lake = frame(spark, "frame_manifest", claims), Lakehouse(spark, f"{tmp_path}/lake")
+
+    load_gold(stream_folder(spark, folder, ".jpg"), manifest, lake, run)
+    make_folder(tmp_path / "images", {"sub/b.jpg": b"b"})
+    gold = load_gold(stream_folder(spark, folder, ".jpg"), manifest, lake, run)
+
+    assert bag(gold, "source_path", "content") == bag([("v.mp4", b"a"), ("v.mp4", b"b")])
+
+
+def test_frames_are_taken_from_clips_that_arrive_in_a_real_folder(spark, tmp_path, run):
+    folder = make_folder(tmp_path / "clips", {"a.mp4": video(images(2)), "bad.mp4": b"junk"})
+    outcome = extract_arriving_clips(stream_folder(spark, folder), f"{tmp_path}/frames", run)
+    assert bag(outcome.rows, "frame_index", "image") == bag(list(enumerate(images(2))))
+    assert bag(outcome.problems, "path") == bag([(f"file:{folder}/bad.mp4",)])
+
+
 def test_late_metadata_loses_no_image(spark, tmp_path, awkward_store, run):
     images, manifest = Inbox(spark, tmp_path, "frame_images"), Inbox(spark, tmp_path, "frame_manifest")
     join = LateMetadataJoin(Lakehouse(spark, str(tmp_path / "lake")))

@@ -52,6 +52,26 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, pairs):
     assert bag(table.read()) == bag([("a", 1)])
 
 
+def test_a_table_needs_none_of_the_folders_that_it_calls_unused(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path), key=["k"])
+    table.replace(pairs(("a", 1), ("b", 2)))
+    with stop_before_commit():
+        table.upsert(pairs(("b", 9)))
+    table.upsert(pairs(("a", 3)))
+    assert bag(table.superseded()) == bag([("a", 1)])
+    table.compact()
+
+    unused = table.unused_folders()
+
+    assert len(unused) == 3
+    assert not any(file.startswith(tuple(unused)) for file in table_files(table))
+    assert bag(table.read()) == bag([("a", 3), ("b", 2)])
+
+
+def table_files(table):
+    return [file.replace("file:///", "file:/") for file in table.read().inputFiles()]
+
+
 def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
