@@ -1,7 +1,9 @@
 """Just enough of JPEG (ITU-T T.81) to check an image, size it and read its brightness."""
 
+import math
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +32,9 @@ def _cosine_basis() -> np.ndarray:
 
 COSINE_BASIS = _cosine_basis()
 
+_EMPTY_BLOCK = array("i", [0] * 64)
+_BIT_SHIFTS = np.arange(16, 8, -1, dtype=np.uint32)
+
 _CACHED_CODE_BOOKS = 32
 _code_books: dict[bytes, list] = {}
 
@@ -111,22 +116,25 @@ def _decode_scan(
         for _ in range(sampling[c][0] * sampling[c][1])
     ]
     across, down = sampling[0]
-    columns, rows = -(-width // (8 * across)), -(-height // (8 * down))
-    remaining, coefficients = rows * columns, []
+    columns, rows = math.ceil(width / (8 * across)), math.ceil(height / (8 * down))
+    remaining, coefficients = rows * columns, array("i")
     if not remaining:
         raise ValueError("the picture has no pixels")
     for interval in _RESTART_MARKER.split(coded):
         count = min(restart_interval or remaining, remaining)
         coefficients += _brightness_blocks(interval.replace(b"\xff\0", b"\xff"), unit, count)
         remaining -= count
-    blocks = (np.array(coefficients, np.float64).reshape(-1, 64) * steps) @ COSINE_BASIS + 128
-    grid = blocks.reshape(rows, columns, down, across, 8, 8).transpose(0, 2, 4, 1, 3, 5)
-    pixels = grid.reshape(rows * down * 8, -1)[:height, :width]
-    return np.rint(pixels).clip(0, 255).astype(np.uint8)
+    blocks = (np.asarray(coefficients, np.float64).reshape(-1, 64) * steps) @ COSINE_BASIS
+    levels = np.minimum(np.maximum(blocks + 128.5, 0), 255).astype(np.uint8)
+    grid = levels.reshape(rows, columns, down, across, 8, 8).transpose(0, 2, 4, 1, 3, 5)
+    return grid.reshape(rows * down * 8, -1)[:height, :width]
+
 
+def _code_book(table: bytes) -> list[tuple[int, int, int]]:
+    """For every 16 bits that may come next, the code that they start with.
 
-def _code_book(table: bytes) -> list:
-    """For every 16 bits that may come next: the length and symbol of the code they start with."""
+    An entry is the code's length, the zeros that precede its value, and the value's size in bits.
+    """
     if table not in _code_books:
         if len(_code_books) >= _CACHED_CODE_BOOKS:
             _code_books.clear()
@@ -135,34 +143,36 @@ def _code_book(table: bytes) -> list:
             raise ValueError("a Huffman table has too many codes")
         book = []
         for bits, symbol in zip(lengths, table[16:], strict=True):
-            book += [(bits, symbol)] * (1 << 16 - bits)
+            book += [(bits, *divmod(symbol, 16))] * (1 << 16 - bits)
         _code_books[table] = book
     return _code_books[table]
 
 
-def _brightness_blocks(coded: bytes, unit: list, unit_count: int) -> list[int]:
+def _brightness_blocks(coded: bytes, unit: list, unit_count: int) -> array:
     """Decode `unit_count` coding units and return the coefficients of the first channel."""
-    padded, position, levels, kept = coded + bytes(8), 0, [0] * 4, []
+    ahead, position, levels, kept = _bits_ahead(coded), 0, [0] * 4, array("i")
     for _ in range(unit_count):
         for channel, dc_book, ac_book in unit:
-            block, index, book = [0] * 64, 0, dc_book
+            block, index, book = _EMPTY_BLOCK[:], 0, dc_book
             while index < 64:
-                at = position >> 3
-                ahead = int.from_bytes(padded[at : at + 5]) >> 8 - (position & 7) & 0xFFFFFFFF
-                bits, symbol = book[ahead >> 16]
-                size = symbol & 15
-                position += bits + size
-                if index and not symbol:
-                    break
-                index += symbol >> 4
+                bits, zeros, size = book[ahead[position]]
+                position += bits
                 if size:
-                    mask = (1 << size) - 1
-                    value = ahead >> 32 - bits - size & mask
-                    block[index] = value if value > mask >> 1 else value - mask
-                index, book = index + 1, ac_book
+                    value = ahead[position] >> 16 - size
+                    block[index + zeros] = value if value >> size - 1 else value + 1 - (1 << size)
+                    position += size
+                elif index and not zeros:
+                    break
+                index, book = index + zeros + 1, ac_book
             block[0] = levels[channel] = levels[channel] + block[0]
             if channel == 0:
                 kept += block
-        if position > 8 * len(coded):
-            raise ValueError("the scan is cut short")
+    if position > 8 * len(coded):
+        raise ValueError("the scan is cut short")
     return kept
+
+
+def _bits_ahead(coded: bytes) -> memoryview:
+    """The 16 bits that start at each bit position."""
+    words = np.ndarray((len(coded) + 1, 1), ">u4", coded + bytes(4), strides=(1, 0))
+    return (words >> _BIT_SHIFTS).astype(np.uint16).ravel().data

@@ -16,14 +16,22 @@ from framemill.storage.files import BULK_READ_BYTES, FileBytes, open_bytes, writ
 # Fixed-length Huffman codes: a DC size is its own 4-bit code, and an AC symbol (zero run and size)
 # is coded by its place in this list, in 8 bits.
 _END_OF_BLOCK, _SIXTEEN_ZEROS = 0x00, 0xF0
-_AC_SYMBOLS = bytes(
-    [_END_OF_BLOCK, _SIXTEEN_ZEROS, *(run << 4 | size for run in range(16) for size in range(1, 11))]
-)
+_RUNS_AND_SIZES = [run << 4 | size for run in range(16) for size in range(1, 11)]
+_AC_SYMBOLS = bytes([_END_OF_BLOCK, _SIXTEEN_ZEROS, *_RUNS_AND_SIZES])
+_DC_CODES = [f"{size:04b}" for size in range(12)]
 _AC_CODES = {symbol: f"{place:08b}" for place, symbol in enumerate(_AC_SYMBOLS)}
 _HUFFMAN_TABLES = struct.pack(
     ">B3xB12x12sB7xB8x162s", 0x00, 12, bytes(range(12)), 0x10, len(_AC_SYMBOLS), _AC_SYMBOLS
 )
 
+# The bits that follow a code: the value's magnitude, inverted if the value is negative.
+_VALUE_BITS = {0: ""} | {
+    value: f"{bits:0{size}b}"
+    for size in range(1, 12)
+    for magnitude in range(1 << size - 1, 1 << size)
+    for value, bits in [(magnitude, magnitude), (-magnitude, (1 << size) - 1 - magnitude)]
+}
+
 
 class SampleCopyCutter:
     """Copies the first track's samples, which is a valid cut where each one is a key frame."""
@@ -66,11 +74,12 @@ class GreyJpegCodec:
 
     def encode(self, pixels: np.ndarray) -> bytes:
         height, width = pixels.shape
-        padded = np.pad(pixels, ((0, -height % 8), (0, -width % 8)), mode="edge") - 128.0
-        blocks = padded.reshape(len(padded) // 8, 8, -1, 8).swapaxes(1, 2).reshape(-1, 64)
-        levels = np.rint(blocks @ jpeg.COSINE_BASIS.T / self.step).astype(int)
-        levels[:, 0] = np.diff(levels[:, 0], prepend=0)
-        bits = "".join(code for block in levels.tolist() for code in _block_codes(block))
+        if height % 8 or width % 8:
+            pixels = np.pad(pixels, ((0, -height % 8), (0, -width % 8)), mode="edge")
+        blocks = pixels.reshape(len(pixels) // 8, 8, -1, 8).swapaxes(1, 2).reshape(-1, 64)
+        levels = np.rint((blocks - 128.0) @ jpeg.COSINE_BASIS.T / self.step).astype(int)
+        levels[1:, 0] = levels[1:, 0] - levels[:-1, 0]
+        bits = "".join(_scan_codes(levels))
         bits += "1" * (-len(bits) % 8)
         segments = {
             jpeg.QUANTISATION_TABLES: bytes([0] + [self.step] * 64),
@@ -86,19 +95,18 @@ class GreyJpegCodec:
         return jpeg.START_OF_IMAGE + head + coded + jpeg.END_OF_IMAGE
 
 
-def _block_codes(block: list[int]) -> Iterator[str]:
-    yield f"{block[0].bit_length():04b}{_value_bits(block[0])}"
+def _scan_codes(levels: np.ndarray) -> Iterator[str]:
+    """The bits of blocks of coefficients: each one's first, its others but zeros, and its end."""
+    is_coded = levels != 0
+    is_coded[:, ::63] = True
     previous = 0
-    for index, value in enumerate(block):
-        if index and value:
+    for index, value in zip(is_coded.nonzero()[1].tolist(), levels[is_coded].tolist(), strict=True):
+        if index == 0:
+            yield _DC_CODES[value.bit_length()] + _VALUE_BITS[value]
+        elif value == 0:
+            yield _AC_CODES[_END_OF_BLOCK]
+        else:
             long_runs, run = divmod(index - previous - 1, 16)
-            yield _AC_CODES[_SIXTEEN_ZEROS] * long_runs
-            yield _AC_CODES[run << 4 | value.bit_length()] + _value_bits(value)
-            previous = index
-    if previous < 63:
-        yield _AC_CODES[_END_OF_BLOCK]
-
-
-def _value_bits(value: int) -> str:
-    size = value.bit_length()
-    return f"{value if value > 0 else value + (1 << size) - 1:0{size}b}" if size else ""
+            code = _AC_CODES[run << 4 | value.bit_length()]
+            yield _AC_CODES[_SIXTEEN_ZEROS] * long_runs + code + _VALUE_BITS[value]
+        previous = index

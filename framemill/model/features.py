@@ -35,8 +35,9 @@ def with_features(images: DataFrame, decode: Decoder) -> DataFrame:
 
 def contrast_features(pixels: np.ndarray) -> list[float]:
     """Mean contrast, then that of the brightest and darkest square patch of each size."""
-    patches = pixels - pixels.mean()
-    features = [np.abs(patches).mean()]
+    patches = pixels.astype(np.float32)
+    patches -= patches.sum() / patches.size
+    features = [np.abs(patches).sum() / patches.size]
     for size in PATCH_SIZES:
         half = size // 2
         if 0 < half < min(patches.shape):

@@ -38,6 +38,23 @@ def fills_cluster(rows: DataFrame) -> bool:
     return rows.isStreaming or estimated_bytes(rows) > core_count(rows) * TASK_BYTES
 
 
+def total_work(rows: DataFrame, work_bytes: Column) -> int:
+    """The total of `work_bytes` over rows that each stand for a file or a piece of one."""
+    return int(rows.agg(F.sum(F.greatest(work_bytes, F.lit(0)) + OPEN_COST_BYTES)).first()[0] or 0)
+
+
+def deal(rows: DataFrame, tasks: int, *keys: str, piece: Column | str | None = None) -> DataFrame:
+    """Repartition by `keys`, and deal a key's rows round like cards by their `piece` number.
+
+    Hashing the few large pieces of a long video would often put several in one task. Unlike
+    round-robin partitioning, this sends a row to the same task when a lost stage is run again.
+    """
+    if piece is None:
+        return rows.repartition(tasks, *keys)
+    place = F.hash(*keys).cast("bigint") + F.zeroifnull(piece)
+    return rows.repartitionById(tasks, F.pmod(place, tasks).cast("int"))
+
+
 def spread_if_small(rows: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
     """Deal the rows out to all cores, unless their `source` fills the cluster.
 
@@ -46,14 +63,15 @@ def spread_if_small(rows: DataFrame, *keys: str, source: DataFrame | None = None
     """
     if fills_cluster(rows if source is None else source):
         return rows
-    return rows.repartition(core_count(rows), *keys)
+    return deal(rows, core_count(rows), *keys)
 
 
-def spread_by_bytes(rows: DataFrame, work_bytes: Column, *keys: str) -> DataFrame:
-    """Repartition rows that each stand for `work_bytes`, so that a task gets about `TASK_BYTES`.
+def spread_by_bytes(
+    rows: DataFrame, work_bytes: Column, *keys: str, piece: Column | str | None = None
+) -> DataFrame:
+    """`deal` rows that each stand for `work_bytes`, so that a task gets about `TASK_BYTES`.
 
     This totals `work_bytes` first, so `rows` should be cheap to compute twice.
     """
-    total = rows.agg(F.sum(F.greatest(work_bytes, F.lit(0)) + OPEN_COST_BYTES)).first()[0]
-    tasks = min(math.ceil((total or 0) / TASK_BYTES), MAX_TASKS)
-    return rows.repartition(max(tasks, core_count(rows)), *keys)
+    tasks = min(math.ceil(total_work(rows, work_bytes) / TASK_BYTES), MAX_TASKS)
+    return deal(rows, max(tasks, core_count(rows)), *keys, piece=piece)

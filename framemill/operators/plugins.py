@@ -43,14 +43,15 @@ def cut_segments_with(cutter: Cutter, videos: DataFrame, folder: str, seconds: i
         }
     )
     segment_bytes = F.col("length") / F.greatest(F.col("duration_in_secs") / seconds, F.lit(1))
-    key = ["video_id", "start_s"]
+    number = F.floor(F.col("start_s") / seconds)
+    spread = spread_by_bytes(segments, segment_bytes, "video_id", piece=number)
 
     def cut(target: str, source: str, start_s: int, end_s: int) -> None:
         with _blaming_the_video():
             cutter.cut(mounted(source), start_s, end_s, mounted(target))
 
     return make_files(
-        spread_by_bytes(segments, segment_bytes, *key).sortWithinPartitions(*key),
+        spread.sortWithinPartitions("video_id", "start_s"),
         folder,
         cut,
         ["file", "start_s", "end_s"],
@@ -81,18 +82,16 @@ def read_frames_with(codec: Codec, videos: DataFrame, hashed: bool = False) -> D
             if index is None and first_index == 0:
                 yield {}
 
-    last_index = F.greatest(F.col("sample_count") - 1, F.lit(0))
-    stretches = _probed_files(with_content_hash(videos) if hashed else videos).withColumn(
-        "first_index", F.explode(F.sequence(F.lit(0), last_index, F.lit(STRETCH_FRAMES)))
-    )
-    limit = F.when(last_index - F.col("first_index") >= STRETCH_FRAMES, STRETCH_FRAMES)
-    stretch_bytes = F.col("length") / (F.floor(last_index / STRETCH_FRAMES) + 1)
+    count = F.greatest(F.ceil(F.col("sample_count") / STRETCH_FRAMES), F.lit(1))
+    probed = _probed_files(with_content_hash(videos) if hashed else videos)
+    stretches = probed.withColumn("stretch", F.explode(F.sequence(F.lit(0), count - 1)))
+    limit = F.when(F.col("stretch") < count - 1, STRETCH_FRAMES)
     return expand_rows(
-        spread_by_bytes(stretches, stretch_bytes, "video_id", "first_index"),
+        spread_by_bytes(stretches, F.col("length") / count, "video_id", piece="stretch"),
         transcode,
-        ["file", "first_index", limit],
+        ["file", F.col("stretch") * STRETCH_FRAMES, limit],
         "frame_index int, time_s double, image binary, error string",
-        drop=["file", "duration_in_secs", "sample_count", "first_index"],
+        drop=["file", "duration_in_secs", "sample_count", "stretch"],
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framemill.media.container import Header, UnreadableVideo, read_header, whole_images
-from framemill.operators.balance import fills_cluster, spread_by_bytes, spread_if_small
+from framemill.operators.balance import core_count, deal, fills_cluster, spread_by_bytes, total_work
 from framemill.operators.contents import holds_content, with_content_hash, with_video_id
 from framemill.operators.probe import OPEN_ERRORS
 from framemill.operators.rowwise import describe, expand_rows
@@ -36,7 +36,6 @@ SLICE_SCHEMA = """
     slice_number int, first_index int, slice_bytes bigint, ticks array<bigint>,
     images array<binary>, offsets array<bigint>, sizes array<bigint>, error string
 """
-_SLICE_KEY = ("video_id", "slice_number")
 
 # The usual share of a video file that its header takes up.
 _HEADER_SHARE = 0.001
@@ -84,19 +83,22 @@ def _slice_rows(videos: DataFrame, seconds: int | None, images: bool, hashed: bo
     if not images:
         return sliced(videos)
     if not fills_cluster(videos):
-        return spread_if_small(sliced(videos), *_SLICE_KEY, source=videos)
+        return deal(sliced(videos), core_count(videos), "video_id", piece="slice_number")
 
     # Only the long videos are shuffled. Their scan skips all row groups without one.
     is_long = F.col("length") > LARGE_FILE_BYTES
     long, short = videos.where(is_long), videos.where(~is_long | F.isnull("length"))
     if not videos.isStreaming and long.isEmpty():
         return sliced(videos)
-    return sliced(short).union(sliced(long).hint("rebalance", *_SLICE_KEY))
+    return sliced(short).union(sliced(long).hint("rebalance", "video_id", "slice_number"))
 
 
 def _slice_files(videos: DataFrame, seconds: int | None, images: bool, hashed: bool) -> DataFrame:
     listing = materialize(videos, "listing")
-    is_small = F.coalesce(F.col("length").between(1, LARGE_FILE_BYTES), F.lit(False))
+    # In a small folder, a file is large as soon as it is more than one core's share.
+    core_share = total_work(listing, F.col("length")) // core_count(listing)
+    limit = min(LARGE_FILE_BYTES, max(core_share, BULK_READ_BYTES))
+    is_small = F.coalesce(F.col("length").between(1, limit), F.lit(False))
     small, large = listing.where(is_small), listing.where(~is_small)
     slices = expand_rows(
         spread_by_bytes(small, F.col("length"), "video_id"),
@@ -131,12 +133,12 @@ def _slice_large_files(listing: DataFrame, seconds: int | None) -> DataFrame:
     )
     if not seconds:
         trimmed = trimmed.where((F.array_size("ticks") > 0) | is_first_slice())
-    return spread_by_bytes(trimmed, F.col("slice_bytes"), *_SLICE_KEY)
+    return _spread_ranges(trimmed)
 
 
 def _first_broken_samples(indexed: DataFrame) -> DataFrame:
     """`video_id` and `broken_index` of the videos whose frames stop early."""
-    ranges = spread_by_bytes(indexed.where("error IS NULL"), F.col("slice_bytes"), *_SLICE_KEY)
+    ranges = _spread_ranges(indexed.where(F.array_size("sizes") > 0))
     inputs = ["path", "first_index", "offsets", "sizes"]
     broken = expand_rows(
         ranges.select("video_id", *inputs), _find_broken, inputs, "broken_index int", drop=inputs
@@ -145,6 +147,10 @@ def _first_broken_samples(indexed: DataFrame) -> DataFrame:
     return materialize(stops, "stops")
 
 
+def _spread_ranges(slices: DataFrame) -> DataFrame:
+    return spread_by_bytes(slices, F.col("slice_bytes"), "video_id", piece="slice_number")
+
+
 def _slice_content(content: bytes | None, seconds: int | None, keep_images: bool) -> Iterator[dict]:
     try:
         header = read_header(content)
