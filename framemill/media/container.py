@@ -22,9 +22,12 @@ _GEOMETRY_BYTES = 44
 _UNIT_MATRIX = struct.pack(">9I", 1 << 16, 0, 0, 0, 1 << 16, 0, 0, 0, 1 << 30)
 _PLAIN_BRAND = b"isom\0\0\0\0isom"
 
+# Common sample formats that never hold JPEG images: H.264, HEVC, AV1, VP9, ProRes and AAC sound.
+_OTHER_CODECS = frozenset(b"avc1 avc3 hvc1 hev1 av01 vp09 apco apcs apcn apch ap4h mp4a".split())
+
 
 class UnreadableVideo(ValueError):
-    """The bytes hold no complete and consistent movie header."""
+    """The bytes hold no complete and consistent header of a movie that the job can read."""
 
 
 class Samples(NamedTuple):
@@ -74,6 +77,14 @@ def read_header(video: bytes | FileBytes | None) -> Header:
         raise UnreadableVideo("a header box is cut short") from error
 
 
+def read_motion_jpeg_header(video: bytes | FileBytes | None) -> Header:
+    """`read_header`, but refusing other codecs, which would pass for videos without frames."""
+    header = read_header(video)
+    if (codec := _find(header.style, b"stsd")[12:16]) in _OTHER_CODECS:
+        raise UnreadableVideo(f"samples in {codec.decode()} format need a plug-in cutter or codec")
+    return header
+
+
 def whole_images(
     video: bytes | FileBytes, offsets: Sequence[int], sizes: Sequence[int]
 ) -> Iterator[bytes]:

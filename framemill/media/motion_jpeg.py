@@ -62,7 +62,7 @@ class SampleCopyCutter:
 
 @dataclass(frozen=True)
 class GreyJpegCodec:
-    """Decodes to grey pixels and encodes them anew; a larger `step` gives smaller, coarser files."""
+    """Decodes to grey pixels and encodes them anew; a larger `step` gives coarser files."""
 
     step: int = 8
 

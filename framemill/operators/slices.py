@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framemill.media.container import Header, UnreadableVideo, read_header, whole_images
+from framemill.media.container import Header, UnreadableVideo, read_motion_jpeg_header, whole_images
 from framemill.operators.balance import core_count, deal, fills_cluster, spread_by_bytes, total_work
 from framemill.operators.contents import holds_content, with_content_hash, with_video_id
 from framemill.operators.probe import OPEN_ERRORS
@@ -153,7 +153,7 @@ def _spread_ranges(slices: DataFrame) -> DataFrame:
 
 def _slice_content(content: bytes | None, seconds: int | None, keep_images: bool) -> Iterator[dict]:
     try:
-        header = read_header(content)
+        header = read_motion_jpeg_header(content)
     except UnreadableVideo as error:
         yield {"error": describe(error)}
         return
@@ -179,7 +179,7 @@ def _slice_small_file(
 def _slice_header(path: str, seconds: int | None) -> Iterator[dict]:
     try:
         with open_bytes(path) as video:
-            header = read_header(video)
+            header = read_motion_jpeg_header(video)
     except OPEN_ERRORS as error:
         yield {"error": describe(error)}
         return

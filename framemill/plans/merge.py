@@ -60,7 +60,8 @@ def _usable(table: Table, notices: DataFrame, reason: Column) -> DataFrame:
 
 def _with_actions(before: DataFrame, changes: DataFrame, on_update: Column) -> DataFrame:
     values = F.struct(*before.drop("path").columns)
-    old, new = before.select("path", values.alias("old")), changes.select("path", values.alias("new"))
+    old = before.select("path", values.alias("old"))
+    new = changes.select("path", values.alias("new"))
     action = F.when(F.isnull("new"), "unchanged").when(F.isnull("old"), "inserted")
     return (
         old.join(new, "path", "full")

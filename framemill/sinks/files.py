@@ -26,7 +26,7 @@ def make_files(
     """Have `write(target, *inputs)` make each row's file at `rel_path` under `folder`.
 
     Adds `action` and `file_length`. The action is 'kept' where the file was there before the job,
-    and `write` is then not called; else it is 'written'. Rows whose `rel_path` is null pass through.
+    and `write` is then not called; else it is 'written'. Rows without `rel_path` pass through.
 
     If the store refuses the path, or `write` raises a `ValueError`, the row gets an `error` instead
     and no file is left. An outage of the store fails the task, so that Spark tries it again and no

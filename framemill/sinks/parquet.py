@@ -13,9 +13,11 @@ _MEDIA_OPTIONS = {
 }
 
 
-def holds_media(rows: DataFrame) -> bool:
-    return any(field.dataType == BinaryType() for field in rows.schema)
+def media_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if field.dataType == BinaryType()]
 
 
 def parquet_options(rows: DataFrame) -> dict[str, str]:
-    return dict(_MEDIA_OPTIONS) if holds_media(rows) else {}
+    # Media outgrows a dictionary at once, so the writer needn't try one.
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name in media_columns(rows)}
+    return _MEDIA_OPTIONS | plain if plain else {}

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framemill.sinks.parquet import holds_media, parquet_options
+from framemill.sinks.parquet import media_columns, parquet_options
 from framemill.storage.locations import child_names, create_marker, escape_glob, qualified
 
 
@@ -146,7 +146,7 @@ class Table:
 
     def _keys_to_store(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
         keys = (rows if keys is None else keys).select(*self.key).distinct()
-        if not holds_media(rows):
+        if not media_columns(rows):
             return keys
         # Leaving out the keys that are new usually keeps the rest small enough for Spark to
         # broadcast, so that readers need not shuffle the media.

@@ -16,8 +16,8 @@ from framemill.storage.locations import as_pattern, encoded, escape_glob, qualif
 # is just that. No file is as old as this.
 ANY_FILE_AGE = "1000000d"
 
-# Spark gives a task at most 32 files, however small. Up to this many such tasks are merged.
-_MERGED_TASKS = 128
+# A task that only lists files can take far more of them than one that reads them.
+_LISTED_TASK_BYTES = 128 * TASK_BYTES
 
 
 def scan_folder(
@@ -34,10 +34,10 @@ def scan_folder(
     folder = qualified(spark, folder)
     reader = spark.read.format("binaryFile").options(**_options(extension))
     with defaults(spark, listing_defaults(spark)):
-        found = _select(reader.load(escape_glob(folder)), folder, recursive, with_content)
-    by_bytes = estimated_bytes(found) // TASK_BYTES if with_content else 0
-    by_files = found.rdd.getNumPartitions() // _MERGED_TASKS
-    return found.coalesce(max(core_count(found), by_bytes, by_files))
+        found = reader.load(escape_glob(folder))
+    # Spark gives a task at most 32 files, however small, and a large file one of its own.
+    tasks = estimated_bytes(found) // (TASK_BYTES if with_content else _LISTED_TASK_BYTES)
+    return _select(found, folder, recursive, with_content).coalesce(max(tasks, core_count(found)))
 
 
 def stream_folder(

@@ -27,7 +27,8 @@ STEMS = [
     "_staging/plain",
     ".hidden",
 ]
-OTHER_NAMES = ["UPPER.MP4", "left.mp4.tmp", "no_extension", "dot.", "d.mp4/log", "end.mp4\n", "x.a:b"]
+OTHER_NAMES = ["UPPER.MP4", "left.mp4.tmp", "no_extension", "dot.", "d.mp4/log"]
+OTHER_NAMES += ["end.mp4\n", "x.a:b"]
 
 VIDEOS = [
     video(images(31)),
@@ -83,7 +84,7 @@ def awkward_tables():
         file_row(ARCHIVE_FOLDER + name, hours=n * 2, length=next(lengths))
         for n, name in enumerate(names)
     ]
-    catalog += [file_row(path) for path in ("bare.mp4", "/dbfs/a//b.mov", "s3a://b/c.mp4", "x/", "")]
+    catalog += map(file_row, ["bare.mp4", "/dbfs/a//b.mov", "s3a://b/c.mp4", "x/", ""])
     return {
         "raw_videos": raw,
         "video_uploads": _notices(raw, RAW_FOLDER + "new.mov", VIDEOS),

@@ -211,12 +211,13 @@ def test_the_frame_table_holds_images_but_no_video_bytes(spark, tmp_path):
 
 def uploads(spark):
     versions = [("shrinks", video(images(5, "v2"))), ("breaks", b"junk"), ("new", video(images(1)))]
-    rows = [notice(n, f"{name}.mp4", content, hours=1) for n, (name, content) in enumerate(versions)]
+    rows = [notice(n, f"{name}.mp4", data, hours=1) for n, (name, data) in enumerate(versions)]
     return frame(spark, "video_uploads", rows)
 
 
 def originals(spark):
-    return rows_of(spark, stays=video(images(2)), shrinks=video(images(40)), breaks=video(images(2)))
+    short, long = video(images(2)), video(images(40))
+    return rows_of(spark, stays=short, shrinks=long, breaks=short)
 
 
 def test_a_segment_folder_holds_exactly_the_current_versions(spark, tmp_path):

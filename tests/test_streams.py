@@ -1,4 +1,7 @@
-"""Streams give the same tables however their input is ordered, batched, stopped and replayed."""
+"""Streams give the same tables however their input is ordered, batched, stopped and replayed.
+
+The videos, images and notices are made up, and some are deliberately damaged.
+"""
 
 import random
 import threading
@@ -95,7 +98,7 @@ def test_monitors_count_every_notice_once(
     wanted = {monitors.track_first_arrivals: is_input_file(".mov"), monitors.track_rules: "true"}
     notices = inbox.stream().where(wanted.get(monitor, has_extension("path", *VIDEO_EXTENSIONS)))
 
-    result = run_with_stops(lambda: monitor(notices, str(tmp_path / "t"), run), awkward_store, inbox)
+    result = run_with_stops(lambda: monitor(notices, f"{tmp_path}/t", run), awkward_store, inbox)
 
     expected = run_sql(awkward_store, statement)
     assert bag(result, *expected.column_names) == bag(expected.to_pylist())
@@ -120,10 +123,21 @@ def test_frames_of_arriving_clips_are_appended_once(spark, tmp_path, awkward_sto
     inbox, table = Inbox(spark, tmp_path, "video_clips"), str(tmp_path / "frames")
     clips = inbox.stream().where(is_input_file(*VIDEO_EXTENSIONS))
 
-    outcome = run_with_stops(lambda: extract_arriving_clips(clips, table, run), awkward_store, inbox)
+    outcome = run_with_stops(
+        lambda: extract_arriving_clips(clips, table, run), awkward_store, inbox
+    )
 
     columns = ["path", "modificationTime", "frame_index", "image_length", "image_hash"]
-    assert bag(outcome.rows, *columns) == bag(list(brute_force.stream_extract_frames(awkward_store)))
+    expected = list(brute_force.stream_extract_frames(awkward_store))
+    assert bag(outcome.rows, *columns) == bag(expected)
+
+
+def test_long_and_short_clips_of_one_batch_all_give_their_frames(spark, tmp_path, run):
+    inbox, lengths = Inbox(spark, tmp_path, "video_clips"), [1, 2**31, None]
+    inbox.deliver(*(file_row(f"{n}.mp4", video(images(300)), length=n) for n in lengths))
+    frames = extract_arriving_clips(inbox.stream(), f"{tmp_path}/frames", run).rows
+    expected = [(length, *numbered) for length in lengths for numbered in enumerate(images(300))]
+    assert bag(frames, "length", "frame_index", "image") == bag(expected)
 
 
 def test_gold_gets_each_image_once_per_source(spark, tmp_path, awkward_store, run):
@@ -161,7 +175,8 @@ def test_frames_are_taken_from_clips_that_arrive_in_a_real_folder(spark, tmp_pat
 
 
 def test_late_metadata_loses_no_image(spark, tmp_path, awkward_store, run):
-    images, manifest = Inbox(spark, tmp_path, "frame_images"), Inbox(spark, tmp_path, "frame_manifest")
+    images = Inbox(spark, tmp_path, "frame_images")
+    manifest = Inbox(spark, tmp_path, "frame_manifest")
     join = LateMetadataJoin(Lakehouse(spark, str(tmp_path / "lake")))
 
     def job():
@@ -173,7 +188,8 @@ def test_late_metadata_loses_no_image(spark, tmp_path, awkward_store, run):
 
 
 def test_a_manifest_row_after_the_last_image_releases_it(spark, tmp_path, run):
-    images, manifest = Inbox(spark, tmp_path, "frame_images"), Inbox(spark, tmp_path, "frame_manifest")
+    images = Inbox(spark, tmp_path, "frame_images")
+    manifest = Inbox(spark, tmp_path, "frame_manifest")
     join = LateMetadataJoin(Lakehouse(spark, str(tmp_path / "lake")))
 
     images.deliver(file_row("dbfs:/a.jpg", b"image"))
