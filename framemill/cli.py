@@ -61,7 +61,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("framemill").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"framemill {arguments.command}").getOrCreate()
-    arguments.run(spark, arguments)
+    try:
+        arguments.run(spark, arguments)
+    except FileNotFoundError as error:
+        raise SystemExit(f"framemill {arguments.command}: {error}") from error
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:

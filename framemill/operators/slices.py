@@ -90,7 +90,7 @@ def _slice_rows(videos: DataFrame, seconds: int | None, images: bool, hashed: bo
     long, short = videos.where(is_long), videos.where(~is_long | F.isnull("length"))
     if not videos.isStreaming and long.isEmpty():
         return sliced(videos)
-    return sliced(short).union(sliced(long).hint("rebalance", "video_id", "slice_number"))
+    return sliced(short).union(sliced(long).repartition("video_id", "slice_number"))
 
 
 def _slice_files(videos: DataFrame, seconds: int | None, images: bool, hashed: bool) -> DataFrame:

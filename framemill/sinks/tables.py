@@ -1,8 +1,8 @@
 """Parquet tables that jobs can safely write again after stopping at any point.
 
 Spark's own save modes don't give that on plain Parquet: `overwrite` deletes the old rows before the
-new ones exist, and a repeated `append` doubles them. Here each write goes to a new folder and
-counts once its marker exists::
+new ones exist, and a repeated `append` doubles them. Here each write is an ordinary DataFrame write
+to a new folder, and counts once its marker exists::
 
     <location>/000002-upsert-<token>-<attempt>/rows   the rows written
     <location>/000002-upsert-<token>-<attempt>/keys   the keys whose earlier rows they supersede
@@ -20,9 +20,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framemill.session import defaults
 from framemill.sinks.parquet import media_columns, parquet_options
 from framemill.storage.locations import child_names, create_marker, escape_glob, qualified
 
+# Given a pattern, Spark looks for a stream's file log under that name and logs a long warning.
+_NO_FILE_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+
 
 class Write(NamedTuple):
     """One finished write to a table; its `mode` is 'replace', 'append' or 'upsert'."""
@@ -65,11 +69,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.spark.sql(self._rows_sql())
+        return self._match_later_keys("left_anti")
 
     def superseded(self) -> DataFrame:
         """The rows that upserts have displaced since the table was last replaced or compacted."""
-        return self.spark.sql(self._rows_sql(current=False))
+        return self._match_later_keys("left_semi")
 
     def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         return self._write("replace", rows, token)
@@ -91,10 +95,14 @@ class Table:
 
     def publish(self) -> None:
         """Make the catalog show the current rows under the table's name. Each write does this."""
+        live = self.live_writes()
+        query = f"SELECT * EXCEPT (_write) FROM {self._relation(live, 'rows')} AS stored"
+        if upserts := _upserts(live):
+            query += f" LEFT ANTI JOIN {self._relation(upserts, 'keys')} AS later"
+            query += f" ON {_is_superseded(self.key or self.written(upserts[0], 'keys').columns)}"
         comment = self.comment.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} COMMENT '{comment}' AS {self._rows_sql()}"
-        )
+        with defaults(self.spark, _NO_FILE_LOG):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT '{comment}' AS {query}")
 
     def writes(self) -> list[Write]:
         """All finished writes, oldest first."""
@@ -106,7 +114,8 @@ class Table:
         writes = self.writes()
         if not writes:
             raise FileNotFoundError(f"no table has been written at {self.location}")
-        return writes[max(write.number for write in writes if write.mode == "replace") :]
+        first = max(write.number for write in writes if write.mode == "replace")
+        return [write for write in writes if write.number >= first]
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes, for the store's retention job to purge."""
@@ -123,7 +132,7 @@ class Table:
 
     def written(self, write: Write, part: str = "rows") -> DataFrame:
         """The 'rows' that one write added, or the 'keys' that an upsert superseded."""
-        return self.spark.read.parquet(escape_glob(self.folder(write, part))).drop("_write")
+        return self._scan([write], part).drop("_write")
 
     def _write(
         self, mode: str, rows: DataFrame, token: str | None, keys: DataFrame | None = None
@@ -160,20 +169,30 @@ class Table:
         numbered = rows.withColumn("_write", F.lit(write.number))
         numbered.write.options(**parquet_options(rows)).parquet(self.folder(write, part))
 
-    def _rows_sql(self, current: bool = True) -> str:
+    def _match_later_keys(self, how: str) -> DataFrame:
         live = self.live_writes()
-        query = f"SELECT * EXCEPT (_write) FROM {self._relation(live, 'rows')} AS stored"
-        upserts = [write for write in live if write.mode == "upsert"]
-        if not upserts:
-            return query if current else f"{query} WHERE false"
-        key = self.key or self.written(upserts[0], "keys").columns
-        same_key = " AND ".join(f"stored.`{column}` = later.`{column}`" for column in key)
-        join = "LEFT ANTI JOIN" if current else "LEFT SEMI JOIN"
-        return (
-            f"{query} {join} {self._relation(upserts, 'keys')} AS later"
-            f" ON {same_key} AND stored._write < later._write"
-        )
+        rows = self._scan(live, "rows").alias("stored")
+        if upserts := _upserts(live):
+            later = self._scan(upserts, "keys").alias("later")
+            rows = rows.join(later, F.expr(_is_superseded(later.drop("_write").columns)), how)
+        elif how == "left_semi":
+            rows = rows.limit(0)
+        return rows.drop("_write")
+
+    def _scan(self, writes: Sequence[Write], part: str) -> DataFrame:
+        return self.spark.read.parquet(*(escape_glob(self.folder(write, part)) for write in writes))
 
     def _relation(self, writes: Sequence[Write], part: str) -> str:
+        """`_scan` as SQL."""
         names = ",".join(write.name for write in writes)
-        return f"parquet.`{escape_glob(self.location).replace('`', '``')}/{{{names}}}/{part}`"
+        folders = f"{{{names}}}" if len(writes) > 1 else names
+        return f"parquet.`{escape_glob(self.location).replace('`', '``')}/{folders}/{part}`"
+
+
+def _upserts(writes: Sequence[Write]) -> list[Write]:
+    return [write for write in writes if write.mode == "upsert"]
+
+
+def _is_superseded(key: Sequence[str]) -> str:
+    same_key = [f"stored.`{column}` = later.`{column}`" for column in key]
+    return " AND ".join([*same_key, "stored._write < later._write"])

@@ -10,7 +10,7 @@ from framemill.functions.paths import as_folder, is_hidden, lies_under, relative
 from framemill.operators.balance import TASK_BYTES, core_count, estimated_bytes
 from framemill.session import defaults, listing_defaults
 from framemill.sources.schemas import FILE_CONTENT
-from framemill.storage.locations import as_pattern, encoded, escape_glob, qualified
+from framemill.storage.locations import as_pattern, encoded, escape_glob, exists, qualified
 
 # A file stream ignores files much older than the newest one it has seen, and back-filled footage
 # is just that. No file is as old as this.
@@ -32,6 +32,8 @@ def scan_folder(
     No file is opened unless `with_content` asks for the `content` column, which holds up to 2 GiB.
     """
     folder = qualified(spark, folder)
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
     reader = spark.read.format("binaryFile").options(**_options(extension))
     with defaults(spark, listing_defaults(spark)):
         found = reader.load(escape_glob(folder))

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from framemill.functions.paths import has_extension
+from framemill.operators import balance
 from framemill.plans.medallion import Lakehouse
 from framemill.queries import streams
 from framemill.settings import VIDEO_EXTENSIONS
@@ -119,6 +120,19 @@ def test_uploads_are_split_once_each(spark, tmp_path, awkward_store, run):
     assert set(bag(outcome.problems, "arrival_id").values()) == {1}
 
 
+def test_long_uploads_in_large_batches_are_split_once_too(spark, tmp_path, run, monkeypatch):
+    monkeypatch.setattr(balance, "TASK_BYTES", 1)
+    inbox = Inbox(spark, tmp_path, "video_uploads")
+    short = notice(1, "short.mp4", video(images(2)))
+    long = notice(2, "long.mp4", video(images(40)), length=2**31)
+    for delivery in ([short], [long, short, long], [long]):
+        inbox.deliver(*delivery)
+
+    segments = split_uploads(inbox.stream(), f"{tmp_path}/out", run, 20).rows
+
+    assert bag(segments, "arrival_id", "start_s") == bag([(1, 0), (2, 0), (2, 20)])
+
+
 def test_frames_of_arriving_clips_are_appended_once(spark, tmp_path, awkward_store, run):
     inbox, table = Inbox(spark, tmp_path, "video_clips"), str(tmp_path / "frames")
     clips = inbox.stream().where(is_input_file(*VIDEO_EXTENSIONS))

@@ -20,7 +20,7 @@ def pairs(spark):
 
 def test_writes_combine_in_order(spark, tmp_path, pairs):
     location = str(tmp_path / "odd {a,b} [1] 100%20 `name`")
-    table = Table(spark, location, key=["k"])
+    table = Table(spark, location, key=["k"], name="combined", comment="it's \\ odd")
     table.append(pairs(("dropped", 0)))
     table.replace(pairs(("a", 1), ("a", 2), ("b", 3), ("c", 4)))
     snapshot = table.read()
@@ -30,8 +30,10 @@ def test_writes_combine_in_order(spark, tmp_path, pairs):
 
     current = bag([("a", 5), ("a", 7), ("c", 4), ("d", 8)])
     assert bag(Table(spark, location).read()) == current
+    assert bag(spark.table("combined")) == current
+    assert spark.catalog.getTable("combined").description == table.comment
     table.compact()
-    assert bag(table.read()) == current
+    assert bag(table.read()) == bag(spark.table("combined")) == current
     assert bag(snapshot) == bag([("a", 1), ("a", 2), ("b", 3), ("c", 4)])
 
 
