@@ -6,4 +6,6 @@ from pyspark.sql import functions as F
 
 def content_hash(content: Column | str) -> Column:
     """Lower-case hex SHA-512 of the bytes; null for null."""
-    return F.sha2(content, 512)
+    # Spelled this way, Spark sees that only null content has no hash. A rule that asks whether
+    # there is one is then answered without hashing anything.
+    return F.when(F.isnull(content), None).otherwise(F.coalesce(F.sha2(content, 512), F.lit("")))

@@ -4,7 +4,6 @@ Every operator takes files in two forms. A DataFrame with a `content` column hol
 without it is a listing, and tasks open each `path` themselves, which works for files of any size.
 """
 
-import contextlib
 import hashlib
 from collections.abc import Iterator
 
@@ -23,20 +22,6 @@ def holds_content(rows: DataFrame) -> bool:
     return "content" in rows.columns
 
 
-def source_column(rows: DataFrame) -> str:
-    """The column whose values `open_source` takes."""
-    return "content" if holds_content(rows) else "path"
-
-
-def open_source(
-    source: bytes | str | None, read_ahead: int = 0
-) -> contextlib.AbstractContextManager:
-    """Sliceable bytes, from a row's content or from the file at its path."""
-    if isinstance(source, str):
-        return files.open_bytes(source, read_ahead)
-    return contextlib.nullcontext(source)
-
-
 def with_video_id(videos: DataFrame) -> DataFrame:
     """Add `video_id`, which differs by path, modification time and, if present, `arrival_id`."""
     arrival_id = F.col("arrival_id") if "arrival_id" in videos.columns else F.lit(None)

@@ -63,8 +63,8 @@ def read_frames_with(codec: Codec, videos: DataFrame, hashed: bool = False) -> D
     """`read_frames` through `codec`, which is called once per stretch; `time_s` is null.
 
     A video's last stretch is open-ended, so no frame is lost if its header lists too few or can't
-    be read. If the codec fails within a stretch, the frames so far stay, one more row has the
-    `error`, and the other stretches go on.
+    be read. An unreadable frame ends only its own stretch. If the codec raises, the frames so far
+    stay and one more row has the `error`.
     """
 
     def transcode(source: str | None, first_index: int, limit: int | None) -> Iterator[dict]:
@@ -115,7 +115,7 @@ def _probed_files(videos: DataFrame) -> DataFrame:
         listing = _written_out(videos)
     else:
         listing = videos.withColumn("file", F.col("path"))
-    return materialize(probe_videos(listing, source="file"), "headers")
+    return materialize(probe_videos(listing, location="file"), "headers")
 
 
 def _written_out(videos: DataFrame) -> DataFrame:

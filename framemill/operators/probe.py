@@ -1,35 +1,38 @@
 """What a video's header says about it."""
 
 from collections.abc import Iterator
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
 from framemill.media.container import UnreadableVideo, read_header
-from framemill.operators.contents import open_source, source_column
+from framemill.operators.contents import holds_content
 from framemill.operators.rowwise import describe, expand_rows
 from framemill.session import io_threads
-from framemill.storage.files import UNAVAILABLE
+from framemill.storage.files import UNAVAILABLE, open_bytes
 
 OPEN_ERRORS = (UnreadableVideo, *UNAVAILABLE)
 
+_PROBE_SCHEMA = "duration_in_secs double, sample_count int, error string"
 
-def probe_videos(videos: DataFrame, source: str | None = None) -> DataFrame:
+
+def probe_videos(videos: DataFrame, location: str = "path") -> DataFrame:
     """Replace `content` by `duration_in_secs` and `sample_count`, or by the `error` in opening it.
 
-    This works for any codec, and reads only the header of a listed file. `source` names the column
-    of bytes or locations, if it is neither `content` nor `path`.
+    This works for any codec. Rows without content are opened at their `location`, and only the
+    header is read.
     """
-
-    def probe(value: bytes | str | None) -> Iterator[dict]:
-        try:
-            with open_source(value) as video:
-                header = read_header(video)
-        except OPEN_ERRORS as error:
-            yield {"error": describe(error)}
-        else:
-            yield {"duration_in_secs": header.duration, "sample_count": header.sample_count}
-
-    source = source or source_column(videos)
-    threads = 1 if source == "content" else io_threads(videos.sparkSession)
-    outputs = "duration_in_secs double, sample_count int, error string"
-    return expand_rows(videos, probe, [source], outputs, drop=["content"], threads=threads)
+    if holds_content(videos):
+        return expand_rows(videos, _probe, ["content"], _PROBE_SCHEMA, drop=["content"])
+    threads = io_threads(videos.sparkSession)
+    return expand_rows(videos, _probe, [location], _PROBE_SCHEMA, threads=threads)
+
+
+def _probe(source: bytes | str | None) -> Iterator[dict]:
+    try:
+        with open_bytes(source) if isinstance(source, str) else nullcontext(source) as video:
+            header = read_header(video)
+    except OPEN_ERRORS as error:
+        yield {"error": describe(error)}
+    else:
+        yield {"duration_in_secs": header.duration, "sample_count": header.sample_count}

@@ -190,7 +190,7 @@ EXPECTATION_REPORT_SQL = " UNION ALL ".join(
 def expectation_flagged_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every image with the gold rules that it breaks, recording the failures per rule."""
-    table = CheckedTable(spark, output_dir or scratch_folder(spark, "flagged"), LAYER_RULES["gold"])
-    flagged = table.replace(with_content_hash(read_table(spark, data_dir, "frame_images")))
-    return flagged.drop("content")
+    """Record the gold rules that each image breaks, and the number of failures per rule."""
+    location = output_dir or scratch_folder(spark, "flagged-images")
+    table = CheckedTable(spark, location, LAYER_RULES["gold"], checked_only=["content"])
+    return table.replace(with_content_hash(read_table(spark, data_dir, "frame_images")))

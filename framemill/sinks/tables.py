@@ -148,6 +148,8 @@ class Table:
             stored = self._store_rows(rows, write)
             if write.mode == "upsert":
                 self._store(self._keys_to_store(stored, keys), write, "keys")
+            if self.writes() != writes:
+                raise RuntimeError(f"another job wrote to {self.location}; run this one again")
             create_marker(self.spark, f"{self.location}/_done/{write.name}")
         if self.name:
             self.publish()

@@ -91,6 +91,24 @@ def test_rules_flag_and_count_rows_but_keep_them(spark, tmp_path, pairs):
     assert bag(table.rule_history().drop("checked_at")) == bag(history)
 
 
+def test_a_column_can_be_checked_without_being_stored(spark, tmp_path, pairs):
+    table = CheckedTable(spark, str(tmp_path), {"positive": "v > 0"}, checked_only=["v"])
+    table.append(pairs(("a", 1), ("b", 0)))
+    table.compact()
+    assert bag(table.read()) == bag([("a", []), ("b", ["positive"])])
+
+
+def test_a_write_that_another_job_overtook_does_not_count(spark, tmp_path, pairs):
+    class Overtaken(Table):
+        def _store_rows(self, rows, write):
+            Table(spark, self.location).replace(pairs(("theirs", 1)))
+            return super()._store_rows(rows, write)
+
+    with pytest.raises(RuntimeError, match="another job"):
+        Overtaken(spark, str(tmp_path)).replace(pairs(("ours", 2)))
+    assert bag(Table(spark, str(tmp_path)).read()) == bag([("theirs", 1)])
+
+
 def test_packed_files_are_uncompressed_and_packing_again_replaces_them(spark, tmp_path):
     clips = frame(spark, "video_clips", [file_row("a", b"a" * 500), file_row("b", None)])
     table = file_table(spark, str(tmp_path))
