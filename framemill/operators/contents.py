@@ -45,7 +45,7 @@ def with_content(rows: DataFrame) -> DataFrame:
         else:
             yield {"length": len(content), "content": content}
 
-    spread = spread_by_bytes(rows, F.col("length"), *rows.columns)
+    spread = rows if rows.isStreaming else spread_by_bytes(rows, F.col("length"), *rows.columns)
     outputs = "length bigint, content binary"
     return expand_rows(spread, load, ["path"], outputs, threads=io_threads(rows.sparkSession))
 

@@ -1,8 +1,11 @@
 """Real folders as DataFrames and streams of files.
 
-Empty files are skipped, and so are files and subfolders whose names start with `_` or `.`.
+Empty files are skipped, and so are files and subfolders whose names start with `_` or `.`, and
+files that are gone by the time a task gets to them.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ ANY_FILE_AGE = "1000000d"
 # A task that only lists files can take far more of them than one that reads them.
 _LISTED_TASK_BYTES = 128 * TASK_BYTES
 
+# A stream's task takes this many files of a full batch, so that it writes no tiny table files.
+_STREAMED_TASK_FILES = 1000
+
 
 def scan_folder(
     spark: SparkSession,
@@ -30,6 +36,7 @@ def scan_folder(
     """`path`, `modificationTime` and `length` of the files whose names end with `extension`.
 
     No file is opened unless `with_content` asks for the `content` column, which holds up to 2 GiB.
+    Spark can't read a local file with a colon in its name; `contents.with_content` can.
     """
     folder = qualified(spark, folder)
     if not exists(spark, folder):
@@ -39,7 +46,8 @@ def scan_folder(
         found = reader.load(escape_glob(folder))
     # Spark gives a task at most 32 files, however small, and a large file one of its own.
     tasks = estimated_bytes(found) // (TASK_BYTES if with_content else _LISTED_TASK_BYTES)
-    return _select(found, folder, recursive, with_content).coalesce(max(tasks, core_count(found)))
+    files = _visible(found, folder, recursive).coalesce(max(tasks, core_count(found)))
+    return files if with_content else files.drop("content")
 
 
 def stream_folder(
@@ -47,17 +55,18 @@ def stream_folder(
     folder: str,
     extension: str = "",
     recursive: bool = True,
-    with_content: bool = False,
     files_per_batch: int = 100_000,
 ) -> DataFrame:
-    """`scan_folder` as a stream that delivers each path once, even if it is written again."""
+    """A folder's listing as a stream that delivers each path once, even if it is written again."""
     folder = qualified(spark, folder)
     reader = (
         spark.readStream.format("binaryFile")
         .schema(FILE_CONTENT)
         .options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch, **_options(extension))
     )
-    return _select(reader.load(as_pattern(folder)), folder, recursive, with_content)
+    found = reader.load(as_pattern(folder))
+    tasks = min(math.ceil(files_per_batch / _STREAMED_TASK_FILES), core_count(found))
+    return _visible(found, folder, recursive).drop("content").coalesce(tasks)
 
 
 def list_children(listing: DataFrame, folder: str) -> DataFrame:
@@ -85,14 +94,17 @@ def list_children(listing: DataFrame, folder: str) -> DataFrame:
 def _options(extension: str) -> dict[str, str]:
     # Lookup is recursive even for a flat scan. Otherwise Spark takes a subfolder named like
     # `site=x` for a partition, reads it, and drops the files that lie directly in the folder.
-    return {"pathGlobFilter": "*" + escape_glob(extension), "recursiveFileLookup": "true"}
+    return {
+        "pathGlobFilter": "*" + escape_glob(extension),
+        "recursiveFileLookup": "true",
+        "ignoreMissingFiles": "true",
+    }
 
 
-def _select(found: DataFrame, folder: str, recursive: bool, with_content: bool) -> DataFrame:
+def _visible(found: DataFrame, folder: str, recursive: bool) -> DataFrame:
     if not recursive:
         # A condition on file metadata prunes the listing, so files in subfolders are not opened.
         prefix = F.lit(as_folder(encoded(found.sparkSession, folder)))
         found = found.where(F.col("_metadata.file_path") == F.concat(prefix, "_metadata.file_name"))
     # Spark itself lets some hidden names through, such as `_metadata.mp4` and `_site=x`.
-    found = found.where(~is_hidden(F.concat(F.lit("/"), relative_path("path", folder))))
-    return found if with_content else found.drop("content")
+    return found.where(~is_hidden(F.concat(F.lit("/"), relative_path("path", folder))))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framemill.operators.contents import with_content_hash
+from framemill.operators.contents import with_content, with_content_hash
 from framemill.operators.versions import first_per_path
 from framemill.sinks.tables import Table
 from framemill.sources.folders import stream_folder
@@ -15,13 +15,12 @@ def ingest_folder(
     spark: SparkSession, source: str, target: str, checkpoint: str, every: str | None = None
 ) -> DataFrame:
     """`ingest_files` for every file that appears in the folder tree `source`."""
-    arriving = stream_folder(spark, source, with_content=True)
-    return ingest_files(arriving, target, StreamRun(checkpoint, every))
+    return ingest_files(stream_folder(spark, source), target, StreamRun(checkpoint, every))
 
 
 def ingest_files(files: DataFrame, target: str, run: StreamRun) -> DataFrame:
     """Append a stream of files to the Parquet table at `target`, with bytes and hash."""
-    return run.append_parquet(with_content_hash(files), target)
+    return run.append_parquet(with_content_hash(with_content(files)), target)
 
 
 def watch_folder(

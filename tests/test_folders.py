@@ -53,6 +53,23 @@ def test_ingest_loads_each_path_once_across_runs(spark, folder, tmp_path):
     assert found(table, folder, "content", "content_hash") == bag(expected)
 
 
+def test_a_file_that_vanishes_after_the_listing_is_passed_over(spark, tmp_path):
+    folder = make_folder(tmp_path, {"stays.mp4": b"x", "upload.tmp": b"x"})
+    listing = scan_folder(spark, folder)
+    os.remove(f"{folder}/upload.tmp")
+    assert found(listing, folder) == bag([("stays.mp4",)])
+
+
+def test_ingest_takes_names_with_colons_and_packs_small_files_together(spark, tmp_path):
+    contents = {f"10:42_{n}.jpg": b"%d" % n for n in range(1000)}
+    folder = make_folder(tmp_path / "in", contents)
+
+    table = ingest_folder(spark, folder, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+
+    assert found(table, folder, "content") == bag(list(contents.items()))
+    assert len(table.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_watching_starts_on_nothing_and_finds_back_filled_files(spark, tmp_path):
     folder, run = tmp_path / "raw", StreamRun(str(tmp_path / "checkpoint"))
 
