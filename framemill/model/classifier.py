@@ -16,7 +16,7 @@ from framemill.media.jpeg import decode_grey
 from framemill.model.features import FEATURE_COUNT, Decoder, with_features
 from framemill.operators.balance import spread_if_small
 from framemill.sinks.tables import Table
-from framemill.storage.locations import qualified
+from framemill.storage.locations import escape_glob, qualified
 from framemill.storage.scratch import materialize
 
 logger = logging.getLogger("framemill")
@@ -84,7 +84,8 @@ def classify(
     """
     spark = images.sparkSession
     name = training_report(spark, model_dir).read().first().model
-    model = PipelineModel.load(qualified(spark, f"{model_dir}/{name}")) if name else None
+    saved = escape_glob(qualified(spark, f"{model_dir}/{name}"))
+    model = PipelineModel.load(saved) if name else None
     described = with_features(spread_if_small(images.select("path", "content"), "path"), decode)
     return predictions.replace(_predict(model, described))
 

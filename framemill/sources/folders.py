@@ -13,7 +13,7 @@ from framemill.functions.paths import as_folder, is_hidden, lies_under, relative
 from framemill.operators.balance import TASK_BYTES, core_count, estimated_bytes
 from framemill.session import defaults, listing_defaults
 from framemill.sources.schemas import FILE_CONTENT
-from framemill.storage.locations import as_pattern, encoded, escape_glob, exists, qualified
+from framemill.storage.locations import encoded, escape_glob, exists, qualified, stream_path
 
 # A file stream ignores files much older than the newest one it has seen, and back-filled footage
 # is just that. No file is as old as this.
@@ -64,7 +64,7 @@ def stream_folder(
         .schema(FILE_CONTENT)
         .options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch, **_options(extension))
     )
-    found = reader.load(as_pattern(folder))
+    found = reader.load(stream_path(spark, folder))
     tasks = min(math.ceil(files_per_batch / _STREAMED_TASK_FILES), core_count(found))
     return _visible(found, folder, recursive).drop("content").coalesce(tasks)
 

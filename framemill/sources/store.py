@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from framemill.functions.paths import has_extension, is_hidden
 from framemill.sources.folders import ANY_FILE_AGE
 from framemill.sources.schemas import TABLE_SCHEMAS
-from framemill.storage.locations import as_pattern, escape_glob, exists
+from framemill.storage.locations import escape_glob, exists, stream_path
 
 # The store's folders, as the tables spell them.
 RAW_FOLDER = "dbfs:/footage/raw/"
@@ -33,14 +33,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_parquet(
     spark: SparkSession, location: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of a Parquet file, or of a growing folder of them, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+    """The rows of a Parquet file, or of a growing folder tree of them, as a stream.
+
+    All columns must be in the files; none is taken from a folder's name.
+    """
+    # Without recursive lookup, Spark reads files several times over if their path holds a bracket.
+    reader = spark.readStream.schema(schema)
+    reader = reader.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup="true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-    return reader.parquet(as_pattern(location))
+    return reader.parquet(stream_path(spark, location))
 
 
 def is_input_file(*extensions: str) -> Column:

@@ -21,11 +21,15 @@ def escape_glob(location: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
 
 
-def as_pattern(location: str) -> str:
-    """A pattern that matches just this location.
+def stream_path(spark: SparkSession, location: str) -> str:
+    """The location in a form that a file stream accepts.
 
-    Given a pattern, a file stream also takes a single file, or a folder that doesn't exist yet.
+    It takes a single file, or a folder that doesn't exist yet, only as a pattern. Other folders
+    are better named plainly, since a pattern has their parent listed at every trigger.
     """
+    file_system, path = hadoop_path(spark, location)
+    if file_system.isDirectory(path):
+        return escape_glob(location)
     parent, slash, name = escape_glob(location.rstrip("/")).rpartition("/")
     return parent + slash + "{" + name.replace(",", "\\,") + "}"
 

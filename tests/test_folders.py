@@ -63,6 +63,7 @@ def test_a_file_that_vanishes_after_the_listing_is_passed_over(spark, tmp_path):
 def test_ingest_takes_names_with_colons_and_packs_small_files_together(spark, tmp_path):
     contents = {f"10:42_{n}.jpg": b"%d" % n for n in range(1000)}
     folder = make_folder(tmp_path / "in", contents)
+    (tmp_path / "neighbour 10:42").mkdir()
 
     table = ingest_folder(spark, folder, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
 

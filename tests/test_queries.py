@@ -49,7 +49,7 @@ def test_running_a_query_again_on_its_output_changes_no_row_and_no_media_file(
     spark, awkward_store, tmp_path, name
 ):
     def run():
-        result = QUERIES[name](spark, awkward_store, str(tmp_path))
+        result = QUERIES[name](spark, awkward_store, f"{tmp_path}/out [1] {{a,b}} 100%20")
         if "action" in result.columns:
             result = result.where("action <> 'removed'").drop("action")
         media = (".jpg", *brute_force.ANY_VIDEO)

@@ -235,6 +235,13 @@ def test_the_first_run_and_then_the_first_notice_decide_a_path(spark, tmp_path,
     assert bag(table, "path", "content", "run_number") == bag(expected)
 
 
+def test_brackets_in_a_path_repeat_no_row(spark, tmp_path, run):
+    folder = f"{tmp_path}/flight [1]"
+    spark.range(0, 9, numPartitions=3).write.parquet(folder)
+    copied = run.append_parquet(stream_parquet(spark, folder, "id bigint"), f"{tmp_path}/copy")
+    assert bag(copied) == bag([(n,) for n in range(9)])
+
+
 def test_a_stream_without_input_gives_an_empty_table_and_leaves_the_session(spark, tmp_path, run):
     settings = dict(spark.conf.getAll)
     notices = Inbox(spark, tmp_path, "video_arrivals").stream()
