@@ -61,10 +61,14 @@ class Header:
         sizes = self.sizes[:count].astype(np.int64)
         run_starts = np.minimum(_totals_before(self.time_runs[:, 0]), count)
         ticks = _totals_before(self.time_runs[:, 1].repeat(np.diff(run_starts)))[:-1]
+
+        # Samples are laid end to end, and then each chunk of them is shifted to its place.
         chunk_starts = np.minimum(_totals_before(self.chunk_samples), count)
-        bytes_before = _totals_before(sizes)
-        chunk_shifts = self.chunk_offsets - bytes_before[chunk_starts[:-1]]
-        return Samples(ticks, chunk_shifts.repeat(np.diff(chunk_starts)) + bytes_before[:-1], sizes)
+        offsets = _totals_before(sizes)
+        shifts = np.minimum(self.chunk_offsets, np.uint64(self.file_size)).view(np.int64)
+        shifts -= offsets[chunk_starts[:-1]]
+        offsets[:-1] += shifts.repeat(np.diff(chunk_starts))
+        return Samples(ticks, offsets[:-1], sizes)
 
 
 def read_header(video: bytes | FileBytes | None) -> Header:
@@ -96,6 +100,19 @@ def whole_images(
         yield image
 
 
+def count_whole_images(
+    video: bytes | FileBytes, offsets: Sequence[int], sizes: Sequence[int]
+) -> int:
+    """How many samples `whole_images` gives, found from the two bytes at either end of each."""
+    for count, (start, size) in enumerate(zip(offsets, sizes, strict=True)):
+        end = start + size
+        if size < 4 or end > len(video):
+            return count
+        if not is_whole(video[start : start + 2] + video[end - 2 : end]):
+            return count
+    return len(sizes)
+
+
 def segment_chunks(
     style: bytes,
     timescale: int,
@@ -152,7 +169,8 @@ def _movie_box(
 
 
 def _parse(video: bytes | FileBytes) -> Header:
-    movie = _require(video, b"moov")
+    # A long recording's header has hundreds of megabytes, so inner boxes are views, not copies.
+    movie = memoryview(_require(video, b"moov"))
     track = _require(movie, b"trak")
     media = _require(track, b"mdia")
     tables = _require(_require(media, b"minf"), b"stbl")
@@ -171,7 +189,7 @@ def _parse(video: bytes | FileBytes) -> Header:
     if movie_ticks > _MAX_SECONDS * movie_timescale or count > _MAX_SAMPLES:
         raise UnreadableVideo("the header claims an impossible length")
 
-    geometry = (_find(track, b"tkhd") or b"").rjust(_GEOMETRY_BYTES, b"\0")[-_GEOMETRY_BYTES:]
+    geometry = bytes(_find(track, b"tkhd") or b"").rjust(_GEOMETRY_BYTES, b"\0")[-_GEOMETRY_BYTES:]
     return Header(
         duration=movie_ticks / movie_timescale,
         timescale=timescale,
@@ -182,7 +200,7 @@ def _parse(video: bytes | FileBytes) -> Header:
         file_size=len(video),
         time_runs=time_runs,
         sizes=sizes,
-        chunk_offsets=np.minimum(offsets[:, 0].astype(np.uint64), len(video)).astype(np.int64),
+        chunk_offsets=offsets[:, 0],
         chunk_samples=chunk_samples,
     )
 

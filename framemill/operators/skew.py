@@ -15,7 +15,7 @@ from framemill.operators.balance import can_broadcast
 KEY_BUCKETS = 1 << 17
 
 # A salt takes at least this many rows, and more where the table would need too many salts.
-ROWS_PER_SALT = 10_000
+ROWS_PER_SALT = 2_000
 MAX_SALTS = KEY_BUCKETS // 8
 
 

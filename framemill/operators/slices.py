@@ -18,13 +18,25 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framemill.media.container import Header, UnreadableVideo, read_motion_jpeg_header, whole_images
+from framemill.media.container import (
+    Header,
+    UnreadableVideo,
+    count_whole_images,
+    read_motion_jpeg_header,
+    whole_images,
+)
 from framemill.operators.balance import core_count, deal, fills_cluster, spread_by_bytes, total_work
 from framemill.operators.contents import holds_content, with_content_hash, with_video_id
 from framemill.operators.probe import OPEN_ERRORS
 from framemill.operators.rowwise import describe, expand_rows
 from framemill.operators.skew import join_lookup
-from framemill.storage.files import BULK_READ_BYTES, UNAVAILABLE, open_bytes, read_bytes
+from framemill.storage.files import (
+    BULK_READ_BYTES,
+    UNAVAILABLE,
+    open_bytes,
+    read_bytes,
+    seeks_cheaply,
+)
 from framemill.storage.scratch import materialize
 
 LARGE_FILE_BYTES = 128 << 20
@@ -67,9 +79,10 @@ def is_first_slice() -> Column:
 def read_ranges(path: str, offsets: Sequence[int], sizes: Sequence[int]) -> Iterator[bytes]:
     """The images of a slice that carries byte ranges."""
     missing = len(sizes)
-    for image in _whole_images_at(path, offsets, sizes):
-        missing -= 1
-        yield image
+    with open_bytes(path, _read_ahead(sizes)) as video:
+        for image in whole_images(video, offsets, sizes):
+            missing -= 1
+            yield image
     if missing:
         raise OSError(errno.ESTALE, "the video changed while it was being read", path)
 
@@ -218,7 +231,8 @@ def _divide(
 def _find_broken(
     path: str, first_index: int, offsets: list[int], sizes: list[int]
 ) -> Iterator[dict]:
-    whole = sum(1 for _ in _whole_images_at(path, offsets, sizes))
+    with open_bytes(path, 0 if seeks_cheaply(path) else _read_ahead(sizes)) as video:
+        whole = count_whole_images(video, offsets, sizes)
     if whole < len(sizes):
         yield {"broken_index": first_index + whole}
 
@@ -227,6 +241,5 @@ def _fetch_images(path: str, offsets: list[int] | None, sizes: list[int] | None)
     yield {"images": list(read_ranges(path, offsets, sizes)) if offsets else None}
 
 
-def _whole_images_at(path: str, offsets: Sequence[int], sizes: Sequence[int]) -> Iterator[bytes]:
-    with open_bytes(path, min(sum(sizes), BULK_READ_BYTES)) as video:
-        yield from whole_images(video, offsets, sizes)
+def _read_ahead(sizes: Sequence[int]) -> int:
+    return min(sum(sizes), BULK_READ_BYTES)

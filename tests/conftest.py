@@ -11,7 +11,8 @@ from tests.support.rows import write_store
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*, 2]")
+        # Eight threads on any machine, and a second attempt for tasks that a test makes fail.
+        SparkSession.builder.master("local[8, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
