@@ -65,7 +65,7 @@ class Header:
         # Samples are laid end to end, and then each chunk of them is shifted to its place.
         chunk_starts = np.minimum(_totals_before(self.chunk_samples), count)
         offsets = _totals_before(sizes)
-        shifts = np.minimum(self.chunk_offsets, np.uint64(self.file_size)).view(np.int64)
+        shifts = np.minimum(self.chunk_offsets.astype(np.uint64), self.file_size).astype(np.int64)
         shifts -= offsets[chunk_starts[:-1]]
         offsets[:-1] += shifts.repeat(np.diff(chunk_starts))
         return Samples(ticks, offsets[:-1], sizes)

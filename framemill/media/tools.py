@@ -2,9 +2,11 @@
 
 A tool is pickled and sent to the tasks. It is given operating-system paths wherever the store is
 mounted, and full URIs otherwise. Whatever it raises is reported for that video or segment alone,
-except `ToolMissing`.
+except `ToolMissing` and an `OSError` whose number tells of an outage, such as a full disk.
 """
 
+import errno
+import os
 import shutil
 import subprocess
 from collections.abc import Iterator
@@ -51,7 +53,9 @@ class FfmpegCutter:
         finished = subprocess.run(command, capture_output=True, timeout=self.timeout_s)
         if finished.returncode:
             message = finished.stderr.decode(errors="replace").strip()
-            raise OSError(f"{self.executable} ended with status {finished.returncode}: {message}")
+            message = f"{self.executable} ended with status {finished.returncode}: {message}"
+            disk_is_full = os.strerror(errno.ENOSPC) in message
+            raise OSError(errno.ENOSPC, message) if disk_is_full else OSError(message)
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from framemill.operators.probe import probe_videos
 from framemill.operators.rowwise import describe, expand_rows
 from framemill.operators.segments import plan_segments
 from framemill.sinks.files import make_files, write_files
-from framemill.storage.files import mounted
+from framemill.storage.files import OUTAGES, mounted
 from framemill.storage.scratch import materialize, scratch_folder
 
 # A longer video is decoded in stretches of this many frames, or a little over two minutes at 30 a
@@ -97,11 +97,14 @@ def read_frames_with(codec: Codec, videos: DataFrame, hashed: bool = False) -> D
 
 @contextlib.contextmanager
 def _blaming_the_video() -> Iterator[None]:
+    """Turn a tool's errors into `ToolFailure`, unless the tool or the store is at fault."""
     try:
         yield
     except (ToolMissing, ImportError):
         raise
     except Exception as error:
+        if isinstance(error, OSError) and error.errno in OUTAGES:
+            raise
         raise ToolFailure(describe(error)) from error
 
 

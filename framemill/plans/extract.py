@@ -11,7 +11,8 @@ from framemill.operators.balance import spread_by_bytes
 from framemill.operators.contents import with_video_id
 from framemill.operators.frames import read_frames, require_readable, write_frames
 from framemill.operators.plugins import read_frames_with
-from framemill.plans.split import split_videos
+from framemill.operators.skew import join_lookup
+from framemill.plans.split import segment_manifest, split_videos
 from framemill.sinks.outputs import Outcome, OutputTable
 from framemill.sources.folders import scan_folder
 from framemill.storage.locations import qualified
@@ -61,19 +62,13 @@ def extract_frames(
     """
     settings.check_image_format(image_format)
     frames = _frames(clips, codec, hashed=hash_clips and "content_hash" not in clips.columns)
-    if "content_hash" not in frames.columns:
-        frames = frames.withColumn("content_hash", F.lit(None).cast("string"))
     if fail_on_unreadable:
         frames = require_readable(frames)
-    written = (
-        write_frames(frames, f"{output_dir}/{IMAGE_FOLDER}", image_format)
-        .withColumn("output_paths", F.concat(F.lit(f"{IMAGE_FOLDER}/"), "rel_path"))
-        .withColumnRenamed("file_length", "image_length")
-        .drop("rel_path")
-    )
-    return frame_manifest(clips.sparkSession, output_dir).upsert(written)
+    log = _image_log(frames, output_dir, image_format)
+    return frame_manifest(clips.sparkSession, output_dir).upsert(log)
 
 
+@scratch_scope()
 def split_and_extract(
     videos: DataFrame,
     output_dir: str,
@@ -84,20 +79,25 @@ def split_and_extract(
     """Run both stages. Each frame's row also has its `source_path`, `start_s` and `end_s`.
 
     The second stage opens the segment files that the first one recorded, so the output folder is
-    never listed. The outcome holds the problems of both.
+    never listed. Frames of the videos' former segments leave the frame manifest. The outcome holds
+    the problems of both stages.
     """
-    output_dir = qualified(videos.sparkSession, output_dir)
+    spark = videos.sparkSession
+    output_dir = qualified(spark, output_dir)
     split = split_videos(videos, output_dir, seconds, cutter)
+
+    file = F.concat(F.lit(f"{output_dir}/"), "output_paths").alias("path")
     origin = [F.col("path").alias("source_path"), "start_s", "end_s"]
     segments = split.rows.select(
-        F.concat(F.lit(f"{output_dir}/"), "output_paths").alias("path"),
-        "modificationTime",
-        F.col("file_length").alias("length"),
-        *origin,
+        file, "modificationTime", F.col("file_length").alias("length"), *origin
     )
-    extraction = extract_frames(segments, output_dir, codec=codec, hash_clips=False)
+    superseded = segment_manifest(spark, output_dir).superseded()
+    former = join_lookup(superseded, split.log.select("path").distinct(), "path").select(file)
+
+    log = _image_log(_frames(segments, codec), output_dir, settings.DEFAULT_IMAGE_FORMAT)
+    stored = frame_manifest(spark, output_dir).upsert(log, segments.select("path").union(former))
     uncut = split.problems.select(*_VIDEO, *origin, "error")
-    return Outcome(extraction.log.unionByName(uncut, allowMissingColumns=True), "output_paths")
+    return Outcome(stored.log.unionByName(uncut, allowMissingColumns=True), "output_paths")
 
 
 def extract_frame_lists(videos: DataFrame, output_dir: str) -> DataFrame:
@@ -167,3 +167,15 @@ def _frames(videos: DataFrame, codec: Codec | None, hashed: bool = False) -> Dat
     if codec is None:
         return read_frames(videos, hashed).drop("frame_count")
     return read_frames_with(codec, videos, hashed)
+
+
+def _image_log(frames: DataFrame, output_dir: str, image_format: str) -> DataFrame:
+    """The rows to record for `frames`. Computing them writes the image files."""
+    if "content_hash" not in frames.columns:
+        frames = frames.withColumn("content_hash", F.lit(None).cast("string"))
+    return (
+        write_frames(frames, f"{output_dir}/{IMAGE_FOLDER}", image_format)
+        .withColumn("output_paths", F.concat(F.lit(f"{IMAGE_FOLDER}/"), "rel_path"))
+        .withColumnRenamed("file_length", "image_length")
+        .drop("rel_path")
+    )

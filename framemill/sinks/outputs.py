@@ -68,9 +68,9 @@ class OutputTable:
     def append(self, log: DataFrame, token: str | None = None) -> Outcome:
         return self._reported(self.table.append(log, token))
 
-    def upsert(self, log: DataFrame) -> Outcome:
-        """Store `log` in place of all that was recorded for the same videos' paths."""
-        return self._reported(self.table.upsert(log))
+    def upsert(self, log: DataFrame, paths: DataFrame | None = None) -> Outcome:
+        """Store `log` in place of all that was recorded for its videos, or for `paths` if given."""
+        return self._reported(self.table.upsert(log, keys=paths))
 
     def _reported(self, log: DataFrame) -> Outcome:
         outcome = Outcome(log, self.output_column)

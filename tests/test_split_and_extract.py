@@ -12,6 +12,7 @@ from framemill.plans.extract import (
     extract_frame_lists,
     extract_frames,
     extract_to_table,
+    frame_manifest,
     outdated_images,
     split_and_extract,
 )
@@ -158,6 +159,17 @@ def test_only_the_images_of_replaced_versions_are_outdated(spark, tmp_path):
     assert sorted((tmp_path / name).read_bytes() for name in outdated) == images(2, "old")
 
 
+def test_both_stages_retire_the_frames_of_a_replaced_video_and_no_others(spark, tmp_path):
+    videos = rows_of(spark, a=video(images(2, "old")), b=video(images(1)))
+    rewritten = frame(spark, "raw_videos", [file_row("a.mp4", b"junk", hours=1)])
+    for run in (videos, videos, rewritten):
+        split_and_extract(run, str(tmp_path))
+
+    outdated = [row["output_paths"] for row in collected(outdated_images(spark, str(tmp_path)))]
+    assert sorted((tmp_path / name).read_bytes() for name in outdated) == images(2, "old")
+    assert bag(frame_manifest(spark, str(tmp_path)).read(), "source_path") == bag([("b.mp4",)])
+
+
 def test_extraction_fails_on_request_and_names_the_clip(spark, tmp_path):
     folder = make_folder(tmp_path / "in", {"sound.mp4": video(images(2)), "bad.mp4": b"junk"})
     with pytest.raises(Exception, match="cannot open .*bad.mp4"):
