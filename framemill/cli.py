@@ -49,6 +49,7 @@ _OPTIONS = {
         "const": OpenCvCodec(),
         "help": "decode with OpenCV, for videos that are not Motion JPEG",
     },
+    "--retry": {"action": "store_true", "help": "also try the videos that had problems again"},
     "--database": {"help": "catalog database in which the tables appear"},
     "--every": {"help": "keep running, and look for new files this often, such as '1 minute'"},
     "--output-dir": {"help": "where the query keeps its files and tables; reuse it to resume"},
@@ -96,7 +97,7 @@ def _split(spark: SparkSession, args: argparse.Namespace) -> None:
 def _resplit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut only the videos of a folder tree that are new or have been written again."""
     folder = SegmentFolder(spark, args.output_dir, args.seconds, args.cutter)
-    segments = folder.apply(scan_folder(spark, args.input_dir, args.extension))
+    segments = folder.apply(scan_folder(spark, args.input_dir, args.extension), args.retry)
     segments.groupBy("action").count().orderBy("action").show()
 
 
@@ -121,7 +122,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the new and rewritten videos directly in a folder to bronze, silver and gold."""
     lake = Lakehouse(spark, args.output_dir, args.database, codec=args.codec)
-    _summarise(lake.update(scan_folder(spark, args.input_dir, args.extension, recursive=False)))
+    videos = scan_folder(spark, args.input_dir, args.extension, recursive=False)
+    _summarise(lake.update(videos, args.retry))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -167,11 +169,11 @@ def _parser() -> argparse.ArgumentParser:
     videos = ["input_dir", "output_dir", "--extension"]
     commands = {
         "split": (_split, [*videos, "--seconds", "--ffmpeg"]),
-        "resplit": (_resplit, [*videos, "--seconds", "--ffmpeg"]),
+        "resplit": (_resplit, [*videos, "--seconds", "--ffmpeg", "--retry"]),
         "extract": (_extract, [*videos, "--image-format", "--fail-on-unreadable", "--opencv"]),
         "split-and-extract": (_split_and_extract, [*videos, "--seconds", "--ffmpeg", "--opencv"]),
         "refresh": (_refresh, [*videos, "--database", "--opencv"]),
-        "update": (_update, [*videos, "--database", "--opencv"]),
+        "update": (_update, [*videos, "--database", "--opencv", "--retry"]),
         "compact": (_compact, ["output_dir", "--database"]),
         "outdated": (_outdated, ["output_dir", "--save"]),
         "ingest": (_ingest, ["input_dir", "output_dir", "checkpoint", "--every"]),

@@ -30,13 +30,13 @@ def frame_name(
     return F.concat(stem(path), F.lit("_frame_"), frame_index, F.lit(image_format))
 
 
-def video_id(path: Column | str, modified: Column | str, arrival_id: Column) -> Column:
+def video_id(path: Column, modified: Column, length: Column, arrival_id: Column) -> Column:
     """128 bits, in hex, that stand for one version of one video.
 
     Outputs are filed under this id. Videos with equal names thus never overwrite each other's
     files, and files of an older version are never mistaken for finished work.
     """
-    version = F.to_json(F.array(F.unix_micros(modified), arrival_id.cast("bigint")))
+    version = F.to_json(F.array(F.unix_micros(modified), length, arrival_id.cast("bigint")))
     return F.left(F.sha2(F.concat(version, path), 256), F.lit(32))
 
 

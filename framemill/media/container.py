@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from framemill.media.jpeg import is_whole
+from framemill.media.jpeg import START_OF_IMAGE, is_whole
 from framemill.storage.files import FileBytes
 
 # Segment bounds and frame indexes are 32-bit columns; a header that claims more is damaged.
@@ -22,8 +22,8 @@ _GEOMETRY_BYTES = 44
 _UNIT_MATRIX = struct.pack(">9I", 1 << 16, 0, 0, 0, 1 << 16, 0, 0, 0, 1 << 30)
 _PLAIN_BRAND = b"isom\0\0\0\0isom"
 
-# Common sample formats that never hold JPEG images: H.264, HEVC, AV1, VP9, ProRes and AAC sound.
-_OTHER_CODECS = frozenset(b"avc1 avc3 hvc1 hev1 av01 vp09 apco apcs apcn apch ap4h mp4a".split())
+# The sample formats under which files declare Motion JPEG.
+_JPEG_FORMATS = ("jpeg", "mjpa", "MJPG")
 
 
 class UnreadableVideo(ValueError):
@@ -84,8 +84,11 @@ def read_header(video: bytes | FileBytes | None) -> Header:
 def read_motion_jpeg_header(video: bytes | FileBytes | None) -> Header:
     """`read_header`, but refusing other codecs, which would pass for videos without frames."""
     header = read_header(video)
-    if (codec := _find(header.style, b"stsd")[12:16]) in _OTHER_CODECS:
-        raise UnreadableVideo(f"samples in {codec.decode()} format need a plug-in cutter or codec")
+    declared = _find(header.style, b"stsd")[12:16].decode("latin-1")
+    if declared and declared not in _JPEG_FORMATS and header.sample_count:
+        start = int(header.chunk_offsets[0])
+        if video[start : start + 2] != START_OF_IMAGE:
+            raise UnreadableVideo(f"samples in format {declared!r} need a plug-in cutter or codec")
     return header
 
 

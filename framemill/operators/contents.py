@@ -23,9 +23,10 @@ def holds_content(rows: DataFrame) -> bool:
 
 
 def with_video_id(videos: DataFrame) -> DataFrame:
-    """Add `video_id`, which differs by path, modification time and, if present, `arrival_id`."""
+    """Add `video_id`, which differs by path, time, length and, if present, `arrival_id`."""
     arrival_id = F.col("arrival_id") if "arrival_id" in videos.columns else F.lit(None)
-    return videos.withColumn("video_id", video_id("path", "modificationTime", arrival_id))
+    version = map(F.col, ["path", "modificationTime", "length"])
+    return videos.withColumn("video_id", video_id(*version, arrival_id))
 
 
 def with_content(rows: DataFrame) -> DataFrame:

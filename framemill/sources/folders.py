@@ -57,7 +57,10 @@ def stream_folder(
     recursive: bool = True,
     files_per_batch: int = 100_000,
 ) -> DataFrame:
-    """A folder's listing as a stream that delivers each path once, even if it is written again."""
+    """A folder's listing as a stream that delivers each path once, even if it is written again.
+
+    Files must therefore appear whole: write them elsewhere or under a hidden name, then rename.
+    """
     folder = qualified(spark, folder)
     reader = (
         spark.readStream.format("binaryFile")

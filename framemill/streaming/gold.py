@@ -1,7 +1,7 @@
 """Building gold from images that other runs have written and recorded in a frame manifest.
 
-The stream of images may be a listing, as `stream_folder` gives. That is the cheaper form: only
-paths are joined, and each file is then read by the task that stores it.
+The stream of images must deliver each path once. It may be a listing, as `stream_folder` gives.
+That is the cheaper form: only paths are joined, and each file is read by the task that stores it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -60,7 +60,7 @@ class LateMetadataJoin:
 
     def run(self, images: DataFrame, manifest: DataFrame, run: StreamRun) -> None:
         """Follow both streams as one, so that a row on either side starts a batch."""
-        claims = image_claims(manifest).select(*_CLAIM, "recorded_at")
+        claims = image_claims(manifest).where(_is_claim()).select(*_CLAIM, "recorded_at")
         run.for_each_batch(images.unionByName(claims, allowMissingColumns=True), self._match)
 
     def pending(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from framemill.session import defaults, listing_defaults
 from framemill.sinks.parquet import parquet_options
-from framemill.storage.locations import child_names, escape_glob
+from framemill.storage.locations import child_names
 from framemill.storage.scratch import scratch_scope
 
 # No notice may be dropped for being late, so state is never expired. It is therefore kept on disk
@@ -36,8 +36,9 @@ class Batch(NamedTuple):
 class StreamRun:
     """Where a streaming job keeps its progress, and for how long it runs.
 
-    By default it works through all input that has arrived, and returns. With `every`, such as
-    '1 minute', it keeps looking for input until its query is stopped.
+    By default it works through all input that has arrived, which file and Kafka sources can tell,
+    and returns. Being stopped before that is an error, so that no caller takes part of the input
+    for all of it. With `every`, such as '1 minute', it looks for input until its query is stopped.
     """
 
     checkpoint: str
@@ -70,9 +71,12 @@ class StreamRun:
     def append_parquet(self, stream: DataFrame, target: str) -> DataFrame:
         """Append to a Parquet table through Spark's exactly-once file sink."""
         spark = stream.sparkSession
+        if child_names(spark, f"{target}/_spark_metadata") and not self._begun_batches(spark):
+            # The sink would pass over this stream's first batches, taking them for replays.
+            raise ValueError(f"{target} was written with another checkpoint than {self.checkpoint}")
         sink = stream.writeStream.format("parquet").options(path=target, **parquet_options(stream))
         self._run(spark, sink)
-        return spark.read.schema(stream.schema).parquet(escape_glob(target))
+        return spark.read.schema(stream.schema).parquet(target)
 
     def _begun_batches(self, spark: SparkSession) -> list[str]:
         return child_names(spark, f"{self.checkpoint}/offsets")
@@ -81,4 +85,7 @@ class StreamRun:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
         with defaults(spark, _STATE_DEFAULTS | listing_defaults(spark)):
-            writer.start().awaitTermination()
+            query = writer.start()
+            query.awaitTermination()
+        if not self.every and (query.status["isDataAvailable"] or not query.lastProgress):
+            raise InterruptedError(f"the stream at {self.checkpoint} was stopped; run it again")

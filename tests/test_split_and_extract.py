@@ -22,6 +22,7 @@ from framemill.sources.folders import scan_folder
 from tests.support.awkward_store import VIDEOS
 from tests.support.footage import frames_of, images, open_video, sha512, spans, video
 from tests.support.rows import bag, collected, file_row, files_in, frame, make_folder, notice
+from tests.support.stops import stop_before_commit
 
 
 @pytest.fixture(params=["rows", "small files", "large files"])
@@ -116,9 +117,10 @@ def test_a_restart_cuts_only_what_is_missing(spark, tmp_path):
     assert segment_manifest(spark, str(tmp_path)).read().count() == 3
 
 
-def test_a_rewritten_video_is_not_taken_for_done(spark, tmp_path):
+@pytest.mark.parametrize("hours", [1, 0], ids=["later", "at the same time"])
+def test_a_rewritten_video_is_not_taken_for_done(spark, tmp_path, hours):
     extract_frames(rows_of(spark, a=video(images(2))), str(tmp_path))
-    rewritten = frame(spark, "raw_videos", [file_row("a.mp4", video(images(1, "new")), hours=1)])
+    rewritten = frame(spark, "raw_videos", [file_row("a.mp4", video(images(1, "new")), hours)])
     (row,) = collected(extract_frames(rewritten, str(tmp_path)).rows)
     assert [(tmp_path / row["output_paths"]).read_bytes()] == images(1, "new")
 
@@ -249,6 +251,18 @@ def test_a_segment_folder_holds_exactly_the_current_versions(spark, tmp_path):
     assert folder.leftovers().isEmpty()
 
 
+def test_a_segment_folder_keeps_the_files_of_a_stopped_run_and_never_deletes_them(spark, tmp_path):
+    with stop_before_commit():
+        SegmentFolder(spark, str(tmp_path)).apply(originals(spark))
+    stopped = files_in(tmp_path / "videos")
+
+    restart = SegmentFolder(spark, str(tmp_path))
+    restart.apply(originals(spark))
+    assert files_in(tmp_path / "videos") == stopped
+    restart.apply(uploads(spark))
+    assert stopped.items() <= files_in(tmp_path / "videos").items()
+
+
 def test_a_segment_folder_lists_but_never_deletes_files_of_an_earlier_run(spark, tmp_path):
     SegmentFolder(spark, str(tmp_path)).apply(originals(spark))
     before = files_in(tmp_path / "videos")

@@ -235,6 +235,36 @@ def test_the_first_run_and_then_the_first_notice_decide_a_path(spark, tmp_path,
     assert bag(table, "path", "content", "run_number") == bag(expected)
 
 
+def test_a_run_that_is_stopped_early_does_not_pass_for_finished(spark, tmp_path, run):
+    inbox, begun = Inbox(spark, tmp_path, "video_arrivals"), threading.Event()
+    for n in range(20):
+        inbox.deliver(notice(n, "a"))
+
+    def stop_once_begun():
+        begun.wait(60)
+        for query in spark.streams.active:
+            query.stop()
+
+    def handle(batch):
+        begun.set()
+        time.sleep(0.5)
+
+    threading.Thread(target=stop_once_begun, daemon=True).start()
+    with pytest.raises(InterruptedError):
+        run.for_each_batch(inbox.stream(), handle)
+
+
+def test_a_target_is_read_by_its_log_and_refuses_another_checkpoint(spark, tmp_path, run):
+    inbox, target = Inbox(spark, tmp_path, "video_arrivals"), tmp_path / "target [1]"
+    inbox.deliver(notice(1, "a"))
+    run.append_parquet(inbox.stream(), str(target))
+    pq.write_table(arrow_table("video_arrivals", [notice(2, "b")]), target / "uncommitted.parquet")
+
+    assert bag(run.append_parquet(inbox.stream(), str(target)), "path") == bag([("a",)])
+    with pytest.raises(ValueError, match="another checkpoint"):
+        StreamRun(f"{tmp_path}/other").append_parquet(inbox.stream(), str(target))
+
+
 def test_brackets_in_a_path_repeat_no_row(spark, tmp_path, run):
     folder = f"{tmp_path}/flight [1]"
     spark.range(0, 9, numPartitions=3).write.parquet(folder)
