@@ -25,6 +25,9 @@ _PLAIN_BRAND = b"isom\0\0\0\0isom"
 # The sample formats under which files declare Motion JPEG.
 _JPEG_FORMATS = ("jpeg", "mjpa", "MJPG")
 
+# Under any other format, this many samples are looked at to tell whether they are JPEG even so.
+_TELLING_SAMPLES = 16
+
 
 class UnreadableVideo(ValueError):
     """The bytes hold no complete and consistent header of a movie that the job can read."""
@@ -85,9 +88,10 @@ def read_motion_jpeg_header(video: bytes | FileBytes | None) -> Header:
     """`read_header`, but refusing other codecs, which would pass for videos without frames."""
     header = read_header(video)
     declared = _find(header.style, b"stsd")[12:16].decode("latin-1")
-    if declared and declared not in _JPEG_FORMATS and header.sample_count:
-        start = int(header.chunk_offsets[0])
-        if video[start : start + 2] != START_OF_IMAGE:
+    if declared and declared not in _JPEG_FORMATS:
+        starts = header.samples().offsets[:_TELLING_SAMPLES].tolist()
+        beginnings = {video[start : start + 2] for start in starts if start + 2 <= len(video)}
+        if beginnings and START_OF_IMAGE not in beginnings:
             raise UnreadableVideo(f"samples in format {declared!r} need a plug-in cutter or codec")
     return header
 

@@ -146,15 +146,20 @@ class Table:
         else:
             write = Write(len(writes), mode if writes else "replace", token, uuid.uuid4().hex[:8])
             stored = self._store_rows(rows, write)
-            if write.mode == "upsert":
-                self._store(self._keys_to_store(stored, keys), write, "keys")
-            if self.writes() != writes:
-                raise RuntimeError(f"another job wrote to {self.location}; run this one again")
-            create_marker(self.spark, f"{self.location}/_done/{write.name}")
+            changes_nothing = write.mode == "upsert" and keys is None and stored.isEmpty()
+            if not changes_nothing:
+                self._finish(write, stored, keys)
         if self.name:
             self.publish()
         return stored
 
+    def _finish(self, write: Write, stored: DataFrame, keys: DataFrame | None) -> None:
+        if write.mode == "upsert":
+            self._store(self._keys_to_store(stored, keys), write, "keys")
+        if len(self.writes()) != write.number:
+            raise RuntimeError(f"another job wrote to {self.location}; run this one again")
+        create_marker(self.spark, f"{self.location}/_done/{write.name}")
+
     def _keys_to_store(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
         keys = (rows if keys is None else keys).select(*self.key).distinct()
         if not media_columns(rows):

@@ -52,11 +52,11 @@ class StreamRun:
         A stream that has never had input is given one empty batch, so that its tables exist.
         """
         spark = stream.sparkSession
-        begun_before = self._begun_batches(spark)
+        last_begun = self._last_begun(spark)
         handle = scratch_scope()(handle)
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            if str(number) in begun_before:
+            if number <= last_begun:
                 # `handle` may find its writes done and read nothing, yet the stream's own state
                 # only advances when the batch is computed.
                 rows.write.format("noop").mode("append").save()
@@ -65,21 +65,21 @@ class StreamRun:
             handle(Batch(rows, number, f"{origin}_{number}"))
 
         self._run(spark, stream.writeStream.outputMode(mode).foreachBatch(on_batch))
-        if not self._begun_batches(spark):
+        if self._last_begun(spark) < 0:
             handle(Batch(spark.createDataFrame([], stream.schema), 0, "no_input"))
 
     def append_parquet(self, stream: DataFrame, target: str) -> DataFrame:
         """Append to a Parquet table through Spark's exactly-once file sink."""
         spark = stream.sparkSession
-        if child_names(spark, f"{target}/_spark_metadata") and not self._begun_batches(spark):
-            # The sink would pass over this stream's first batches, taking them for replays.
+        if _last_batch(spark, f"{target}/_spark_metadata") > self._last_begun(spark):
+            # The sink would pass over this stream's next batches, taking them for replays.
             raise ValueError(f"{target} was written with another checkpoint than {self.checkpoint}")
         sink = stream.writeStream.format("parquet").options(path=target, **parquet_options(stream))
         self._run(spark, sink)
         return spark.read.schema(stream.schema).parquet(target)
 
-    def _begun_batches(self, spark: SparkSession) -> list[str]:
-        return child_names(spark, f"{self.checkpoint}/offsets")
+    def _last_begun(self, spark: SparkSession) -> int:
+        return _last_batch(spark, f"{self.checkpoint}/offsets")
 
     def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -89,3 +89,9 @@ class StreamRun:
             query.awaitTermination()
         if not self.every and (query.status["isDataAvailable"] or not query.lastProgress):
             raise InterruptedError(f"the stream at {self.checkpoint} was stopped; run it again")
+
+
+def _last_batch(spark: SparkSession, log_folder: str) -> int:
+    """The greatest batch number in one of a stream's logs, or -1 if it has none."""
+    numbers = (name.removesuffix(".compact") for name in child_names(spark, log_folder))
+    return max((int(number) for number in numbers if number.isdigit()), default=-1)

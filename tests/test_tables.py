@@ -44,6 +44,13 @@ def test_a_write_with_a_known_token_is_not_repeated(spark, tmp_path, pairs):
     assert bag(table.read()) == bag([("a", 1)])
 
 
+def test_an_upsert_of_nothing_gives_readers_nothing_more_to_read(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path), key=["k"])
+    table.replace(pairs(("a", 1)))
+    table.upsert(pairs())
+    assert len(table.live_writes()) == 1
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path))
     table.replace(pairs(("a", 1)))
