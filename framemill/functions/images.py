@@ -12,7 +12,3 @@ def starts_like_jpeg(content: Column | str) -> Column:
 
 def ends_like_jpeg(content: Column | str) -> Column:
     return F.endswith(content, F.lit(END_OF_IMAGE))
-
-
-def is_whole_jpeg(content: Column | str) -> Column:
-    return starts_like_jpeg(content) & ends_like_jpeg(content)

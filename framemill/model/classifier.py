@@ -11,10 +11,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framemill.functions.images import is_whole_jpeg
 from framemill.media.jpeg import decode_grey
 from framemill.model.features import FEATURE_COUNT, Decoder, with_features
-from framemill.operators.balance import spread_if_small
 from framemill.sinks.tables import Table
 from framemill.storage.locations import escape_glob, qualified
 from framemill.storage.scratch import materialize
@@ -52,10 +50,8 @@ def train(
     held-out images.
     """
     spark = images.sparkSession
-    whole = images.select("path", "modificationTime", "content").where(is_whole_jpeg("content"))
-    labelled = whole.join(settled_labels(verdicts), "path")
-    spread = spread_if_small(labelled, "path", source=images)
-    examples = materialize(with_features(spread, decode), "examples")
+    labelled = with_features(images.join(settled_labels(verdicts), "path"), decode, source=images)
+    examples = materialize(labelled.where("is_whole"), "examples")
     is_held_out = F.col("modificationTime") >= F.lit(holdout_from)
     training = examples.where(~is_held_out & F.isnotnull("features"))
 
@@ -86,7 +82,7 @@ def classify(
     name = training_report(spark, model_dir).read().first().model
     saved = escape_glob(qualified(spark, f"{model_dir}/{name}"))
     model = PipelineModel.load(saved) if name else None
-    described = with_features(spread_if_small(images.select("path", "content"), "path"), decode)
+    described = with_features(images, decode).select("path", "features")
     return predictions.replace(_predict(model, described))
 
 

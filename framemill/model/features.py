@@ -5,12 +5,14 @@ anywhere in the picture. So the features are the strongest contrasts at several
 depend neither on the patch's position nor on the picture's size or exposure.
 """
 
+import contextlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from framemill.media.jpeg import is_whole
+from framemill.media.jpeg import decode_grey, is_whole
+from framemill.operators.balance import spread_if_small
 from framemill.operators.rowwise import expand_rows
 
 PATCH_SIZES = (1, 2, 4, 8)
@@ -20,17 +22,27 @@ FEATURE_COUNT = 1 + 2 * len(PATCH_SIZES)
 Decoder = Callable[[bytes], np.ndarray]
 
 
-def with_features(images: DataFrame, decode: Decoder) -> DataFrame:
-    """Replace `content` by `features`, which is null for an image that can't be decoded."""
+def with_features(
+    images: DataFrame, decode: Decoder = decode_grey, source: DataFrame | None = None
+) -> DataFrame:
+    """Replace `content` by `is_whole` and `features`, which is null if it can't be decoded.
 
-    def measure(image: bytes | None) -> Iterator[dict]:
-        try:
-            pixels = decode(image) if image and is_whole(image) else None
-        except ValueError:
-            pixels = None
-        yield {} if pixels is None else {"features": contrast_features(pixels)}
+    Rows that have their features already pass through, so stored ones can serve several jobs.
+    `source` is the table that the images were picked from, if they are the result of a join.
+    """
+    if "features" in images.columns:
+        return images
 
-    return expand_rows(images, measure, ["content"], "features array<double>", drop=["content"])
+    def measure(image: bytes | None) -> Iterator[dict]:
+        row = {"is_whole": is_whole(image or b"")}
+        if row["is_whole"]:
+            with contextlib.suppress(ValueError):
+                row["features"] = contrast_features(decode(image))
+        yield row
+
+    spread = spread_if_small(images, "path", source=source)
+    outputs = "is_whole boolean, features array<double>"
+    return expand_rows(spread, measure, ["content"], outputs, drop=["content"])
 
 
 def contrast_features(pixels: np.ndarray) -> list[float]:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framemill.functions.paths import has_extension
 from framemill.model.classifier import classify, train, training_report
+from framemill.model.features import with_features
 from framemill.sinks.tables import Table
 from framemill.sources.store import read_table
-from framemill.storage.scratch import scratch_folder
+from framemill.storage.scratch import materialize, scratch_folder
 
 HOLDOUT_FROM = datetime(2024, 5, 1, tzinfo=UTC)
 
@@ -34,9 +35,12 @@ def classify_frame_images(
     The model is the one that was saved in `output_dir`; if there is none, it is trained first.
     """
     model_dir = output_dir or scratch_folder(spark, "model")
+    images = _images(spark, data_dir)
     if not training_report(spark, model_dir).exists():
-        train_frame_classifier(spark, data_dir, model_dir)
-    return classify(_images(spark, data_dir), model_dir, Table(spark, f"{model_dir}/predictions"))
+        # Training and scoring share one pass over the images' bytes.
+        images = materialize(with_features(images), "features")
+        train(images, read_table(spark, data_dir, "frame_labels"), model_dir, HOLDOUT_FROM)
+    return classify(images, model_dir, Table(spark, f"{model_dir}/predictions"))
 
 
 def _images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,18 @@ def test_any_size_is_scored_and_only_trained_labels_are_predicted(spark, tmp_pat
     assert bag(report, "held_out_count", "accuracy") == bag([(3, 0.0)])
 
 
+def test_a_supplied_decoder_is_used_for_training_and_scoring(spark, tmp_path):
+    # The images are made up and hold no picture; only the stand-in decoder can read them.
+    def decode(content):
+        return np.full((8, 8), len(content), np.uint8)
+
+    images = frame(spark, "frame_images", [file_row("a", image("a"))])
+    labels = frame(spark, "frame_labels", [verdict("a", "empty")])
+    train(images, labels, f"{tmp_path}/model", at(5), decode)
+    scores = classify(images, f"{tmp_path}/model", Table(spark, f"{tmp_path}/scores"), decode)
+    assert bag(scores) == bag([("a", "empty", 1.0)])
+
+
 def test_without_labels_nothing_is_predicted(spark, tmp_path):
     images = frame(spark, "frame_images", [file_row("a", picture((8, 8), 0))])
     train(images, frame(spark, "frame_labels", []), str(tmp_path / "model"), holdout_from=at(5))
