@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import contextlib
+import functools
 import uuid
-from collections.abc import Iterator
-from contextvars import ContextVar
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,20 +23,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return location
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once, into a scratch folder, which also tells Spark their true size."""
     spark = rows.sparkSession
     location = scratch_folder(spark, purpose)
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression=compression)
     return spark.read.schema(rows.schema).parquet(escape_glob(location))
 
 
 @contextlib.contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """When this block ends, delete the scratch folders that were made within it, and no others.
 
-    Whatever the block hands on must therefore be stored elsewhere.
+    Whatever the block hands on must therefore be stored elsewhere. To that end it is given a
+    `materialize` whose folders outlast it.
     """
+    outside = copy_context()
     with contextlib.ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+        yield functools.partial(outside.run, materialize)
