@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType
 
 from framemill.operators.balance import can_broadcast
+from framemill.storage.scratch import materialize
 
 # Keys are counted by hash bucket, which bounds both the shuffle of the counts and their broadcast.
 KEY_BUCKETS = 1 << 17
@@ -18,6 +19,9 @@ KEY_BUCKETS = 1 << 17
 ROWS_PER_SALT = 2_000
 MAX_SALTS = KEY_BUCKETS // 8
 
+# The size of the bitmap in `narrow_to`, in 64-bit words, and so the most rows it can broadcast.
+BITMAP_WORDS = 1 << 20
+
 
 def join_lookup(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Inner or left join of `many` with `one`, which has at most one row per `key`.
@@ -46,6 +50,36 @@ def join_lookup(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -
     return joined.drop("_bucket", "_salts", "_salt")
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most `rows` whose `key` isn't in `wanted`, and none whose key is.
+
+    The test is a bitmap of fixed size. With very many wanted keys it only lets more rows through.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def matching_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` is in `wanted`. Few of the others, if any, are shuffled."""
+    keys = _sized_keys(wanted, key)
+    if can_broadcast(keys):
+        return rows.join(keys, key, "left_semi").select(*rows.columns)
+    return join_lookup(narrow_to(rows, keys, key), keys, key).select(*rows.columns)
+
+
+def other_rows(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` is not in `unwanted`."""
+    keys = _sized_keys(unwanted, key)
+    if can_broadcast(keys):
+        return rows.join(keys, key, "left_anti").select(*rows.columns)
+    marked = join_lookup(rows, keys.withColumn("_unwanted", F.lit(True)), key, "left")
+    return marked.where(F.isnull("_unwanted")).select(*rows.columns)
+
+
 def sum_before(
     rows: DataFrame, value: str, keys: Sequence[str], blocks: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -62,6 +96,12 @@ def max_before(
     return greatest.withColumnRenamed("_before", "max_before")
 
 
+def _sized_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The rows' keys, either few enough to broadcast, or else distinct and of known size."""
+    keys = rows.select(key)
+    return keys if can_broadcast(keys) else materialize(keys.distinct(), "keys")
+
+
 def _scan(
     rows: DataFrame,
     value: str,
