@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 from framemill.llm.columns import text_or_empty
 
-# The size of the bitmap in `narrow_to`, in 64-bit words, and so the most rows it can broadcast.
-BITMAP_WORDS = 1 << 20
-
 
 def document_key(id_col: str, text_col: str, *more_cols: str) -> Column:
     """A value that is never null, tells documents apart, and sorts by id with null ids last."""
@@ -34,16 +31,3 @@ def attach(
     on = spare_name(docs, f"{name}_key")
     packed = facts.select(F.col("key").alias(on), F.struct(*facts.columns).alias(name))
     return docs.withColumn(on, key).join(packed, on, how).drop(on)
-
-
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, most `rows` whose `key` isn't in `wanted`, and none whose key is.
-
-    The test is a bitmap of fixed size. With very many wanted keys it only lets more rows through.
-    """
-    hashed = F.xxhash64(key)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framemill.llm.columns import bind, filled_lines, positions, text_or_empty, trimmed
-from framemill.llm.keys import attach, document_key, narrow_to, spare_name
-from framemill.operators.skew import join_lookup
+from framemill.llm.keys import attach, document_key, spare_name
+from framemill.operators.skew import join_lookup, narrow_to
 from framemill.storage.scratch import materialize, scratch_scope
 
 _RESULTS = ("n_lines", "n_removed_lines", "deduplicated_text")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from framemill.llm.batches import map_texts, offsets, shingle_sets, to_lists
 from framemill.llm.bucket_links import BLOCK_SHINGLES, pivot_links, remaining_links
 from framemill.llm.components import connected_components
-from framemill.llm.keys import document_key, narrow_to, spare_name
+from framemill.llm.keys import document_key, spare_name
 from framemill.llm.superminhash import Banding, signatures
-from framemill.operators.skew import join_lookup
+from framemill.operators.skew import join_lookup, narrow_to
 from framemill.storage.scratch import materialize, scratch_scope
 
 

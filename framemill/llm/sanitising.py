@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framemill.llm.columns import bind, running, text_or_empty
-from framemill.llm.keys import attach, document_key, narrow_to, spare_name
+from framemill.llm.keys import attach, document_key, spare_name
 from framemill.llm.personal_data import find_spans, personal_spans
-from framemill.operators.skew import join_lookup
+from framemill.operators.skew import join_lookup, narrow_to
 from framemill.storage.scratch import materialize, scratch_scope
 
 REMOVED = "[REMOVED]"
