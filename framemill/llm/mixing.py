@@ -60,16 +60,24 @@ class Mix:
             "source",
         )
 
-    def rows(self) -> DataFrame:
-        """The input's rows, once per draw, with `shard` and `position`, and in that order."""
+    def rows(self, with_places: bool = True) -> DataFrame:
+        """The input's rows, once per draw, in the order of their `shard` and `position`.
+
+        Those two are added as columns, unless `with_places` is off.
+        """
         name = spare_name(self.docs, "draw")
         draw, text = F.col(name), F.col(self.text_col)
         leading_words = F.format_string(f"^(?:{SPACE}*+{NON_SPACE}++){{%d}}+", draw.words)
         shortened = F.when(draw.words < draw["size"], F.regexp_substr(text, leading_words))
-        columns = {self.text_col: shortened.otherwise(text), "shard": draw.shard}
-        drawn = attach(self.docs, self.key, self.draws, name, "inner")
-        placed = drawn.withColumns({**columns, "position": draw.position}).drop(name)
-        return placed.repartition("shard").sortWithinPartitions("shard", "position")
+        places = {"shard": draw.shard, "position": draw.position}
+        return (
+            attach(self.docs, self.key, self.draws, name, "inner")
+            .withColumn(self.text_col, shortened.otherwise(text))
+            .repartition(draw.shard)
+            .sortWithinPartitions(*places.values())
+            .withColumns(places if with_places else {})
+            .drop(name)
+        )
 
 
 def mix_sources(
