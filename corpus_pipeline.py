@@ -33,8 +33,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw whole documents by their source's weight; one that is drawn twice has two rows."""
-    mixed = queries.training_mix(docs, whole_documents=True).rows()
-    return mixed.drop(*{"shard", "position"}.difference(docs.columns))
+    return queries.training_mix(docs, whole_documents=True).rows(with_places=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
