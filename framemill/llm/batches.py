@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from framemill.llm.columns import text_or_empty
 
 # Working arrays are many times the size of their texts, so a batch is taken in parts of this size.
-PART_BYTES = 2 << 20
+PART_BYTES = 1 << 20
 
 # The increment and multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -31,9 +31,12 @@ class Words(NamedTuple):
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that `compute` makes of the texts, which it is given in parts and never null."""
 
-    def on_texts(texts: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([compute(texts[part]) for part in parts(sizes, PART_BYTES)])
+    def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in parts(pc.binary_length(texts).to_numpy(), PART_BYTES):
+                yield compute(texts[part])
+            # A worker lives on after its task, and would otherwise hold on to its peak memory.
+            pa.default_memory_pool().release_unused()
 
     # Otherwise a filter on the result would have Spark compute it twice.
     return F.arrow_udf(on_texts, returns).asNondeterministic()(text_or_empty(text))

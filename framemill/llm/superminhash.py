@@ -16,7 +16,7 @@ from framemill.llm.batches import GOLDEN_GAMMA, mix, offsets, owners, parts
 EMPTY = np.uint64(2**64 - 1)
 
 # Each element that is still drawing holds a permutation of the slots.
-_ELEMENTS_AT_ONCE = 100_000
+_ELEMENTS_AT_ONCE = 32_000
 
 
 class Banding(NamedTuple):
