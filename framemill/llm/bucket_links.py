@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from framemill.llm.batches import offsets, run_totals
 from framemill.llm.components import LINK_SCHEMA, link_batch
-from framemill.operators.skew import join_lookup
+from framemill.operators.skew import join_lookup, narrow_to
 from framemill.storage.scratch import materialize
 
 # One side of a tile holds about this many shingles. A set counts as a thousand at least, since the
@@ -30,8 +30,9 @@ def pivot_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
 
     `sets` has the `shingles` of every `node`.
     """
-    pairs = members.select("node", "pivot").distinct().join(sets, "node")
-    pivots = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+    pairs = members.select("node", "pivot").distinct()
+    pairs = pairs.join(narrow_to(sets, members, "node"), "node")
+    pivots = narrow_to(sets.toDF("pivot", "pivot_shingles"), members, "pivot")
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     total = (F.size("shingles") + F.size("pivot_shingles")).cast("long")
     confirmed = join_lookup(pairs, pivots, "pivot").where(_is_similar(shared, total, threshold))
@@ -57,8 +58,8 @@ def remaining_links(
         F.col("stray_blocks") + F.pmod(spread, "main_blocks")
     )
     partners = F.col("stray_blocks") + F.when(is_stray, F.col("main_blocks")).otherwise(0)
-    placed = join_lookup(labelled, unsettled, "bucket").join(sets, "node")
-    placed = placed.withColumn("block", block)
+    placed = materialize(join_lookup(labelled, unsettled, "bucket"), "unsettled-members")
+    placed = placed.join(narrow_to(sets, placed, "node"), "node").withColumn("block", block)
     placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tiles = placed.select(
         "bucket",
