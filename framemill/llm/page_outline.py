@@ -81,7 +81,7 @@ def outline(html: str) -> Outline:
         wanted = in_article
     else:
         prose = [element for element in visible if element.tag not in ("", "html", "body")]
-        fullest = max(prose, key=lambda element: element.prose_chars, default=None)
+        fullest = max(reversed(prose), key=lambda element: element.prose_chars, default=None)
         in_article = covered([fullest.span] if fullest else [], len(blocks))
         wanted = [own or not links for own, links in zip(in_article, reader.mostly_links)]
 
