@@ -3,15 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Segment bounds are 32-bit columns. A video that lasts longer is reported instead of being cut.
+LAST_SECOND = 2**31 - 1
+TOO_LONG = f"segments can't be numbered beyond second {LAST_SECOND}"
+
 
 def planned_seconds(duration: Column, clamp: bool = False) -> Column:
     """The second at which a video's last segment ends.
 
     It is the duration plus one half, rounded half to even: 30.0 gives 30, 60.3 gives 61, and an
     odd whole duration overshoots, so 31.0 gives 32. Existing segment names depend on this. With
-    `clamp` it is the duration rounded up instead.
+    `clamp` it is the duration rounded up instead. It is null beyond `LAST_SECOND`.
     """
-    return (F.ceil(duration) if clamp else F.rint(duration + 0.5)).cast("int")
+    return (F.ceil(duration) if clamp else F.rint(duration + 0.5)).try_cast("int")
 
 
 def segment_starts(duration: Column, seconds: Column, clamp: bool = False) -> Column:
@@ -22,4 +26,4 @@ def segment_starts(duration: Column, seconds: Column, clamp: bool = False) -> Co
 
 def segment_end(start_s: Column, duration: Column, seconds: Column, clamp: bool = False) -> Column:
     """The exclusive end of the segment that starts at `start_s`."""
-    return F.least(start_s + seconds, planned_seconds(duration, clamp))
+    return start_s + F.least(seconds, planned_seconds(duration, clamp) - start_s)

@@ -4,6 +4,7 @@ Box layouts follow ISO/IEC 14496-12. Only the header is parsed; the media data i
 task is given a range of samples.
 """
 
+import re
 import struct
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -11,22 +12,24 @@ from typing import NamedTuple
 
 import numpy as np
 
-from framemill.media.jpeg import START_OF_IMAGE, is_whole
+from framemill.media.jpeg import is_whole
 from framemill.storage.files import FileBytes
 
-# Segment bounds and frame indexes are 32-bit columns; a header that claims more is damaged.
-_MAX_SECONDS = _MAX_SAMPLES = 2_000_000_000
-
 # The end of a track header: a 3x3 display matrix, then width and height.
 _GEOMETRY_BYTES = 44
 _UNIT_MATRIX = struct.pack(">9I", 1 << 16, 0, 0, 0, 1 << 16, 0, 0, 0, 1 << 30)
 _PLAIN_BRAND = b"isom\0\0\0\0isom"
 
-# The sample formats under which files declare Motion JPEG.
-_JPEG_FORMATS = ("jpeg", "mjpa", "MJPG")
+# Sample formats of codecs other than Motion JPEG: ProRes, AV1, H.264, H.265, H.263, VP8 and VP9.
+_OTHER_CODECS = frozenset(
+    "ap4h ap4x apch apcn apco apcs av01 avc1 avc3 dvh1 dvhe hev1 hvc1 h263 s263 vp08 vp09".split()
+)
+
+# The format `mp4v` names its codec in a descriptor, where this object type stands for JPEG.
+_OBJECT_TYPE = re.compile(rb"esds.{4}\x03[\x80-\xff]*.{4}\x04[\x80-\xff]*.(.)", re.DOTALL)
+_JPEG_OBJECT_TYPE = b"\x6c"
 
-# Under any other format, this many samples are looked at to tell whether they are JPEG even so.
-_TELLING_SAMPLES = 16
+FRAGMENTED = "the video is fragmented, which takes plug-in tools to measure, cut or decode"
 
 
 class UnreadableVideo(ValueError):
@@ -45,12 +48,14 @@ class Samples(NamedTuple):
 class Header:
     """A video's duration and the run-length tables of its first track.
 
-    `style` holds the boxes that a segment inherits: file brand, picture geometry and codec.
+    `style` holds the boxes that a segment inherits: file brand, picture geometry and codec. A video
+    `is_fragmented` if its tables are empty because its samples are listed in later boxes.
     """
 
     duration: float
     timescale: int
     sample_count: int
+    is_fragmented: bool
     style: bytes
     file_size: int
     time_runs: np.ndarray
@@ -58,6 +63,11 @@ class Header:
     chunk_offsets: np.ndarray
     chunk_samples: np.ndarray
 
+    def seconds_of(self, count: int) -> float:
+        """How long the first `count` samples are shown."""
+        run_starts = np.minimum(_totals_before(self.time_runs[:, 0]), count)
+        return int(np.diff(run_starts) @ self.time_runs[:, 1]) / self.timescale
+
     def samples(self) -> Samples:
         """Expand the tables. Samples that outnumber the file's bytes can't be in it."""
         count = min(self.sample_count, self.file_size)
@@ -74,25 +84,29 @@ class Header:
         return Samples(ticks, offsets[:-1], sizes)
 
 
-def read_header(video: bytes | FileBytes | None) -> Header:
-    """Parse a video's header, stepping over its media data, or raise `UnreadableVideo`."""
+def read_header(video: bytes | FileBytes | None, movie_clock: bool = True) -> Header:
+    """Parse a video's header, stepping over its media data, or raise `UnreadableVideo`.
+
+    Without `movie_clock` the duration is the first track's, so a damaged `mvhd` does no harm.
+    """
     if not video:
         raise UnreadableVideo("the video has no content")
     try:
-        return _parse(video)
+        return _parse(video, movie_clock)
     except struct.error as error:
         raise UnreadableVideo("a header box is cut short") from error
 
 
 def read_motion_jpeg_header(video: bytes | FileBytes | None) -> Header:
-    """`read_header`, but refusing other codecs, which would pass for videos without frames."""
+    """`read_header`, but refusing the videos that would wrongly pass for ones without frames."""
     header = read_header(video)
-    declared = _find(header.style, b"stsd")[12:16].decode("latin-1")
-    if declared and declared not in _JPEG_FORMATS:
-        starts = header.samples().offsets[:_TELLING_SAMPLES].tolist()
-        beginnings = {video[start : start + 2] for start in starts if start + 2 <= len(video)}
-        if beginnings and START_OF_IMAGE not in beginnings:
-            raise UnreadableVideo(f"samples in format {declared!r} need a plug-in cutter or codec")
+    if header.is_fragmented:
+        raise UnreadableVideo(FRAGMENTED)
+    description = _find(header.style, b"stsd")
+    declared = description[12:16].decode("latin-1")
+    object_type = _OBJECT_TYPE.search(description)
+    if declared in _OTHER_CODECS or (object_type and object_type[1] != _JPEG_OBJECT_TYPE):
+        raise UnreadableVideo(f"samples in format {declared!r} need a plug-in cutter or codec")
     return header
 
 
@@ -175,14 +189,14 @@ def _movie_box(
     return _box(b"moov", _box(b"mvhd", clock, playback), _box(b"trak", track, media))
 
 
-def _parse(video: bytes | FileBytes) -> Header:
+def _parse(video: bytes | FileBytes, movie_clock: bool) -> Header:
     # A long recording's header has hundreds of megabytes, so inner boxes are views, not copies.
     movie = memoryview(_require(video, b"moov"))
     track = _require(movie, b"trak")
     media = _require(track, b"mdia")
     tables = _require(_require(media, b"minf"), b"stbl")
-    movie_timescale, movie_ticks = _clock(_require(movie, b"mvhd"))
-    timescale, _ = _clock(_require(media, b"mdhd"))
+    timescale, _ = track_clock = _clock(_require(media, b"mdhd"))
+    movie_timescale, movie_ticks = _clock(_require(movie, b"mvhd")) if movie_clock else track_clock
 
     size_table = _require(tables, b"stsz")
     fixed_size, count = struct.unpack_from(">4xII", size_table)
@@ -193,14 +207,13 @@ def _parse(video: bytes | FileBytes) -> Header:
     chunk_samples = _samples_per_chunk(_require(tables, b"stsc"), len(offsets))
     if not count == time_runs[:, 0].sum() == chunk_samples.sum():
         raise UnreadableVideo("the sample tables disagree on the number of samples")
-    if movie_ticks > _MAX_SECONDS * movie_timescale or count > _MAX_SAMPLES:
-        raise UnreadableVideo("the header claims an impossible length")
 
     geometry = bytes(_find(track, b"tkhd") or b"").rjust(_GEOMETRY_BYTES, b"\0")[-_GEOMETRY_BYTES:]
     return Header(
         duration=movie_ticks / movie_timescale,
         timescale=timescale,
         sample_count=count,
+        is_fragmented=not count and _find(video, b"moof") is not None,
         style=_box(b"ftyp", _find(video, b"ftyp") or _PLAIN_BRAND)
         + _box(b"tkhd", geometry)
         + _box(b"stsd", _find(tables, b"stsd") or bytes(8)),

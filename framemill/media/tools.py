@@ -21,6 +21,11 @@ class ToolMissing(RuntimeError):
     """The tool is not installed on this executor. No video is to blame, so the job fails."""
 
 
+class Prober(Protocol):
+    def duration(self, source: str) -> float:
+        """How many seconds the video `source` lasts."""
+
+
 class Cutter(Protocol):
     def cut(self, source: str, start_s: int, end_s: int, target: str) -> None:
         """Write the seconds [start_s, end_s) of the video `source` to the new file `target`."""
@@ -37,6 +42,18 @@ class Codec(Protocol):
         """The pixels as a JPEG file."""
 
 
+@dataclass(frozen=True)
+class FfprobeProber:
+    """Measures whatever ffmpeg can read, fragmented files included."""
+
+    executable: str = "ffprobe"
+    timeout_s: float = 3600
+
+    def duration(self, source: str) -> float:
+        query = ["-show_entries", "format=duration", "-of", "csv=p=0"]
+        return float(_run(self.executable, [*query, "-i", source], self.timeout_s))
+
+
 @dataclass(frozen=True)
 class FfmpegCutter:
     """Copies streams without re-encoding, so a cut starts at the key frame before `start_s`."""
@@ -45,17 +62,8 @@ class FfmpegCutter:
     timeout_s: float = 3600
 
     def cut(self, source: str, start_s: int, end_s: int, target: str) -> None:
-        if not shutil.which(self.executable):
-            raise ToolMissing(f"{self.executable} must be installed on every executor")
-        command = [self.executable, "-nostdin", "-loglevel", "error"]
-        command += ["-ss", str(start_s), "-i", source, "-t", str(end_s - start_s)]
-        command += ["-codec", "copy", target]
-        finished = subprocess.run(command, capture_output=True, timeout=self.timeout_s)
-        if finished.returncode:
-            message = finished.stderr.decode(errors="replace").strip()
-            message = f"{self.executable} ended with status {finished.returncode}: {message}"
-            disk_is_full = os.strerror(errno.ENOSPC) in message
-            raise OSError(errno.ENOSPC, message) if disk_is_full else OSError(message)
+        span = ["-ss", str(start_s), "-i", source, "-t", str(end_s - start_s)]
+        _run(self.executable, ["-nostdin", *span, "-codec", "copy", target], self.timeout_s)
 
 
 @dataclass(frozen=True)
@@ -95,6 +103,20 @@ def decode_grey_with_opencv(image: bytes) -> np.ndarray:
     return pixels
 
 
+def _run(executable: str, arguments: list[str], timeout_s: float) -> bytes:
+    """What one of the ffmpeg programs prints."""
+    if not shutil.which(executable):
+        raise ToolMissing(f"{executable} must be installed on every executor")
+    command = [executable, "-loglevel", "error", *arguments]
+    finished = subprocess.run(command, capture_output=True, timeout=timeout_s)
+    if finished.returncode:
+        message = finished.stderr.decode(errors="replace").strip()
+        message = f"{executable} ended with status {finished.returncode}: {message}"
+        disk_is_full = os.strerror(errno.ENOSPC) in message
+        raise OSError(errno.ENOSPC, message) if disk_is_full else OSError(message)
+    return finished.stdout
+
+
 def _opencv() -> ModuleType:
     try:
         import cv2

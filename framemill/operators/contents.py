@@ -33,21 +33,24 @@ def with_content(rows: DataFrame) -> DataFrame:
     """Add the `content` of each listed file, and refresh its `length`; other rows have it already.
 
     Unlike a folder scan this lists nothing, so it scales to billions of images. A file that is
-    gone or forbidden has null content and length.
+    gone or forbidden has null content and length. Rows without `modificationTime` get the file's.
     """
     if holds_content(rows):
         return rows
 
+    is_timed = "modificationTime" in rows.columns
+
     def load(path: str) -> Iterator[dict]:
         try:
             content = files.read_bytes(path)
+            time = {} if is_timed else {"modificationTime": files.stamp(path).modified_us}
         except files.UNAVAILABLE:
             yield {}
         else:
-            yield {"length": len(content), "content": content}
+            yield {"length": len(content), "content": content, **time}
 
     spread = rows if rows.isStreaming else spread_by_bytes(rows, F.col("length"), *rows.columns)
-    outputs = "length bigint, content binary"
+    outputs = "length bigint, content binary" + ("" if is_timed else ", modificationTime timestamp")
     return expand_rows(spread, load, ["path"], outputs, threads=io_threads(rows.sparkSession))
 
 

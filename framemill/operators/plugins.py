@@ -1,9 +1,10 @@
 """Cutting and decoding through tools that the user supplies, for videos of any codec.
 
-Spark plans the pieces from each video's header and deals them out; a tool only ever sees one piece.
+Spark plans the pieces of each video and deals them out; a tool only ever sees one piece.
 """
 
 import contextlib
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -12,14 +13,17 @@ from pyspark.sql import functions as F
 
 from framemill.functions.names import output_path
 from framemill.functions.paths import extension
-from framemill.media.tools import Codec, Cutter, ToolMissing
+from framemill.functions.spans import TOO_LONG, planned_seconds
+from framemill.media.tools import Codec, Cutter, Prober, ToolMissing
 from framemill.operators.balance import spread_by_bytes, spread_if_small
 from framemill.operators.contents import holds_content, with_content_hash, with_video_id
-from framemill.operators.probe import probe_videos
+from framemill.operators.probe import count_samples, probe_videos
 from framemill.operators.rowwise import describe, expand_rows
 from framemill.operators.segments import plan_segments
+from framemill.operators.skew import join_lookup
 from framemill.sinks.files import make_files, write_files
 from framemill.storage.files import OUTAGES, mounted
+from framemill.storage.locations import qualified
 from framemill.storage.scratch import materialize, scratch_folder
 
 # A longer video is decoded in stretches of this many frames, or a little over two minutes at 30 a
@@ -31,14 +35,23 @@ class ToolFailure(ValueError):
     """A tool could not handle one piece of one video."""
 
 
-def cut_segments_with(cutter: Cutter, videos: DataFrame, folder: str, seconds: int) -> DataFrame:
+def cut_segments_with(
+    cutter: Cutter, videos: DataFrame, folder: str, seconds: int, prober: Prober | None = None
+) -> DataFrame:
     """Cut each video through `cutter`, which is called once per segment, on any executor.
 
-    Gives the columns of `write_segments`; `frame_count` is null, as only the tool knows it.
+    Durations come from the `prober` if there is one, else from the headers. Gives the columns of
+    `write_segments`; `frame_count` is read from each segment's own header, and is null where that
+    can't be done, as is `first_frame_s`.
     """
-    segments = plan_segments(_probed_files(videos), [seconds]).withColumns(
+    folder = qualified(videos.sparkSession, folder)
+    duration = F.col("duration_in_secs")
+    error = F.coalesce("error", F.when(F.isnull(planned_seconds(duration)), TOO_LONG))
+    probed = _probed_files(videos, prober).withColumn("error", error)
+    probed = probed.withColumn("duration_in_secs", F.when(F.isnull("error"), duration))
+    segments = plan_segments(probed, [seconds]).withColumns(
         {
-            "frame_count": F.lit(None).cast("int"),
+            "first_frame_s": F.lit(None).cast("double"),
             "rel_path": output_path("video_id", F.col("start_s"), "file_name"),
         }
     )
@@ -50,51 +63,89 @@ def cut_segments_with(cutter: Cutter, videos: DataFrame, folder: str, seconds: i
         with _blaming_the_video():
             cutter.cut(mounted(source), start_s, end_s, mounted(target))
 
-    return make_files(
+    written = make_files(
         spread.sortWithinPartitions("video_id", "start_s"),
         folder,
         cut,
         ["file", "start_s", "end_s"],
         drop=["file", "video_id", "sample_count", "segment_seconds"],
     )
+    segment_file = F.when(F.isnull("error"), F.concat(F.lit(f"{folder}/"), "rel_path"))
+    return count_samples(written, segment_file, "frame_count")
 
 
 def read_frames_with(codec: Codec, videos: DataFrame, hashed: bool = False) -> DataFrame:
     """`read_frames` through `codec`, which is called once per stretch; `time_s` is null.
 
-    A video's last stretch is open-ended, so no frame is lost if its header lists too few or can't
-    be read. An unreadable frame ends only its own stretch. If the codec raises, the frames so far
-    stay and one more row has the `error`.
+    A video's frames end before the first that the codec can't read. If it raises there, or if the
+    header lists more, one more row has the `error`. The last stretch is open-ended, so no frame is
+    lost if the header lists too few or can't be read.
     """
-
-    def transcode(source: str | None, first_index: int, limit: int | None) -> Iterator[dict]:
-        index = None
+    probed = _probed_files(with_content_hash(videos) if hashed else videos)
+    is_long = F.zeroifnull("sample_count") > STRETCH_FRAMES
+    frames, long = _decode_stretches(codec, probed.where(~is_long)), probed.where(is_long)
+    if not long.isEmpty():
+        # Whether a stretch counts is known only when all before it are done, so they are stored.
+        decoded = materialize(_decode_stretches(codec, long), "stretches", "uncompressed")
+        stopped = decoded.where(F.isnotnull("error")).groupBy("video_id")
+        stops = materialize(stopped.agg(F.min("stretch").alias("last_stretch")), "stops")
+        counts = F.isnull("last_stretch") | (F.col("stretch") <= F.col("last_stretch"))
+        reached = join_lookup(decoded, stops, "video_id", "left").where(counts)
+        frames = frames.unionByName(reached.drop("last_stretch"))
+    return frames.drop("stretch")
+
+
+def _decode_stretches(codec: Codec, probed: DataFrame) -> DataFrame:
+    def transcode(source: str | None, first: int, listed: int, limit: int | None) -> Iterator[dict]:
+        count = 0
         try:
-            if source is None:
-                raise ToolFailure("the video has no content")
             with _blaming_the_video():
-                stretch = islice(codec.decode(mounted(source), first_index), limit)
-                for index, pixels in enumerate(stretch, first_index):
-                    yield {"frame_index": index, "image": codec.encode(pixels)}
+                for pixels in islice(codec.decode(_local(source), first), limit):
+                    yield {"frame_index": first + count, "image": codec.encode(pixels)}
+                    count += 1
+            if count < listed:
+                raise ToolFailure(f"frame {first + count} can't be read")
         except ToolFailure as error:
             yield {"error": describe(error)}
         else:
-            if index is None and first_index == 0:
+            if not count:
                 yield {}
 
-    count = F.greatest(F.ceil(F.col("sample_count") / STRETCH_FRAMES), F.lit(1))
-    probed = _probed_files(with_content_hash(videos) if hashed else videos)
-    stretches = probed.withColumn("stretch", F.explode(F.sequence(F.lit(0), count - 1)))
-    limit = F.when(F.col("stretch") < count - 1, STRETCH_FRAMES)
+    total = F.greatest(F.ceil(F.col("sample_count") / STRETCH_FRAMES), F.lit(1))
+    stretches = probed.withColumn("stretch", F.explode(F.sequence(F.lit(0), total - 1)))
+    first_index = F.col("stretch") * STRETCH_FRAMES
+    in_header = F.least(F.zeroifnull("sample_count") - first_index, F.lit(STRETCH_FRAMES))
     return expand_rows(
-        spread_by_bytes(stretches, F.col("length") / count, "video_id", piece="stretch"),
+        spread_by_bytes(stretches, F.col("length") / total, "video_id", piece="stretch"),
         transcode,
-        ["file", F.col("stretch") * STRETCH_FRAMES, limit],
+        ["file", first_index, in_header, F.when(F.col("stretch") < total - 1, STRETCH_FRAMES)],
         "frame_index int, time_s double, image binary, error string",
-        drop=["file", "duration_in_secs", "sample_count", "stretch"],
+        drop=["file", "duration_in_secs", "sample_count"],
     )
 
 
+def _measured(prober: Prober, listing: DataFrame) -> DataFrame:
+    def measure(source: str | None) -> Iterator[dict]:
+        try:
+            with _blaming_the_video():
+                duration = float(prober.duration(_local(source)))
+            if not 0 <= duration < math.inf:
+                raise ToolFailure(f"the prober gives a duration of {duration}")
+        except ToolFailure as error:
+            yield {"error": describe(error)}
+        else:
+            yield {"duration_in_secs": duration}
+
+    spread = spread_by_bytes(materialize(listing, "listing"), F.col("length"), "video_id")
+    return expand_rows(spread, measure, ["file"], "duration_in_secs double, error string")
+
+
+def _local(source: str | None) -> str:
+    if source is None:
+        raise ValueError("the video has no content")
+    return mounted(source)
+
+
 @contextlib.contextmanager
 def _blaming_the_video() -> Iterator[None]:
     """Turn a tool's errors into `ToolFailure`, unless the tool or the store is at fault."""
@@ -108,8 +159,8 @@ def _blaming_the_video() -> Iterator[None]:
         raise ToolFailure(describe(error)) from error
 
 
-def _probed_files(videos: DataFrame) -> DataFrame:
-    """The rows of `probe_videos`, with `video_id` and a `file` that a tool can open.
+def _probed_files(videos: DataFrame, prober: Prober | None = None) -> DataFrame:
+    """The measured videos, with `video_id` and a `file` that a tool can open.
 
     Videos held in rows are written to the cluster's shared folder for this.
     """
@@ -118,7 +169,8 @@ def _probed_files(videos: DataFrame) -> DataFrame:
         listing = _written_out(videos)
     else:
         listing = videos.withColumn("file", F.col("path"))
-    return materialize(probe_videos(listing, location="file"), "headers")
+    probed = _measured(prober, listing) if prober else probe_videos(listing, location="file")
+    return materialize(probed, "headers")
 
 
 def _written_out(videos: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from collections.abc import Iterator
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from framemill.media.container import UnreadableVideo, read_header
+from framemill.media.container import FRAGMENTED, UnreadableVideo, read_header
 from framemill.operators.contents import holds_content
 from framemill.operators.rowwise import describe, expand_rows
 from framemill.session import io_threads
@@ -13,14 +13,14 @@ from framemill.storage.files import UNAVAILABLE, open_bytes
 
 OPEN_ERRORS = (UnreadableVideo, *UNAVAILABLE)
 
-_PROBE_SCHEMA = "duration_in_secs double, sample_count int, error string"
+_PROBE_SCHEMA = "duration_in_secs double, sample_count bigint, error string"
 
 
 def probe_videos(videos: DataFrame, location: str = "path") -> DataFrame:
     """Replace `content` by `duration_in_secs` and `sample_count`, or by the `error` in opening it.
 
     This works for any codec. Rows without content are opened at their `location`, and only the
-    header is read.
+    header is read. A fragmented video has what its header says, and an `error` as well.
     """
     if holds_content(videos):
         return expand_rows(videos, _probe, ["content"], _PROBE_SCHEMA, drop=["content"])
@@ -28,6 +28,17 @@ def probe_videos(videos: DataFrame, location: str = "path") -> DataFrame:
     return expand_rows(videos, _probe, [location], _PROBE_SCHEMA, threads=threads)
 
 
+def count_samples(rows: DataFrame, location: Column, name: str) -> DataFrame:
+    """Add the number of samples of the video at each `location`; null where it can't be told."""
+
+    def count(path: str | None) -> Iterator[dict]:
+        for found in _probe(path):
+            yield {} if found["error"] else {name: found["sample_count"]}
+
+    threads = io_threads(rows.sparkSession)
+    return expand_rows(rows, count, [location], f"{name} int", threads=threads)
+
+
 def _probe(source: bytes | str | None) -> Iterator[dict]:
     try:
         with open_bytes(source) if isinstance(source, str) else nullcontext(source) as video:
@@ -35,4 +46,8 @@ def _probe(source: bytes | str | None) -> Iterator[dict]:
     except OPEN_ERRORS as error:
         yield {"error": describe(error)}
     else:
-        yield {"duration_in_secs": header.duration, "sample_count": header.sample_count}
+        yield {
+            "duration_in_secs": header.duration,
+            "sample_count": header.sample_count,
+            "error": FRAGMENTED if header.is_fragmented else None,
+        }

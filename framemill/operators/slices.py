@@ -5,10 +5,10 @@ Splitting and frame extraction both start here, which is what lets many tasks sh
 A video's frames are its samples up to the first one that is not a whole JPEG image inside the file.
 A video in a row, or in a small file, is checked while it is sliced. Of a large file only the header
 is read: its slices carry byte ranges instead of images, tasks check them in parallel, and the
-earliest broken sample is joined back. No bytes of a large file are ever shuffled.
+earliest broken sample is joined back. No bytes of a large file are ever shuffled. One that changes
+or vanishes between these steps is reported, like a small file that doesn't open.
 """
 
-import errno
 import hashlib
 import itertools
 from collections.abc import Iterator, Sequence
@@ -17,7 +17,9 @@ from functools import partial
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from framemill.functions.spans import LAST_SECOND, TOO_LONG
 from framemill.media.container import (
     Header,
     UnreadableVideo,
@@ -33,9 +35,11 @@ from framemill.operators.skew import join_lookup
 from framemill.storage.files import (
     BULK_READ_BYTES,
     UNAVAILABLE,
+    FileBytes,
     open_bytes,
     read_bytes,
     seeks_cheaply,
+    stamp,
 )
 from framemill.storage.scratch import materialize
 
@@ -44,7 +48,7 @@ SLICE_BYTES = 16 << 20
 SLICE_FRAMES = 256
 
 SLICE_SCHEMA = """
-    duration_in_secs double, sample_count int, frame_count int, timescale bigint, style binary,
+    duration_in_secs double, sample_count bigint, frame_count int, timescale bigint, style binary,
     slice_number int, first_index int, slice_bytes bigint, ticks array<bigint>,
     images array<binary>, offsets array<bigint>, sizes array<bigint>, error string
 """
@@ -52,6 +56,13 @@ SLICE_SCHEMA = """
 # The usual share of a video file that its header takes up.
 _HEADER_SHARE = 0.001
 
+_LAST_FRAME_INDEX = 2**31 - 1
+
+
+class VideoChanged(UnreadableVideo):
+    def __init__(self) -> None:
+        super().__init__("the video changed while it was being read")
+
 
 def slice_videos(
     videos: DataFrame, seconds: int | None = None, images: bool = True, hashed: bool = False
@@ -84,7 +95,7 @@ def read_ranges(path: str, offsets: Sequence[int], sizes: Sequence[int]) -> Iter
             missing -= 1
             yield image
     if missing:
-        raise OSError(errno.ESTALE, "the video changed while it was being read", path)
+        raise VideoChanged
 
 
 def _slice_rows(videos: DataFrame, seconds: int | None, images: bool, hashed: bool) -> DataFrame:
@@ -124,8 +135,8 @@ def _slice_files(videos: DataFrame, seconds: int | None, images: bool, hashed: b
 
     ranges = _slice_large_files(with_content_hash(large) if hashed else large, seconds)
     if images and not seconds:
-        inputs = ["path", "offsets", "sizes"]
-        ranges = expand_rows(ranges, _fetch_images, inputs, "images array<binary>")
+        inputs = ["path", "offsets", "sizes", "error"]
+        ranges = expand_rows(ranges, _fetch_images, inputs, "images array<binary>, error string")
     return slices.unionByName(ranges)
 
 
@@ -133,16 +144,22 @@ def _slice_large_files(listing: DataFrame, seconds: int | None) -> DataFrame:
     headers = spread_by_bytes(
         materialize(listing, "listing"), F.col("length") * _HEADER_SHARE, "video_id"
     )
-    indexed = expand_rows(headers, partial(_slice_header, seconds=seconds), ["path"], SLICE_SCHEMA)
+    index = partial(_slice_header, seconds=seconds)
+    indexed = expand_rows(headers, index, ["path"], f"{SLICE_SCHEMA}, stamp array<bigint>")
     indexed = materialize(indexed, "slices")
 
     frame_count = F.least("frame_count", "broken_index")
     usable = F.greatest(frame_count - F.col("first_index"), F.lit(0))
+    is_intact = F.isnull("read_error")
+    described = StructType.fromDDL(SLICE_SCHEMA).names
     trimmed = (
         join_lookup(indexed, _first_broken_samples(indexed), "video_id", "left")
         .withColumns({name: F.slice(name, 1, usable) for name in ("ticks", "offsets", "sizes")})
         .withColumn("frame_count", frame_count)
-        .drop("broken_index")
+        .where(is_intact | is_first_slice())
+        .withColumns({name: F.when(is_intact, F.col(name)) for name in described})
+        .withColumn("error", F.coalesce("error", "read_error"))
+        .drop("broken_index", "read_error", "stamp")
     )
     if not seconds:
         trimmed = trimmed.where((F.array_size("ticks") > 0) | is_first_slice())
@@ -150,14 +167,13 @@ def _slice_large_files(listing: DataFrame, seconds: int | None) -> DataFrame:
 
 
 def _first_broken_samples(indexed: DataFrame) -> DataFrame:
-    """`video_id` and `broken_index` of the videos whose frames stop early."""
+    """`video_id` and `broken_index` or `read_error` of the videos whose frames stop early."""
     ranges = _spread_ranges(indexed.where(F.array_size("sizes") > 0))
-    inputs = ["path", "first_index", "offsets", "sizes"]
-    broken = expand_rows(
-        ranges.select("video_id", *inputs), _find_broken, inputs, "broken_index int", drop=inputs
-    )
-    stops = broken.groupBy("video_id").agg(F.min("broken_index").alias("broken_index"))
-    return materialize(stops, "stops")
+    inputs = ["path", "stamp", "first_index", "offsets", "sizes"]
+    outputs = "broken_index int, read_error string"
+    broken = expand_rows(ranges.select("video_id", *inputs), _find_broken, inputs, outputs, inputs)
+    firsts = (F.min(name).alias(name) for name in ("broken_index", "read_error"))
+    return materialize(broken.groupBy("video_id").agg(*firsts), "stops")
 
 
 def _spread_ranges(slices: DataFrame) -> DataFrame:
@@ -166,7 +182,7 @@ def _spread_ranges(slices: DataFrame) -> DataFrame:
 
 def _slice_content(content: bytes | None, seconds: int | None, keep_images: bool) -> Iterator[dict]:
     try:
-        header = read_motion_jpeg_header(content)
+        header = _sliceable_header(content, seconds)
     except UnreadableVideo as error:
         yield {"error": describe(error)}
         return
@@ -191,14 +207,26 @@ def _slice_small_file(
 
 def _slice_header(path: str, seconds: int | None) -> Iterator[dict]:
     try:
+        version = {"stamp": list(stamp(path))}
         with open_bytes(path) as video:
-            header = read_motion_jpeg_header(video)
+            header = _sliceable_header(video, seconds)
     except OPEN_ERRORS as error:
         yield {"error": describe(error)}
         return
     ticks, offsets, sizes = header.samples()
     for frames, row in _divide(header, ticks, sizes, seconds):
-        yield row | {"offsets": offsets[frames].tolist(), "sizes": sizes[frames].tolist()}
+        ranges = {"offsets": offsets[frames].tolist(), "sizes": sizes[frames].tolist()}
+        yield row | version | ranges
+
+
+def _sliceable_header(video: bytes | FileBytes | None, seconds: int | None) -> Header:
+    """The header, unless the video's frames or segments can't be numbered by their columns."""
+    header = read_motion_jpeg_header(video)
+    if seconds and round(header.duration + 0.5) > LAST_SECOND:
+        raise UnreadableVideo(TOO_LONG)
+    if min(header.sample_count, header.file_size) > _LAST_FRAME_INDEX:
+        raise UnreadableVideo(f"frames can't be numbered beyond {_LAST_FRAME_INDEX}")
+    return header
 
 
 def _divide(
@@ -206,8 +234,8 @@ def _divide(
 ) -> Iterator[tuple[slice, dict]]:
     """For each slice of a video: which of its frames it holds, and its row without them."""
     if seconds:
-        starts = np.arange(header.duration // seconds + 2, dtype=np.int64) * seconds
-        bounds = np.searchsorted(ticks, starts * header.timescale).tolist()
+        numbers = range(int(header.duration // seconds) + 2)
+        bounds = (int(ticks.searchsorted(n * seconds * header.timescale)) for n in numbers)
     else:
         step = max(1, min(SLICE_FRAMES, SLICE_BYTES // int(sizes.max(initial=1))))
         bounds = [0, *range(step, len(ticks), step), len(ticks)]
@@ -229,16 +257,28 @@ def _divide(
 
 
 def _find_broken(
-    path: str, first_index: int, offsets: list[int], sizes: list[int]
+    path: str, indexed_stamp: list[int], first_index: int, offsets: list[int], sizes: list[int]
 ) -> Iterator[dict]:
-    with open_bytes(path, 0 if seeks_cheaply(path) else _read_ahead(sizes)) as video:
-        whole = count_whole_images(video, offsets, sizes)
-    if whole < len(sizes):
-        yield {"broken_index": first_index + whole}
+    try:
+        with open_bytes(path, 0 if seeks_cheaply(path) else _read_ahead(sizes)) as video:
+            whole = count_whole_images(video, offsets, sizes)
+        if whole < len(sizes):
+            if list(stamp(path)) != indexed_stamp:
+                raise VideoChanged
+            yield {"broken_index": first_index + whole}
+    except OPEN_ERRORS as error:
+        yield {"read_error": describe(error)}
 
 
-def _fetch_images(path: str, offsets: list[int] | None, sizes: list[int] | None) -> Iterator[dict]:
-    yield {"images": list(read_ranges(path, offsets, sizes)) if offsets else None}
+def _fetch_images(
+    path: str, offsets: list[int] | None, sizes: list[int] | None, earlier_error: str | None
+) -> Iterator[dict]:
+    try:
+        images = list(read_ranges(path, offsets, sizes)) if offsets else None
+    except OPEN_ERRORS as error:
+        yield {"error": describe(error)}
+    else:
+        yield {"images": images, "error": earlier_error}
 
 
 def _read_ahead(sizes: Sequence[int]) -> int:

@@ -37,7 +37,7 @@ def unreadable_videos(videos: DataFrame) -> DataFrame:
     return checked.where(is_first_slice() & problem.isNotNull()).select(
         *videos.drop("content").columns,
         problem.alias("problem"),
-        "sample_count",
+        F.col("sample_count").try_cast("int"),
         "frame_count",
         F.coalesce("error", shortfall).alias("error"),
     )

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framemill.media.motion_jpeg import GreyJpegCodec
 from framemill.media.tools import Codec
 from framemill.plans import extract
 from framemill.settings import VIDEO_EXTENSIONS
@@ -21,12 +20,12 @@ def extract_frames(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def extract_frames_any_codec(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, codec: Codec | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, codec: Codec
 ) -> DataFrame:
     """Decode every frame of all clips through a plug-in `codec`, and write each as a new JPEG."""
     clips = read_table(spark, data_dir, "video_clips").where(is_input_file(*VIDEO_EXTENSIONS))
     output_dir = output_dir or scratch_folder(spark, "extract")
-    outcome = extract.extract_frames(clips, output_dir, codec=codec or GreyJpegCodec())
+    outcome = extract.extract_frames(clips, output_dir, codec=codec)
     return outcome.rows.select(*_CLIP, *_IMAGE)
 
 

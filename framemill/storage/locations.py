@@ -1,6 +1,7 @@
 """Locations on shared storage, resolved through the session's Hadoop configuration."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -11,11 +12,6 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def encoded(spark: SparkSession, location: str) -> str:
-    """The location with percent-escapes, as Spark spells it in the `_metadata` column."""
-    return hadoop_path(spark, location)[1].toUri().toString()
-
-
 def escape_glob(location: str) -> str:
     """The location in a form that Spark's readers take literally rather than as a pattern."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
@@ -51,6 +47,32 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [child.rpartition("/")[2] for child in joined.split("\0") if child]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that this job wrote its final name, which must still be free."""
+    file_system, path = hadoop_path(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path):
+        raise FileExistsError(f"another job wrote {target}; run this one again")
+    if not file_system.rename(hadoop_path(spark, source)[1], path):
+        raise OSError(f"the store refused to rename {source} to {target}")
+
+
+def store_time_ns(spark: SparkSession, folder: str) -> int:
+    """The time by the clock that stamps the files in `folder`, read off a short-lived marker."""
+    own_marker = f"{folder}/.clock-{uuid.uuid4().hex}"
+    create_marker(spark, own_marker)
+    file_system, path = hadoop_path(spark, own_marker)
+    try:
+        return file_system.getFileStatus(path).getModificationTime() * 1_000_000
+    finally:
+        file_system.delete(path, False)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, which appears at once on any store."""
     create_text(spark, location, "")

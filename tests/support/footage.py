@@ -112,10 +112,13 @@ def children(data):
     return found
 
 
-def open_video(content):
-    """The video's duration, number of samples and timed frames; None if it doesn't open."""
+def open_video(content, by_frames=False):
+    """The video's duration, number of samples and timed frames; None if it doesn't open.
+
+    With `by_frames` the movie header is ignored, and the video lasts as long as its frames do.
+    """
     try:
-        return _open(content or b"")
+        return _open(content or b"", by_frames)
     except (KeyError, IndexError, ValueError, ZeroDivisionError, struct.error):
         return None
 
@@ -130,7 +133,7 @@ def spans(duration, seconds):
     return [(a, last if a + seconds > duration else a + seconds) for a in range(0, last, seconds)]
 
 
-def _open(content):
+def _open(content, by_frames):
     def clock(body):
         return struct.unpack(">IQ", body[20:32]) if body[0] else struct.unpack(">II", body[12:20])
 
@@ -141,7 +144,7 @@ def _open(content):
     movie = children(children(content)[b"moov"])
     media = children(children(movie[b"trak"])[b"mdia"])
     index = children(children(media[b"minf"])[b"stbl"])
-    (movie_scale, movie_ticks), (scale, _) = clock(movie[b"mvhd"]), clock(media[b"mdhd"])
+    scale, _ = clock(media[b"mdhd"])
     fixed, count = struct.unpack(">II", index[b"stsz"][4:12])
     sizes = [fixed] * count if fixed else [size for (size,) in entries(index[b"stsz"][4:], "I")]
     deltas = [delta for run, delta in entries(index[b"stts"], "II") for _ in range(run)]
@@ -161,4 +164,5 @@ def _open(content):
             break
         frames.append((tick / scale, sample))
         tick += delta
+    movie_scale, movie_ticks = (scale, tick) if by_frames else clock(movie[b"mvhd"])
     return Video(movie_ticks / movie_scale, count, frames)

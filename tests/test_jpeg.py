@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from framemill.media.jpeg import UndecodableImage, decode_grey, is_whole, picture_size
-from framemill.media.motion_jpeg import GreyJpegCodec
+from tests.support.pictures import GreyJpegCodec
 from tests.support.rows import read_rows
 
 
