@@ -4,16 +4,20 @@ Empty files are skipped, and so are files and subfolders whose names start with
 files that are gone by the time a task gets to them.
 """
 
-import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framemill.functions.paths import as_folder, is_hidden, lies_under, relative_path
+from framemill.operators import contents
 from framemill.operators.balance import TASK_BYTES, core_count, estimated_bytes
+from framemill.operators.rowwise import expand_rows
 from framemill.session import defaults, listing_defaults
-from framemill.sources.schemas import FILE_CONTENT
-from framemill.storage.locations import encoded, escape_glob, exists, qualified, stream_path
+from framemill.sources.schemas import FILE_CONTENT, FILE_LISTING
+from framemill.storage.files import list_files
+from framemill.storage.locations import escape_glob, exists, qualified, stream_path
+from framemill.storage.scratch import materialize
 
 # A file stream ignores files much older than the newest one it has seen, and back-filled footage
 # is just that. No file is as old as this.
@@ -22,8 +26,8 @@ ANY_FILE_AGE = "1000000d"
 # A task that only lists files can take far more of them than one that reads them.
 _LISTED_TASK_BYTES = 128 * TASK_BYTES
 
-# A stream's task takes this many files of a full batch, so that it writes no tiny table files.
-_STREAMED_TASK_FILES = 1000
+# By default a stream's batch has up to this many files for each core.
+BATCH_FILES_PER_CORE = 10_000
 
 
 def scan_folder(
@@ -36,40 +40,41 @@ def scan_folder(
     """`path`, `modificationTime` and `length` of the files whose names end with `extension`.
 
     No file is opened unless `with_content` asks for the `content` column, which holds up to 2 GiB.
-    Spark can't read a local file with a colon in its name; `contents.with_content` can.
+    A recursive scan can't read a local file with a colon in its name; `contents.with_content` can.
     """
     folder = qualified(spark, folder)
     if not exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
+    if not recursive:
+        listing = materialize(_list_one_level(spark, folder, extension), "listing")
+        return contents.with_content(listing).where("length > 0") if with_content else listing
+
     reader = spark.read.format("binaryFile").options(**_options(extension))
     with defaults(spark, listing_defaults(spark)):
         found = reader.load(escape_glob(folder))
     # Spark gives a task at most 32 files, however small, and a large file one of its own.
     tasks = estimated_bytes(found) // (TASK_BYTES if with_content else _LISTED_TASK_BYTES)
-    files = _visible(found, folder, recursive).coalesce(max(tasks, core_count(found)))
+    files = _visible(found, folder).coalesce(max(tasks, core_count(found)))
     return files if with_content else files.drop("content")
 
 
 def stream_folder(
-    spark: SparkSession,
-    folder: str,
-    extension: str = "",
-    recursive: bool = True,
-    files_per_batch: int = 100_000,
+    spark: SparkSession, folder: str, extension: str = "", files_per_batch: int | None = None
 ) -> DataFrame:
-    """A folder's listing as a stream that delivers each path once, even if it is written again.
+    """A folder tree's listing as a stream that delivers each path once, even if it is rewritten.
 
     Files must therefore appear whole: write them elsewhere or under a hidden name, then rename.
     """
     folder = qualified(spark, folder)
+    cores = spark.sparkContext.defaultParallelism
+    files_per_batch = files_per_batch or cores * BATCH_FILES_PER_CORE
     reader = (
         spark.readStream.format("binaryFile")
         .schema(FILE_CONTENT)
         .options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch, **_options(extension))
     )
     found = reader.load(stream_path(spark, folder))
-    tasks = min(math.ceil(files_per_batch / _STREAMED_TASK_FILES), core_count(found))
-    return _visible(found, folder, recursive).drop("content").coalesce(tasks)
+    return _visible(found, folder).drop("content").coalesce(cores)
 
 
 def list_children(listing: DataFrame, folder: str) -> DataFrame:
@@ -94,9 +99,19 @@ def list_children(listing: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _list_one_level(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """The files directly in a folder. Spark's own listing always descends into subfolders."""
+
+    def entries(folder: str) -> Iterator[dict]:
+        for name, (length, modified) in list_files(folder):
+            if length and name.endswith(extension):
+                yield {"path": f"{folder}/{name}", "modificationTime": modified, "length": length}
+
+    found = expand_rows(spark.range(1, numPartitions=1), entries, [F.lit(folder)], FILE_LISTING)
+    return _visible(found.drop("id"), folder)
+
+
 def _options(extension: str) -> dict[str, str]:
-    # Lookup is recursive even for a flat scan. Otherwise Spark takes a subfolder named like
-    # `site=x` for a partition, reads it, and drops the files that lie directly in the folder.
     return {
         "pathGlobFilter": "*" + escape_glob(extension),
         "recursiveFileLookup": "true",
@@ -104,10 +119,6 @@ def _options(extension: str) -> dict[str, str]:
     }
 
 
-def _visible(found: DataFrame, folder: str, recursive: bool) -> DataFrame:
-    if not recursive:
-        # A condition on file metadata prunes the listing, so files in subfolders are not opened.
-        prefix = F.lit(as_folder(encoded(found.sparkSession, folder)))
-        found = found.where(F.col("_metadata.file_path") == F.concat(prefix, "_metadata.file_name"))
+def _visible(found: DataFrame, folder: str) -> DataFrame:
     # Spark itself lets some hidden names through, such as `_metadata.mp4` and `_site=x`.
     return found.where(~is_hidden(F.concat(F.lit("/"), relative_path("path", folder))))

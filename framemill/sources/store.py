@@ -27,13 +27,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     location = f"{data_dir}/{name}.parquet"
     if not exists(spark, location):
         raise FileNotFoundError(f"there is no table at {location}")
-    return stream_parquet(spark, location, TABLE_SCHEMAS[name])
+    return stream_rows(spark, location, TABLE_SCHEMAS[name])
 
 
-def stream_parquet(
-    spark: SparkSession, location: str, schema: StructType | str, files_per_batch: int | None = None
+def stream_rows(
+    spark: SparkSession,
+    location: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    format: str = "parquet",
 ) -> DataFrame:
-    """The rows of a Parquet file, or of a growing folder tree of them, as a stream.
+    """The rows of a table's file, or of a growing folder tree of them, as a stream.
 
     All columns must be in the files; none is taken from a folder's name.
     """
@@ -45,7 +49,7 @@ def stream_parquet(
     else:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-    return reader.parquet(stream_path(spark, location))
+    return reader.load(stream_path(spark, location), format)
 
 
 def is_input_file(*extensions: str) -> Column:

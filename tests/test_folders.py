@@ -1,11 +1,12 @@
 """Scanning and watching real folders."""
 
 import os
+from unittest import mock
 
 import pytest
 
 from framemill.functions.paths import relative_path
-from framemill.sources.folders import scan_folder
+from framemill.sources.folders import scan_folder, stream_folder
 from framemill.streaming.ingest import ingest_folder, watch_folder
 from framemill.streaming.runner import StreamRun
 from tests.support.footage import sha512
@@ -41,6 +42,25 @@ def test_a_flat_scan_never_opens_files_in_subfolders(spark, folder, configure):
     assert found(files, folder, "content") == bag([(name, name.encode()) for name in TOP])
 
 
+def test_a_flat_scan_lists_no_subfolder(spark, folder):
+    subfolders = [f"{folder}/{name}" for name in ("a", "site=a", "folder.mp4")]
+    for subfolder in subfolders:
+        # Listing a folder stamps it as read, and this link makes a descent endless.
+        os.symlink(".", f"{subfolder}/again")
+        os.utime(subfolder, (0, 1))
+
+    listing = scan_folder(spark, folder, ".mp4", recursive=False)
+
+    assert found(listing, folder) == bag([(name,) for name in TOP])
+    assert [os.stat(subfolder).st_atime for subfolder in subfolders] == [0, 0, 0]
+
+
+def test_a_folder_stream_may_use_every_core_of_a_large_cluster(spark, folder):
+    with mock.patch.object(type(spark.sparkContext), "defaultParallelism", 4000):
+        plan = stream_folder(spark, folder)._jdf.queryExecution().analyzed().toString()
+    assert "Repartition 4000" in plan
+
+
 def test_ingest_loads_each_path_once_across_runs(spark, folder, tmp_path):
     locations = folder, str(tmp_path / "table"), str(tmp_path / "checkpoint")
     ingest_folder(spark, *locations)
