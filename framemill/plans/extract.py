@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from framemill import settings
 from framemill.functions.hashes import content_hash
 from framemill.functions.names import frame_name, output_path
-from framemill.media.tools import Codec, Cutter
+from framemill.media.tools import Codec, Cutter, Prober
 from framemill.operators.balance import spread_by_bytes
 from framemill.operators.contents import with_video_id
 from framemill.operators.frames import read_frames, require_readable, write_frames
 from framemill.operators.plugins import read_frames_with
-from framemill.operators.skew import join_lookup
-from framemill.plans.split import segment_manifest, split_videos
+from framemill.plans.split import outdated_segments, split_videos
 from framemill.sinks.outputs import Outcome, OutputTable
 from framemill.sources.folders import scan_folder
 from framemill.storage.locations import qualified
@@ -22,10 +21,16 @@ IMAGE_FOLDER = "images"
 
 _VIDEO = ["path", "modificationTime", "length"]
 
+_RETIRED_SCHEMA = """
+    path string, modificationTime timestamp, frame_index int, image_length bigint,
+    output_paths string
+"""
+
 # About what the name and the path of one image take up in a list.
 _LISTED_IMAGE_BYTES = 256
 
 
+@scratch_scope()
 def extract_folder(
     spark: SparkSession,
     input_dir: str,
@@ -35,11 +40,20 @@ def extract_folder(
     fail_on_unreadable: bool = False,
     codec: Codec | None = None,
 ) -> Outcome:
-    """`extract_frames` for the files of a folder tree."""
+    """`extract_frames` for the files of a folder tree.
+
+    Segment files that a split has since replaced are passed over, and their frames leave the
+    frame manifest.
+    """
     settings.check_image_format(image_format)
     settings.check_video_extension(extension)
     clips = scan_folder(spark, input_dir, extension)
-    return extract_frames(clips, output_dir, image_format, fail_on_unreadable, codec)
+    paths = None
+    if (outdated := outdated_segments(spark, input_dir)) is not None:
+        paths = clips.select("path").union(outdated)
+        clips = clips.join(outdated, "path", "left_anti")
+    log = frame_log(clips, output_dir, image_format, fail_on_unreadable, codec)
+    return frame_manifest(spark, output_dir).upsert(log, paths)
 
 
 @scratch_scope()
@@ -60,12 +74,31 @@ def extract_frames(
     Clips that bring no `content_hash` are hashed, which takes one pass over each whole clip. Turn
     `hash_clips` off for unsplit recordings, which leaves it null.
     """
+    log = frame_log(clips, output_dir, image_format, fail_on_unreadable, codec, hash_clips)
+    return frame_manifest(clips.sparkSession, output_dir).upsert(log)
+
+
+def frame_log(
+    clips: DataFrame,
+    output_dir: str,
+    image_format: str = settings.DEFAULT_IMAGE_FORMAT,
+    fail_on_unreadable: bool = False,
+    codec: Codec | None = None,
+    hash_clips: bool = True,
+) -> DataFrame:
+    """The rows that `extract_frames` records. Computing them writes the image files."""
     settings.check_image_format(image_format)
     frames = _frames(clips, codec, hashed=hash_clips and "content_hash" not in clips.columns)
     if fail_on_unreadable:
         frames = require_readable(frames)
-    log = _image_log(frames, output_dir, image_format)
-    return frame_manifest(clips.sparkSession, output_dir).upsert(log)
+    if "content_hash" not in frames.columns:
+        frames = frames.withColumn("content_hash", F.lit(None).cast("string"))
+    return (
+        write_frames(frames, f"{output_dir}/{IMAGE_FOLDER}", image_format)
+        .withColumn("output_paths", F.concat(F.lit(f"{IMAGE_FOLDER}/"), "rel_path"))
+        .withColumnRenamed("file_length", "image_length")
+        .drop("rel_path")
+    )
 
 
 @scratch_scope()
@@ -75,6 +108,7 @@ def split_and_extract(
     seconds: int = settings.DEFAULT_SEGMENT_SECONDS,
     cutter: Cutter | None = None,
     codec: Codec | None = None,
+    prober: Prober | None = None,
 ) -> Outcome:
     """Run both stages. Each frame's row also has its `source_path`, `start_s` and `end_s`.
 
@@ -84,18 +118,18 @@ def split_and_extract(
     """
     spark = videos.sparkSession
     output_dir = qualified(spark, output_dir)
-    split = split_videos(videos, output_dir, seconds, cutter)
+    split = split_videos(videos, output_dir, seconds, cutter, prober)
 
     file = F.concat(F.lit(f"{output_dir}/"), "output_paths").alias("path")
     origin = [F.col("path").alias("source_path"), "start_s", "end_s"]
     segments = split.rows.select(
         file, "modificationTime", F.col("file_length").alias("length"), *origin
     )
-    superseded = segment_manifest(spark, output_dir).superseded()
-    former = join_lookup(superseded, split.log.select("path").distinct(), "path").select(file)
+    outdated = outdated_segments(spark, output_dir)
+    paths = None if outdated is None else segments.select("path").union(outdated)
 
-    log = _image_log(_frames(segments, codec), output_dir, settings.DEFAULT_IMAGE_FORMAT)
-    stored = frame_manifest(spark, output_dir).upsert(log, segments.select("path").union(former))
+    log = frame_log(segments, output_dir, codec=codec)
+    stored = frame_manifest(spark, output_dir).upsert(log, paths)
     uncut = split.problems.select(*_VIDEO, *origin, "error")
     return Outcome(stored.log.unionByName(uncut, allowMissingColumns=True), "output_paths")
 
@@ -149,33 +183,18 @@ def frame_table(spark: SparkSession, location: str) -> OutputTable:
 
 def frame_manifest(spark: SparkSession, output_dir: str) -> OutputTable:
     """The table that records the images of an output folder."""
-    return OutputTable(spark, f"{output_dir}/_manifests/frames", "output_paths")
+    return OutputTable(spark, f"{output_dir}/_manifests/frames", "output_paths", _RETIRED_SCHEMA)
 
 
 def outdated_images(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The image files of video versions that have since been replaced, for retention to purge.
+    """The image files of videos that have since been replaced or left out, for retention to purge.
 
     They are found in the manifest, since the folder may hold far too many files to list.
     """
-    manifest = frame_manifest(spark, output_dir)
-    columns = ["path", "modificationTime", "frame_index", "image_length", "output_paths"]
-    displaced = manifest.superseded().select(*columns)
-    return displaced.join(manifest.read(), "output_paths", "left_anti").select(*columns).distinct()
+    return frame_manifest(spark, output_dir).outdated()
 
 
 def _frames(videos: DataFrame, codec: Codec | None, hashed: bool = False) -> DataFrame:
     if codec is None:
         return read_frames(videos, hashed).drop("frame_count")
     return read_frames_with(codec, videos, hashed)
-
-
-def _image_log(frames: DataFrame, output_dir: str, image_format: str) -> DataFrame:
-    """The rows to record for `frames`. Computing them writes the image files."""
-    if "content_hash" not in frames.columns:
-        frames = frames.withColumn("content_hash", F.lit(None).cast("string"))
-    return (
-        write_frames(frames, f"{output_dir}/{IMAGE_FOLDER}", image_format)
-        .withColumn("output_paths", F.concat(F.lit(f"{IMAGE_FOLDER}/"), "rel_path"))
-        .withColumnRenamed("file_length", "image_length")
-        .drop("rel_path")
-    )

@@ -7,7 +7,7 @@ from framemill.functions.names import segment_name_parts
 from framemill.functions.paths import file_name, to_uri, without_colons
 from framemill.operators.skew import join_lookup, sum_before
 from framemill.operators.slices import slice_videos
-from framemill.storage.scratch import materialize
+from framemill.storage.scratch import materialize, scratch_scope
 
 _TIMELINE_BLOCK_SECONDS = 1024
 
@@ -78,8 +78,10 @@ def frame_timeline(clips: DataFrame) -> DataFrame:
         "start_block": F.floor(F.col("start_s") / _TIMELINE_BLOCK_SECONDS),
         "end_block": F.struct("start_s", F.floor(F.col("end_s") / _TIMELINE_BLOCK_SECONDS)),
     }
-    blocked = materialize(slices, "timeline").withColumns(blocks)
-    numbered = sum_before(blocked, "size", ["recording", "extension"], list(blocks), order)
+    with scratch_scope() as keep:
+        blocked = materialize(slices, "slices").withColumns(blocks)
+        numbered = sum_before(blocked, "size", ["recording", "extension"], list(blocks), order)
+        numbered = keep(numbered.drop(*blocks), "timeline")
     return numbered.select("*", F.posexplode("ticks").alias("position", "tick")).select(
         "path",
         (F.col("first_index") + F.col("position")).alias("frame_index"),

@@ -1,25 +1,26 @@
 """Merging write notices into stored tables, so that they show each file's newest version.
 
-A merge stores only the rows that change, in one atomic write. It can be repeated at will: what has
-been merged is no longer newer than the table.
+A merge rewrites only the files in which rows change, and takes effect at once. It can be repeated
+at will: what has been merged is no longer newer than the table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framemill.operators.contents import with_content_hash
-from framemill.operators.versions import newer_than, newest_per_path
+from framemill.operators.versions import newer_than, newest_per_path, with_bytes
 from framemill.sinks.tables import Table
+from framemill.storage.scratch import scratch_scope
 
 
 def file_table(spark: SparkSession, location: str) -> Table:
     """A table with one row per path, for notices to be merged into."""
-    return Table(spark, location, key=["path"])
+    return Table(spark, location, key="path")
 
 
 def set_aside_notices(table: Table) -> Table:
     """The notices that merges into `table` could not use, each with its `reason`."""
-    return Table(table.spark, f"{table.location}/_set_aside", key=["arrival_id"])
+    return Table(table.spark, f"{table.location}/_set_aside", key="arrival_id")
 
 
 def merge_catalog(catalog: Table, notices: DataFrame) -> DataFrame:
@@ -33,6 +34,7 @@ def merge_catalog(catalog: Table, notices: DataFrame) -> DataFrame:
     return _with_actions(before, changes, F.lit("updated"))
 
 
+@scratch_scope()
 def merge_images(images: Table, notices: DataFrame) -> DataFrame:
     """Merge notices into a table of bytes and `content_hash`, and return it without the bytes.
 
@@ -41,8 +43,9 @@ def merge_images(images: Table, notices: DataFrame) -> DataFrame:
     """
     before = images.read()
     reason = _missing_field().when(F.zeroifnull(F.octet_length("content")) == 0, "no content")
-    newest = newest_per_path(_usable(images, notices, reason))
-    changes = images.upsert(with_content_hash(newer_than(newest, before)).select(*before.columns))
+    usable = _usable(images, notices, reason)
+    newer = with_bytes(newer_than(newest_per_path(usable), before), usable)
+    changes = images.upsert(with_content_hash(newer).select(*before.columns))
     same_bytes = F.col("old.content_hash") == F.col("new.content_hash")
     on_update = F.when(same_bytes, "touched").otherwise("replaced")
     return _with_actions(before.drop("content"), changes.drop("content"), on_update)

@@ -3,16 +3,17 @@
 These steps write whenever their result is computed, so jobs store the result and return that.
 """
 
-import time
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framemill.functions.paths import relative_path
 from framemill.operators.rowwise import describe, expand_rows
 from framemill.session import io_threads
+from framemill.sources.folders import scan_folder
 from framemill.storage import files
-from framemill.storage.locations import qualified
+from framemill.storage.locations import qualified, store_time_ns
 
 
 def make_files(
@@ -33,7 +34,7 @@ def make_files(
     sound video goes on record as done with files missing.
     """
     folder = qualified(rows.sparkSession, folder)
-    job_start_ns = time.time_ns()
+    job_start_ns = store_time_ns(rows.sparkSession, folder)
 
     def make(rel_path: str | None, earlier_error: str | None, *values: object) -> Iterator[dict]:
         if rel_path is None or earlier_error is not None:
@@ -61,6 +62,19 @@ def write_files(rows: DataFrame, folder: str, content: str = "content") -> DataF
     return make_files(rows, folder, _write_content, [content], drop=[content], threads=threads)
 
 
+def link_files(spark: SparkSession, source: str, target: str, leave_out: Sequence[str]) -> None:
+    """Give the folder `target` the files of `source`, but for the paths in `leave_out`."""
+
+    def link(rel_path: str) -> Iterator[dict]:
+        files.link(files.below(source, rel_path), files.below(target, rel_path))
+        yield {"linked": True}
+
+    wanted = scan_folder(spark, source).where(~F.col("path").isin(list(leave_out)))
+    rel_path, threads = relative_path("path", source), io_threads(spark)
+    linked = expand_rows(wanted, link, [rel_path], "linked boolean", threads=threads)
+    linked.write.format("noop").mode("append").save()
+
+
 def _write_content(target: str, content: bytes | None) -> None:
     if content is None:
         raise ValueError("there is no content to write")

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from framemill.sinks.tables import Table
@@ -44,11 +44,19 @@ class OutputTable:
 
     Both are stored by one write, so the videos are read once and the two can never disagree. Each
     write takes the log of a job, warns if it holds problems, and returns it as stored.
+
+    Outputs that a write displaces go on record with the columns in `retired_schema`, if given.
     """
 
-    def __init__(self, spark: SparkSession, location: str, output_column: str):
-        self.table = Table(spark, location, key=["path"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        output_column: str,
+        retired_schema: str | None = None,
+    ):
         self.output_column = output_column
+        self.table = _LogTable(spark, location, output_column, retired_schema)
 
     def read(self) -> DataFrame:
         """The current outputs."""
@@ -58,23 +66,44 @@ class OutputTable:
         """What became of each video when it was last worked on."""
         return Outcome(self.table.read(), self.output_column)
 
-    def superseded(self) -> DataFrame:
-        """The outputs that later upserts have displaced."""
-        return Outcome(self.table.superseded(), self.output_column).rows
+    def outdated(self) -> DataFrame:
+        """Every output that the table once named and names no longer."""
+        retired = self.table.retired
+        if not retired.exists():
+            return retired.spark.range(0).to(retired.schema)
+        gone = retired.read().join(self.read(), self.output_column, "left_anti")
+        return gone.dropDuplicates([self.output_column]).to(retired.schema)
 
     def replace(self, log: DataFrame) -> Outcome:
-        return self._reported(self.table.replace(log))
+        return Outcome(self.table.replace(log), self.output_column)
 
     def append(self, log: DataFrame, token: str | None = None) -> Outcome:
-        return self._reported(self.table.append(log, token))
+        return Outcome(self.table.append(log, token), self.output_column)
 
-    def upsert(self, log: DataFrame, paths: DataFrame | None = None) -> Outcome:
+    def upsert(
+        self, log: DataFrame, paths: DataFrame | None = None, token: str | None = None
+    ) -> Outcome:
         """Store `log` in place of all that was recorded for its videos, or for `paths` if given."""
-        return self._reported(self.table.upsert(log, keys=paths))
-
-    def _reported(self, log: DataFrame) -> Outcome:
-        outcome = Outcome(log, self.output_column)
-        if count := outcome.problems.count():
-            location = self.table.location
-            logger.warning("%d videos or files failed; see column error of %s", count, location)
-        return outcome
+        return Outcome(self.table.upsert(log, token, paths), self.output_column)
+
+
+class _LogTable(Table):
+    def __init__(
+        self, spark: SparkSession, location: str, output_column: str, retired_schema: str | None
+    ):
+        super().__init__(spark, location, key="path")
+        self.output_column = output_column
+        self.retired = Table(spark, f"{location}/_retired", schema=retired_schema)
+
+    def _store(self, rows: DataFrame, draft: str, format: str) -> DataFrame:
+        counted = Observation()
+        stored = super()._store(rows.observe(counted, F.count("error").alias("n")), draft, format)
+        if count := counted.get["n"]:
+            logger.warning("%d videos or files failed; see the errors in %s", count, self.location)
+        return stored
+
+    def _displace(self, displaced: DataFrame, added: DataFrame) -> None:
+        if self.retired.schema:
+            old, new = (Outcome(log, self.output_column).rows for log in (displaced, added))
+            gone = old.join(new, self.output_column, "left_anti")
+            self.retired.append(gone.select(*self.retired.schema.names))

@@ -1,79 +1,88 @@
-"""Parquet tables that jobs can safely write again after stopping at any point.
+"""Tables as plain folders in any of Spark's file formats, which a stopped job can't damage.
 
-Spark's own save modes don't give that on plain Parquet: `overwrite` deletes the old rows before the
-new ones exist, and a repeated `append` doubles them. Here each write is an ordinary DataFrame write
-to a new folder, and counts once its marker exists::
+`overwrite` deletes the old rows before the new ones exist, and a repeated `append` doubles them.
+So rows are written aside and then renamed into place::
 
-    <location>/000002-upsert-<token>-<attempt>/rows   the rows written
-    <location>/000002-upsert-<token>-<attempt>/keys   the keys whose earlier rows they supersede
-    <location>/_done/000002-upsert-<token>-<attempt>  the marker
+    <location>/000002.orc/batch=0/    the rows that the table was last replaced by
+    <location>/000002.orc/batch=1/    the rows of the next write, and so on
 
-The current rows are one anti-join over those folders. Nothing is ever renamed, rewritten or
-deleted, so a merge writes only the rows it changes, and a DataFrame that was read earlier stays a
-stable snapshot. A table has one writer at a time.
+The folder with the highest number is the table, for Spark's catalog and for any other reader. A
+write that displaces rows starts the next folder, and no file is ever changed or deleted. A table
+has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from framemill.session import defaults
-from framemill.sinks.parquet import media_columns, parquet_options
-from framemill.storage.locations import child_names, create_marker, escape_glob, qualified
+from framemill.operators.skew import matching_rows, other_rows
+from framemill.sinks.catalog import register_table
+from framemill.sinks.files import link_files
+from framemill.sinks.parquet import parquet_options
+from framemill.storage import locations
+from framemill.storage.scratch import scratch_scope
 
-# Given a pattern, Spark looks for a stream's file log under that name and logs a long warning.
-_NO_FILE_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
-
-
-class Write(NamedTuple):
-    """One finished write to a table; its `mode` is 'replace', 'append' or 'upsert'."""
-
-    number: int
-    mode: str
-    token: str
-    attempt: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:06d}-{self.mode}-{self.token}-{self.attempt}"
+DEFAULT_FORMAT = "parquet"
 
 
 class Table:
-    """A table at `location`, whose upserts match rows on the non-null columns in `key`.
+    """A table at `location`, whose upserts match rows on the non-null column `key`.
 
-    With a `name`, the current rows are also published under it in Spark's catalog, with `comment`.
+    With a `name` it is also a table of Spark's catalog, with `comment`. With a `schema`, writes may
+    leave columns out but bring no others. The `format` takes effect whenever the table is replaced.
 
-    Each write returns its rows as stored. It may carry a `token` of letters, digits and
-    underscores, and is then carried out only once: this is what makes a replayed batch harmless.
+    Each write returns its rows as stored. One that repeats the `token` of the write before it is
+    not carried out again, which makes a replayed micro-batch harmless.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
-        key: Sequence[str] = (),
+        key: str | None = None,
         name: str | None = None,
         comment: str = "",
+        schema: str | None = None,
+        format: str | None = None,
     ):
         self.spark = spark
-        self.location = qualified(spark, location)
-        self.key = list(key)
+        self.location = locations.qualified(spark, location)
+        self.key = key
         self.name = name
         self.comment = comment
+        self.schema = schema and StructType.fromDDL(schema)
+        self.format = format
 
     def exists(self) -> bool:
-        return bool(self.writes())
+        return bool(self.folders())
+
+    def folders(self) -> list[str]:
+        """The table's folders, oldest first. A retention job may purge all but the last."""
+        names = locations.child_names(self.spark, self.location)
+        return [f"{self.location}/{name}" for name in sorted(names) if name[:6].isdigit()]
+
+    def folder(self) -> str:
+        if not (folders := self.folders()):
+            raise FileNotFoundError(f"no table has been written at {self.location}")
+        return folders[-1]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._match_later_keys("left_anti")
+    def stored_format(self) -> str:
+        return self.folder().rpartition("/")[2].partition(".")[2]
 
-    def superseded(self) -> DataFrame:
-        """The rows that upserts have displaced since the table was last replaced or compacted."""
-        return self._match_later_keys("left_semi")
+    def batches(self) -> list[int]:
+        names = locations.child_names(self.spark, self.folder()) if self.exists() else []
+        return sorted(int(name[6:]) for name in names if name.startswith("batch="))
+
+    def read(self, with_batch: bool = False) -> DataFrame:
+        rows = self._scan([self.folder()], self.schema)
+        return rows if with_batch else rows.drop("batch")
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key is in `keys`. Only the key is read of the files that hold none."""
+        files = self._files_with(keys)
+        rows = self._scan(files, self.schema) if files else self.read().limit(0)
+        return matching_rows(rows, keys, self.key).drop("batch")
 
     def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         return self._write("replace", rows, token)
@@ -84,122 +93,83 @@ class Table:
     def upsert(
         self, rows: DataFrame, token: str | None = None, keys: DataFrame | None = None
     ) -> DataFrame:
-        """Add `rows` in place of all stored rows with their keys, or with `keys` if given."""
+        """Add `rows` in place of all stored rows with their keys, or with `keys` if given.
+
+        Only files that hold such a row are rewritten; the others are linked into the new folder.
+        """
         if not self.key:
             raise ValueError(f"the table at {self.location} has no key to upsert on")
         return self._write("upsert", rows, token, keys)
 
-    def compact(self) -> None:
-        """Store the current rows as one write, which makes reading them a plain scan again."""
-        self.replace(self.read())
-
     def publish(self) -> None:
-        """Make the catalog show the current rows under the table's name. Each write does this."""
-        live = self.live_writes()
-        query = f"SELECT * EXCEPT (_write) FROM {self._relation(live, 'rows')} AS stored"
-        if upserts := _upserts(live):
-            query += f" LEFT ANTI JOIN {self._relation(upserts, 'keys')} AS later"
-            query += f" ON {_is_superseded(self.key or self.written(upserts[0], 'keys').columns)}"
-        comment = self.comment.replace("\\", "\\\\").replace("'", "\\'")
-        with defaults(self.spark, _NO_FILE_LOG):
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT '{comment}' AS {query}")
-
-    def writes(self) -> list[Write]:
-        """All finished writes, oldest first."""
-        markers = (name.split("-") for name in child_names(self.spark, f"{self.location}/_done"))
-        return sorted(Write(int(number), *rest) for number, *rest in markers)
-
-    def live_writes(self) -> list[Write]:
-        """The writes that make up the current rows: the last 'replace' and all after it."""
-        writes = self.writes()
-        if not writes:
-            raise FileNotFoundError(f"no table has been written at {self.location}")
-        first = max(write.number for write in writes if write.mode == "replace")
-        return [write for write in writes if write.number >= first]
-
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced and abandoned writes, for the store's retention job to purge."""
-        live = self.live_writes()
-        names = set(child_names(self.spark, self.location)) - {write.name for write in live}
-        return [
-            f"{self.location}/{name}"
-            for name in sorted(names)
-            if (number := name.partition("-")[0]).isdigit() and int(number) <= live[-1].number
-        ]
-
-    def folder(self, write: Write, part: str = "rows") -> str:
-        return f"{self.location}/{write.name}/{part}"
-
-    def written(self, write: Write, part: str = "rows") -> DataFrame:
-        """The 'rows' that one write added, or the 'keys' that an upsert superseded."""
-        return self._scan([write], part).drop("_write")
+        """Enter the table in the catalog, as each write does, if it has a name."""
+        if self.name:
+            place = self.folder(), self.stored_format(), self.batches()
+            schema = self.schema or self.read().schema
+            register_table(self.spark, self.name, self.comment, schema, *place)
 
+    @scratch_scope()
     def _write(
         self, mode: str, rows: DataFrame, token: str | None, keys: DataFrame | None = None
     ) -> DataFrame:
-        token = token or uuid.uuid4().hex
-        if not token.replace("_", "").isalnum():
-            raise ValueError(f"a token has only letters, digits and underscores; got {token!r}")
-        writes = self.writes()
-        if done := [write for write in writes if write.token == token]:
-            stored = self.written(done[0])
-        else:
-            write = Write(len(writes), mode if writes else "replace", token, uuid.uuid4().hex[:8])
-            stored = self._store_rows(rows, write)
-            changes_nothing = write.mode == "upsert" and keys is None and stored.isEmpty()
-            if not changes_nothing:
-                self._finish(write, stored, keys)
-        if self.name:
-            self.publish()
-        return stored
-
-    def _finish(self, write: Write, stored: DataFrame, keys: DataFrame | None) -> None:
-        if write.mode == "upsert":
-            self._store(self._keys_to_store(stored, keys), write, "keys")
-        if len(self.writes()) != write.number:
-            raise RuntimeError(f"another job wrote to {self.location}; run this one again")
-        create_marker(self.spark, f"{self.location}/_done/{write.name}")
-
-    def _keys_to_store(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-        keys = (rows if keys is None else keys).select(*self.key).distinct()
-        if not media_columns(rows):
-            return keys
-        # Leaving out the keys that are new usually keeps the rest small enough for Spark to
-        # broadcast, so that readers need not shuffle the media.
-        return self.read().select(*self.key).distinct().join(keys, self.key, "left_semi")
-
-    def _store_rows(self, rows: DataFrame, write: Write) -> DataFrame:
-        self._store(rows, write, "rows")
-        return self.spark.read.schema(rows.schema).parquet(escape_glob(self.folder(write)))
-
-    def _store(self, rows: DataFrame, write: Write, part: str) -> None:
-        numbered = rows.withColumn("_write", F.lit(write.number))
-        numbered.write.options(**parquet_options(rows)).parquet(self.folder(write, part))
-
-    def _match_later_keys(self, how: str) -> DataFrame:
-        live = self.live_writes()
-        rows = self._scan(live, "rows").alias("stored")
-        if upserts := _upserts(live):
-            later = self._scan(upserts, "keys").alias("later")
-            rows = rows.join(later, F.expr(_is_superseded(later.drop("_write").columns)), how)
-        elif how == "left_semi":
-            rows = rows.limit(0)
-        return rows.drop("_write")
-
-    def _scan(self, writes: Sequence[Write], part: str) -> DataFrame:
-        return self.spark.read.parquet(*(escape_glob(self.folder(write, part)) for write in writes))
-
-    def _relation(self, writes: Sequence[Write], part: str) -> str:
-        """`_scan` as SQL."""
-        names = ",".join(write.name for write in writes)
-        folders = f"{{{names}}}" if len(writes) > 1 else names
-        return f"parquet.`{escape_glob(self.location).replace('`', '``')}/{folders}/{part}`"
-
-
-def _upserts(writes: Sequence[Write]) -> list[Write]:
-    return [write for write in writes if write.mode == "upsert"]
-
-
-def _is_superseded(key: Sequence[str]) -> str:
-    same_key = [f"stored.`{column}` = later.`{column}`" for column in key]
-    return " AND ".join([*same_key, "stored._write < later._write"])
+        batches, schema = self.batches(), self.schema
+        last = batches and f"{self.folder()}/batch={batches[-1]}"
+        if not (token and last and locations.exists(self.spark, f"{last}/_token-{token}")):
+            starts_anew = mode == "replace" or not batches
+            stored_format = self.stored_format() if batches else DEFAULT_FORMAT
+            format = self.format if starts_anew and self.format else stored_format
+            draft, next_folder = (f"{self.location}/_drafts/{uuid.uuid4().hex}" for _ in range(2))
+            added = self._store(self._conform(rows), draft, format)
+            if token:
+                locations.create_marker(self.spark, f"{draft}/_token-{token}")
+
+            if batches and starts_anew:
+                self._displace(self.read(), added)
+            elif batches and mode == "upsert":
+                self._carry_over(added, added if keys is None else keys, next_folder)
+            self._commit(draft, 0 if starts_anew else batches[-1] + 1, next_folder, format)
+            last, schema = f"{self.folder()}/batch={self.batches()[-1]}", added.schema
+        self.publish()
+        return self._scan([last], schema).drop("batch")
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        if not self.schema:
+            return rows
+        if unknown := set(rows.columns) - set(self.schema.names):
+            raise ValueError(f"the table at {self.location} has no columns {sorted(unknown)}")
+        return rows.to(self.schema)
+
+    def _store(self, rows: DataFrame, draft: str, format: str) -> DataFrame:
+        rows.write.save(draft, format, **parquet_options(rows))
+        return self.spark.read.load(locations.escape_glob(draft), format, rows.schema)
+
+    def _displace(self, displaced: DataFrame, added: DataFrame) -> None:
+        """Called with the rows that a write displaces, before it takes effect."""
+
+    def _carry_over(self, added: DataFrame, keys: DataFrame, next_folder: str) -> None:
+        """If there are stored rows with one of the `keys`, fill `next_folder` with all others."""
+        if files := self._files_with(keys):
+            rows = self._scan(files, self.schema, mergeSchema=True)
+            displaced = matching_rows(rows, keys, self.key)
+            self._displace(displaced.drop("batch"), added)
+            writer = other_rows(rows, displaced, self.key).write.partitionBy("batch")
+            writer.save(next_folder, self.stored_format(), **parquet_options(rows))
+            link_files(self.spark, self.folder(), next_folder, leave_out=files)
+
+    def _commit(self, draft: str, batch: int, next_folder: str, format: str) -> None:
+        if batch and not locations.exists(self.spark, next_folder):
+            locations.rename(self.spark, draft, f"{self.folder()}/batch={batch}")
+            return
+        number = int(self.folder().rpartition("/")[2][:6]) + 1 if self.exists() else 0
+        locations.rename(self.spark, draft, f"{next_folder}/batch={batch}")
+        locations.rename(self.spark, next_folder, f"{self.location}/{number:06d}.{format}")
+
+    def _files_with(self, keys: DataFrame) -> list[str]:
+        folder = self.folder()
+        placed = self.read(with_batch=True).select(self.key, "batch", "_metadata.file_name")
+        found = matching_rows(placed, keys, self.key).drop(self.key).distinct().collect()
+        return [f"{folder}/batch={batch}/{name}" for batch, name in found]
+
+    def _scan(self, paths: list[str], schema: StructType | None, **options: bool) -> DataFrame:
+        reader = self.spark.read.options(basePath=self.folder(), **options)
+        return reader.load(list(map(locations.escape_glob, paths)), self.stored_format(), schema)

@@ -2,21 +2,27 @@
 
 The stream of images must deliver each path once. It may be a listing, as `stream_folder` gives.
 That is the cheaper form: only paths are joined, and each file is read by the task that stores it.
+
+A batch passes over the stored claims once, and shuffles only those that concern it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from framemill.functions.names import frame_number
+from framemill.functions.paths import file_name, to_local_path
 from framemill.operators.balance import can_broadcast
-from framemill.operators.contents import with_content, with_content_hash
-from framemill.operators.skew import join_lookup
+from framemill.operators.skew import join_lookup, matching_rows, other_rows
 from framemill.plans.lineage import image_claims
-from framemill.plans.medallion import Lakehouse
+from framemill.plans.medallion import Lakehouse, load_images
 from framemill.sinks.tables import Table
+from framemill.sources.schemas import FILE_CONTENT
 from framemill.storage.scratch import materialize, scratch_scope
 from framemill.streaming.runner import Batch, StreamRun
 
 _CLAIM = ["path", "source_path"]
+_MENTION_SCHEMA = "path string, source_path string, recorded_at timestamp"
+_IMAGE_SCHEMA = f"{FILE_CONTENT}, content_hash string"
 
 
 @scratch_scope()
@@ -33,10 +39,10 @@ def load_gold(images: DataFrame, manifest: DataFrame, lake: Lakehouse, run: Stre
         wanted = sources
         if not can_broadcast(sources):
             # Matching paths first leaves a side no longer than the batch. Unless the batch is
-            # huge, Spark broadcasts that, and neither the manifest nor the images are shuffled.
-            paths = materialize(batch.rows.select("path"), "paths")
-            wanted = materialize(join_lookup(sources, paths, "path"), "sources")
-        lake.gold.append(_loaded(join_lookup(wanted, batch.rows, "path")), batch.token)
+            # huge, Spark broadcasts that, and the images are not shuffled.
+            wanted = materialize(matching_rows(sources, batch.rows, "path"), "sources")
+        matched = load_images(join_lookup(wanted, batch.rows, "path"))
+        lake.gold.append(_described(matched), batch.token)
 
     run.for_each_batch(images, append)
     return lake.gold.read()
@@ -54,9 +60,9 @@ class LateMetadataJoin:
     """
 
     def __init__(self, lake: Lakehouse):
-        self.gold = lake.table("gold", key=_CLAIM)
-        self._mentions = Table(lake.spark, f"{lake.root}/mentions")
-        self._unclaimed = Table(lake.spark, f"{lake.root}/unclaimed")
+        self.gold = lake.table("gold", key="path")
+        self._mentions = Table(lake.spark, f"{lake.root}/mentions", schema=_MENTION_SCHEMA)
+        self._unclaimed = Table(lake.spark, f"{lake.root}/unclaimed", "path", schema=_IMAGE_SCHEMA)
 
     def run(self, images: DataFrame, manifest: DataFrame, run: StreamRun) -> None:
         """Follow both streams as one, so that a row on either side starts a batch."""
@@ -65,7 +71,9 @@ class LateMetadataJoin:
 
     def pending(self) -> DataFrame:
         """The images, with their bytes, that no manifest row has named so far."""
-        return _unclaimed(self._unclaimed.read(), self._mentions.read().where(_is_claim()))
+        waited = self._unclaimed.read()
+        claimed = self._mentions.read().where(_is_claim()).select("path").distinct()
+        return waited.join(claimed, "path", "left_anti")
 
     def status(self) -> DataFrame:
         """Gold's rows as 'matched' and the waiting images as 'pending', without bytes."""
@@ -76,57 +84,53 @@ class LateMetadataJoin:
         )
 
     def _match(self, batch: Batch) -> None:
-        numbered = {"batch_number": F.lit(batch.number)}
-        mentions = self._mentions.append(_earliest(batch.rows).withColumns(numbered), batch.token)
-        new_claims = mentions.where(_is_claim()).drop("batch_number")
-        new_paths = mentions.where(~_is_claim()).select("path")
-        claims = self._claims_on(new_paths, new_claims) if batch.number else new_claims
+        mentions = self._mentions_of(batch)
+        claims = mentions.where(_is_claim())
+        arrivals = mentions.where(~_is_claim())
 
         images = batch.rows.where(~_is_claim()).drop("source_path", "recorded_at")
-        images = images.withColumns(numbered)
-        waiting = materialize(_unclaimed(new_paths, claims), "waiting")
-        self._unclaimed.append(_loaded(images.join(waiting, "path", "left_semi")), batch.token)
+        waiting = other_rows(arrivals.where("is_new"), claims, "path")
+        self._unclaimed.append(load_images(matching_rows(images, waiting, "path")), batch.token)
 
-        matched = _loaded(join_lookup(claims, images, "path"))
-        if batch.number:
-            earlier = self._earlier_images(new_claims, batch.number)
-            matched = matched.unionByName(join_lookup(claims, earlier, "path"))
-        self.gold.upsert(matched.withColumnRenamed("recorded_at", "first_recorded_at"), batch.token)
+        matched = load_images(join_lookup(claims, images, "path"))
+        if self.gold.exists():
+            released = matching_rows(arrivals.where("NOT is_new"), claims.where("is_new"), "path")
+            matched = matched.unionByName(join_lookup(claims, self._stored(released), "path"))
+        self.gold.upsert(_described(matched.drop("is_new")), batch.token)
 
-    def _claims_on(self, paths: DataFrame, new_claims: DataFrame) -> DataFrame:
-        """Of all claims so far, those that name one of the `paths` or that were just made again.
+    def _mentions_of(self, batch: Batch) -> DataFrame:
+        """Record the batch, and return the arrival of and all claims on each of its paths.
 
-        They are picked out before they are grouped, so a small batch shuffles no others.
+        One `is_new` if this batch made it first, or with an earlier `first_recorded_at`.
         """
-        stored = self._mentions.read().where(_is_claim())
-        on_paths = join_lookup(stored, paths, "path")
-        made_again = stored.join(new_claims, _CLAIM, "left_semi")
-        return materialize(_earliest(on_paths.unionByName(made_again)), "claims")
-
-    def _earlier_images(self, claims: DataFrame, before: int) -> DataFrame:
-        """The claimed images that came in earlier batches, read only from those batches' files."""
-        arrivals = self._mentions.read().where(~_is_claim() & (F.col("batch_number") < before))
-        claimed = arrivals.join(claims.select("path").distinct(), "path", "left_semi")
-        claimed = materialize(claimed.select("path", "batch_number"), "claimed")
-        batches = [row.batch_number for row in claimed.select("batch_number").distinct().collect()]
+        earliest = batch.rows.groupBy(*_CLAIM).agg(F.min("recorded_at").alias("recorded_at"))
+        own = self._mentions.append(earliest, batch.token)
+        history = matching_rows(self._mentions.read(with_batch=True), own, "path")
+        deciding_batch = F.min_by("batch", F.struct("recorded_at", "batch"))
+        settled = history.groupBy(*_CLAIM).agg(
+            F.min("recorded_at").alias("first_recorded_at"),
+            (deciding_batch == self._mentions.batches()[-1]).alias("is_new"),
+        )
+        return materialize(settled, "mentions")
 
-        waited = self._unclaimed.read()
-        stored = waited.union(self.gold.read().select(*waited.columns))
-        candidates = stored.where(F.col("batch_number").isin(batches))
-        return join_lookup(candidates, claimed.select("path"), "path").dropDuplicates(["path"])
+    def _stored(self, paths: DataFrame) -> DataFrame:
+        """Images of earlier batches, which have been waiting or are in gold for another video."""
+        paths = materialize(paths.select("path"), "released")
+        waited = self._unclaimed.lookup(paths)
+        in_gold = self.gold.lookup(other_rows(paths, waited, "path")).select(*waited.columns)
+        return waited.union(in_gold.dropDuplicates(["path"]))
 
 
 def _is_claim() -> Column:
     return F.isnotnull("source_path")
 
 
-def _loaded(images: DataFrame) -> DataFrame:
-    return with_content_hash(with_content(images))
-
-
-def _unclaimed(images: DataFrame, claims: DataFrame) -> DataFrame:
-    return images.join(claims.select("path").distinct(), "path", "left_anti")
-
-
-def _earliest(mentions: DataFrame) -> DataFrame:
-    return mentions.groupBy(*_CLAIM).agg(F.min("recorded_at").alias("recorded_at"))
+def _described(matched: DataFrame) -> DataFrame:
+    """Add those of gold's columns that follow from the two paths."""
+    return matched.withColumns(
+        {
+            "local_path": to_local_path("source_path"),
+            "frame_index": frame_number("path"),
+            "file_name": file_name("path"),
+        }
+    )

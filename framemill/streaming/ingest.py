@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framemill.operators.contents import with_content, with_content_hash
-from framemill.operators.versions import first_per_path
+from framemill.operators.skew import matching_rows
+from framemill.operators.versions import first_per_path, with_bytes
 from framemill.sinks.tables import Table
 from framemill.sources.folders import stream_folder
 from framemill.storage.scratch import materialize
@@ -12,10 +13,16 @@ from framemill.streaming.runner import Batch, StreamRun
 
 
 def ingest_folder(
-    spark: SparkSession, source: str, target: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """`ingest_files` for every file that appears in the folder tree `source`."""
-    return ingest_files(stream_folder(spark, source), target, StreamRun(checkpoint, every))
+    files = stream_folder(spark, source, files_per_batch=files_per_batch)
+    return ingest_files(files, target, StreamRun(checkpoint, every))
 
 
 def ingest_files(files: DataFrame, target: str, run: StreamRun) -> DataFrame:
@@ -40,19 +47,19 @@ def ingest_notices(notices: DataFrame, target: str, run: StreamRun, run_number:
     A row from a run with a lower `run_number` is final. Within a run the first notice to have
     arrived wins, even if a later batch delivers it.
     """
-    table = Table(notices.sparkSession, target, key=["path"])
+    table = Table(notices.sparkSession, target, key="path")
     precedence = F.struct("run_number", "arrived_at", "arrival_id")
 
     def merge(batch: Batch) -> None:
         first = first_per_path(batch.rows).withColumn("run_number", F.lit(run_number))
         if table.exists():
-            # Picking out the batch's paths first spares a shuffle of the table in every batch.
-            paths = materialize(batch.rows.select("path").distinct(), "paths")
-            stored = table.read().join(paths, "path", "left_semi")
+            first = materialize(first, "first-notices")
+            stored = matching_rows(table.read(), first, "path")
             rivals = stored.select(F.col("path").alias("_path"), precedence.alias("_stored"))
             is_settled = (F.col("path") == F.col("_path")) & (F.col("_stored") <= precedence)
             first = first.join(rivals, is_settled, "left_anti")
-        table.upsert(with_content_hash(first), batch.token)
+        loaded = with_bytes(first, batch.rows).withColumn("run_number", F.lit(run_number))
+        table.upsert(with_content_hash(loaded), batch.token)
 
     run.for_each_batch(notices, merge)
     return table.read()

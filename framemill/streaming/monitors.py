@@ -69,7 +69,7 @@ def track_rules(
 
 def _keep_per_path(summary: DataFrame, target: str, run: StreamRun) -> DataFrame:
     """Store only the paths that each batch changes."""
-    table = Table(summary.sparkSession, target, key=["path"])
+    table = Table(summary.sparkSession, target, key="path")
     run.for_each_batch(summary, lambda batch: table.upsert(batch.rows, batch.token), "update")
     return table.read()
 

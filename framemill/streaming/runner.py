@@ -78,12 +78,19 @@ class StreamRun:
         self._run(spark, sink)
         return spark.read.schema(stream.schema).parquet(target)
 
+    def stop(self, spark: SparkSession) -> None:
+        """Stop the stream that is running from this checkpoint, if there is one."""
+        for query in spark.streams.active:
+            if query.name == self.checkpoint:
+                query.stop()
+
     def _last_begun(self, spark: SparkSession) -> int:
         return _last_batch(spark, f"{self.checkpoint}/offsets")
 
     def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        writer = writer.queryName(self.checkpoint)
         with defaults(spark, _STATE_DEFAULTS | listing_defaults(spark)):
             query = writer.start()
             query.awaitTermination()

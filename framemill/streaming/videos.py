@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from framemill import settings
 from framemill.media.tools import Codec, Cutter
 from framemill.operators.contents import holds_content
+from framemill.operators.versions import with_bytes
 from framemill.plans.extract import frame_table, frame_table_rows
 from framemill.plans.split import segment_log
 from framemill.sinks.outputs import Outcome, OutputTable
@@ -22,16 +23,25 @@ def split_uploads(
 ) -> Outcome:
     """Cut each upload into segment files once, and append them to a manifest.
 
-    Uploads are told apart by `arrival_id`, so two versions of one path both keep their files.
+    Uploads are told apart by `arrival_id`, so two versions of one path both keep their files. Only
+    their metadata passes through the stream's memory of ids; it reaches the batch beside them.
     """
     settings.check_segment_seconds(seconds)
     location = f"{output_dir}/_manifests/upload_segments"
     manifest = OutputTable(uploads.sparkSession, location, "output_paths")
+    listed = uploads.drop("content")
 
     def split(batch: Batch) -> None:
-        manifest.append(segment_log(batch.rows, output_dir, seconds, cutter), batch.token)
+        is_upload = F.isnull("is_new")
+        counted = batch.rows.groupBy(*listed.columns).agg(
+            F.count_if(is_upload).alias("copies"), F.bool_or("is_new").alias("is_new")
+        )
+        new = with_bytes(counted.where("is_new"), batch.rows.where(is_upload))
+        log = segment_log(new.select(*uploads.columns), output_dir, seconds, cutter)
+        manifest.append(log, batch.token)
 
-    run.for_each_batch(drop_repeats(uploads, F.col("arrival_id")), split)
+    first_seen = drop_repeats(listed, F.col("arrival_id")).withColumn("is_new", F.lit(True))
+    run.for_each_batch(uploads.unionByName(first_seen, allowMissingColumns=True), split)
     return manifest.outcome()
 
 

@@ -7,13 +7,14 @@ free, such as output paths and error messages, are left out.
 import re
 from collections import defaultdict
 
-from framemill.sources.store import FRAME_FOLDER, RAW_FOLDER
+from framemill.sources.store import ARCHIVE_FOLDER, FRAME_FOLDER, RAW_FOLDER
 from tests.support.footage import frames_of, open_video, sha512, spans
 from tests.support.rows import read_rows
 
 FREE_COLUMNS = {
     "split_videos": ["output_paths"],
     "split_videos_any_codec": ["file_length", "output_paths"],
+    "probe_and_cut_with_user_tools": ["error"],
     "extract_frames": ["output_paths"],
     "frame_paths_per_video": ["img_path"],
     "silver_frame_table": ["img_path"],
@@ -51,6 +52,37 @@ def split_videos_any_codec(store):
             yield *listed(row), opened.duration, start, end, _name(row, start, end)
 
 
+def probe_and_cut_with_user_tools(store):
+    for row in inputs(store, "raw_videos", ANY_VIDEO):
+        if opened := open_video(row["content"], by_frames=True):
+            cuts = [opened.images(*span) for span in spans(opened.duration, 30)]
+            yield row["path"], opened.duration, len(cuts), sum(map(len, cuts))
+        else:
+            yield row["path"], None, None, None
+
+
+def backfill_medallion_tables(store):
+    videos = {
+        row["path"]: row
+        for row in inputs(store, "video_catalog", ".mov")
+        if row["path"] == ARCHIVE_FOLDER + row["path"].rpartition("/")[2]
+    }
+    frames = {
+        (row["path"], re.sub("^/dbfs/", "dbfs:/", row["img_path"]))
+        for row in read_rows(store, "frame_manifest")
+        if row["img_path"] is not None
+        and row["path"] in videos
+        and row["modificationTime"] == videos[row["path"]]["modificationTime"]
+    }
+    images = {row["path"]: row for row in inputs(store, "frame_images", ".jpg")}
+    for path, row in videos.items():
+        yield "bronze", path, *listed(row), None, "orc"
+    for path, uri in frames:
+        yield "silver", path, uri, *listed(videos[path])[1:], None, "orc"
+        if uri in images:
+            yield "gold", path, *hashed(images[uri]), "orc"
+
+
 def resplit_changed_videos(store):
     raw = {row["path"]: row for row in inputs(store, "raw_videos", ".mp4")}
     for path, row in _merged(raw, inputs(store, "video_uploads", ".mp4")).items():

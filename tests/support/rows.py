@@ -79,6 +79,10 @@ def bag(rows, *columns):
     return Counter(tuple(map(_comparable, row)) for row in tuples)
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def make_folder(folder, contents):
     for name, content in contents.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

@@ -1,33 +1,34 @@
 """Stopping a job at the worst moments, as a crash would."""
 
 import contextlib
+import itertools
 from unittest import mock
 
 import pytest
 
-from framemill.sinks import tables
+from framemill.sinks.tables import Table
 
 
-def stop_before_commit(location_part=""):
+def stop_before_commit(table="", after=0):
     """Expect the job to stop when a table write has its data in place but doesn't count yet."""
-    return _stop(location_part, commit=False)
+    return _stop("_commit", table, after)
 
 
-def stop_after_commit(location_part=""):
+def stop_after_commit(table="", after=0):
     """Expect the job to stop right after a table write, before a stream notes its batch as done."""
-    return _stop(location_part, commit=True)
+    return _stop("publish", table, after)
 
 
 @contextlib.contextmanager
-def _stop(location_part, commit):
-    create_marker = tables.create_marker
+def _stop(step, table, after):
+    """Fail at this `step` of a write to a location that ends with `table`, `after` sound writes."""
+    original, writes = getattr(Table, step), itertools.count()
 
-    def stopping(spark, location):
-        if commit or location_part not in location:
-            create_marker(spark, location)
-        if location_part in location:
+    def stopping(self, *arguments):
+        if self.location.endswith(table) and next(writes) == after:
             raise RuntimeError("stopped by the test")
+        return original(self, *arguments)
 
-    with mock.patch.object(tables, "create_marker", stopping):
+    with mock.patch.object(Table, step, stopping):
         with pytest.raises(Exception, match="stopped by the test"):
             yield

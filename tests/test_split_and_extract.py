@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from framemill.media.motion_jpeg import SampleCopyCutter
 from framemill.operators import slices
 from framemill.operators.probe import probe_videos
 from framemill.plans.extract import (
@@ -98,6 +99,44 @@ def test_a_video_far_too_large_for_a_row_is_probed_and_split(spark, tmp_path):
     assert bag(outcome.rows, "length", "frame_count") == bag([(5 << 30, 30), (5 << 30, 15)])
 
 
+@pytest.mark.parametrize("job", [split_videos, extract_frames])
+@pytest.mark.parametrize("after_storing", ["slices", "stops"])
+def test_a_large_file_that_changes_or_vanishes_is_reported(
+    spark, tmp_path, monkeypatch, job, after_storing
+):
+    names = ["sound.mp4", "changes.mp4", "vanishes.mp4"]
+    folder = make_folder(tmp_path / "in", dict.fromkeys(names, video(images(3))))
+    materialize = slices.materialize
+
+    def interfering(rows, purpose):
+        stored = materialize(rows, purpose)
+        if purpose == after_storing:
+            make_folder(tmp_path / "in", {"changes.mp4": b"junk"})
+            os.remove(f"{folder}/vanishes.mp4")
+        return stored
+
+    monkeypatch.setattr(slices, "LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(slices, "materialize", interfering)
+    outcome = job(scan_folder(spark, folder), f"{tmp_path}/out")
+
+    paths = [(f"file:{folder}/{name}",) for name in names]
+    assert list(bag(outcome.rows, "path")) == paths[:1]
+    assert bag(outcome.problems, "path") == bag(paths[1:])
+
+
+@pytest.mark.parametrize("cutter", [None, SampleCopyCutter()], ids=["built in", "plug-in"])
+def test_a_video_too_long_for_segment_bounds_is_measured_and_reported(spark, tmp_path, cutter):
+    videos = rows_of(spark, a=video(images(2), duration=3e9, wide=True))
+    assert bag(probe_videos(videos), "duration_in_secs") == bag([(3e9,)])
+    (problem,) = collected(split_videos(videos, str(tmp_path), cutter=cutter).log)
+    assert "beyond second" in problem["error"]
+
+
+def test_the_manifest_keeps_the_time_of_a_segments_first_frame(spark, tmp_path):
+    segments = split_videos(rows_of(spark, a=video(images(10), seconds=4)), str(tmp_path)).rows
+    assert bag(segments, "start_s", "first_frame_s") == bag([(0, 0.0), (30, 32.0)])
+
+
 def test_a_restart_cuts_only_what_is_missing(spark, tmp_path):
     videos, folder = rows_of(spark, a=video(images(90))), tmp_path / "videos"
     split_videos(videos, str(tmp_path))
@@ -272,3 +311,13 @@ def test_a_segment_folder_lists_but_never_deletes_files_of_an_earlier_run(spark,
     assert before.items() <= files_in(tmp_path / "videos").items()
     leftovers = sorted(Path(row["path"]).name for row in collected(later_run.leftovers()))
     assert leftovers == ["breaks_0s_to_2s.mp4", "shrinks_0s_to_30s.mp4", "shrinks_30s_to_40s.mp4"]
+
+
+def test_extraction_passes_over_the_segments_that_a_later_run_replaced(spark, tmp_path):
+    for hours, count in enumerate([70, 20]):
+        version = frame(spark, "raw_videos", [file_row("a.mp4", video(images(count)), hours)])
+        SegmentFolder(spark, str(tmp_path)).apply(version)
+        assert extract_folder(spark, f"{tmp_path}/videos", f"{tmp_path}/out").rows.count() == count
+
+    assert frame_manifest(spark, f"{tmp_path}/out").read().count() == 20
+    assert outdated_images(spark, f"{tmp_path}/out").count() == 70

@@ -6,6 +6,7 @@ The videos, images and notices are made up, and some are deliberately damaged.
 import random
 import threading
 import time
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +19,7 @@ from framemill.settings import VIDEO_EXTENSIONS
 from framemill.sinks.tables import Table
 from framemill.sources.folders import stream_folder
 from framemill.sources.schemas import TABLE_SCHEMAS
-from framemill.sources.store import is_input_file, read_table, stream_parquet
+from framemill.sources.store import is_input_file, read_table, stream_rows
 from framemill.streaming import monitors
 from framemill.streaming.gold import LateMetadataJoin, load_gold
 from framemill.streaming.ingest import ingest_notices
@@ -39,6 +40,7 @@ from tests.support.rows import (
     read_rows,
     run_sql,
 )
+from tests.support.shuffles import shuffle_meter
 from tests.support.stops import stop_after_commit, stop_before_commit
 
 
@@ -61,7 +63,7 @@ class Inbox:
 
     def stream(self):
         schema = TABLE_SCHEMAS[self.table]
-        return stream_parquet(self.spark, str(self.folder), schema, files_per_batch=1)
+        return stream_rows(self.spark, str(self.folder), schema, files_per_batch=1)
 
 
 @pytest.fixture
@@ -77,7 +79,7 @@ def run_with_stops(job, store, *inboxes, table=""):
         for inbox, parts in zip(inboxes, thirds, strict=True):
             inbox.deliver(*parts[n])
         if stop:
-            with stop(f"{table}/_done/{n:06d}"):
+            with stop(table, after=n):
                 job()
     return job()
 
@@ -219,6 +221,27 @@ def test_a_manifest_row_after_the_last_image_releases_it(spark, tmp_path, run):
     assert matches == bag([("v1", at(2), b"image"), ("v2", at(5), b"image")])
 
 
+def test_later_batches_do_not_shuffle_the_stored_claims_again(spark, tmp_path, run, no_broadcast):
+    images = Inbox(spark, tmp_path, "frame_images")
+    manifest = Inbox(spark, tmp_path, "frame_manifest")
+    join = LateMetadataJoin(Lakehouse(spark, str(tmp_path / "lake")))
+    paths = [f"dbfs:/{uuid.uuid4()}.jpg" for _ in range(20_000)]
+    manifest.deliver(*(claim("v", path) for path in paths))
+    with shuffle_meter(spark) as storing:
+        join.run(images.stream(), manifest.stream(), run)
+
+    for path in paths[:4]:
+        images.deliver(file_row(path))
+    with shuffle_meter(spark) as matching:
+        join.run(images.stream(), manifest.stream(), run)
+    claims, lake = spark.read.parquet(str(manifest.folder)), Lakehouse(spark, f"{tmp_path}/other")
+    with shuffle_meter(spark) as static:
+        gold = load_gold(images.stream(), claims, lake, StreamRun(f"{tmp_path}/progress"))
+
+    assert join.gold.read().count() == gold.count() == 4
+    assert 0 < matching.bytes < storing.bytes / 10 and static.bytes < 1.5 * storing.bytes
+
+
 def test_the_first_run_and_then_the_first_notice_decide_a_path(spark, tmp_path, run):
     inbox, target = Inbox(spark, tmp_path, "image_arrivals"), str(tmp_path / "images")
     inbox.deliver(notice(5, "a", b"loaded first", hours=9))
@@ -268,7 +291,7 @@ def test_a_target_is_read_by_its_log_and_refuses_another_checkpoint(spark, tmp_p
 def test_brackets_in_a_path_repeat_no_row(spark, tmp_path, run):
     folder = f"{tmp_path}/flight [1]"
     spark.range(0, 9, numPartitions=3).write.parquet(folder)
-    copied = run.append_parquet(stream_parquet(spark, folder, "id bigint"), f"{tmp_path}/copy")
+    copied = run.append_parquet(stream_rows(spark, folder, "id bigint"), f"{tmp_path}/copy")
     assert bag(copied) == bag([(n,) for n in range(9)])
 
 
@@ -289,7 +312,7 @@ def test_counts_can_be_read_while_the_stream_runs(spark, tmp_path, run):
         for n, expected in enumerate([(0, 1), (1, 1)]):
             inbox.deliver(notice(n, "a", length=n))
             deadline = time.monotonic() + 120
-            while len(counts.writes()) <= n and time.monotonic() < deadline:
+            while len(counts.folders()) <= n and time.monotonic() < deadline:
                 time.sleep(0.1)
             assert bag(counts.read(), "passed", "failed") == bag([expected])
     finally:

@@ -1,13 +1,18 @@
 """Tables, their quality rules, and the jobs that fill, merge into and export them."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from framemill.plans.export import export_files, pack_files
 from framemill.plans.merge import file_table, merge_catalog, merge_images, set_aside_notices
+from framemill.sinks.catalog import table_details
 from framemill.sinks.checked import CheckedTable
 from framemill.sinks.tables import Table
+from framemill.storage.files import mounted
+from framemill.storage.locations import escape_glob
 from tests.support.footage import sha512
 from tests.support.rows import bag, file_row, files_in, frame, make_folder, notice
 from tests.support.stops import stop_before_commit
@@ -18,9 +23,11 @@ def pairs(spark):
     return lambda *rows: spark.createDataFrame(rows, "k string, v int").coalesce(1)
 
 
-def test_writes_combine_in_order(spark, tmp_path, pairs):
-    location = str(tmp_path / "odd {a,b} [1] 100%20 `name`")
-    table = Table(spark, location, key=["k"], name="combined", comment="it's \\ odd")
+@pytest.mark.parametrize("format", ["parquet", "orc", "json"])
+def test_writes_combine_into_one_plain_folder(spark, tmp_path, pairs, format):
+    location, name = str(tmp_path / "odd {a,b} [1] 100%20 `name`"), f"combined_{format}"
+    options = {"comment": "it's \\ odd", "schema": "k string, v int"}
+    table = Table(spark, location, "k", name, format=format, **options)
     table.append(pairs(("dropped", 0)))
     table.replace(pairs(("a", 1), ("a", 2), ("b", 3), ("c", 4)))
     snapshot = table.read()
@@ -29,14 +36,28 @@ def test_writes_combine_in_order(spark, tmp_path, pairs):
     table.upsert(pairs(("d", 8)), keys=pairs(("b", 0), ("d", 0)))
 
     current = bag([("a", 5), ("a", 7), ("c", 4), ("d", 8)])
-    assert bag(Table(spark, location).read()) == current
-    assert bag(spark.table("combined")) == current
-    assert spark.catalog.getTable("combined").description == table.comment
-    table.compact()
-    assert bag(table.read()) == bag(spark.table("combined")) == current
+    details = table_details(spark, name)
+    assert bag(Table(spark, location).read()) == bag(spark.table(name), "k", "v") == current
+    assert bag(spark.read.load(escape_glob(details["Location"]), format), "k", "v") == current
+    assert (details["Type"], details["Provider"]) == ("EXTERNAL", format)
+    assert spark.catalog.getTable(name).description == table.comment
     assert bag(snapshot) == bag([("a", 1), ("a", 2), ("b", 3), ("c", 4)])
 
 
+def test_a_declared_schema_fills_gaps_and_refuses_strangers(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path), schema="k string, v bigint, w string")
+    assert bag(table.append(pairs(("a", 1)))) == bag([("a", 1, None)])
+    with pytest.raises(ValueError, match="stranger"):
+        table.append(pairs(("b", 2)).withColumn("stranger", F.lit(0)))
+
+
+def test_a_name_is_never_taken_from_another_table(spark, tmp_path, pairs):
+    pairs(("theirs", 1)).write.saveAsTable("taken")
+    with pytest.raises(ValueError, match="another table"):
+        Table(spark, str(tmp_path), name="taken").replace(pairs(("ours", 2)))
+    assert bag(spark.table("taken")) == bag([("theirs", 1)])
+
+
 def test_a_write_with_a_known_token_is_not_repeated(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path))
     table.append(pairs(("a", 1)), token="batch_0")
@@ -44,11 +65,22 @@ def test_a_write_with_a_known_token_is_not_repeated(spark, tmp_path, pairs):
     assert bag(table.read()) == bag([("a", 1)])
 
 
-def test_an_upsert_of_nothing_gives_readers_nothing_more_to_read(spark, tmp_path, pairs):
-    table = Table(spark, str(tmp_path), key=["k"])
-    table.replace(pairs(("a", 1)))
-    table.upsert(pairs())
-    assert len(table.live_writes()) == 1
+def test_an_upsert_rewrites_only_the_files_that_lose_a_row(spark, tmp_path, pairs, no_broadcast):
+    def inodes(folder):
+        return {file.stat().st_ino for file in Path(mounted(folder)).rglob("part-*")}
+
+    table = Table(spark, str(tmp_path), key="k")
+    table.replace(pairs(("a", 1), ("b", 2)))
+    table.upsert(pairs(("c", 3)))
+    (first,) = table.folders()
+    before = files_in(mounted(first))
+
+    table.upsert(pairs(("a", 4)))
+
+    assert bag(table.read()) == bag([("a", 4), ("b", 2), ("c", 3)])
+    assert len(inodes(first) & inodes(table.folder())) == 1 and files_in(mounted(first)) == before
+    assert all(table.folder() in file.replace("///", "/") for file in table.read().inputFiles())
+    assert bag(table.lookup(pairs(("c", 0), ("absent", 0)))) == bag([("c", 3)])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, pairs):
@@ -61,26 +93,6 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, pairs):
     assert bag(table.read()) == bag([("a", 1)])
 
 
-def test_a_table_needs_none_of_the_folders_that_it_calls_unused(spark, tmp_path, pairs):
-    table = Table(spark, str(tmp_path), key=["k"])
-    table.replace(pairs(("a", 1), ("b", 2)))
-    with stop_before_commit():
-        table.upsert(pairs(("b", 9)))
-    table.upsert(pairs(("a", 3)))
-    assert bag(table.superseded()) == bag([("a", 1)])
-    table.compact()
-
-    unused = table.unused_folders()
-
-    assert len(unused) == 3
-    assert not any(file.startswith(tuple(unused)) for file in table_files(table))
-    assert bag(table.read()) == bag([("a", 3), ("b", 2)])
-
-
-def table_files(table):
-    return [file.replace("file:///", "file:/") for file in table.read().inputFiles()]
-
-
 def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
@@ -101,18 +113,18 @@ def test_rules_flag_and_count_rows_but_keep_them(spark, tmp_path, pairs):
 def test_a_column_can_be_checked_without_being_stored(spark, tmp_path, pairs):
     table = CheckedTable(spark, str(tmp_path), {"positive": "v > 0"}, checked_only=["v"])
     table.append(pairs(("a", 1), ("b", 0)))
-    table.compact()
     assert bag(table.read()) == bag([("a", []), ("b", ["positive"])])
 
 
 def test_a_write_that_another_job_overtook_does_not_count(spark, tmp_path, pairs):
     class Overtaken(Table):
-        def _store_rows(self, rows, write):
-            Table(spark, self.location).replace(pairs(("theirs", 1)))
-            return super()._store_rows(rows, write)
+        def _store(self, *arguments):
+            Table(spark, self.location).append(pairs(("theirs", 1)))
+            return super()._store(*arguments)
 
-    with pytest.raises(RuntimeError, match="another job"):
-        Overtaken(spark, str(tmp_path)).replace(pairs(("ours", 2)))
+    Table(spark, str(tmp_path)).replace(pairs())
+    with pytest.raises(FileExistsError, match="another job"):
+        Overtaken(spark, str(tmp_path)).append(pairs(("ours", 2)))
     assert bag(Table(spark, str(tmp_path)).read()) == bag([("theirs", 1)])
 
 
@@ -123,7 +135,7 @@ def test_packed_files_are_uncompressed_and_packing_again_replaces_them(spark, tm
     pack_files(clips, table)
 
     assert bag(table.read(), "path", "content") == bag([("a", b"a" * 500), ("b", None)])
-    footers = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    footers = [pq.read_metadata(path) for path in tmp_path.rglob("part-*")]
     groups = [footer.row_group(0) for footer in footers if footer.num_row_groups]
     assert {group.column(3).compression for group in groups} == {"UNCOMPRESSED"}
 
@@ -134,7 +146,7 @@ def test_a_stopped_merge_can_be_run_again_and_again(spark, tmp_path):
     rows = [notice(1, "a", hours=1, length=5), notice(2, "c"), notice(3, None)]
     notices = frame(spark, "video_arrivals", [*rows, notice(4, "b", modificationTime=None)])
 
-    with stop_before_commit("catalog/_done"):
+    with stop_before_commit("catalog"):
         merge_catalog(catalog, notices)
     merged = merge_catalog(catalog, notices)
     again = merge_catalog(catalog, notices)
@@ -155,7 +167,7 @@ def test_an_image_merge_stores_only_the_changed_bytes(spark, tmp_path):
     merge_images(images, frame(spark, "image_arrivals", notices))
 
     assert bag(images.read(), "path", "content") == bag([("a", b"new"), ("b", b"b")])
-    assert spark.read.parquet(images.folder(images.writes()[-1])).count() == 1
+    assert images.read(with_batch=True).where("batch = 1").count() == 1
     assert bag(set_aside_notices(images).read(), "reason") == bag([("no content",)])
 
 
