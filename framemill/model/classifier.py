@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from framemill.media.jpeg import decode_grey
 from framemill.model.features import FEATURE_COUNT, Decoder, with_features
+from framemill.operators.skew import narrow_to
 from framemill.sinks.tables import Table
 from framemill.storage.locations import escape_glob, qualified
-from framemill.storage.scratch import materialize
+from framemill.storage.scratch import materialize, scratch_scope
 
 logger = logging.getLogger("framemill")
 
@@ -31,28 +32,34 @@ def settled_labels(verdicts: DataFrame) -> DataFrame:
     return given.groupBy("path").agg(F.min_by("label", precedence).alias("label"))
 
 
+def labelled_examples(images: DataFrame, verdicts: DataFrame, decode: Decoder) -> DataFrame:
+    """The whole, labelled images with their features. Only features are joined, never bytes."""
+    described = with_features(narrow_to(images, verdicts, "path"), decode).where("is_whole")
+    return described.join(settled_labels(verdicts), "path")
+
+
 def training_report(spark: SparkSession, model_dir: str) -> Table:
     """The one-row table that names the current `model` in `model_dir` and tells its `accuracy`."""
     return Table(spark, f"{model_dir}/report")
 
 
+@scratch_scope()
 def train(
     images: DataFrame,
     verdicts: DataFrame,
     model_dir: str,
-    holdout_from: datetime,
+    holdout_from: datetime | None = None,
     decode: Decoder = decode_grey,
 ) -> DataFrame:
     """Train on the whole, labelled images older than `holdout_from`, and test on the later ones.
 
-    Splitting by time keeps near-identical neighbouring frames on one side. The model and its
-    report are saved in `model_dir`. Returns `path`, `label`, `predicted` and `confidence` of the
-    held-out images.
+    Splitting by time keeps near-identical neighbouring frames on one side; without a time, all
+    images are trained on. The model and its report are saved in `model_dir`. Stores and returns
+    `path`, `label`, `predicted` and `confidence` of the held-out images.
     """
     spark = images.sparkSession
-    labelled = with_features(images.join(settled_labels(verdicts), "path"), decode, source=images)
-    examples = materialize(labelled.where("is_whole"), "examples")
-    is_held_out = F.col("modificationTime") >= F.lit(holdout_from)
+    examples = materialize(labelled_examples(images, verdicts, decode), "examples")
+    is_held_out = F.col("modificationTime") >= F.lit(holdout_from) if holdout_from else F.lit(False)
     training = examples.where(~is_held_out & F.isnotnull("features"))
 
     model, name = None, None
@@ -60,7 +67,8 @@ def train(
         model, name = _fit(training), f"model-{uuid.uuid4().hex}"
         model.save(qualified(spark, f"{model_dir}/{name}"))
 
-    tested = _predict(model, examples.where(is_held_out).select("path", "label", "features"))
+    tested = predict(model, examples.where(is_held_out).select("path", "label", "features"))
+    tested = Table(spark, f"{model_dir}/held_out").replace(tested)
     report = tested.agg(
         F.lit(name).cast("string").alias("model"),
         F.count("*").alias("held_out_count"),
@@ -78,24 +86,18 @@ def classify(
 
     Both are null for an image that can't be decoded, or if there was nothing to train on.
     """
-    spark = images.sparkSession
-    name = training_report(spark, model_dir).read().first().model
-    saved = escape_glob(qualified(spark, f"{model_dir}/{name}"))
-    model = PipelineModel.load(saved) if name else None
+    model = load_model(images.sparkSession, model_dir)
     described = with_features(images, decode).select("path", "features")
-    return predictions.replace(_predict(model, described))
+    return predictions.replace(predict(model, described))
 
 
-def _fit(training: DataFrame) -> PipelineModel:
-    indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc")
-    forest = RandomForestClassifier(
-        featuresCol="vector", labelCol="class", numTrees=TREE_COUNT, maxDepth=TREE_DEPTH, seed=SEED
-    )
-    vectors = training.select("label", array_to_vector("features").alias("vector"))
-    return Pipeline(stages=[indexer, forest]).fit(vectors)
+def load_model(spark: SparkSession, model_dir: str) -> PipelineModel | None:
+    """The model that was last saved in `model_dir`; none if there was nothing to train on."""
+    name = training_report(spark, model_dir).read().first().model
+    return name and PipelineModel.load(escape_glob(qualified(spark, f"{model_dir}/{name}")))
 
 
-def _predict(model: PipelineModel | None, described: DataFrame) -> DataFrame:
+def predict(model: PipelineModel | None, described: DataFrame) -> DataFrame:
     """Replace `features` by `predicted` and `confidence`."""
     kept = described.drop("features").columns
     if model is None:
@@ -110,3 +112,12 @@ def _predict(model: PipelineModel | None, described: DataFrame) -> DataFrame:
         predicted = F.when(decoded, F.get(labels, F.col("prediction").cast("int")))
         confidence = F.when(decoded, F.array_max(vector_to_array("probability")))
     return described.select(*kept, predicted.alias("predicted"), confidence.alias("confidence"))
+
+
+def _fit(training: DataFrame) -> PipelineModel:
+    indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc")
+    forest = RandomForestClassifier(
+        featuresCol="vector", labelCol="class", numTrees=TREE_COUNT, maxDepth=TREE_DEPTH, seed=SEED
+    )
+    vectors = training.select("label", array_to_vector("features").alias("vector"))
+    return Pipeline(stages=[indexer, forest]).fit(vectors)

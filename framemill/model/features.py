@@ -22,16 +22,18 @@ FEATURE_COUNT = 1 + 2 * len(PATCH_SIZES)
 Decoder = Callable[[bytes], np.ndarray]
 
 
-def with_features(
-    images: DataFrame, decode: Decoder = decode_grey, source: DataFrame | None = None
-) -> DataFrame:
-    """Replace `content` by `is_whole` and `features`, which is null if it can't be decoded.
+def with_features(images: DataFrame, decode: Decoder = decode_grey) -> DataFrame:
+    """`measure_images` for a table of images with `content`, on all cores.
 
     Rows that have their features already pass through, so stored ones can serve several jobs.
-    `source` is the table that the images were picked from, if they are the result of a join.
     """
     if "features" in images.columns:
         return images
+    return measure_images(spread_if_small(images, "path"), "content", decode)
+
+
+def measure_images(rows: DataFrame, column: str, decode: Decoder = decode_grey) -> DataFrame:
+    """Replace the image `column` by `is_whole` and `features`, null if it can't be decoded."""
 
     def measure(image: bytes | None) -> Iterator[dict]:
         row = {"is_whole": is_whole(image or b"")}
@@ -40,9 +42,8 @@ def with_features(
                 row["features"] = contrast_features(decode(image))
         yield row
 
-    spread = spread_if_small(images, "path", source=source)
     outputs = "is_whole boolean, features array<double>"
-    return expand_rows(spread, measure, ["content"], outputs, drop=["content"])
+    return expand_rows(rows, measure, [column], outputs, drop=[column])
 
 
 def contrast_features(pixels: np.ndarray) -> list[float]:

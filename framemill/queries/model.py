@@ -1,15 +1,18 @@
-"""Training the frame classifier on the store's labels, and applying it to all its images."""
+"""Training the frame classifier on the store's labels, and applying it to images and videos."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from framemill.functions.paths import has_extension
+from framemill.media.jpeg import decode_grey
+from framemill.model.activity import trace_activity
 from framemill.model.classifier import classify, train, training_report
-from framemill.model.features import with_features
+from framemill.model.features import Decoder, with_features
+from framemill.settings import VIDEO_EXTENSIONS
 from framemill.sinks.tables import Table
-from framemill.sources.store import read_table
-from framemill.storage.scratch import materialize, scratch_folder
+from framemill.sources.store import is_input_file, read_table
+from framemill.storage.scratch import materialize, scratch_folder, scratch_scope
 
 HOLDOUT_FROM = datetime(2024, 5, 1, tzinfo=UTC)
 
@@ -19,16 +22,17 @@ def train_frame_classifier(
     data_dir: str,
     output_dir: str | None = None,
     holdout_from: datetime = HOLDOUT_FROM,
+    decode: Decoder = decode_grey,
 ) -> DataFrame:
     """Train and save a model, and return its predictions for the held-out later footage."""
     verdicts = read_table(spark, data_dir, "frame_labels")
     model_dir = output_dir or scratch_folder(spark, "model")
-    tested = train(_images(spark, data_dir), verdicts, model_dir, holdout_from)
+    tested = train(_images(spark, data_dir), verdicts, model_dir, holdout_from, decode)
     return tested.select("path", "label", "predicted")
 
 
 def classify_frame_images(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, decode: Decoder = decode_grey
 ) -> DataFrame:
     """Store and return a prediction for every image.
 
@@ -36,11 +40,28 @@ def classify_frame_images(
     """
     model_dir = output_dir or scratch_folder(spark, "model")
     images = _images(spark, data_dir)
+    with scratch_scope():
+        if not training_report(spark, model_dir).exists():
+            # Training and scoring share one pass over the images' bytes.
+            images = materialize(with_features(images, decode), "features")
+            train(images, read_table(spark, data_dir, "frame_labels"), model_dir, HOLDOUT_FROM)
+        return classify(images, model_dir, Table(spark, f"{model_dir}/predictions"), decode)
+
+
+def video_activity_timeline(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, decode: Decoder = decode_grey
+) -> DataFrame:
+    """Each frame of the raw videos, with what it shows and the span in which that stays so.
+
+    The model is the one that was saved in `output_dir`; if there is none, it is trained first, on
+    all labelled images.
+    """
+    model_dir = output_dir or scratch_folder(spark, "activity")
     if not training_report(spark, model_dir).exists():
-        # Training and scoring share one pass over the images' bytes.
-        images = materialize(with_features(images), "features")
-        train(images, read_table(spark, data_dir, "frame_labels"), model_dir, HOLDOUT_FROM)
-    return classify(images, model_dir, Table(spark, f"{model_dir}/predictions"))
+        verdicts = read_table(spark, data_dir, "frame_labels")
+        train(_images(spark, data_dir), verdicts, model_dir, decode=decode)
+    videos = read_table(spark, data_dir, "raw_videos").where(is_input_file(*VIDEO_EXTENSIONS))
+    return trace_activity(videos, model_dir, f"{model_dir}/activity", decode)
 
 
 def _images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,23 @@
 """The frame classifier, judged on footage that it has not seen."""
 
+import itertools
 from collections import defaultdict
 
 import numpy as np
 
 from framemill.media.jpeg import is_whole
-from framemill.media.motion_jpeg import GreyJpegCodec
+from framemill.model import activity
 from framemill.model.classifier import classify, settled_labels, train, training_report
-from framemill.queries.model import HOLDOUT_FROM, classify_frame_images, train_frame_classifier
+from framemill.queries.model import (
+    HOLDOUT_FROM,
+    classify_frame_images,
+    train_frame_classifier,
+    video_activity_timeline,
+)
 from framemill.sinks.tables import Table
-from tests.support.footage import image
+from tests.support import brute_force
+from tests.support.footage import image, open_video
+from tests.support.pictures import GreyJpegCodec
 from tests.support.rows import at, bag, collected, file_row, frame, read_rows
 
 
@@ -64,6 +72,31 @@ def test_every_image_is_scored_by_its_bytes_alone(spark, sample_store):
     assert np.mean([scores[path]["predicted"] == label for path, label in labels.items()]) > 0.9
 
 
+def test_the_timeline_has_every_frame_in_its_longest_run(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(activity, "BLOCK_FRAMES", 3)
+    timeline = video_activity_timeline(spark, store, str(tmp_path))
+    rows = collected(timeline.orderBy("path", "frame_index"))
+
+    videos = list(brute_force.inputs(store, "raw_videos", brute_force.ANY_VIDEO))
+    frames = {(row["path"], n): timed for row, n, *timed in brute_force.frames(videos)}
+    by_content, spans = {}, []
+    for key, run in itertools.groupby(rows, lambda row: (row["path"], row["predicted"])):
+        run = list(run)
+        spans.append((*key, run[0]["time_s"], run[-1]["time_s"]))
+        for row in run:
+            time_s, content = frames.pop((row["path"], row["frame_index"]))
+            assert row["time_s"] == time_s
+            assert (row["span_start_s"], row["span_end_s"]) == spans[-1][2:]
+            assert by_content.setdefault(content, row["predicted"]) == row["predicted"]
+    assert not frames
+
+    stored = activity.activity_spans(spark, f"{tmp_path}/activity").read()
+    assert bag(stored, "path", "predicted", "span_start_s", "span_end_s") == bag(spans)
+    problems = activity.scored_frames(spark, f"{tmp_path}/activity").outcome().problems
+    unreadable = [(row["path"],) for row in videos if not open_video(row["content"])]
+    assert bag(problems, "path") == bag(unreadable)
+
+
 def test_the_latest_verdict_counts_and_ties_take_the_smallest(spark):
     verdicts = [verdict("a", "empty"), verdict("a", "walkers", 1), verdict("a", None, 2)]
     verdicts += [verdict("b", "walkers"), verdict("b", "vehicle"), verdict("c", None)]
