@@ -10,18 +10,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from framemill import queries, settings
-from framemill.media.tools import FfmpegCutter, OpenCvCodec
+from framemill.media.tools import FfmpegCutter, FfprobeProber, OpenCvCodec, decode_grey_with_opencv
 from framemill.plans.extract import extract_folder, outdated_images, split_and_extract
 from framemill.plans.medallion import Lakehouse
 from framemill.plans.segment_folder import SegmentFolder
-from framemill.plans.split import split_folder
+from framemill.plans.split import segment_manifest, split_folder
 from framemill.sinks.outputs import Outcome
-from framemill.sources.folders import scan_folder
+from framemill.sources.folders import scan_folder, stream_folder
+from framemill.storage.locations import escape_glob
+from framemill.storage.scratch import scratch_scope
+from framemill.streaming.gold import load_gold
 from framemill.streaming.ingest import ingest_folder
+from framemill.streaming.runner import StreamRun
+from framemill.streaming.watch import watch_images, watch_to_gold, watch_videos
 
 _OPTIONS = {
     "input_dir": {"help": "folder to read"},
     "output_dir": {"help": "folder that holds the job's files and tables"},
+    "image_dir": {"help": "folder of the images that other runs have written"},
+    "manifest": {"help": "Parquet table in which those runs recorded their images"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "data_dir": {"help": "folder that holds the store's Parquet tables"},
     "--seconds": {
@@ -43,6 +50,12 @@ _OPTIONS = {
         "const": FfmpegCutter(),
         "help": "cut with ffmpeg, for videos that are not Motion JPEG",
     },
+    "--ffprobe": {
+        "dest": "prober",
+        "action": "store_const",
+        "const": FfprobeProber(),
+        "help": "measure with ffprobe, for fragmented files and other containers",
+    },
     "--opencv": {
         "dest": "codec",
         "action": "store_const",
@@ -51,6 +64,8 @@ _OPTIONS = {
     },
     "--retry": {"action": "store_true", "help": "also try the videos that had problems again"},
     "--database": {"help": "catalog database in which the tables appear"},
+    "--format": {"help": "file format of new tables, such as orc; parquet by default"},
+    "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
     "--every": {"help": "keep running, and look for new files this often, such as '1 minute'"},
     "--output-dir": {"help": "where the query keeps its files and tables; reuse it to resume"},
     "--save": {"help": "new folder to write the result to as Parquet, instead of showing it"},
@@ -91,14 +106,15 @@ def writes_output(query: Callable[..., DataFrame]) -> bool:
 def _split(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut the videos of a folder tree into segment files."""
     folders = (args.input_dir, args.output_dir)
-    _summarise(split_folder(spark, *folders, args.seconds, args.extension, args.cutter))
+    _summarise(split_folder(spark, *folders, args.seconds, args.extension, *_tools(args)))
 
 
 def _resplit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut only the videos of a folder tree that are new or have been written again."""
-    folder = SegmentFolder(spark, args.output_dir, args.seconds, args.cutter)
+    folder = SegmentFolder(spark, args.output_dir, args.seconds, *_tools(args))
     segments = folder.apply(scan_folder(spark, args.input_dir, args.extension), args.retry)
     segments.groupBy("action").count().orderBy("action").show()
+    print(f"{folder.manifest.outdated().count()} segment files are outdated; `outdated` lists them")
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,35 +126,70 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 def _split_and_extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut the videos of a folder tree, then write the frames of the segments."""
     videos = scan_folder(spark, args.input_dir, args.extension)
-    _summarise(split_and_extract(videos, args.output_dir, args.seconds, args.cutter, args.codec))
+    tools = args.cutter, args.codec, args.prober
+    _summarise(split_and_extract(videos, args.output_dir, args.seconds, *tools))
 
 
+@scratch_scope()
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild bronze, silver and gold from the videos directly in a folder."""
-    lake = Lakehouse(spark, args.output_dir, args.database, codec=args.codec)
-    _summarise(lake.refresh(scan_folder(spark, args.input_dir, args.extension, recursive=False)))
+    _summarise(_lake(spark, args).refresh(_waiting_videos(spark, args)))
 
 
+@scratch_scope()
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the new and rewritten videos directly in a folder to bronze, silver and gold."""
-    lake = Lakehouse(spark, args.output_dir, args.database, codec=args.codec)
-    videos = scan_folder(spark, args.input_dir, args.extension, recursive=False)
-    _summarise(lake.update(videos, args.retry))
+    _summarise(_lake(spark, args).update(_waiting_videos(spark, args), args.retry))
+
+
+@scratch_scope()
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild bronze, silver and gold from the images and the manifest that other runs left."""
+    lake, manifest = _lake(spark, args), spark.read.parquet(escape_glob(args.manifest))
+    images = scan_folder(spark, args.image_dir, settings.DEFAULT_IMAGE_FORMAT)
+    lake.backfill(_waiting_videos(spark, args), manifest, images)
+    print(f"{lake.gold.read().count()} rows in gold")
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry each video that appears in a folder tree through bronze, silver and gold."""
+    videos = args.input_dir, args.extension
+    gold = watch_to_gold(_lake(spark, args), *videos, _run(args), args.files_per_batch)
+    print(f"{gold.count()} rows in gold")
+
+
+def _watch_videos(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Only the first stream of `watch`: enter arriving videos in bronze and silver."""
+    videos = args.input_dir, args.extension
+    silver = watch_videos(_lake(spark, args), *videos, _run(args), args.files_per_batch)
+    print(f"{silver.count()} rows in silver")
+
 
+def _watch_images(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Only the second stream of `watch`: load the images that silver names into gold."""
+    gold = watch_images(_lake(spark, args), _run(args), args.files_per_batch)
+    print(f"{gold.count()} rows in gold")
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store bronze, silver and gold in one piece each, so that they read fast after updates."""
-    Lakehouse(spark, args.output_dir, args.database).compact()
+
+def _load_gold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load each image that appears in a folder tree into gold, with its source from a manifest."""
+    extension, manifest = settings.DEFAULT_IMAGE_FORMAT, escape_glob(args.manifest)
+    images = stream_folder(spark, args.image_dir, extension, args.files_per_batch)
+    gold = load_gold(images, spark.read.parquet(manifest), _lake(spark, args), _run(args))
+    print(f"{gold.count()} rows in gold")
 
 
 def _outdated(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the image files of videos that have since been replaced."""
-    _present(outdated_images(spark, args.output_dir), args.save)
+    """List the segment and image files of videos that have since been replaced or left out."""
+    segments = segment_manifest(spark, args.output_dir).outdated()
+    images = outdated_images(spark, args.output_dir)
+    _present(images.unionByName(segments, allowMissingColumns=True), args.save)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy each file that arrives in a folder tree into a table, once."""
-    table = ingest_folder(spark, args.input_dir, args.output_dir, args.checkpoint, args.every)
+    folders = args.input_dir, args.output_dir, args.checkpoint
+    table = ingest_folder(spark, *folders, args.every, args.files_per_batch)
     print(f"{table.count()} files in the table")
 
 
@@ -147,8 +198,29 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = available_queries()[args.name]
     if args.output_dir and not writes_output(query):
         raise SystemExit(f"{args.name} writes nothing; use --save to keep its result")
-    options = {"output_dir": args.output_dir} if args.output_dir else {}
-    _present(query(spark, args.data_dir, **options), args.save)
+    parameters = inspect.signature(query).parameters
+    if "codec" in parameters and not args.codec:
+        raise SystemExit(f"{args.name} needs a codec; use --opencv")
+    given = vars(args) | {"decode": args.codec and decode_grey_with_opencv}
+    options = {name: given[name] for name in parameters if given.get(name)}
+    _present(query(spark, **options), args.save)
+
+
+def _tools(args: argparse.Namespace) -> tuple:
+    return args.cutter, args.prober
+
+
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lakehouse:
+    codec = getattr(args, "codec", None)
+    return Lakehouse(spark, args.output_dir, args.database, codec=codec, format=args.format)
+
+
+def _run(args: argparse.Namespace) -> StreamRun:
+    return StreamRun(args.checkpoint, args.every)
+
+
+def _waiting_videos(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return scan_folder(spark, args.input_dir, args.extension, recursive=False)
 
 
 def _present(result: DataFrame, save: str | None) -> None:
@@ -167,17 +239,25 @@ def _summarise(outcome: Outcome) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     videos = ["input_dir", "output_dir", "--extension"]
+    cutting = ["--seconds", "--ffmpeg", "--ffprobe"]
+    lake = ["--database", "--format"]
+    stream = ["checkpoint", "--every", "--files-per-batch"]
+    tools = ["--ffmpeg", "--ffprobe", "--opencv"]
     commands = {
-        "split": (_split, [*videos, "--seconds", "--ffmpeg"]),
-        "resplit": (_resplit, [*videos, "--seconds", "--ffmpeg", "--retry"]),
+        "split": (_split, [*videos, *cutting]),
+        "resplit": (_resplit, [*videos, *cutting, "--retry"]),
         "extract": (_extract, [*videos, "--image-format", "--fail-on-unreadable", "--opencv"]),
-        "split-and-extract": (_split_and_extract, [*videos, "--seconds", "--ffmpeg", "--opencv"]),
-        "refresh": (_refresh, [*videos, "--database", "--opencv"]),
-        "update": (_update, [*videos, "--database", "--opencv", "--retry"]),
-        "compact": (_compact, ["output_dir", "--database"]),
+        "split-and-extract": (_split_and_extract, [*videos, *cutting, "--opencv"]),
+        "refresh": (_refresh, [*videos, *lake, "--opencv"]),
+        "update": (_update, [*videos, *lake, "--opencv", "--retry"]),
+        "backfill": (_backfill, [*videos, "manifest", "image_dir", *lake]),
+        "watch": (_watch, [*videos, *stream, *lake, "--opencv"]),
+        "watch-videos": (_watch_videos, [*videos, *stream, *lake, "--opencv"]),
+        "watch-images": (_watch_images, ["output_dir", *stream, *lake]),
+        "load-gold": (_load_gold, ["image_dir", "manifest", "output_dir", *stream, *lake]),
         "outdated": (_outdated, ["output_dir", "--save"]),
-        "ingest": (_ingest, ["input_dir", "output_dir", "checkpoint", "--every"]),
-        "query": (_query, ["name", "data_dir", "--output-dir", "--save"]),
+        "ingest": (_ingest, ["input_dir", "output_dir", *stream]),
+        "query": (_query, ["name", "data_dir", "--output-dir", "--save", "--format", *tools]),
     }
     names = sorted(available_queries())
     options = _OPTIONS | {"name": {"choices": names, "metavar": "name", "help": ", ".join(names)}}

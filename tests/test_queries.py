@@ -9,6 +9,7 @@ import pytest
 from framemill.cli import available_queries, writes_output
 from framemill.queries import archive, frames
 from tests.support import brute_force
+from tests.support.pictures import GreyJpegCodec
 from tests.support.rows import bag, collected, files_in, read_rows, run_sql
 
 QUERIES = available_queries()
@@ -24,6 +25,7 @@ INEXACT = [
     "extract_frames_any_codec",
     "train_frame_classifier",
     "classify_frame_images",
+    "video_activity_timeline",
 ]
 
 
@@ -49,7 +51,8 @@ def test_running_a_query_again_on_its_output_changes_no_row_and_no_media_file(
     spark, awkward_store, tmp_path, name
 ):
     def run():
-        result = QUERIES[name](spark, awkward_store, f"{tmp_path}/out [1] {{a,b}} 100%20")
+        tools = {"codec": GreyJpegCodec()} if name == "extract_frames_any_codec" else {}
+        result = QUERIES[name](spark, awkward_store, f"{tmp_path}/out [1] {{a,b}} 100%20", **tools)
         if "action" in result.columns:
             result = result.where("action <> 'removed'").drop("action")
         media = (".jpg", *brute_force.ANY_VIDEO)
@@ -95,5 +98,5 @@ def test_daily_estimates_are_close_to_the_exact_counts(spark, store):
 def test_any_codec_extraction_gives_every_frame(spark, sample_store):
     clips = brute_force.inputs(sample_store, "video_clips", brute_force.ANY_VIDEO)
     expected = [(row["path"], n) for row, n, _, _ in brute_force.frames(clips)]
-    result = frames.extract_frames_any_codec(spark, sample_store)
+    result = frames.extract_frames_any_codec(spark, sample_store, codec=GreyJpegCodec())
     assert bag(result, "path", "frame_index") == bag(expected)
