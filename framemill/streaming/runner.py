@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from framemill.session import defaults, listing_defaults
 from framemill.sinks.parquet import parquet_options
@@ -36,9 +36,9 @@ class Batch(NamedTuple):
 class StreamRun:
     """Where a streaming job keeps its progress, and for how long it runs.
 
-    By default it works through all input that has arrived, which file and Kafka sources can tell,
-    and returns. Being stopped before that is an error, so that no caller takes part of the input
-    for all of it. With `every`, such as '1 minute', it looks for input until its query is stopped.
+    By default it works through all input that has arrived, and returns. Being stopped before the
+    last file is an error, so that no caller takes part of the input for all of it. With `every`,
+    such as '1 minute', it looks for input until its query is stopped.
     """
 
     checkpoint: str
@@ -94,10 +94,26 @@ class StreamRun:
         with defaults(spark, _STATE_DEFAULTS | listing_defaults(spark)):
             query = writer.start()
             query.awaitTermination()
-        if not self.every and (query.status["isDataAvailable"] or not query.lastProgress):
+        if not self.every and (not query.lastProgress or _has_files_left(query)):
             raise InterruptedError(f"the stream at {self.checkpoint} was stopped; run it again")
 
 
+def _has_files_left(query: StreamingQuery) -> bool:
+    """Whether a file source of an ended query offers more than was committed.
+
+    The query's status is the same whether it finished or was stopped, so its sources are asked.
+    """
+    execution = query._jsq.streamingQuery()
+    sources = execution.sources()
+    for source in map(sources.apply, range(sources.size())):
+        if source.getClass().getSimpleName() == "FileStreamSource":
+            offered = source.latestOffset(None, source.getDefaultReadLimit())
+            done = execution.committedOffsets().get(source)
+            if offered is not None and (done.isEmpty() or done.get().json() != offered.json()):
+                return True
+    return False
+
+
 def _last_batch(spark: SparkSession, log_folder: str) -> int:
     """The greatest batch number in one of a stream's logs, or -1 if it has none."""
     numbers = (name.removesuffix(".compact") for name in child_names(spark, log_folder))
