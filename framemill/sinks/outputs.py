@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framemill.sinks.tables import Table
@@ -95,12 +95,9 @@ class _LogTable(Table):
         self.output_column = output_column
         self.retired = Table(spark, f"{location}/_retired", schema=retired_schema)
 
-    def _store(self, rows: DataFrame, draft: str, format: str) -> DataFrame:
-        counted = Observation()
-        stored = super()._store(rows.observe(counted, F.count("error").alias("n")), draft, format)
-        if count := counted.get["n"]:
+    def _report(self, stored: DataFrame, token: str | None) -> None:
+        if count := Outcome(stored, self.output_column).problems.count():
             logger.warning("%d videos or files failed; see the errors in %s", count, self.location)
-        return stored
 
     def _displace(self, displaced: DataFrame, added: DataFrame) -> None:
         if self.retired.schema:

@@ -130,7 +130,9 @@ class Table:
             self._commit(draft, 0 if starts_anew else batches[-1] + 1, next_folder, format)
             last, schema = f"{self.folder()}/batch={self.batches()[-1]}", added.schema
         self.publish()
-        return self._scan([last], schema).drop("batch")
+        stored = self._scan([last], schema).drop("batch")
+        self._report(stored, token)
+        return stored
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if not self.schema:
@@ -146,6 +148,9 @@ class Table:
     def _displace(self, displaced: DataFrame, added: DataFrame) -> None:
         """Called with the rows that a write displaces, before it takes effect."""
 
+    def _report(self, stored: DataFrame, token: str | None) -> None:
+        """Called with a write's rows once it has taken effect, and again if it is replayed."""
+
     def _carry_over(self, added: DataFrame, keys: DataFrame, next_folder: str) -> None:
         """If there are stored rows with one of the `keys`, fill `next_folder` with all others."""
         if files := self._files_with(keys):
