@@ -44,8 +44,8 @@ class ToxicityTraining:
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     counterfactuals: int = 3
     pairing: float = 5.0
-    l1: float = 0.5
-    l2: float = 0.05
+    l1: float = 0.2
+    l2: float = 0.01
 
 
 @dataclass(frozen=True)
