@@ -23,7 +23,7 @@ from framemill.storage.scratch import materialize
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Sequence[float]]
 
-# Sources are weighed on the Spark driver and broadcast, so a column with more values is refused.
+# The list of sources is collected and broadcast, so a column with more values is refused.
 MAX_SOURCES = 1_000_000
 
 SHARD_WORDS = 1 << 25
