@@ -5,11 +5,13 @@ These steps write whenever their result is computed, so jobs store the result an
 
 from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framemill.functions.paths import relative_path
 from framemill.operators.rowwise import describe, expand_rows
+from framemill.operators.skew import other_rows
 from framemill.session import io_threads
 from framemill.sources.folders import scan_folder
 from framemill.storage import files
@@ -69,9 +71,11 @@ def link_files(spark: SparkSession, source: str, target: str, leave_out: Sequenc
         files.link(files.below(source, rel_path), files.below(target, rel_path))
         yield {"linked": True}
 
-    wanted = scan_folder(spark, source).where(~F.col("path").isin(list(leave_out)))
-    rel_path, threads = relative_path("path", source), io_threads(spark)
-    linked = expand_rows(wanted, link, [rel_path], "linked boolean", threads=threads)
+    rel_path = relative_path("path", source).alias("rel_path")
+    unwanted = spark.createDataFrame(pa.table({"path": pa.array(leave_out, pa.string())}))
+    found = scan_folder(spark, source).select(rel_path)
+    wanted = other_rows(found, unwanted.select(rel_path), "rel_path")
+    linked = expand_rows(wanted, link, ["rel_path"], "linked boolean", threads=io_threads(spark))
     linked.write.format("noop").mode("append").save()
 
 

@@ -3,14 +3,15 @@
 `overwrite` deletes the old rows before the new ones exist, and a repeated `append` doubles them.
 So rows are written aside and then renamed into place::
 
-    <location>/000002.orc/batch=0/    the rows that the table was last replaced by
-    <location>/000002.orc/batch=1/    the rows of the next write, and so on
+    <location>/0000000002.orc/batch=0/    the rows that the table was last replaced by
+    <location>/0000000002.orc/batch=1/    the rows of the next write, and so on
 
 The folder with the highest number is the table, for Spark's catalog and for any other reader. A
 write that displaces rows starts the next folder, and no file is ever changed or deleted. A table
 has one writer at a time.
 """
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from framemill.storage.scratch import scratch_scope
 
 DEFAULT_FORMAT = "parquet"
 
+_FOLDER_NAME = re.compile(r"[0-9]{10}\.")
+
 
 class Table:
     """A table at `location`, whose upserts match rows on the non-null column `key`.
@@ -60,7 +63,7 @@ class Table:
     def folders(self) -> list[str]:
         """The table's folders, oldest first. A retention job may purge all but the last."""
         names = locations.child_names(self.spark, self.location)
-        return [f"{self.location}/{name}" for name in sorted(names) if name[:6].isdigit()]
+        return [f"{self.location}/{name}" for name in sorted(names) if _FOLDER_NAME.match(name)]
 
     def folder(self) -> str:
         if not (folders := self.folders()):
@@ -165,9 +168,9 @@ class Table:
         if batch and not locations.exists(self.spark, next_folder):
             locations.rename(self.spark, draft, f"{self.folder()}/batch={batch}")
             return
-        number = int(self.folder().rpartition("/")[2][:6]) + 1 if self.exists() else 0
+        number = int(self.folder().rpartition("/")[2][:10]) + 1 if self.exists() else 0
         locations.rename(self.spark, draft, f"{next_folder}/batch={batch}")
-        locations.rename(self.spark, next_folder, f"{self.location}/{number:06d}.{format}")
+        locations.rename(self.spark, next_folder, f"{self.location}/{number:010d}.{format}")
 
     def _files_with(self, keys: DataFrame) -> list[str]:
         folder = self.folder()

@@ -1,7 +1,7 @@
 """Tables that summarise a stream of notices, and can be read while it runs.
 
-Each is a streaming aggregation without watermark: a batch costs in proportion to its own rows, and
-a notice counts however late it comes. Each job returns its table as it stands at the end.
+Each is a streaming aggregation without watermark: a batch shuffles only its own notices, and one
+counts however late it comes. Each job returns its table as it stands at the end.
 """
 
 from pyspark.sql import DataFrame
@@ -68,7 +68,7 @@ def track_rules(
 
 
 def _keep_per_path(summary: DataFrame, target: str, run: StreamRun) -> DataFrame:
-    """Store only the paths that each batch changes."""
+    """Merge the paths that each batch touches into the table."""
     table = Table(summary.sparkSession, target, key="path")
     run.for_each_batch(summary, lambda batch: table.upsert(batch.rows, batch.token), "update")
     return table.read()
