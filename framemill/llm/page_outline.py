@@ -4,7 +4,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, compress
+from operator import mul
 from typing import NamedTuple
 
 import xxhash
@@ -75,8 +76,7 @@ def outline(html: str) -> Outline:
     # Wrappers around the whole article often carry names such as "sidebar-layout".
     hidden = covered([e.span for e in elements if e.is_furniture and not e.holds_main], len(blocks))
     visible = [element for element in elements if not all(hidden[slice(*element.span)])]
-    articles = [element.span for element in visible if element.tag == "article"]
-    if marked := articles or [element.span for element in visible if element.is_main]:
+    if marked := _marked_article(visible, [0 if h else len(b) for b, h in zip(blocks, hidden)]):
         in_article = covered(marked, len(blocks))
         wanted = in_article
     else:
@@ -112,13 +112,25 @@ class _Element:
     is_furniture: bool = False
     is_main: bool = False
     holds_main: bool = False
-    holds_title: bool = False
 
     @property
     def span(self) -> tuple[int, int]:
         return self.first, self.end
 
 
+def _marked_article(visible: list[_Element], block_chars: list[int]) -> list[tuple[int, int]]:
+    """The spans that the markup calls the page's own. Teasers, too, may be called articles."""
+    articles = [element for element in visible if element.tag == "article"]
+    if titled := [article.span for article in articles if article.holds_main]:
+        return titled
+    mains = [element.span for element in visible if element.is_main]
+    if mains:
+        block_chars = list(map(mul, block_chars, covered(mains, len(block_chars))))
+    spans = [article.span for article in articles if any(block_chars[slice(*article.span)])]
+    in_articles = sum(compress(block_chars, covered(spans, len(block_chars))))
+    return spans if 4 * in_articles > sum(block_chars) else mains
+
+
 class _Reader(HTMLParser):
     """Collects the blocks, and the elements that hold any, innermost first."""
 
@@ -154,7 +166,6 @@ class _Reader(HTMLParser):
             element = _Element(tag, len(self.blocks), content=[tag, named.get("class", "")])
             element.is_furniture = is_furniture
             element.is_main = element.holds_main = tag == "main" or named.get("role") == "main"
-            element.holds_title = tag == "h1"
             self._ancestors.append(element)
 
     def handle_endtag(self, tag: str) -> None:
@@ -207,7 +218,8 @@ class _Reader(HTMLParser):
             return
         element.hash = xxhash.xxh3_64_intdigest("\0".join(element.content)) >> 1
         element.content.clear()
-        element.holds_main |= element.holds_title and self._open["article"] > 0
+        if element.tag == "h1" and (self._open["article"] or self._open["main"]):
+            element.holds_main = True
         parent.holds_main |= element.holds_main
         parent.content.append(str(element.hash))
         if element.end - element.first == 1:

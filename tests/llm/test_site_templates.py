@@ -38,11 +38,13 @@ def unmarked_page(story):
         ("<div class='has-sidebar shadow'><p>a</p><p hidden>b<p style='display: none'>c", "a"),
         ("<ul><li class=ad>x<li>a</ul><pre><span class=comment>b</span></pre>", "a b"),
         ("<div><a>Home</a> <a>News</a></div><div><p>The story<p><a>x</a></div>", "The story x"),
+        ("<main><header><h1>T</h1></header>a</main><article>teaser</article>", "T a"),
+        ("<article><h1>T</h1>a</article><article>A long teaser</article>", "T a"),
         ("<p>cut short &amp</p><a hre", "cut short &"),
         (f"<![odd[ x ]]></div></p>a &#{'9' * 5000};", "a �"),
         ("<div>" * 50_000 + "deep", "deep"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_one_page_is_read_by_its_markup(page, text):
     assert " ".join(filter(None, outline(page).blocks)) == text
