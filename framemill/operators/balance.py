@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TASK_BYTES = 128 << 20
+TINY_BYTES = 4 << 20
 
 # Beyond this, tasks grow instead: a shuffle into millions of them is mostly bookkeeping.
 MAX_TASKS = 100_000
@@ -66,6 +67,11 @@ def spread_if_small(rows: DataFrame, *keys: str, source: DataFrame | None = None
     return deal(rows, core_count(rows), *keys)
 
 
+def gather_if_tiny(rows: DataFrame) -> DataFrame:
+    """Rows of a few megabytes in one task, so that counting them takes no shuffle."""
+    return rows.coalesce(1) if estimated_bytes(rows) <= TINY_BYTES else rows
+
+
 def spread_by_bytes(
     rows: DataFrame, work_bytes: Column, *keys: str, piece: Column | str | None = None
 ) -> DataFrame:

@@ -9,11 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framemill.functions.paths import relative_path
 from framemill.operators.rowwise import describe, expand_rows
-from framemill.operators.skew import other_rows
 from framemill.session import io_threads
-from framemill.sources.folders import scan_folder
 from framemill.storage import files
 from framemill.storage.locations import qualified, store_time_ns
 
@@ -64,19 +61,17 @@ def write_files(rows: DataFrame, folder: str, content: str = "content") -> DataF
     return make_files(rows, folder, _write_content, [content], drop=[content], threads=threads)
 
 
-def link_files(spark: SparkSession, source: str, target: str, leave_out: Sequence[str]) -> None:
-    """Give the folder `target` the files of `source`, but for the paths in `leave_out`."""
+def link_files(spark: SparkSession, source: str, target: str, rel_paths: Sequence[str]) -> None:
+    """Make these files of the folder `source` appear in the folder `target` as well."""
 
     def link(rel_path: str) -> Iterator[dict]:
         files.link(files.below(source, rel_path), files.below(target, rel_path))
         yield {"linked": True}
 
-    rel_path = relative_path("path", source).alias("rel_path")
-    unwanted = spark.createDataFrame(pa.table({"path": pa.array(leave_out, pa.string())}))
-    found = scan_folder(spark, source).select(rel_path)
-    wanted = other_rows(found, unwanted.select(rel_path), "rel_path")
-    linked = expand_rows(wanted, link, ["rel_path"], "linked boolean", threads=io_threads(spark))
-    linked.write.format("noop").mode("append").save()
+    if rel_paths:
+        wanted = spark.createDataFrame(pa.table({"rel_path": rel_paths}))
+        done = expand_rows(wanted, link, ["rel_path"], "linked boolean", threads=io_threads(spark))
+        done.write.format("noop").mode("append").save()
 
 
 def _write_content(target: str, content: bytes | None) -> None:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framemill.operators.balance import gather_if_tiny
 from framemill.sinks.tables import Table
 
 logger = logging.getLogger("framemill")
@@ -96,7 +97,7 @@ class _LogTable(Table):
         self.retired = Table(spark, f"{location}/_retired", schema=retired_schema)
 
     def _report(self, stored: DataFrame, token: str | None) -> None:
-        if count := Outcome(stored, self.output_column).problems.count():
+        if count := gather_if_tiny(stored.select("error")).dropna().count():
             logger.warning("%d videos or files failed; see the errors in %s", count, self.location)
 
     def _displace(self, displaced: DataFrame, added: DataFrame) -> None:

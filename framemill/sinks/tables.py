@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from framemill.operators.balance import can_broadcast, gather_if_tiny
 from framemill.operators.skew import matching_rows, other_rows
 from framemill.sinks.catalog import register_table
 from framemill.sinks.files import link_files
@@ -129,7 +130,8 @@ class Table:
             if batches and starts_anew:
                 self._displace(self.read(), added)
             elif batches and mode == "upsert":
-                self._carry_over(added, added if keys is None else keys, next_folder)
+                keys = (added if keys is None else keys).select(self.key)
+                self._carry_over(added, keys, next_folder)
             self._commit(draft, 0 if starts_anew else batches[-1] + 1, next_folder, format)
             last, schema = f"{self.folder()}/batch={self.batches()[-1]}", added.schema
         self.publish()
@@ -160,9 +162,12 @@ class Table:
             rows = self._scan(files, self.schema, mergeSchema=True)
             displaced = matching_rows(rows, keys, self.key)
             self._displace(displaced.drop("batch"), added)
-            writer = other_rows(rows, displaced, self.key).write.partitionBy("batch")
+            remaining = other_rows(rows, keys if can_broadcast(keys) else displaced, self.key)
+            writer = remaining.write.partitionBy("batch")
             writer.save(next_folder, self.stored_format(), **parquet_options(rows))
-            link_files(self.spark, self.folder(), next_folder, leave_out=files)
+            others = set(map(_in_folder, self._scan([self.folder()], rows.schema).inputFiles()))
+            others -= set(map(_in_folder, files))
+            link_files(self.spark, self.folder(), next_folder, sorted(others))
 
     def _commit(self, draft: str, batch: int, next_folder: str, format: str) -> None:
         if batch and not locations.exists(self.spark, next_folder):
@@ -175,9 +180,14 @@ class Table:
     def _files_with(self, keys: DataFrame) -> list[str]:
         folder = self.folder()
         placed = self.read(with_batch=True).select(self.key, "batch", "_metadata.file_name")
-        found = matching_rows(placed, keys, self.key).drop(self.key).distinct().collect()
-        return [f"{folder}/batch={batch}/{name}" for batch, name in found]
+        found = matching_rows(gather_if_tiny(placed), keys, self.key).drop(self.key)
+        return [f"{folder}/batch={batch}/{name}" for batch, name in found.distinct().collect()]
 
     def _scan(self, paths: list[str], schema: StructType | None, **options: bool) -> DataFrame:
         reader = self.spark.read.options(basePath=self.folder(), **options)
         return reader.load(list(map(locations.escape_glob, paths)), self.stored_format(), schema)
+
+
+def _in_folder(file: str) -> str:
+    """A data file's path below the table's folder."""
+    return "/".join(file.split("/")[-2:])
