@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 from tests.support.awkward_store import awkward_tables
 from tests.support.rows import write_store
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +16,11 @@ def spark(tmp_path_factory):
         # Eight threads on any machine, and a second attempt for tasks that a test makes fail.
         SparkSession.builder.master("local[8, 2]")
         .config("spark.sql.shuffle.partitions", "8")
+        # The tests run thousands of tiny jobs, whose cost is mostly compiling and loading classes.
+        .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
