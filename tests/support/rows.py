@@ -60,8 +60,9 @@ def read_rows(store, name):
 
 def run_sql(store, statement):
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            database.register(name, pq.read_table(f"{store}/{name}.parquet"))
+        for table in Path(store).glob("*.parquet"):
+            if table.stem in statement:
+                database.register(table.stem, pq.read_table(table))
         return pa.table(database.sql(statement))
 
 
