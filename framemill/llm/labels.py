@@ -18,7 +18,10 @@ def labelled_sample(
     usable = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     usable = usable.where("id IS NOT NULL AND label IN (0, 1)")
     per_id = usable.groupBy("id").agg(F.max("label").alias("label"))
-    chosen = per_id.orderBy(F.xxhash64("id"), "id").limit(max_rows)
+    # The least hashes lie in this share of their range, so the others needn't be ranked.
+    share = (2 * max_rows + 1000) / max(per_id.count(), 1)
+    draw = F.xxhash64("id")
+    chosen = per_id.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "id").limit(max_rows)
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     content = F.xxhash64("text").alias("content")
     return texts.join(F.broadcast(chosen), "id").select("text", content, "label")
