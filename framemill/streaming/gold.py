@@ -3,7 +3,7 @@
 The stream of images must deliver each path once. It may be a listing, as `stream_folder` gives.
 That is the cheaper form: only paths are joined, and each file is read by the task that stores it.
 
-A batch passes over the stored claims once, and shuffles only those that concern it.
+A batch scans the stored claims, but shuffles only those that concern it.
 """
 
 from pyspark.sql import Column, DataFrame
