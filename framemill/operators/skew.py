@@ -55,12 +55,17 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     The test is a bitmap of fixed size. With very many wanted keys it only lets more rows through.
     """
+    return set_apart(rows, wanted, key)[0]
+
+
+def set_apart(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that `narrow_to` lets through, and those that it drops."""
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    is_set = (word == bitmap["_word"]) & (bit.bitwiseAND(bitmap["_bits"]) != 0)
+    return tuple(rows.join(F.broadcast(bitmap), is_set, how) for how in ("left_semi", "left_anti"))
 
 
 def matching_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
