@@ -116,29 +116,41 @@ class Table:
     def _write(
         self, mode: str, rows: DataFrame, token: str | None, keys: DataFrame | None = None
     ) -> DataFrame:
-        batches, schema = self.batches(), self.schema
-        last = batches and f"{self.folder()}/batch={batches[-1]}"
-        if not (token and last and locations.exists(self.spark, f"{last}/_token-{token}")):
-            starts_anew = mode == "replace" or not batches
-            stored_format = self.stored_format() if batches else DEFAULT_FORMAT
-            format = self.format if starts_anew and self.format else stored_format
-            draft, next_folder = (f"{self.location}/_drafts/{uuid.uuid4().hex}" for _ in range(2))
-            added = self._store(self._conform(rows), draft, format)
-            if token:
-                locations.create_marker(self.spark, f"{draft}/_token-{token}")
-
-            if batches and starts_anew:
-                self._displace(self.read(), added)
-            elif batches and mode == "upsert":
-                keys = (added if keys is None else keys).select(self.key)
-                self._carry_over(added, keys, next_folder)
-            self._commit(draft, 0 if starts_anew else batches[-1] + 1, next_folder, format)
-            last, schema = f"{self.folder()}/batch={self.batches()[-1]}", added.schema
+        schema = self.schema
+        if not self._is_replay(token):
+            schema = self._add_batch(mode, self._conform(rows), token, keys)
         self.publish()
-        stored = self._scan([last], schema).drop("batch")
+        stored = self._scan([self._last_batch()], schema).drop("batch")
         self._report(stored, token)
         return stored
 
+    def _is_replay(self, token: str | None) -> bool:
+        if token is None or not self.exists():
+            return False
+        return locations.exists(self.spark, f"{self._last_batch()}/_token-{token}")
+
+    def _last_batch(self) -> str:
+        return f"{self.folder()}/batch={self.batches()[-1]}"
+
+    def _add_batch(
+        self, mode: str, rows: DataFrame, token: str | None, keys: DataFrame | None
+    ) -> StructType:
+        batches = self.batches()
+        batch = batches[-1] + 1 if batches and mode != "replace" else 0
+        stored_format = self.stored_format() if batches else DEFAULT_FORMAT
+        format = stored_format if batch else self.format or stored_format
+        draft, next_folder = (f"{self.location}/_drafts/{uuid.uuid4().hex}" for _ in range(2))
+        added = self._store(rows, draft, format)
+        if token:
+            locations.create_marker(self.spark, f"{draft}/_token-{token}")
+
+        if batches and mode == "replace":
+            self._displace(self.read(), added)
+        elif batches and mode == "upsert":
+            self._carry_over(added, (added if keys is None else keys).select(self.key), next_folder)
+        self._commit(draft, batch, next_folder, format)
+        return added.schema
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         if not self.schema:
             return rows
