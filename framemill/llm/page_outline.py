@@ -69,14 +69,15 @@ class Outline(NamedTuple):
 def outline(html: str) -> Outline:
     """Read a page, however broken its markup."""
     reader = _Reader()
-    reader.feed(_ENDLESS_REFERENCE.sub("�", _MARKED_SECTION.sub("<! [", html)))
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", _MARKED_SECTION.sub("<! [", html)))
     reader.close()
     blocks, elements = reader.blocks, reader.elements
 
     # Wrappers around the whole article often carry names such as "sidebar-layout".
     hidden = covered([e.span for e in elements if e.is_furniture and not e.holds_main], len(blocks))
-    visible = [element for element in elements if not all(hidden[slice(*element.span)])]
-    if marked := _marked_article(visible, [0 if h else len(b) for b, h in zip(blocks, hidden)]):
+    block_chars = [0 if hide else len(text) for text, hide in zip(blocks, hidden)]
+    visible = _with_text(elements, block_chars)
+    if marked := _marked_article(visible, block_chars):
         in_article = covered(marked, len(blocks))
         wanted = in_article
     else:
@@ -118,6 +119,11 @@ class _Element:
         return self.first, self.end
 
 
+def _with_text(elements: list[_Element], block_chars: list[int]) -> list[_Element]:
+    before = [0, *accumulate(block_chars)]
+    return [element for element in elements if before[element.end] > before[element.first]]
+
+
 def _marked_article(visible: list[_Element], block_chars: list[int]) -> list[tuple[int, int]]:
     """The spans that the markup calls the page's own. Teasers, too, may be called articles."""
     articles = [element for element in visible if element.tag == "article"]
@@ -126,7 +132,7 @@ def _marked_article(visible: list[_Element], block_chars: list[int]) -> list[tup
     mains = [element.span for element in visible if element.is_main]
     if mains:
         block_chars = list(map(mul, block_chars, covered(mains, len(block_chars))))
-    spans = [article.span for article in articles if any(block_chars[slice(*article.span)])]
+    spans = [article.span for article in _with_text(articles, block_chars)]
     in_articles = sum(compress(block_chars, covered(spans, len(block_chars))))
     return spans if 4 * in_articles > sum(block_chars) else mains
 
@@ -219,7 +225,7 @@ class _Reader(HTMLParser):
         element.hash = xxhash.xxh3_64_intdigest("\0".join(element.content)) >> 1
         element.content.clear()
         if element.tag == "h1" and (self._open["article"] or self._open["main"]):
-            element.holds_main = True
+            element.holds_main = not any(self._open[tag] for tag in ("aside", "footer", "nav"))
         parent.holds_main |= element.holds_main
         parent.content.append(str(element.hash))
         if element.end - element.first == 1:

@@ -40,11 +40,12 @@ def unmarked_page(story):
         ("<div><a>Home</a> <a>News</a></div><div><p>The story<p><a>x</a></div>", "The story x"),
         ("<main><header><h1>T</h1></header>a</main><article>teaser</article>", "T a"),
         ("<article><h1>T</h1>a</article><article>A long teaser</article>", "T a"),
+        ("<aside><article><h1>Teaser</h1></article></aside><div>a</div>", "a"),
         ("<p>cut short &amp</p><a hre", "cut short &"),
-        (f"<![odd[ x ]]></div></p>a &#{'9' * 5000};", "a �"),
+        (f"<![odd[ x ]]></div></p>a &#{'9' * 5000};", "a \ufffd"),
         ("<div>" * 50_000 + "deep", "deep"),
     ],
-    ids=range(14),
+    ids=range(15),
 )
 def test_one_page_is_read_by_its_markup(page, text):
     assert " ".join(filter(None, outline(page).blocks)) == text
