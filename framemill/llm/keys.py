@@ -4,6 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framemill.llm.columns import text_or_empty
+from framemill.operators.balance import can_broadcast
+from framemill.operators.skew import BITMAP_WORDS, set_apart
+
+# With more keys than this, the bitmap lets too many documents through to be worth a second scan.
+_MOST_BITMAP_KEYS = 32 * BITMAP_WORDS
 
 
 def document_key(id_col: str, text_col: str, *more_cols: str) -> Column:
@@ -27,7 +32,14 @@ def spare_name(rows: DataFrame, hint: str) -> str:
 def attach(
     docs: DataFrame, key: Column, facts: DataFrame, name: str, how: str = "left"
 ) -> DataFrame:
-    """Join `docs` to the `facts` whose column `key` matches, adding them as the struct `name`."""
+    """Join `docs` to the `facts` whose column `key` matches, adding them as the struct `name`.
+
+    In a left join, most documents without facts stay where they were read.
+    """
     on = spare_name(docs, f"{name}_key")
     packed = facts.select(F.col("key").alias(on), F.struct(*facts.columns).alias(name))
-    return docs.withColumn(on, key).join(packed, on, how).drop(on)
+    keyed = docs.withColumn(on, key)
+    if how != "left" or can_broadcast(packed) or facts.count() > _MOST_BITMAP_KEYS:
+        return keyed.join(packed, on, how).drop(on)
+    concerned, others = set_apart(keyed, packed, on)
+    return concerned.join(packed, on, how).unionByName(others, allowMissingColumns=True).drop(on)
