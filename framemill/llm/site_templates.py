@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from framemill.llm.batches import map_texts
 from framemill.llm.page_outline import covered, outline
 from framemill.operators.skew import join_lookup
-from framemill.storage.scratch import materialize
+from framemill.storage.scratch import materialize, scratch_scope
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
@@ -68,7 +68,8 @@ def extract_main_text(
     # Parsing is most of the work, so it is done once and its result is kept small.
     outlines = materialize(outlines, "page-outlines", compression="zstd")
 
-    templates = materialize(_templates(outlines, around_article, in_article), "site-templates")
+    with scratch_scope() as keep:
+        templates = keep(_templates(outlines, around_article, in_article), "site-templates")
     stripped = F.arrow_udf(_without_templates, "text string, n_template_blocks long")
     result = stripped("blocks", "subtrees", "around_article", "in_article").alias("result")
     matched = join_lookup(outlines, templates, "host", "left").select("page_id", "url", result)
@@ -90,7 +91,7 @@ def _templates(
     counts = found.groupBy("host", "hash").agg(F.count_distinct("content").alias("pages"))
     recurring = counts.where(F.col("pages") >= min(around_article.pages, in_article.pages))
     return (
-        join_lookup(recurring, hosts, "host")
+        join_lookup(materialize(recurring, "subtrees"), materialize(hosts, "hosts"), "host")
         .where(around_article.is_reached() | in_article.is_reached())
         .groupBy("host")
         .agg(
