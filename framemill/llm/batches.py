@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from framemill.llm.columns import text_or_empty
@@ -15,6 +15,9 @@ from framemill.llm.columns import text_or_empty
 # Working arrays are many times the size of their texts, so a batch is taken in parts of this size.
 PART_BYTES = 1 << 20
 
+# A batch on its way to Python is held several times over, outside the heap.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 # The increment and multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -29,7 +32,13 @@ class Words(NamedTuple):
 
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """The column that `compute` makes of the texts, which it is given in parts and never null."""
+    """The column that `compute` makes of the texts, which it is given in parts and never null.
+
+    A session that sets no size for Arrow batches is given a smaller one than Spark's own.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, _BATCH_BYTES)
 
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
@@ -16,7 +17,11 @@ ID_TYPE = np.dtype("<u4")
 
 # The library slows down on long inputs, so new words are handed to it a few at a time.
 _WORDS_PER_CALL = 48
-_REMEMBERED_WORDS = 750_000
+
+# A worker remembers words in a table of 64 MiB, where a new word takes its slot from an older one.
+_SLOTS = 1 << 20
+_SLOT_IDS = 11
+_SLOT = np.dtype([("digest", np.uint64, 2), ("count", np.int32), ("ids", ID_TYPE, _SLOT_IDS)])
 
 
 def token_ids(
@@ -30,7 +35,7 @@ def token_ids(
 
     A relative `tokenizer_file` is looked for in the folder that TOKENIZER_DIR names; executors
     don't need the file. Set `by_word` if the tokenizer drops white space and ends a token there.
-    The ids are then the same, and come several times faster, since a word is encoded only once.
+    The ids are then the same, and come several times faster, since a word is seldom encoded twice.
     """
     definition = Path(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file).read_text("utf-8")
     # A worker keeps a broadcast value from task to task, and with it the words that it has met.
@@ -47,7 +52,6 @@ def token_ids(
 class _Encoder:
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._known: dict[str, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -56,6 +60,10 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _memory(self) -> np.ndarray:
+        return np.zeros(_SLOTS, _SLOT)
+
     def by_text(self, texts: pa.Array) -> pa.Array:
         encode = self._tokenizer.encode
         ids = (encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
@@ -63,27 +71,50 @@ class _Encoder:
 
     def by_word(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        self._make_room()
-        new = [word for word in vocabulary if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-
-        ids = pa.array([self._known[word] for word in vocabulary], pa.binary()).take(words.codes)
-        bounds = offsets(run_totals(pc.binary_length(ids).to_numpy(), words.counts))
-        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), ids.buffers()[2]]
-        return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        starts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        bounds = (starts * ID_TYPE.itemsize).tolist()
-        for word, start, end in zip(words, bounds, bounds[1:]):
-            self._known[word] = ids[start:end]
-
-    def _make_room(self) -> None:
-        """Forget the later half of a full memory; frequent words were met early."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            for _ in range(len(self._known) - _REMEMBERED_WORDS // 2):
-                self._known.popitem()
+        ids = self._of_words(words.vocabulary.to_numpy(zero_copy_only=False)).take(words.codes)
+        sizes = run_totals(pc.binary_length(ids).to_numpy(), words.counts)
+        return _binary(ids.buffers()[2], sizes)
+
+    def _of_words(self, words: np.ndarray) -> pa.Array:
+        digests = b"".join(map(xxhash.xxh3_128_digest, words))
+        digests = np.frombuffer(digests, np.uint64).reshape(-1, 2)
+        slots = self._memory.take(_slot_numbers(digests))
+        new = np.flatnonzero((slots["digest"] != digests).any(axis=1))
+        ids, counts = self._encode(words[new].tolist())
+        self._remember(digests[new], ids, counts)
+
+        recalled = _binary(slots["ids"][_filled(slots)], slots["count"] * ID_TYPE.itemsize)
+        places = np.arange(len(words))
+        places[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([recalled, _binary(ids, counts * ID_TYPE.itemsize)]).take(places)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words, end to end, and how many each has."""
+        ids, owners = [], []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            owners += [start + word for word in encoding.word_ids]
+        return np.array(ids, ID_TYPE), np.bincount(np.array(owners, int), minlength=len(words))
+
+    def _remember(self, digests: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        fits = counts <= _SLOT_IDS
+        slots = np.zeros(fits.sum(), _SLOT)
+        slots["digest"], slots["count"] = digests[fits], counts[fits]
+        slots["ids"][_filled(slots)] = ids[np.repeat(fits, counts)]
+        self._memory[_slot_numbers(slots["digest"])] = slots
+
+
+def _slot_numbers(digests: np.ndarray) -> np.ndarray:
+    return (digests[:, 0] % _SLOTS).astype(np.intp)
+
+
+def _filled(slots: np.ndarray) -> np.ndarray:
+    return np.arange(_SLOT_IDS) < slots["count"][:, None]
+
+
+def _binary(data: np.ndarray | pa.Buffer, sizes: np.ndarray) -> pa.Array:
+    """Runs of `sizes` bytes of `data`, without a copy."""
+    buffers = [None, pa.py_buffer(offsets(sizes).astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
