@@ -3,7 +3,8 @@
 Only connections matter, so two sets that are already connected are never compared. Each member of
 a bucket is first compared with one pivot, which settles buckets of near copies in linear time.
 The members that this leaves outside their bucket's largest component are then compared with all
-the others, in tiles of bounded size.
+the others, in tiles of bounded size. Where they are many, as when a passage that they all quote
+has brought them together, those with too much text of their own are ruled out first.
 """
 
 from fractions import Fraction
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from framemill.llm.batches import offsets, run_totals
 from framemill.llm.components import LINK_SCHEMA, link_batch
-from framemill.operators.skew import join_lookup, narrow_to
+from framemill.operators.skew import join_lookup, matching_rows, narrow_to
 from framemill.storage.scratch import materialize
 
 # One side of a tile holds about this many shingles. A set counts as a thousand at least, since the
@@ -47,10 +48,14 @@ def remaining_links(
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Links that join those components of `stars` which have similar members in one bucket."""
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
     component = F.coalesce("parent", "node").alias("component")
-    labelled = members.join(stars, "node", "left").select("bucket", "node", component, weight)
-    unsettled = materialize(_unsettled_buckets(labelled, block_shingles), "unsettled-buckets")
+    labelled = members.join(stars, "node", "left").select("bucket", "node", component, "n_shingles")
+    placed = _in_unsettled_buckets(labelled, block_shingles)
+    crowded = placed.where("stray_blocks > 1")
+    if not crowded.isEmpty():
+        thinned = placed.where("stray_blocks = 1").unionByName(_viable(crowded, sets, threshold))
+        thinned = materialize(thinned.select(*labelled.columns), "viable-members")
+        placed = _in_unsettled_buckets(thinned, block_shingles)
 
     is_stray = F.col("component") != F.col("main")
     spread = F.xxhash64("node")
@@ -58,7 +63,6 @@ def remaining_links(
         F.col("stray_blocks") + F.pmod(spread, "main_blocks")
     )
     partners = F.col("stray_blocks") + F.when(is_stray, F.col("main_blocks")).otherwise(0)
-    placed = materialize(join_lookup(labelled, unsettled, "bucket"), "unsettled-members")
     placed = placed.join(narrow_to(sets, placed, "node"), "node").withColumn("block", block)
     placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tiles = placed.select(
@@ -76,15 +80,43 @@ def remaining_links(
     return tiles.groupBy("bucket", "left", "right").applyInArrow(compare, LINK_SCHEMA)
 
 
-def _unsettled_buckets(labelled: DataFrame, block_shingles: int) -> DataFrame:
-    """Buckets with several components: the `main` one, and how many blocks it and the rest fill."""
-    components = labelled.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+def _in_unsettled_buckets(labelled: DataFrame, block_shingles: int) -> DataFrame:
+    """The members of buckets that hold several components.
+
+    Each gets its bucket's `main` component, the numbers of blocks that it and the others fill, and
+    the `least_size` of its sets.
+    """
+    components = labelled.groupBy("bucket", "component").agg(
+        F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("weight"),
+        F.min("n_shingles").alias("least_size"),
+    )
     buckets = components.groupBy("bucket").agg(
         F.max_by("component", "weight").alias("main"),
         F.ceil(F.max("weight") / block_shingles).alias("main_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("stray_blocks"),
+        F.min("least_size").alias("least_size"),
     )
-    return buckets.where("stray_blocks > 0")
+    unsettled = materialize(buckets.where("stray_blocks > 0"), "unsettled-buckets")
+    return materialize(join_lookup(labelled, unsettled, "bucket"), "unsettled-members")
+
+
+def _viable(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members that have enough shingles in common with other components for a link to one.
+
+    This takes time in proportion to their shingles, and drops no member that has such a link.
+    """
+    nodes = members.select("node", "component").distinct()
+    postings = nodes.join(narrow_to(sets, members, "node"), "node")
+    postings = postings.select("node", "component", F.explode("shingles").alias("shingle"))
+    is_common = (F.min("component") < F.max("component")).alias("is_common")
+    common = postings.groupBy("shingle").agg(is_common).where("is_common").select("shingle")
+    in_common = matching_rows(postings, materialize(common, "common-shingles"), "shingle")
+    counts = in_common.groupBy("node").agg(F.count("*").alias("most_shared"))
+
+    most_shared = F.col("most_shared")
+    least_total = F.col("n_shingles") + F.greatest(most_shared, "least_size")
+    viable = members.join(counts, "node").where(_is_similar(most_shared, least_total, threshold))
+    return viable.drop("most_shared")
 
 
 def _tile_links(tile: pa.Table, threshold: Fraction) -> pa.RecordBatch:

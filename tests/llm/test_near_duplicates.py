@@ -13,6 +13,7 @@ from framemill.operators import skew
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support.rows import bag
+from tests.support.shuffles import shuffle_meter
 
 
 def edited(text, changes, rng):
@@ -82,6 +83,18 @@ def test_crowds_around_the_threshold_lose_no_link(spark, no_broadcast, monkeypat
     assert bag(groups) == bag(list(plain.duplicate_groups(dict(enumerate(texts)), 3, 85)))
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_in_tiles(spark):
+    passage = prose(120)
+    texts = [f"{passage} {prose(25, seed)}" for seed in range(1, 601)]
+    docs = documents(spark, [*texts, f"{texts[-1]} end"])
+
+    with shuffle_meter(spark) as shuffled:
+        groups = group_near_duplicates(docs, Likeness(block_shingles=4096))
+
+    assert bag(groups.where("NOT kept"), "doc_id", "component_id") == bag([(600, 599)])
+    assert shuffled.bytes < 10 * sum(map(len, texts))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     first, second = prose(100), prose(100, 1)
     rows = [(None, first), (5, f"{first} more"), (5, f"{first} more"), (6, first)]
