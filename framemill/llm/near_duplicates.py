@@ -99,7 +99,9 @@ def _connect(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     threshold = Fraction(likeness.threshold).limit_denominator(1_000_000)
     stars = connected_components(pivot_links(members, sets, threshold))
     more = remaining_links(members, sets, stars, threshold, likeness.block_shingles)
-    return connected_components(stars.unionByName(more))
+    # Comparing and contracting in one task would take two Python workers per core. Spark keeps
+    # both, and later jobs then load their models into each.
+    return connected_components(stars.unionByName(materialize(more, "tile-links")))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:

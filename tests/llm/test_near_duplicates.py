@@ -5,14 +5,14 @@ import random
 import numpy as np
 import pytest
 
-from framemill.llm import queries
+from framemill.llm import near_duplicates, queries
 from framemill.llm.components import LINK_SCHEMA, connected_components
 from framemill.llm.near_duplicates import Likeness, drop_near_duplicates, group_near_duplicates
 from framemill.llm.superminhash import EMPTY, Banding, draw, signatures
 from framemill.operators import skew
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support.rows import bag
+from tests.support.rows import bag, plan_of
 from tests.support.shuffles import shuffle_meter
 
 
@@ -114,3 +114,15 @@ def test_an_empty_table_gives_nothing(spark):
 def test_the_query_equals_a_comparison_of_all_pairs(spark, sample_store, sample_texts):
     expected = list(plain.duplicate_groups(sample_texts, 3, 85))
     assert bag(queries.near_duplicate_groups(spark, sample_store)) == bag(expected)
+
+
+def test_links_are_contracted_in_tasks_that_run_no_other_python(spark, monkeypatch):
+    plans = []
+
+    def watched(links):
+        plans.append(plan_of(links))
+        return connected_components(links)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", watched)
+    assert drop_near_duplicates(documents(spark, [prose(200), prose(201)])).count() == 1
+    assert plans and not any("InArrow" in plan or "Python" in plan for plan in plans)
