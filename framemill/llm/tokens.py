@@ -1,6 +1,7 @@
 """Token ids of texts, through a vocabulary file of the `tokenizers` library."""
 
 import os
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -15,13 +16,15 @@ from framemill.llm.batches import map_texts, offsets, run_totals, split_words
 
 ID_TYPE = np.dtype("<u4")
 
-# The library slows down on long inputs, so new words are handed to it a few at a time.
-_WORDS_PER_CALL = 48
+# The library is fastest on short texts, so new words are handed to it a few at a time, each
+# followed by a marker that shows where its ids end.
+_WORDS_PER_CALL = 32
+_MARKER = "^"
 
-# A worker remembers words in a table of 64 MiB, where a new word takes its slot from an older one.
-_SLOTS = 1 << 20
-_SLOT_IDS = 11
-_SLOT = np.dtype([("digest", np.uint64, 2), ("count", np.int32), ("ids", ID_TYPE, _SLOT_IDS)])
+# A worker remembers words in a table, where a new word takes its slot from an older one. It fills
+# 64 MiB if the vocabulary's ids fit in 16 bits, and otherwise 96 MiB.
+_SLOTS = 1 << 21
+_SLOT_IDS = 7
 
 
 def token_ids(
@@ -60,13 +63,18 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _marker_ids(self) -> list[int]:
+        return self._ids(_MARKER)
+
     @cached_property
     def _memory(self) -> np.ndarray:
-        return np.zeros(_SLOTS, _SLOT)
+        narrow = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        slot = [("digest", np.uint64, 2), ("count", narrow), ("ids", narrow, _SLOT_IDS)]
+        return np.zeros(_SLOTS, slot)
 
     def by_text(self, texts: pa.Array) -> pa.Array:
-        encode = self._tokenizer.encode
-        ids = (encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        ids = map(self._ids, texts.to_pylist())
         return pa.array([np.array(own, ID_TYPE).tobytes() for own in ids], pa.binary())
 
     def by_word(self, texts: pa.Array) -> pa.Array:
@@ -83,24 +91,39 @@ class _Encoder:
         ids, counts = self._encode(words[new].tolist())
         self._remember(digests[new], ids, counts)
 
-        recalled = _binary(slots["ids"][_filled(slots)], slots["count"] * ID_TYPE.itemsize)
+        recalled_ids = slots["ids"][_filled(slots)].astype(ID_TYPE)
+        recalled = _binary(recalled_ids, slots["count"] * ID_TYPE.itemsize)
         places = np.arange(len(words))
         places[new] = len(words) + np.arange(len(new))
         return pa.concat_arrays([recalled, _binary(ids, counts * ID_TYPE.itemsize)]).take(places)
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words, end to end, and how many each has."""
-        ids, owners = [], []
+        ids, sizes = [], []
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            owners += [start + word for word in encoding.word_ids]
-        return np.array(ids, ID_TYPE), np.bincount(np.array(owners, int), minlength=len(words))
+            for own in self._ids_per_word(words[start : start + _WORDS_PER_CALL]):
+                ids += own
+                sizes.append(len(own))
+        return np.array(ids, ID_TYPE), np.array(sizes, np.int64)
+
+    def _ids_per_word(self, words: list[str]) -> Iterator[list[int]]:
+        """Where the marker has no single id, or a word holds that id, words are encoded singly."""
+        marker = self._marker_ids
+        ids = self._ids(f" {_MARKER} ".join([*words, ""]))
+        if len(marker) != 1 or ids.count(marker[0]) != len(words):
+            yield from map(self._ids, words)
+            return
+        end = -1
+        for _ in words:
+            start, end = end + 1, ids.index(marker[0], end + 1)
+            yield ids[start:end]
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _remember(self, digests: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
         fits = counts <= _SLOT_IDS
-        slots = np.zeros(fits.sum(), _SLOT)
+        slots = np.zeros(fits.sum(), self._memory.dtype)
         slots["digest"], slots["count"] = digests[fits], counts[fits]
         slots["ids"][_filled(slots)] = ids[np.repeat(fits, counts)]
         self._memory[_slot_numbers(slots["digest"])] = slots
