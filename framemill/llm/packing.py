@@ -8,7 +8,7 @@ form a bucket from which batches are drawn. No sequence needs padding or holds t
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from framemill.llm.columns import positions
+from framemill.llm.columns import bind, positions
 from framemill.llm.tokens import ID_TYPE, token_ids
 
 # A bucket is numbered in this many interleaved lanes, so that no task has to rank a whole one.
@@ -45,12 +45,19 @@ def decompose(tokenized: DataFrame, max_length: int = 4096) -> DataFrame:
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
+
+    # Cutting comes before exploding, which would otherwise copy the document for every piece.
+    def pieces(ids: Column) -> Column:
+        def with_ids(cut: Column) -> Column:
+            first, size = (cut[name] * ID_TYPE.itemsize for name in ("start", "length"))
+            return cut.withField("ids", F.substring(ids, (first + 1).cast("int"), size.cast("int")))
+
+        return F.transform(_cuts(F.col("doc_tokens"), max_length), with_ids)
+
     total = (F.length("ids") / ID_TYPE.itemsize).cast("long")
     counted = tokenized.select("doc_id", "ids", total.alias("doc_tokens"))
-    pieces = counted.select("*", F.inline(_cuts(F.col("doc_tokens"), max_length)))
-    first_byte = (F.col("start") * ID_TYPE.itemsize + 1).cast("int")
-    own_ids = F.substring("ids", first_byte, (F.col("length") * ID_TYPE.itemsize).cast("int"))
-    return pieces.select("doc_id", "start", "length", "doc_tokens", own_ids.alias("ids"))
+    cut_up = counted.select("doc_id", "doc_tokens", F.inline(bind(F.col("ids"), pieces)))
+    return cut_up.select("doc_id", "start", "length", "doc_tokens", "ids")
 
 
 def number_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:
