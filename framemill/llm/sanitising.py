@@ -26,6 +26,9 @@ _TERM_CHARS = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_TERM_CHARS}]++"
 _TERM_GAP = f"[^{_TERM_CHARS}]++"
 
+# Spark searches a map from end to end, so a document's terms are filed on this many shelves.
+_SHELVES = 256
+
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
@@ -69,9 +72,7 @@ def sanitise(
         risky = term_disclosures(docs, policy, text_col)
         risky = materialize(risky.where(risky.disclosure >= policy.generalise_at), "risky-terms")
         uses = narrow_to(_explode_terms(docs, text, key.alias("key")), risky, "term")
-        entry = F.struct("term", _replacement(policy))
-        per_document = join_lookup(uses, risky, "term").groupBy("key")
-        replacements = per_document.agg(F.map_from_entries(F.collect_set(entry)).alias("terms"))
+        replacements = _replacements(join_lookup(uses, risky, "term"), policy)
         replacements = keep(replacements, "term-replacements")
 
     found, entities, masks = (spare_name(docs, hint) for hint in ("found", "entities", "masks"))
@@ -174,6 +175,19 @@ def _explode_terms(docs: DataFrame, text: Column, *carried: Column) -> DataFrame
     return texts.withColumn("term", F.explode(terms)).drop("text")
 
 
+def _replacements(uses: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Per document, the map `terms` from a shelf to its terms and their replacements."""
+    entries = F.collect_set(F.struct("term", _replacement(policy)))
+    shelves = uses.groupBy("key", _shelf(F.col("term")).alias("shelf"))
+    shelves = shelves.agg(F.map_from_entries(entries).alias("terms"))
+    filed = F.map_from_entries(F.collect_list(F.struct("shelf", "terms")))
+    return shelves.groupBy("key").agg(filed.alias("terms"))
+
+
+def _shelf(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(_SHELVES))
+
+
 def _replacement(policy: DisclosurePolicy) -> Column:
     general = F.concat(F.left("term", F.lit(1)), F.lit("*"))
     if policy.broader:
@@ -185,10 +199,13 @@ def _replacement(policy: DisclosurePolicy) -> Column:
 def _masks(text: Column, entities: Column, replacements: Column) -> Column:
     """The spans to hide, each with its `replacement`, in text order and none inside another."""
 
+    def replacement_of(spelling: Column) -> Column:
+        return bind(F.lower(spelling), lambda term: replacements[_shelf(term)][term])
+
     def mask(span: Column) -> Column:
         is_term = span.kind == "term"
         label = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
-        replacement = F.when(is_term, replacements[F.lower(span.value)]).otherwise(label)
+        replacement = F.when(is_term, replacement_of(span.value)).otherwise(label)
         return F.struct(
             span.start.alias("start"),
             (-span.end).alias("longest_first"),
@@ -205,7 +222,7 @@ def _masks(text: Column, entities: Column, replacements: Column) -> Column:
         return bind(running(masks.end, F.greatest), beyond)
 
     def is_risky(term: Column) -> Column:
-        return F.isnotnull(replacements[F.lower(term)])
+        return F.isnotnull(replacement_of(term))
 
     searched = F.when(F.isnotnull(replacements), text).otherwise("")
     terms = find_spans(searched, "term", _TERM, is_risky)

@@ -62,6 +62,16 @@ def test_revealing_terms_go_even_where_the_entity_is_absent(spark, no_broadcast)
     assert rows == bag(expected + others + [(None, "Ask someone, or quills.")] * 2)
 
 
+def test_every_name_of_a_directory_goes_though_many_share_a_shelf(spark):
+    directory = "\n".join(f"Name{n} u{n}@example.com is at the desk" for n in range(1000))
+    texts = [directory, f"the {directory}", *["example com is at the desk"] * 5]
+
+    rows = by_id(sanitise(documents(spark, texts), DisclosurePolicy(context_chars=12)))
+
+    assert rows[0]["sanitised_text"] == "\n".join(["[REMOVED] [EMAIL] is at the desk"] * 1000)
+    assert rows[2]["sanitised_text"] == texts[2]
+
+
 def test_named_phrases_are_protected_and_copies_are_no_evidence(spark):
     texts = [f"Case {n} of grey fever (rare) takes Mendol" for n in range(4)] + ["Buy mendol"]
     texts += ["Write to Ann at ann@example.com"] * 5 + ["Case of rare care takes time"] * 30
