@@ -71,6 +71,10 @@ def sanitise(
     with scratch_scope() as keep:
         risky = term_disclosures(docs, policy, text_col)
         risky = materialize(risky.where(risky.disclosure >= policy.generalise_at), "risky-terms")
+        if risky.isEmpty():
+            # If Spark learnt this only during the joins, it would leave their other broadcasts
+            # running, and those fail once this scope has removed their files.
+            risky = risky.limit(0)
         uses = narrow_to(_explode_terms(docs, text, key.alias("key")), risky, "term")
         replacements = _replacements(join_lookup(uses, risky, "term"), policy)
         replacements = keep(replacements, "term-replacements")

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from framemill.llm import queries
+from framemill.llm import queries, sanitising
 from framemill.llm.sanitising import DisclosurePolicy, sanitise, term_disclosures
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns
@@ -102,6 +102,20 @@ def test_an_empty_table_and_an_entity_in_every_text_disclose_nothing(spark):
     assert bag(everywhere, "sanitised_text") == bag([("Hi [EMAIL]",), ("Hi [EMAIL]!",)])
 
 
+def test_without_revealing_terms_no_broadcast_is_left_running(spark, monkeypatch):
+    plans, replacements = [], sanitising._replacements
+
+    def watched(uses, policy):
+        plans.append(plan_of(uses))
+        return replacements(uses, policy)
+
+    monkeypatch.setattr(sanitising, "_replacements", watched)
+    result = sanitise(documents(spark, ["Hi a@b.cc", "Bye"]))
+
+    assert bag(result, "sanitised_text") == bag([("Hi [EMAIL]",), ("Bye",)])
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_the_query_digests_the_plain_spans(spark, sample_store, sample_texts):
     rows = by_id(queries.sanitised_documents(spark, sample_store))
     assert rows.keys() == sample_texts.keys()
