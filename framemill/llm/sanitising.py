@@ -29,15 +29,18 @@ _TERM_GAP = f"[^{_TERM_CHARS}]++"
 # Spark searches a map from end to end, so a document's terms are filed on this many shelves.
 _SHELVES = 256
 
+# Widens a bound, so that rounding never rules out a term that lies exactly on it.
+_ROUNDING_ROOM = 1 + 1e-9
+
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
     """What is protected, and how much a term may disclose of it.
 
     Every item of personal data is a protected entity, and so is each phrase in `protected`. A term
-    is a run of letters and digits, in any case. It co-occurs with an entity in a document where it
-    stands within `context_chars` of it, and this counts as evidence once it has happened in
-    `min_texts` different texts.
+    is a run of letters and digits, in any case. It co-occurs with an entity in every document that
+    holds both, however far apart, and this counts as evidence once it has happened in `min_texts`
+    different texts.
 
     From a disclosure of `generalise_at` a term gives way to its entry in `broader`, or else to its
     initial. From `remove_at` nothing of it remains.
@@ -45,7 +48,6 @@ class DisclosurePolicy:
 
     generalise_at: float = 0.95
     remove_at: float = 0.99
-    context_chars: int = 200
     min_texts: int = 2
     protected: tuple[str, ...] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -69,15 +71,9 @@ def sanitise(
     """
     key, text = document_key(id_col, text_col), text_or_empty(text_col)
     with scratch_scope() as keep:
-        risky = term_disclosures(docs, policy, text_col)
-        risky = materialize(risky.where(risky.disclosure >= policy.generalise_at), "risky-terms")
-        if risky.isEmpty():
-            # If Spark learnt this only during the joins, it would leave their other broadcasts
-            # running, and those fail once this scope has removed their files.
-            risky = risky.limit(0)
-        uses = narrow_to(_explode_terms(docs, text, key.alias("key")), risky, "term")
-        replacements = _replacements(join_lookup(uses, risky, "term"), policy)
-        replacements = keep(replacements, "term-replacements")
+        risky = materialize(term_disclosures(docs, policy, text_col), "risky-terms")
+        uses = _look_up_terms(_explode_terms(docs, text, key.alias("key")), risky)
+        replacements = keep(_replacements(uses, policy), "term-replacements")
 
     found, entities, masks = (spare_name(docs, hint) for hint in ("found", "entities", "masks"))
     terms = F.filter(masks, lambda mask: mask.kind == "term")
@@ -97,64 +93,83 @@ def sanitise(
 def term_disclosures(
     docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), text_col: str = "text"
 ) -> DataFrame:
-    """Each `term` that is tied to some entity, and its greatest `disclosure` of any.
+    """Each `term` whose greatest `disclosure` of any entity reaches `policy.generalise_at`.
 
-    All frequencies are exact counts of documents. An entity that is in every document has no
+    All frequencies are exact counts of whole documents. An entity that is in every document has no
     information to disclose.
     """
     text = text_or_empty(text_col)
-    pairs = materialize(_co_occurrences(docs, text, policy), "co-occurrences")
-    uses = narrow_to(_explode_terms(docs, text), pairs, "term")
-    frequencies = materialize(uses.groupBy("term").agg(F.count("*").alias("term_docs")), "terms")
-
+    texts = materialize(_texts_with_entities(docs, text, policy), "entity-texts")
     information = F.log(docs.count() / F.col("entity_docs"))
+
+    # A term in more documents than this falls short even if it is in all those of the entity.
+    reach = F.col("entity_docs") * F.exp((1 - policy.generalise_at) * information) * _ROUNDING_ROOM
+    mentions = materialize(_merged_mentions(texts).withColumn("reach", reach), "mentions")
+
+    terms = _explode_terms(texts, F.col("text"), F.col("content"))
+    uses = narrow_to(_explode_terms(docs, text), terms, "term")
+    counted = uses.groupBy("term").agg(F.count("*").alias("term_docs"))
+    widest_reach = mentions.agg(F.max("reach")).first()[0] or 0
+    rare = materialize(counted.where(F.col("term_docs") <= widest_reach), "terms")
+    candidates = materialize(_look_up_terms(terms, rare), "candidates")
+
+    pairs = _known_if_empty(candidates).join(mentions, "content").where("term_docs <= reach")
+    pairs = pairs.groupBy("entity", "entity_docs", "term", "term_docs").agg(
+        F.sum("copies").alias("joint_docs"), F.count("*").alias("texts")
+    )
+    pairs = pairs.where(F.col("texts") >= policy.min_texts)
     mutual = information + F.log(F.col("joint_docs") / F.col("term_docs"))
     disclosure = F.zeroifnull(F.try_divide(mutual, information))
-    by_term = join_lookup(pairs, frequencies, "term").groupBy("term")
-    return by_term.agg(F.max(disclosure).alias("disclosure"))
+    greatest = pairs.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    return greatest.where(F.col("disclosure") >= policy.generalise_at)
 
 
-def _co_occurrences(docs: DataFrame, text: Column, policy: DisclosurePolicy) -> DataFrame:
-    """Per entity and `term` near it, the documents with both and those with the entity."""
+def _texts_with_entities(docs: DataFrame, text: Column, policy: DisclosurePolicy) -> DataFrame:
+    """Each distinct `text` that has `entities`, with its hash as `content`, and its `copies`."""
 
-    def count_documents(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        texts = rows.select(*keys, "content", "copies").distinct().groupBy(*keys)
-        counted = texts.agg(F.sum("copies").alias(name), F.count("*").alias("texts"))
-        return counted.where(F.col("texts") >= policy.min_texts).drop("texts")
+    def entity(span: Column) -> Column:
+        return F.concat_ws(":", span.kind, _canonical(span))
 
-    found = docs.select(F.xxhash64(text).alias("content"), text.alias("text"))
-    found = found.select("content", F.inline(_mentions(F.col("text"), policy)))
-    mentions = found.groupBy(*found.columns).agg(F.count("*").alias("copies"))
-    mentions = materialize(mentions, "mentions")
-    entities = materialize(count_documents(mentions, ["entity"], "entity_docs"), "entities")
+    entities = F.array_distinct(F.transform(_entity_spans(F.col("text"), policy), entity))
+    # Filtering the rows instead would make Spark search their texts twice.
+    if_any = F.explode(F.filter(F.array(entities), lambda own: F.size(own) > 0))
+    found = docs.select(text.alias("text")).select("text", if_any.alias("entities"))
+    return found.groupBy(F.xxhash64("text").alias("content")).agg(
+        F.first("text").alias("text"),
+        F.first("entities").alias("entities"),
+        F.count("*").alias("copies"),
+    )
 
-    # The pieces at a context's ends are empty, or may have been cut off.
-    pieces = F.split(F.lower("context"), _TERM_GAP)
-    whole = bind(pieces, lambda own: F.slice(own, 2, F.greatest(F.size(own) - 2, F.lit(0))))
-    nearby = join_lookup(mentions, entities, "entity").withColumn("term", F.explode(whole))
-    return count_documents(nearby, ["entity", "entity_docs", "term"], "joint_docs").drop("entity")
 
+def _merged_mentions(texts: DataFrame) -> DataFrame:
+    """One row per text and `entity` in it, with the number of `entity_docs` in the corpus.
 
-def _mentions(text: Column, policy: DisclosurePolicy) -> Column:
-    """Each mention's `entity`, `start` and `context`, which has a character to spare each way."""
-    reach = policy.context_chars
+    Entities that are in just the same texts are disclosed alike, so one stands for them all. A set
+    of texts is known by two sums of their hashes, so that no row has to list it.
+    """
+    mentions = texts.select("content", "copies", F.explode("entities").alias("entity"))
+    sums = (F.sum(own.cast("decimal(28)")) for own in (F.col("content"), F.xxhash64("content")))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("entity_docs"), F.struct(*sums).alias("text_set")
+    )
+    merged = entities.groupBy("text_set", "entity_docs").agg(F.min("entity").alias("entity"))
+    merged = materialize(merged.drop("text_set"), "entities")
+    return join_lookup(mentions, _known_if_empty(merged), "entity")
 
-    def describe(spans: Column, chars: Column) -> Column:
-        def mention(span: Column) -> Column:
-            first = F.greatest(span.start - reach, F.lit(0))
-            return F.struct(
-                F.concat_ws(":", span.kind, _canonical(span)).alias("entity"),
-                span.start.alias("start"),
-                _between(chars, first, span.end + reach + 2).alias("context"),
-            )
 
-        return F.transform(spans, mention)
+def _look_up_terms(uses: DataFrame, facts: DataFrame) -> DataFrame:
+    """The `uses` of the terms that have a row in the stored `facts`, joined to that row."""
+    facts = _known_if_empty(facts)
+    return join_lookup(narrow_to(uses, facts, "term"), facts, "term")
 
-    def of_spans(spans: Column) -> Column:
-        padded = F.split(F.concat(F.lit(" "), text, F.lit(" ")), "")
-        return F.when(F.size(spans) > 0, bind(padded, lambda chars: describe(spans, chars)))
 
-    return bind(_entity_spans(text, policy), of_spans)
+def _known_if_empty(stored: DataFrame) -> DataFrame:
+    """The same rows, but if there are none, Spark plans no join with them.
+
+    If it learnt this only during a join, it would leave the other broadcasts running, and those
+    fail once their scratch files have been removed.
+    """
+    return stored.limit(0) if stored.isEmpty() else stored
 
 
 def _canonical(span: Column) -> Column:

@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import regex
 
@@ -72,21 +72,19 @@ def personal_spans(text):
     ]
 
 
-def term_disclosures(texts, context_chars, min_texts):
+def term_disclosures(texts, min_texts):
     term_docs, entity_docs, joint = Counter(), Counter(), defaultdict(list)
     for text in (text or "" for text in texts):
-        terms = [(m[0].lower(), *m.span()) for m in regex.finditer(r"[\p{L}\p{M}\p{N}]+", text)]
-        near = defaultdict(set)
+        terms = {term.lower() for term in regex.findall(r"[\p{L}\p{M}\p{N}]+", text)}
+        entities = set()
         for kind, start, end in personal_spans(text):
             value = text[start:end].lower()
             entity = kind, re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value
-            low, high = start - context_chars, end + context_chars
-            near[entity] |= {term for term, first, last in terms if low <= first and last <= high}
-        term_docs.update({term for term, _, _ in terms})
-        entity_docs.update(near.keys())
-        for entity, own in near.items():
-            for term in own:
-                joint[entity, term].append(text)
+            entities.add(entity)
+        term_docs.update(terms)
+        entity_docs.update(entities)
+        for pair in product(entities, terms):
+            joint[pair].append(text)
 
     greatest = {}
     for (entity, term), seen_in in joint.items():

@@ -1,6 +1,7 @@
 """Personal data and the terms that disclose it. Every address, number and name is made up."""
 
 import hashlib
+import math
 import random
 
 import pytest
@@ -66,7 +67,7 @@ def test_every_name_of_a_directory_goes_though_many_share_a_shelf(spark):
     directory = "\n".join(f"Name{n} u{n}@example.com is at the desk" for n in range(1000))
     texts = [directory, f"the {directory}", *["example com is at the desk"] * 5]
 
-    rows = by_id(sanitise(documents(spark, texts), DisclosurePolicy(context_chars=12)))
+    rows = by_id(sanitise(documents(spark, texts)))
 
     assert rows[0]["sanitised_text"] == "\n".join(["[REMOVED] [EMAIL] is at the desk"] * 1000)
     assert rows[2]["sanitised_text"] == texts[2]
@@ -91,9 +92,34 @@ def test_disclosures_equal_those_counted_one_by_one(spark):
     texts = [", ".join(rng.choices(words, k=15)) for _ in range(80)]
     texts += [*texts[:10], None]
 
-    found = term_disclosures(documents(spark, texts), DisclosurePolicy(context_chars=17))
+    found = term_disclosures(documents(spark, texts), DisclosurePolicy(generalise_at=-math.inf))
 
-    assert dict(found.collect()) == pytest.approx(plain.term_disclosures(texts, 17, 2))
+    assert dict(found.collect()) == pytest.approx(plain.term_disclosures(texts, 2))
+
+
+@pytest.mark.parametrize("threshold", [0.61, 1.0])
+def test_ruling_out_frequent_terms_and_merging_entities_lose_nothing(spark, threshold):
+    rng = random.Random(2)
+    words = [f"{initial}{n}" for initial in "wW" for n in range(300)]
+    addresses = [f"a{n}@b.cc c{n // 2}@b.cc 9.9.9.{n}" for n in range(30)] + [""] * 20
+    texts = [" ".join([*rng.choices(words, k=8), rng.choice(addresses)]) for _ in range(100)]
+    texts += texts[:10]
+
+    found = term_disclosures(documents(spark, texts), DisclosurePolicy(generalise_at=threshold))
+
+    counted = plain.term_disclosures(texts, 2)
+    expected = {term: share for term, share in counted.items() if round(share, 12) >= threshold}
+    assert 0 < len(expected) < len(counted)
+    assert dict(found.collect()) == pytest.approx(expected)
+
+
+def test_a_name_goes_however_far_it_stands_from_the_address(spark):
+    body = "all is well here " * 200
+    letters = [f"Zorblat writes {body * n}zq@example.com" for n in range(1, 4)]
+
+    rows = by_id(sanitise(documents(spark, [*letters, *[f"nobody writes {body}"] * 20])))
+
+    assert rows[0]["sanitised_text"] == f"[REMOVED] writes {body}[EMAIL]"
 
 
 def test_an_empty_table_and_an_entity_in_every_text_disclose_nothing(spark):
