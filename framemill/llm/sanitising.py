@@ -25,6 +25,8 @@ REMOVED = "[REMOVED]"
 _TERM_CHARS = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_TERM_CHARS}]++"
 _TERM_GAP = f"[^{_TERM_CHARS}]++"
+_NAME = rf"(?<=[{_TERM_CHARS},;]\h)[\p{{Lu}}\p{{Lt}}][{_TERM_CHARS}]*+"
+_POSSIBLE_NAME = rf"(?<![{_TERM_CHARS}])[\p{{Lu}}\p{{Lt}}\p{{Lo}}][{_TERM_CHARS}]*+"
 
 # Spark searches a map from end to end, so a document's terms are filed on this many shelves.
 _SHELVES = 256
@@ -39,8 +41,12 @@ class DisclosurePolicy:
 
     Every item of personal data is a protected entity, and so is each phrase in `protected`. A term
     is a run of letters and digits, in any case. It co-occurs with an entity in every document that
-    holds both, however far apart, and this counts as evidence once it has happened in `min_texts`
-    different texts.
+    holds both, however far apart.
+
+    Any rare word may share a text with an entity by chance. So a pair that is in fewer than
+    `min_texts` different texts counts only in proportion, unless the term is spelled like a name
+    there. A capital within a sentence counts in full. One that opens a sentence, or a script
+    without capitals, counts the more fully the more documents do without the term.
 
     From a disclosure of `generalise_at` a term gives way to its entry in `broader`, or else to its
     initial. From `remove_at` nothing of it remains.
@@ -100,30 +106,43 @@ def term_disclosures(
     """
     text = text_or_empty(text_col)
     texts = materialize(_texts_with_entities(docs, text, policy), "entity-texts")
-    information = F.log(docs.count() / F.col("entity_docs"))
+    doc_count = docs.count()
+    information = F.log(doc_count / F.col("entity_docs"))
 
     # A term in more documents than this falls short even if it is in all those of the entity.
     reach = F.col("entity_docs") * F.exp((1 - policy.generalise_at) * information) * _ROUNDING_ROOM
     mentions = materialize(_merged_mentions(texts).withColumn("reach", reach), "mentions")
 
-    terms = _explode_terms(texts, F.col("text"), F.col("content"))
-    uses = narrow_to(_explode_terms(docs, text), terms, "term")
+    uses = narrow_to(_explode_terms(docs, text), _explode_terms(texts, F.col("text")), "term")
     counted = uses.groupBy("term").agg(F.count("*").alias("term_docs"))
     widest_reach = mentions.agg(F.max("reach")).first()[0] or 0
     rare = materialize(counted.where(F.col("term_docs") <= widest_reach), "terms")
-    candidates = materialize(_look_up_terms(terms, rare), "candidates")
+    candidates = materialize(_look_up_terms(_spelled_terms(texts), rare), "candidates")
 
     pairs = _known_if_empty(candidates).join(mentions, "content").where("term_docs <= reach")
     pairs = pairs.groupBy("entity", "entity_docs", "term", "term_docs").agg(
-        F.sum("copies").alias("joint_docs"), F.count("*").alias("texts")
+        F.sum("copies").alias("joint_docs"),
+        F.count("*").alias("texts"),
+        F.bool_or(F.col("spelling") == "name").alias("is_name"),
+        F.bool_or(F.col("spelling") == "possible_name").alias("may_be_name"),
     )
-    pairs = pairs.where(F.col("texts") >= policy.min_texts)
-    mutual = information + F.log(F.col("joint_docs") / F.col("term_docs"))
+    joint_docs = F.col("joint_docs") * _weight(doc_count, policy)
+    mutual = information + F.log(joint_docs / F.col("term_docs"))
     disclosure = F.zeroifnull(F.try_divide(mutual, information))
     greatest = pairs.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
     return greatest.where(F.col("disclosure") >= policy.generalise_at)
 
 
+def _weight(doc_count: int, policy: DisclosurePolicy) -> Column:
+    """The share of a pair's joint documents that is not put down to chance: over 0, at most 1."""
+    # Laplace's rule of succession: an ordinary word would turn up in the other documents too.
+    others = doc_count - F.col("term_docs")
+    by_spelling = F.when(F.col("is_name"), 1.0)
+    by_spelling = by_spelling.when(F.col("may_be_name"), (others + 1) / (others + 2))
+    by_texts = F.least(F.try_divide("texts", F.lit(policy.min_texts)), F.lit(1.0))
+    return F.greatest(by_spelling, by_texts)
+
+
 def _texts_with_entities(docs: DataFrame, text: Column, policy: DisclosurePolicy) -> DataFrame:
     """Each distinct `text` that has `entities`, with its hash as `content`, and its `copies`."""
 
@@ -157,6 +176,29 @@ def _merged_mentions(texts: DataFrame) -> DataFrame:
     return join_lookup(mentions, _known_if_empty(merged), "entity")
 
 
+def _spelled_terms(texts: DataFrame) -> DataFrame:
+    """One row per text and distinct `term` in it, with its most name-like `spelling` there."""
+
+    def matches(pattern: str) -> Column:
+        spellings = F.regexp_extract_all("text", F.lit(pattern), 0)
+        return F.transform(spellings, lambda spelling: F.lower(spelling))
+
+    found = texts.select(
+        "content",
+        _distinct_terms(F.col("text")).alias("terms"),
+        matches(_NAME).alias("names"),
+        matches(_POSSIBLE_NAME).alias("possible"),
+    )
+    rest = F.array_except("terms", "names")
+    by_spelling = F.create_map(
+        *(F.lit("name"), F.array_intersect("terms", "names")),
+        *(F.lit("possible_name"), F.array_intersect(rest, "possible")),
+        *(F.lit("word"), F.array_except(rest, "possible")),
+    )
+    sorted_out = found.select("content", F.explode(by_spelling).alias("spelling", "terms"))
+    return sorted_out.select("content", "spelling", F.explode("terms").alias("term"))
+
+
 def _look_up_terms(uses: DataFrame, facts: DataFrame) -> DataFrame:
     """The `uses` of the terms that have a row in the stored `facts`, joined to that row."""
     facts = _known_if_empty(facts)
@@ -189,9 +231,12 @@ def _entity_spans(text: Column, policy: DisclosurePolicy) -> Column:
 
 def _explode_terms(docs: DataFrame, text: Column, *carried: Column) -> DataFrame:
     """One row per document and distinct `term` in it."""
-    terms = F.array_remove(F.array_distinct(F.split(F.lower("text"), _TERM_GAP)), "")
     texts = docs.select(*carried, text.alias("text"))
-    return texts.withColumn("term", F.explode(terms)).drop("text")
+    return texts.withColumn("term", F.explode(_distinct_terms(F.col("text")))).drop("text")
+
+
+def _distinct_terms(text: Column) -> Column:
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), _TERM_GAP)), "")
 
 
 def _replacements(uses: DataFrame, policy: DisclosurePolicy) -> DataFrame:

@@ -72,6 +72,17 @@ def personal_spans(text):
     ]
 
 
+def name_likeness(text, term, docs_without):
+    likeness = 0
+    for match in regex.finditer(r"[\p{L}\p{M}\p{N}]+", text):
+        if match[0].lower() == term and regex.match(r"[\p{Lu}\p{Lt}\p{Lo}]", match[0]):
+            lead = text[: match.start() + 1][-3:]
+            if regex.fullmatch(r"[\p{L}\p{M}\p{N},;][\t\p{Zs}][\p{Lu}\p{Lt}]", lead):
+                return 1
+            likeness = (docs_without + 1) / (docs_without + 2)
+    return likeness
+
+
 def term_disclosures(texts, min_texts):
     term_docs, entity_docs, joint = Counter(), Counter(), defaultdict(list)
     for text in (text or "" for text in texts):
@@ -88,10 +99,12 @@ def term_disclosures(texts, min_texts):
 
     greatest = {}
     for (entity, term), seen_in in joint.items():
-        if len(set(seen_in)) >= min_texts:
-            prior = entity_docs[entity] / len(texts)
-            share = math.log(len(seen_in) / term_docs[term] / prior) / -math.log(prior)
-            greatest[term] = max(share, greatest.get(term, share))
+        others = len(texts) - term_docs[term]
+        by_spelling = max(name_likeness(text, term, others) for text in seen_in)
+        weighted = len(seen_in) * max(by_spelling, min(len(set(seen_in)) / min_texts, 1))
+        prior = entity_docs[entity] / len(texts)
+        share = math.log(weighted / term_docs[term] / prior) / -math.log(prior)
+        greatest[term] = max(share, greatest.get(term, share))
     return greatest
 
 

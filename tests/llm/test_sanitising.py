@@ -73,7 +73,7 @@ def test_every_name_of_a_directory_goes_though_many_share_a_shelf(spark):
     assert rows[2]["sanitised_text"] == texts[2]
 
 
-def test_named_phrases_are_protected_and_copies_are_no_evidence(spark):
+def test_named_phrases_are_protected_and_a_name_in_copies_of_one_text_goes(spark):
     texts = [f"Case {n} of grey fever (rare) takes Mendol" for n in range(4)] + ["Buy mendol"]
     texts += ["Write to Ann at ann@example.com"] * 5 + ["Case of rare care takes time"] * 30
     policy = DisclosurePolicy(generalise_at=0.85, protected=("Grey Fever",))
@@ -83,7 +83,22 @@ def test_named_phrases_are_protected_and_copies_are_no_evidence(spark):
     assert rows[0]["sanitised_text"] == "Case 0 of [PROTECTED] (rare) takes m*"
     assert places(rows[0]) == [("protected", 10, 20), ("term", 34, 40)]
     assert rows[4]["sanitised_text"] == "Buy m*"
-    assert rows[5]["sanitised_text"] == "Write to Ann at [EMAIL]"
+    assert rows[5]["sanitised_text"] == "w* to [REMOVED] at [EMAIL]"
+
+
+def test_a_name_in_a_single_text_goes_and_a_chance_word_stays(spark):
+    expected = {
+        "Write to Ann soon at ann@example.com": "Write to [REMOVED] soon at [EMAIL]",
+        "Zorblat is at 10.0.0.1 today": "[REMOVED] is at [IP] today",
+        "Write to 佐布 at +1 555 010-9999": "Write to [REMOVED] at [PHONE]",
+        "Write to Quill": "Write to Quill",
+    }
+    texts = [*expected, *(f"Write to whoever is at desk {n}" for n in range(100, 150))]
+
+    rows = by_id(sanitise(documents(spark, texts)))
+
+    assert [rows[at]["sanitised_text"] for at in range(4)] == list(expected.values())
+    assert places(rows[0]) == [("email", 21, 36), ("term", 9, 12)]
 
 
 def test_disclosures_equal_those_counted_one_by_one(spark):
