@@ -44,6 +44,8 @@ _FURNITURE_WORDS = frozenset(
 # Class names such as "has-sidebar" or "tag-cookies" say something else than what an element is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# In class names such as "post-17" the number tells pages apart, not layouts.
+_NUMBER = re.compile("[0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # What the standard parser would raise an error on: marked sections and endless numbers.
 _MARKED_SECTION = re.compile(r"<!\[")
@@ -60,10 +62,14 @@ class Subtree(NamedTuple):
 
 
 class Outline(NamedTuple):
-    """A page's blocks, of which those that its markup sets apart from the article are None."""
+    """A page's blocks, of which those that its markup sets apart from the article are None.
+
+    Pages have the same `layout` if the same tags and classes lead down to their article.
+    """
 
     blocks: list[str | None]
     subtrees: list[Subtree]
+    layout: int
 
 
 def outline(html: str) -> Outline:
@@ -80,16 +86,20 @@ def outline(html: str) -> Outline:
     if marked := _marked_article(visible, block_chars):
         in_article = covered(marked, len(blocks))
         wanted = in_article
+        marks = (element for element in visible if element.is_main or element.tag == "article")
+        layout = next(element.path for element in marks if element.span == marked[0])
     else:
         prose = [element for element in visible if element.tag not in ("", "html", "body")]
         fullest = max(reversed(prose), key=lambda element: element.prose_chars, default=None)
         in_article = covered([fullest.span] if fullest else [], len(blocks))
         wanted = [own or not links for own, links in zip(in_article, reader.mostly_links)]
+        layout = fullest.path if fullest else 0
 
     before = [0, *accumulate(in_article)]
     return Outline(
         [text if want and not hide else None for text, want, hide in zip(blocks, wanted, hidden)],
         [Subtree(e.hash, *e.span, before[e.end] > before[e.first]) for e in elements],
+        layout,
     )
 
 
@@ -108,6 +118,7 @@ class _Element:
     first: int
     end: int = 0
     hash: int = 0
+    path: int = 0
     content: list[str] = field(default_factory=list)
     prose_chars: int = 0
     is_furniture: bool = False
@@ -170,6 +181,8 @@ class _Reader(HTMLParser):
         if is_subtree:
             self._end_block()
             element = _Element(tag, len(self.blocks), content=[tag, named.get("class", "")])
+            step = f"{tag} {_NUMBER.sub('', named.get('class', ''))}"
+            element.path = xxhash.xxh3_64_intdigest(step, self._ancestors[-1].path) >> 1
             element.is_furniture = is_furniture
             element.is_main = element.holds_main = tag == "main" or named.get("role") == "main"
             self._ancestors.append(element)

@@ -15,12 +15,15 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*
 
 _OUTLINE_SCHEMA = (
     "blocks array<string>, "
-    "subtrees array<struct<hash long, first int, end int, in_article boolean>>"
+    "subtrees array<struct<hash long, first int, end int, in_article boolean>>, "
+    "layout long"
 )
 _SUBTREE_TYPE = pa.struct(
     {"hash": pa.int64(), "first": pa.int32(), "end": pa.int32(), "in_article": pa.bool_()}
 )
-_OUTLINE_TYPE = pa.struct({"blocks": pa.list_(pa.string()), "subtrees": pa.list_(_SUBTREE_TYPE)})
+_OUTLINE_TYPE = pa.struct(
+    {"blocks": pa.list_(pa.string()), "subtrees": pa.list_(_SUBTREE_TYPE), "layout": pa.int64()}
+)
 
 
 @dataclass(frozen=True)
@@ -34,8 +37,8 @@ class Recurrence:
         if self.pages < 2 or not 0 < self.share <= 1:
             raise ValueError("need pages >= 2 and 0 < share <= 1")
 
-    def is_reached(self) -> Column:
-        return F.col("pages") >= F.greatest(F.lit(self.pages), self.share * F.col("host_pages"))
+    def is_reached(self, among: str = "host_pages") -> Column:
+        return F.col("pages") >= F.greatest(F.lit(self.pages), self.share * F.col(among))
 
 
 def extract_main_text(
@@ -50,11 +53,13 @@ def extract_main_text(
 
     Every element subtree is hashed by its tags, classes and text, and counted per host. Recurring
     ones are deleted. Inside the article they must recur far more, as articles quote each other.
+    That share is also taken among the host's pages of one layout, to find a section's templates.
     The article is what the page marks as such, or else its element with the most prose.
 
     Adverts and comments change from page to page, and a host may have a single page, so what the
     markup itself sets apart from the article goes as well. The remaining blocks are joined by one
-    space, with character references decoded and white space folded.
+    space, with character references decoded and white space folded. `n_template_blocks` counts
+    only the blocks that the markup would have left in the text.
 
     Pages with the same text count once, so copies and repeated rows don't erase each other. Null
     html gives an empty text. A page whose url is null or names no host has no templates. A null id
@@ -65,14 +70,18 @@ def extract_main_text(
     outlines = pages.select(id_col, url_col, host, parsed).toDF("page_id", "url", "host", "outline")
     content = F.xxhash64("outline.blocks").alias("content")
     outlines = outlines.select("page_id", "url", "host", "outline.*", content)
+    outlines = outlines.withColumn("layout", F.xxhash64("host", "layout"))
     # Parsing is most of the work, so it is done once and its result is kept small.
     outlines = materialize(outlines, "page-outlines", compression="zstd")
 
     with scratch_scope() as keep:
         templates = keep(_templates(outlines, around_article, in_article), "site-templates")
+        of_layouts = keep(_layout_templates(outlines, in_article), "layout-templates")
     stripped = F.arrow_udf(_without_templates, "text string, n_template_blocks long")
-    result = stripped("blocks", "subtrees", "around_article", "in_article").alias("result")
-    matched = join_lookup(outlines, templates, "host", "left").select("page_id", "url", result)
+    result = stripped("blocks", "subtrees", "around_article", "in_article", "in_layout")
+    matched = join_lookup(outlines, templates, "host", "left")
+    matched = join_lookup(matched, of_layouts, "layout", "left")
+    matched = matched.select("page_id", "url", result.alias("result"))
     n_chars = F.length("result.text").cast("long").alias("n_chars")
     return matched.select("page_id", "url", "result.text", n_chars, "result.n_template_blocks")
 
@@ -102,20 +111,40 @@ def _templates(
     )
 
 
+def _layout_templates(outlines: DataFrame, in_article: Recurrence) -> DataFrame:
+    """Per `layout` of a host, the hashes of the templates inside its articles."""
+    on_sites = outlines.where("host IS NOT NULL")
+    layouts = on_sites.groupBy("layout").agg(F.count_distinct("content").alias("layout_pages"))
+    inside = F.filter("subtrees", lambda tree: tree.in_article)["hash"]
+    found = on_sites.select("layout", "content", F.explode(inside).alias("hash"))
+    counts = found.groupBy("layout", "hash").agg(F.count_distinct("content").alias("pages"))
+    recurring = materialize(counts.where(F.col("pages") >= in_article.pages), "subtrees")
+    return (
+        join_lookup(recurring, materialize(layouts, "layouts"), "layout")
+        .where(in_article.is_reached("layout_pages"))
+        .groupBy("layout")
+        .agg(F.collect_list("hash").alias("in_layout"))
+    )
+
+
 def _outlines(pages: pa.Array) -> pa.Array:
     return pa.array([outline(html) for html in pages.to_pylist()], _OUTLINE_TYPE)
 
 
 def _without_templates(
-    blocks: pa.Array, subtrees: pa.Array, around_article: pa.Array, in_article: pa.Array
+    blocks: pa.Array,
+    subtrees: pa.Array,
+    around_article: pa.Array,
+    in_article: pa.Array,
+    in_layout: pa.Array,
 ) -> pa.Array:
     texts, removed = [], []
-    for page in zip(blocks, subtrees, around_article, in_article):
-        own_blocks, own_subtrees, around, inside = (value.as_py() or [] for value in page)
-        templates = {False: set(around), True: set(inside)}
+    for page in zip(blocks, subtrees, around_article, in_article, in_layout):
+        own_blocks, own_subtrees, around, inside, local = (value.as_py() or [] for value in page)
+        templates = {False: set(around), True: {*inside, *local}}
         found = [tree for tree in own_subtrees if tree["hash"] in templates[tree["in_article"]]]
         deleted = covered([(tree["first"], tree["end"]) for tree in found], len(own_blocks))
         texts.append(" ".join(text for text, gone in zip(own_blocks, deleted) if text and not gone))
-        removed.append(sum(deleted))
+        removed.append(sum(gone for text, gone in zip(own_blocks, deleted) if text))
     columns = [pa.array(texts, pa.string()), pa.array(removed, pa.int64())]
     return pa.StructArray.from_arrays(columns, ["text", "n_template_blocks"])

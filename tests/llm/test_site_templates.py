@@ -74,6 +74,19 @@ def test_subtrees_go_only_on_the_host_that_repeats_them(spark, no_broadcast):
     assert found[6]["text"] == f"Welcome to our site {stories[6]} Thanks for reading Since 1999"
 
 
+def test_a_section_loses_its_own_notice_and_only_blocks_with_text_are_counted(spark):
+    def page(n):
+        section, notice = ("news", "<p>Read our paper</p>") if n < 7 else ("blog", "")
+        article = f"<article class=post-{n}><p>{prose(20, n)}</p>{notice}</article>"
+        return f"<nav>Home</nav><div class={section}>{article}</div>"
+
+    rows = [(n, f"http://a.example/{n}", page(n)) for n in range(10)]
+
+    found = bag(extract_main_text(pages(spark, rows)), "page_id", "text", "n_template_blocks")
+
+    assert found == bag([(n, prose(20, n), int(n < 7)) for n in range(10)])
+
+
 def test_copies_quotations_and_odd_rows_keep_their_text(spark):
     quote, long = prose(20), prose(200_000)
     texts = [f"{quote}</p><p>{prose(20, n)}" if n % 2 else prose(20, n) for n in range(1, 13)]
