@@ -4,6 +4,7 @@ Empty files are skipped, and so are files and subfolders whose names start with
 files that are gone by the time a task gets to them.
 """
 
+import contextlib
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from framemill.functions.paths import as_folder, is_hidden, lies_under, relative_path
 from framemill.operators import contents
-from framemill.operators.balance import TASK_BYTES, core_count, estimated_bytes
+from framemill.operators.balance import TASK_BYTES, core_count, deal, estimated_bytes
 from framemill.operators.rowwise import expand_rows
-from framemill.session import defaults, listing_defaults
+from framemill.session import defaults, io_threads, listing_defaults
 from framemill.sources.schemas import FILE_CONTENT, FILE_LISTING
-from framemill.storage.files import list_files
+from framemill.storage.files import is_mounted, list_files, stamp, stream_names
 from framemill.storage.locations import escape_glob, exists, qualified, stream_path
 from framemill.storage.scratch import materialize
 
@@ -101,14 +102,38 @@ def list_children(listing: DataFrame, folder: str) -> DataFrame:
 
 def _list_one_level(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """The files directly in a folder. Spark's own listing always descends into subfolders."""
+    start = spark.range(1, numPartitions=1)
+    found = (_list_mounted if is_mounted(folder) else _list_remote)(start, folder, extension)
+    return _visible(found.drop("id").where("length > 0"), folder)
+
+
+def _list_mounted(start: DataFrame, folder: str, extension: str) -> DataFrame:
+    """One task streams the names in bounded batches, and all cores fetch sizes and times."""
+
+    def names(folder: str) -> Iterator[dict]:
+        for name in stream_names(folder):
+            if name.endswith(extension):
+                yield {"path": f"{folder}/{name}"}
+
+    def look_up(path: str) -> Iterator[dict]:
+        with contextlib.suppress(FileNotFoundError):
+            length, modified = stamp(path)
+            yield {"path": path, "modificationTime": modified, "length": length}
+
+    paths = expand_rows(start, names, [F.lit(folder)], "path string")
+    dealt, threads = deal(paths, core_count(paths), "path"), io_threads(start.sparkSession)
+    return expand_rows(dealt, look_up, ["path"], FILE_LISTING, threads=threads)
+
+
+def _list_remote(start: DataFrame, folder: str, extension: str) -> DataFrame:
+    """Arrow lists a remote folder only as a whole, with sizes and times included."""
 
     def entries(folder: str) -> Iterator[dict]:
         for name, (length, modified) in list_files(folder):
-            if length and name.endswith(extension):
+            if name.endswith(extension):
                 yield {"path": f"{folder}/{name}", "modificationTime": modified, "length": length}
 
-    found = expand_rows(spark.range(1, numPartitions=1), entries, [F.lit(folder)], FILE_LISTING)
-    return _visible(found.drop("id"), folder)
+    return expand_rows(start, entries, [F.lit(folder)], FILE_LISTING)
 
 
 def _options(extension: str) -> dict[str, str]:

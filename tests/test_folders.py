@@ -55,6 +55,16 @@ def test_a_flat_scan_lists_no_subfolder(spark, folder):
     assert [os.stat(subfolder).st_atime for subfolder in subfolders] == [0, 0, 0]
 
 
+def test_a_flat_scan_looks_its_files_up_in_several_tasks(spark, tmp_path):
+    contents = {f"10:42_{n}.jpg": bytes(n + 1) for n in range(200)}
+    folder = make_folder(tmp_path, contents)
+
+    listing = scan_folder(spark, folder, ".jpg", recursive=False)
+
+    assert found(listing, folder, "length") == bag([(n, len(own)) for n, own in contents.items()])
+    assert len(listing.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
 def test_a_folder_stream_may_use_every_core_of_a_large_cluster(spark, folder):
     with mock.patch.object(type(spark.sparkContext), "defaultParallelism", 4000):
         plan = stream_folder(spark, folder)._jdf.queryExecution().analyzed().toString()
