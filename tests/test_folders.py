@@ -4,9 +4,11 @@ import os
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from framemill.functions.paths import relative_path
 from framemill.sources.folders import scan_folder, stream_folder
+from framemill.sources.sweeps import sweep_folder
 from framemill.streaming.ingest import ingest_folder, watch_folder
 from framemill.streaming.runner import StreamRun
 from tests.support.footage import sha512
@@ -71,6 +73,19 @@ def test_a_folder_stream_may_use_every_core_of_a_large_cluster(spark, folder):
     assert "Repartition 4000" in plan
 
 
+def test_a_sweep_finds_the_visible_files_in_several_tasks(spark, folder, tmp_path):
+    sweeps = []
+
+    def note(batch):
+        sweeps.append(found(batch.rows, folder, F.spark_partition_id()))
+
+    StreamRun(f"{tmp_path}/progress").for_each_batch(sweep_folder(spark, folder, ".mp4"), note)
+
+    (sweep,) = sweeps
+    assert sorted(name for name, _ in sweep.elements()) == sorted(TOP + NESTED)
+    assert len({task for _, task in sweep}) > 1
+
+
 def test_ingest_loads_each_path_once_across_runs(spark, folder, tmp_path):
     locations = folder, str(tmp_path / "table"), str(tmp_path / "checkpoint")
     ingest_folder(spark, *locations)
