@@ -40,3 +40,10 @@ def test_a_task_takes_its_videos_a_few_at_a_time(session):
     videos = session.range(0, 1000, 1, 1).withColumn("content", content)
     peak = peak_bytes(videos, lambda content: [{"size": len(content)}], ["content"], "size int")
     assert peak < MOST_BYTES
+
+
+def test_decoded_frames_leave_the_worker_a_few_at_a_time(session):
+    def decode():
+        return ({"image": bytes(300)} for _ in range(50))
+
+    assert peak_bytes(session.range(0, 1000, 1, 1), decode, [], "image binary") < MOST_BYTES
