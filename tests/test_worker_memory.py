@@ -47,3 +47,11 @@ def test_decoded_frames_leave_the_worker_a_few_at_a_time(session):
         return ({"image": bytes(300)} for _ in range(50))
 
     assert peak_bytes(session.range(0, 1000, 1, 1), decode, [], "image binary") < MOST_BYTES
+
+
+def test_slices_of_frames_leave_the_worker_a_few_at_a_time(session):
+    def cut():
+        yield {"images": [bytes(300) for _ in range(50)], "ticks": list(range(1000, 1050))}
+
+    outputs = "images array<binary>, ticks array<bigint>"
+    assert peak_bytes(session.range(0, 1000, 1, 1), cut, [], outputs) < MOST_BYTES
