@@ -1,20 +1,33 @@
 """What each video shows when, by running the frame classifier straight over the footage."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framemill.media.jpeg import decode_grey
 from framemill.model.classifier import load_model, predict
 from framemill.model.features import Decoder, measure_images
+from framemill.operators.balance import MAX_TASKS, core_count, deal
 from framemill.operators.frames import read_frames
-from framemill.operators.skew import join_lookup, max_before
 from framemill.sinks.outputs import OutputTable
 from framemill.sinks.tables import Table
-from framemill.storage.scratch import scratch_scope
+from framemill.storage.scratch import materialize
 
 # A long recording's spans are traced in blocks of this many frames, which many tasks share.
 BLOCK_FRAMES = 1 << 16
 
+# Scored frames compress so well that Spark, which goes by bytes, would give one task millions.
+TASK_FRAMES = 1 << 17
+
+# The columns that bound a stretch of frames: what a single frame has there, and how they combine.
+_EXTENT = {
+    "first_index": ("frame_index", F.min),
+    "last_index": ("frame_index", F.max),
+    "span_start_s": ("time_s", F.min),
+    "span_end_s": ("time_s", F.max),
+}
+
 
 def scored_frames(spark: SparkSession, output_dir: str) -> OutputTable:
     """The table of each frame's prediction, and of the videos that didn't open."""
@@ -26,7 +39,6 @@ def activity_spans(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, f"{output_dir}/spans")
 
 
-@scratch_scope()
 def trace_activity(
     videos: DataFrame, model_dir: str, output_dir: str, decode: Decoder = decode_grey
 ) -> DataFrame:
@@ -41,25 +53,42 @@ def trace_activity(
     log = predict(load_model(spark, model_dir), described)
     placed = _with_span(scored_frames(spark, output_dir).replace(log).rows)
 
-    spans = placed.groupBy("path", "first_index", "predicted").agg(
-        F.min("time_s").alias("span_start_s"),
-        F.max("time_s").alias("span_end_s"),
-        F.count("*").alias("frame_count"),
+    bounds = ["span_start_s", "span_end_s"]
+    frame_count = F.col("last_index").cast("bigint") - F.col("first_index") + 1
+    spans = placed.where("frame_index = first_index").select(
+        "path", "first_index", "predicted", *bounds, frame_count.alias("frame_count")
     )
-    spans = activity_spans(spark, output_dir).replace(spans)
-
-    span, bounds = F.struct("path", "first_index").alias("span"), ["span_start_s", "span_end_s"]
-    in_spans = join_lookup(placed.select("*", span), spans.select(span, *bounds), "span")
-    return in_spans.select("path", "frame_index", "time_s", "predicted", *bounds)
+    activity_spans(spark, output_dir).replace(spans)
+    return placed.select("path", "frame_index", "time_s", "predicted", *bounds)
 
 
 def _with_span(frames: DataFrame) -> DataFrame:
-    """Add `first_index`, that of the frame with which each one's span begins."""
-    index = F.col("frame_index")
-    previous = frames.select("path", index + 1, "predicted").toDF("path", "frame_index", "previous")
-    begins = (index == 0) | ~F.col("predicted").eqNullSafe(F.col("previous"))
-    marked = frames.join(previous, ["path", "frame_index"], "left").withColumns(
-        {"begin": F.when(begins, index), "block": F.floor(index / BLOCK_FRAMES)}
-    )
-    carried = max_before(marked, "begin", ["path"], ["block"], ["frame_index"])
-    return carried.select(*frames.columns, F.coalesce("begin", "max_before").alias("first_index"))
+    """Add the `first_index`, `last_index`, `span_start_s` and `span_end_s` of each frame's span.
+
+    Spans are traced within blocks. Only those at a border, two per block, are then joined up.
+    """
+    tasks = max(min(math.ceil(frames.count() / TASK_FRAMES), MAX_TASKS), core_count(frames))
+    single = {name: F.col(source) for name, (source, _) in _EXTENT.items()}
+    blocks = frames.withColumn("block", F.floor(F.col("frame_index") / BLOCK_FRAMES))
+    blocks = deal(blocks, tasks, "path", "block").withColumns(single)
+
+    first, after = F.col("first_index"), F.col("last_index").cast("bigint") + 1
+    at_border = ((first > 0) & (first % BLOCK_FRAMES == 0)) | (after % BLOCK_FRAMES == 0)
+    pieces = materialize(_merged(blocks, "path", "block").withColumn("piece", first), "span-pieces")
+    borders = _merged(pieces.where((F.col("frame_index") == first) & at_border), "path")
+    borders = borders.select("path", "piece", F.struct(*_EXTENT).alias("whole"))
+    joined = pieces.join(materialize(borders, "span-borders"), ["path", "piece"], "left")
+    extent = (F.coalesce(f"whole.{name}", name).alias(name) for name in _EXTENT)
+    return joined.select(*frames.columns, *extent)
+
+
+def _merged(stretches: DataFrame, *keys: str) -> DataFrame:
+    """Give adjoining stretches of frames with one prediction the extent that they have together."""
+    in_order = Window.partitionBy(*keys).orderBy("first_index")
+    adjoins = F.lag("last_index").over(in_order).eqNullSafe(F.col("first_index") - 1)
+    goes_on = adjoins & F.lag("predicted").over(in_order).eqNullSafe(F.col("predicted"))
+    marked = stretches.withColumn("begin", F.when(~goes_on, F.col("first_index")))
+    marked = marked.withColumn("begin", F.max("begin").over(in_order))
+    together = Window.partitionBy(*keys, "begin")
+    extent = {name: outermost(name).over(together) for name, (_, outermost) in _EXTENT.items()}
+    return marked.withColumns(extent).drop("begin")
