@@ -55,3 +55,10 @@ def test_slices_of_frames_leave_the_worker_a_few_at_a_time(session):
 
     outputs = "images array<binary>, ticks array<bigint>"
     assert peak_bytes(session.range(0, 1000, 1, 1), cut, [], outputs) < MOST_BYTES
+
+
+def test_a_task_takes_its_frames_a_few_at_a_time(session):
+    image = F.rpad(F.col("id").cast("string"), 2000, "x").cast("binary")
+    frames = session.range(0, 20_000, 1, 1).withColumn("image", image)
+    peak = peak_bytes(frames, lambda image: [{"action": "kept"}], ["image"], "action string")
+    assert peak < MOST_BYTES
