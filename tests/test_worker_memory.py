@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from framemill.operators.rowwise import expand_rows
+from framemill.sinks.files import write_files
 
 MOST_BYTES = 8 << 20
 
@@ -62,3 +63,13 @@ def test_a_task_takes_its_frames_a_few_at_a_time(session):
     frames = session.range(0, 20_000, 1, 1).withColumn("image", image)
     peak = peak_bytes(frames, lambda image: [{"action": "kept"}], ["image"], "action string")
     assert peak < MOST_BYTES
+
+
+@pytest.mark.parametrize(("own", "expected"), [(None, 1 << 20), (3 << 20, 3 << 20)])
+def test_files_are_written_in_small_batches_unless_told_otherwise(session, tmp_path, own, expected):
+    if own:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own)
+    rows = session.range(1).selectExpr("'a.mov' AS rel_path", "X'00' AS content")
+
+    assert write_files(rows, str(tmp_path)).first().action == "written"
+    assert session._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() == expected
