@@ -5,6 +5,9 @@ a bucket is first compared with one pivot, which settles buckets of near copies
 The members that this leaves outside their bucket's largest component are then compared with all
 the others, in tiles of bounded size. Where they are many, as when a passage that they all quote
 has brought them together, those with too much text of their own are ruled out first.
+
+A set would be copied into the tiles of each of its buckets. So small sketches go first, which put
+an exact upper bound on a pair's similarity, and only sets that may have a link follow them.
 """
 
 from fractions import Fraction
@@ -12,10 +15,10 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from framemill.llm.batches import offsets, run_totals
+from framemill.llm.batches import offsets, owners, run_totals, to_lists
 from framemill.llm.components import LINK_SCHEMA, link_batch
 from framemill.operators.skew import join_lookup, matching_rows, narrow_to
 from framemill.storage.scratch import materialize
@@ -25,15 +28,18 @@ from framemill.storage.scratch import materialize
 BLOCK_SHINGLES = 1 << 20
 _LEAST_WEIGHT = 1 << 10
 
+# The size of a set's sketch, in 64-bit words.
+_SKETCH_WORDS = 32
+
 
 def pivot_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The confirmed links between the `members` of buckets and their bucket's `pivot`.
 
     `sets` has the `shingles` of every `node`.
     """
-    pairs = members.select("node", "pivot").distinct()
-    pairs = pairs.join(narrow_to(sets, members, "node"), "node")
-    pivots = narrow_to(sets.toDF("pivot", "pivot_shingles"), members, "pivot")
+    close = _close_pairs(members.select("node", "pivot").distinct(), sets, threshold)
+    pairs = close.join(narrow_to(sets, close, "node"), "node")
+    pivots = narrow_to(sets.toDF("pivot", "pivot_shingles"), close, "pivot")
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     total = (F.size("shingles") + F.size("pivot_shingles")).cast("long")
     confirmed = join_lookup(pairs, pivots, "pivot").where(_is_similar(shared, total, threshold))
@@ -56,14 +62,36 @@ def remaining_links(
         thinned = placed.where("stray_blocks = 1").unionByName(_viable(crowded, sets, threshold))
         thinned = materialize(thinned.select(*labelled.columns), "viable-members")
         placed = _in_unsettled_buckets(thinned, block_shingles)
+    placed = _in_unsettled_buckets(_with_close_sketch(placed, sets, threshold), block_shingles)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_tile_links(tile, threshold)])
+
+    return _tiles(placed, narrow_to(sets, placed, "node")).applyInArrow(compare, LINK_SCHEMA)
+
 
+def _close_pairs(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The `pairs` of `node` and `pivot` whose sizes and sketches leave room for a link."""
+    sketches = _sketched(sets, F.size("shingles").cast("long").alias("size"))
+    pivots = sketches.toDF("pivot", "pivot_sketch", "pivot_size")
+    flips = F.zip_with("sketch", "pivot_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differing = F.aggregate(flips, F.lit(0), lambda count, more: count + more)
+    total, gap = F.col("size") + F.col("pivot_size"), F.abs(F.col("size") - F.col("pivot_size"))
+    most_shared = F.shiftright(total - F.greatest(differing, gap), 1)
+    joined = join_lookup(pairs.join(sketches, "node"), pivots, "pivot")
+    close = joined.where(_is_similar(most_shared, total, threshold))
+    return materialize(close.select("node", "pivot"), "close-pairs")
+
+
+def _tiles(placed: DataFrame, of_nodes: DataFrame) -> GroupedData:
+    """Groups in which a bucket's members meet those of other components, with `of_nodes` joined."""
     is_stray = F.col("component") != F.col("main")
     spread = F.xxhash64("node")
     block = F.when(is_stray, F.pmod(spread, "stray_blocks")).otherwise(
         F.col("stray_blocks") + F.pmod(spread, "main_blocks")
     )
     partners = F.col("stray_blocks") + F.when(is_stray, F.col("main_blocks")).otherwise(0)
-    placed = placed.join(narrow_to(sets, placed, "node"), "node").withColumn("block", block)
+    placed = placed.join(of_nodes, "node").withColumn("block", block)
     placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tiles = placed.select(
         "bucket",
@@ -71,13 +99,54 @@ def remaining_links(
         F.greatest("block", "partner").alias("right"),
         "block",
         "component",
-        "shingles",
+        "n_shingles",
+        *of_nodes.columns,
     )
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_tile_links(tile, threshold)])
-
-    return tiles.groupBy("bucket", "left", "right").applyInArrow(compare, LINK_SCHEMA)
+    return tiles.groupBy("bucket", "left", "right")
+
+
+def _with_close_sketch(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members whose sketch leaves room for a link to another component of their bucket."""
+    schema = placed.select("bucket", "node", "component", "n_shingles").schema
+
+    def sift(tile: pa.Table) -> pa.Table:
+        return tile.select(schema.names).filter(_may_link(tile, threshold))
+
+    sketches = _sketched(narrow_to(sets, placed, "node"))
+    close = _tiles(placed, sketches).applyInArrow(sift, schema)
+    return materialize(close.distinct(), "close-members")
+
+
+def _sketched(sets: DataFrame, *more: Column) -> DataFrame:
+    sketch = F.arrow_udf(_sketches, "array<long>")("shingles").alias("sketch")
+    return materialize(sets.select("node", sketch, *more), "sketches")
+
+
+def _sketches(sets: pa.Array) -> pa.Array:
+    """Each shingle flips one bit, so two sketches differ in no more bits than their sets do."""
+    shingles, sizes = sets.flatten().to_numpy(), pc.list_value_length(sets).to_numpy()
+    words = np.zeros(len(sizes) * _SKETCH_WORDS, np.int64)
+    places = owners(sizes) * _SKETCH_WORDS + (shingles >> 6) % _SKETCH_WORDS
+    np.bitwise_xor.at(words, places, 1 << (shingles & 63))
+    return to_lists(words, np.full(len(sizes), _SKETCH_WORDS))
+
+
+def _may_link(tile: pa.Table, threshold: Fraction) -> np.ndarray:
+    """For each set of a tile, whether sizes and sketches allow a link across the two blocks."""
+    words = tile["sketch"].combine_chunks().flatten().to_numpy()
+    sketches = words.view(np.uint64).reshape(-1, _SKETCH_WORDS)
+    sizes, components, blocks = (tile[n].to_numpy() for n in ("n_shingles", "component", "block"))
+    on_right = blocks == tile["right"][0].as_py()
+    may_link = np.zeros(len(tile), bool)
+    for probe in np.flatnonzero(blocks == tile["left"][0].as_py()):
+        others = np.flatnonzero(on_right & (components != components[probe]))
+        differing = np.bitwise_count(sketches[others] ^ sketches[probe]).sum(1, dtype=np.int64)
+        total = sizes[others] + sizes[probe]
+        most_shared = (total - np.maximum(differing, abs(sizes[others] - sizes[probe]))) // 2
+        close = others[_is_similar(most_shared, total, threshold)]
+        may_link[close] = True
+        may_link[probe] |= len(close) > 0
+    return may_link
 
 
 def _in_unsettled_buckets(labelled: DataFrame, block_shingles: int) -> DataFrame:
