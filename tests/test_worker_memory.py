@@ -8,6 +8,7 @@ import tracemalloc
 import pytest
 from pyspark.sql import functions as F
 
+from framemill.operators.probe import probe_videos
 from framemill.operators.rowwise import expand_rows
 from framemill.sinks.files import write_files
 
@@ -20,6 +21,25 @@ def session(spark):
     return spark.newSession()
 
 
+@pytest.fixture
+def steps(session, monkeypatch):
+    """The rows made and the peak bytes of each Python step, run here on one batch of all its rows."""
+    traced, frame_type = [], type(session.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def trace(rows, run, schema):
+        batches = rows.toArrow().combine_chunks().to_batches()
+        tracemalloc.start()
+        try:
+            traced.append((sum(map(len, run(iter(batches)))), tracemalloc.get_traced_memory()[1]))
+        finally:
+            tracemalloc.stop()
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", trace)
+    return traced
+
+
 def peak_bytes(rows, work, inputs, outputs):
     """The most that the Python objects of `expand_rows` take up, from its first call on."""
 
@@ -73,3 +93,16 @@ def test_files_are_written_in_small_batches_unless_told_otherwise(session, tmp_p
 
     assert write_files(rows, str(tmp_path)).first().action == "written"
     assert session._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() == expected
+
+
+def test_a_large_batch_of_clips_is_copied_a_few_at_a_time(session, steps, tmp_path):
+    content = F.rpad(F.col("id").cast("string"), 100_000, "x").cast("binary")
+    clips = session.range(200).select(F.expr("id || '.mp4' AS rel_path"), content.alias("content"))
+
+    write_files(clips, str(tmp_path))
+    probe_videos(clips)
+
+    assert [count for count, _ in steps] == [200, 200]
+    assert max(peak for _, peak in steps) < MOST_BYTES
+    for n in range(200):
+        assert (tmp_path / f"{n}.mp4").read_text() == str(n).ljust(100_000, "x")
