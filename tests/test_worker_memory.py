@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from framemill.operators.probe import probe_videos
 from framemill.operators.rowwise import expand_rows
+from framemill.operators.slices import slice_videos
 from framemill.sinks.files import write_files
+from tests.support.footage import images, video
+from tests.support.rows import file_row, frame
 
 MOST_BYTES = 8 << 20
 
@@ -106,3 +109,15 @@ def test_a_large_batch_of_clips_is_copied_a_few_at_a_time(session, steps, tmp_pa
     assert max(peak for _, peak in steps) < MOST_BYTES
     for n in range(200):
         assert (tmp_path / f"{n}.mp4").read_text() == str(n).ljust(100_000, "x")
+
+
+def test_a_long_video_is_copied_one_slice_at_a_time(session, steps):
+    samples = images(5000, "x" * 4000)
+    videos = frame(session, "raw_videos", [file_row("dbfs:/long.mp4", video(samples))])
+
+    slices = slice_videos(videos).select("first_index", "images")
+
+    [(count, peak)] = steps
+    assert count == 20
+    assert peak < MOST_BYTES
+    assert [image for _, found in sorted(slices.collect()) for image in found] == samples
