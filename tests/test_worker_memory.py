@@ -12,7 +12,7 @@ from framemill.operators.probe import probe_videos
 from framemill.operators.rowwise import expand_rows
 from framemill.operators.slices import slice_videos
 from framemill.sinks.files import write_files
-from tests.support.footage import images, video
+from tests.support.footage import images, sha512, video
 from tests.support.rows import file_row, frame
 
 MOST_BYTES = 8 << 20
@@ -121,3 +121,14 @@ def test_a_long_video_is_copied_one_slice_at_a_time(session, steps):
     assert count == 20
     assert peak < MOST_BYTES
     assert [image for _, found in sorted(slices.collect()) for image in found] == samples
+
+
+def test_names_and_hashes_of_frames_leave_the_worker_a_few_at_a_time(session, steps):
+    def record(clip):
+        return ({"name": f"{n:0120}.jpg", "hash": sha512(bytes(n))} for n in range(50))
+
+    expand_rows(session.range(1000), record, ["id"], "name string, hash string")
+
+    [(count, peak)] = steps
+    assert count == 50_000
+    assert peak < 2 << 20
