@@ -6,12 +6,15 @@ All contents here are made up.
 import tracemalloc
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from framemill.operators.probe import probe_videos
 from framemill.operators.rowwise import expand_rows
 from framemill.operators.slices import slice_videos
+from framemill.plans.export import export_files
 from framemill.sinks.files import write_files
+from framemill.storage import files
 from tests.support.footage import images, sha512, video
 from tests.support.rows import file_row, frame
 
@@ -132,3 +135,23 @@ def test_names_and_hashes_of_frames_leave_the_worker_a_few_at_a_time(session, st
     [(count, peak)] = steps
     assert count == 50_000
     assert peak < 2 << 20
+
+
+def test_an_export_takes_one_worker_and_asks_for_no_run_of_new_names(
+    session, steps, tmp_path, monkeypatch
+):
+    asked = []
+
+    class CountingStore(fs.LocalFileSystem):
+        def get_file_info(self, path):
+            asked.append(path)
+            return super().get_file_info(path)
+
+    monkeypatch.setattr(files, "_LOCAL_STORE", CountingStore())
+    rows = session.range(100).selectExpr("id || '.jpg' AS rel_path", "X'00' AS content")
+
+    report = export_files(rows, str(tmp_path))
+
+    assert len(asked) == 1
+    assert [count for count, _ in steps] == [100]
+    assert report.where("status = 'written'").count() == len(list(tmp_path.iterdir())) == 100
