@@ -155,3 +155,15 @@ def test_an_export_takes_one_worker_and_asks_for_no_run_of_new_names(
     assert len(asked) == 1
     assert [count for count, _ in steps] == [100]
     assert report.where("status = 'written'").count() == len(list(tmp_path.iterdir())) == 100
+
+
+@pytest.mark.parametrize("rel_path", ["long.mov", "new folder/long.mov"])
+def test_a_long_video_is_written_without_being_copied(session, steps, tmp_path, rel_path):
+    content = bytes(range(256)) * 80_000
+    videos = frame(session, "raw_videos", [file_row(rel_path, content)])
+
+    write_files(videos.withColumnRenamed("path", "rel_path"), str(tmp_path))
+
+    [(_, peak)] = steps
+    assert peak < MOST_BYTES
+    assert (tmp_path / rel_path).read_bytes() == content
